@@ -75,7 +75,7 @@ def save_neighbor_lists(
     """Write each point's list as text, itself first, and return the lists as read back."""
     folder = f"{output_dir or new_folder(spark, 'output')}/kneighbors"
     write_neighbor_lists(with_self(neighbor_lists(_points(spark, tables_dir), k)), folder)
-    lists = read_neighbor_lists(spark, folder, allow_infinite=True)
+    lists = read_neighbor_lists(spark, folder, strict=False)
     return lists.withColumnRenamed("id", "point_id")
 
 

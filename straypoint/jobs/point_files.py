@@ -21,6 +21,7 @@ from straypoint.sources.point_files import (
     read_points,
     read_table,
     refused_lines,
+    valid_points,
     write_indexed_points,
     write_points,
 )
@@ -142,8 +143,7 @@ def index_point_files(
     """Write keyless point lines as ``id,x,y`` files, and return those with each line's origin."""
     folder = f"{output_dir or new_folder(spark, 'output')}/indexed"
     lines = with_position(Tables(spark, tables_dir).read("point_lines"), ["file_name", "line_no"])
-    points = classify_point_lines(lines, 2).where("line_class = 'valid'")
-    write_indexed_points(points.withColumnRenamed("position", "id"), folder)
+    write_indexed_points(valid_points(classify_point_lines(lines, 2)), folder)
     origins = lines.selectExpr("position AS id", "file_name", "line_no")
     return join_within(origins, read_table(spark, folder, "id bigint, x double, y double"), ["id"])
 

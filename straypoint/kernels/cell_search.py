@@ -40,7 +40,7 @@ def search_among_themselves(
     results = []
     for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
         found = widest._replace(counts=np.minimum(widest.counts, k)) if sweep else widest
-        is_open, columns = _plan_visits(tile, points, found, k, _is_partial(tile), cell_map, rule)
+        found, is_open, columns = _plan_visits(tile, points, found, k, cell_map, rule)
         if eps is not None:
             densities = _settled_densities(found, is_open, eps)
             columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
@@ -55,10 +55,10 @@ def search_home_cell(
 ) -> pa.Table:
     """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""
     queries, points = split_sides(tile)
-    positions, ids, k = vectors(queries["features"]), points["id"].to_numpy(), queries["k"].to_numpy()
-    own_ids = queries["id"].to_numpy() if skip_self else None
+    positions, k = vectors(queries["features"]), queries["k"].to_numpy()
+    ids, own_ids = points["id"].to_numpy(), queries["id"].to_numpy() if skip_self else None
     found = nearest(positions, vectors(points["features"]), ids, k, rule, own_ids)
-    _, columns = _plan_visits(tile, positions, found, k, _is_partial(points), cell_map, rule)
+    found, _, columns = _plan_visits(points, positions, found, k, cell_map, rule)
     return with_columns(queries, carried, k=k, **_lists(found, ids), **columns)
 
 
@@ -80,10 +80,6 @@ def search_visited_cell(
     return with_columns(queries, carried, **_lists(found, ids)).filter(found.counts > 0)
 
 
-def _is_partial(points: pa.Table) -> bool:
-    return len(points) > 0 and points["n_tiles"][0].as_py() > 1
-
-
 def _lists(found: Found, ids: np.ndarray) -> dict[str, pa.Array]:
     listed = np.arange(found.positions.shape[1]) < found.counts[:, None]
     return {
@@ -92,12 +88,13 @@ def _lists(found: Found, ids: np.ndarray) -> dict[str, pa.Array]:
     }
 
 
-def _plan_visits(tile, positions, found: Found, k, is_partial: bool, cell_map, rule: Rule):
-    """Which queries are still open, and the columns that send them to further cells.
+def _plan_visits(home: pa.Table, positions, found: Found, k, cell_map, rule: Rule):
+    """The findings that stand, which queries are still open, and the columns that send them on.
 
-    Queries that saw only part of their own cell visit it again as a whole.
+    If the points in ``home`` are only a part of their cell, they yield nothing but a radius, and
+    the queries visit the whole cell like any other.
     """
-    cell = tile["cell"][0].as_py()
+    cell, n_tiles = (home[name][0].as_py() if len(home) else -1 for name in ("cell", "n_tiles"))
     radius = _search_radius(found, k, rule)
     rows, cells = np.zeros(0, np.int64), np.zeros(0, np.int64)
     if cell >= 0 and len(k):
@@ -107,14 +104,19 @@ def _plan_visits(tile, positions, found: Found, k, is_partial: bool, cell_map, r
         )
         cells = np.searchsorted(leaves, nodes)
     n_visits = np.bincount(rows, minlength=len(k))
-    if is_partial:
+    if n_tiles > 1:
         cells, n_visits = np.insert(cells, np.cumsum(n_visits), cell), n_visits + 1
+        found = found._replace(counts=np.zeros_like(found.counts))
+        if rule.thoroughness < 1:
+            # An approximate search need not find the same points again, so it gets no radius.
+            radius = np.full_like(radius, np.inf)
     is_open = n_visits > 0
-    return is_open, {
+    columns = {
         "visits": list_column(cells.astype(np.int32), n_visits),
         "radius": radius,
         "features": row_prefixes(positions.T, is_open * len(positions)),
     }
+    return found, is_open, columns
 
 
 def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
@@ -128,19 +130,17 @@ def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
 
 
 def _settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[str, np.ndarray]:
-    """The density stages, with NaN wherever they depend on a point that is still open."""
+    """The density stages, with NaN wherever they depend on a point that is still open.
+
+    Sums run from the nearest neighbour outward, as Spark's do, so that both round alike.
+    """
     size = found.counts[0]
     if size == 0:
         return dict.fromkeys(("k_distance", "lrd", "neighbor_lrd"), np.full(len(is_open), np.nan))
-    neighbors = found.positions[:, :size]
-    distances = np.where(is_open[:, None], np.nan, found.distances[:, :size])
-    k_distance = distances.max(axis=1)
+    neighbors, distances = found.positions[:, :size].T, found.distances[:, :size].T
+    k_distance = np.where(is_open, np.nan, distances.max(axis=0))
     with np.errstate(divide="ignore", over="ignore"):
-        lrd = 1 / (eps + _mean_in_order(np.maximum(distances, k_distance[neighbors])))
-        neighbor_lrd = np.where(np.isnan(lrd), np.nan, _mean_in_order(lrd[neighbors]))
+        reach = sum(np.maximum(dist, k_distance[near]) for near, dist in zip(neighbors, distances))
+        lrd = np.where(is_open, np.nan, 1 / (eps + reach / size))
+        neighbor_lrd = np.where(np.isnan(lrd), np.nan, sum(lrd[near] for near in neighbors) / size)
     return {"k_distance": k_distance, "lrd": lrd, "neighbor_lrd": neighbor_lrd}
-
-
-def _mean_in_order(values: np.ndarray) -> np.ndarray:
-    """Row means, added from left to right like Spark's, so that both round alike."""
-    return np.cumsum(values, axis=1, out=values)[:, -1] / values.shape[1]

@@ -31,7 +31,14 @@ def row_prefixes(matrix: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def with_columns(table: pa.Table, keep, **added) -> pa.Table:
-    return pa.table({**{name: table[name] for name in keep}, **added})
+    """The columns ``keep`` of a task's input, followed by new ones, as the task's output."""
+    return pa.table({**{name: _in_utc(table[name]) for name in keep}, **added})
+
+
+def _in_utc(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """Spark labels timestamps with the session's time zone, but only takes them back as UTC."""
+    is_zoned = pa.types.is_timestamp(column.type) and column.type.tz
+    return column.cast(pa.timestamp("us", "UTC")) if is_zoned else column
 
 
 def split_sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -13,6 +13,7 @@ TIE_POLICIES = ("first", "include", "distinct")
 
 QUERY_BLOCK = 160
 POINT_BLOCK = 32
+PAIRS_PER_STEP = 1 << 17
 MAX_PRUNABLE_DIMS = 24
 LARGEST_SAFE_VALUE = 1e140
 
@@ -73,7 +74,8 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     metric = rule.metric
     with np.errstate(over="ignore", invalid="ignore"):
         sieve = _Sieve(points, enough, rule, largest=max(abs(points).max(), abs(queries).max()))
-        for rows in _compact_blocks(queries, QUERY_BLOCK):
+        block_size = QUERY_BLOCK if len(queries) <= MAX_PRUNABLE_DIMS else 3 * QUERY_BLOCK
+        for rows in _compact_blocks(queries, block_size) % n_queries:
             block = queries.take(rows, axis=1)
             listed = sieve.shortlist(block, radius[rows])
             distances = metric.distance(metric.total(points.take(listed, 1) - block[:, :, None]))
@@ -101,14 +103,14 @@ def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
 def _compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
     """Halve the points along their widest axis until blocks hold at most ``size``.
 
-    Returns one row of positions per block. A few positions repeat to make the rows equally long.
+    Returns one row of positions per block. A few positions beyond the end, which stand for the
+    first points again, make the rows equally long.
     """
     count = points.shape[1]
     levels = (-(-count // size) - 1).bit_length()
-    padding = -count % (1 << levels)
-    blocks = np.append(np.arange(count), np.arange(padding))[None, :]
+    blocks = np.arange(count + -count % (1 << levels))[None, :]
     for _ in range(levels):
-        members = points.take(blocks, axis=1)
+        members = points.take(blocks, axis=1, mode="wrap")
         widest = members.var(axis=2).argmax(axis=0)
         half = blocks.shape[1] // 2
         order = np.argpartition(members[widest, np.arange(len(blocks))], half, axis=1)
@@ -119,74 +121,103 @@ def _compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
 class _Sieve:
     """Narrows the points down to a shortlist per query, on which exact distances decide.
 
-    Bounding boxes rule out most points. One matrix product estimates the totals to the rest,
-    and every comparison allows for that estimate's rounding error.
+    Boxes of close points are opened nearest first, while they are within a query's shrinking
+    radius. A matrix product estimates the totals, and comparisons allow for its rounding error.
     """
 
     def __init__(self, points: np.ndarray, enough: int, rule: Rule, largest: float):
-        self.points, self.enough, self.rule = points, enough, rule
+        self.enough, self.rule = enough, rule
         self.use_product = rule.metric.is_squared and largest < LARGEST_SAFE_VALUE
         self.relative_error = 1e-15 * (len(points) + 4)
-        self.blocks = _compact_blocks(points, POINT_BLOCK)
-        members = points.take(self.blocks, axis=1)
-        self.low, self.high = members.min(axis=2), members.max(axis=2)
+        boxes = _compact_blocks(points, POINT_BLOCK)
+        self.positions = np.where(boxes < points.shape[1], boxes, -1)
+        self.points = points.take(boxes, axis=1, mode="wrap")
+        self.low, self.high = self.points.min(axis=2), self.points.max(axis=2)
 
     def shortlist(self, block: np.ndarray, radius: np.ndarray) -> np.ndarray:
         """Per query, ascending positions that include all its neighbours, padded with -1."""
-        metric = self.rule.metric
         corners = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
-        gaps = metric.gap(*corners, self.low, self.high)
-        n_seeds = min(len(gaps) - 1, 2 * (self.enough + QUERY_BLOCK) // self.blocks.shape[1])
-        chosen = gaps <= np.partition(gaps, n_seeds)[n_seeds]
-        candidates, close, radius = self._sift(block, chosen, radius)
-
-        reach = radius * self.rule.thoroughness
-        others = np.flatnonzero(~chosen & (gaps <= reach.max()))
-        if len(others) and len(block) <= MAX_PRUNABLE_DIMS:
-            position = block[:, :, None]
-            low, high = self.low.take(others[None], 1), self.high.take(others[None], 1)
-            others = others[(metric.gap(position, position, low, high) <= reach[:, None]).any(0)]
-        if len(others):
-            chosen[others] = True
-            candidates, close, _ = self._sift(block, chosen, radius)
-
-        counts = np.count_nonzero(close, axis=1)
-        listed = np.full((len(counts), counts.max()), -1)
-        columns = np.flatnonzero(close) - np.repeat(np.arange(len(counts)) * len(candidates), counts)
-        listed[np.arange(listed.shape[1]) < counts[:, None]] = candidates[columns]
-        return listed
-
-    def _sift(self, block, chosen, radius):
-        """The points of the chosen boxes, which of them may be neighbours, and a tighter radius."""
-        metric = self.rule.metric
-        candidates = np.sort(self.blocks[chosen], axis=None)
-        candidates = candidates[np.concatenate([[True], candidates[1:] != candidates[:-1]])]
-        totals, error = self._estimate(block, self.points.take(candidates, axis=1))
-
-        def widen(total):
-            return total * (1 + self.relative_error) + error
-
-        if len(candidates) >= self.enough:
-            ranked = totals
-            if self.rule.ties == "distinct":
-                ranked = np.sort(totals, axis=1)
-                tied = widen(metric.total_limit(metric.key(metric.distance(widen(ranked)))))
-                ranked[:, 1:][ranked[:, 1:] <= tied[:, :-1]] = np.inf
-            last = np.partition(ranked, self.enough - 1, axis=1)[:, self.enough - 1, None]
-            radius = np.minimum(radius, metric.key(metric.distance(widen(last)))[:, 0])
-        return candidates, totals <= widen(metric.total_limit(radius[:, None])), radius
-
-    def _estimate(self, block, candidates):
-        """Totals from each query to each candidate, and the absolute error they may have."""
+        gaps = self.rule.metric.gap(*corners, self.low, self.high)
+        origin, error = block[:, :1], np.zeros(len(radius))
+        if self.use_product:
+            error += 2 * self.relative_error * np.square(block - origin).sum(axis=0) + 1e-300
+
+        all_rows = rows = np.arange(len(radius))
+        listed, totals = np.zeros((len(rows), 0), np.int64), np.zeros((len(rows), 0))
+        pending, n_points = np.argsort(gaps), 2 * (self.enough + len(rows))
+        while len(pending):
+            boxes, pending = np.split(pending, [1 + n_points // self.positions.shape[1]])
+            if len(block) <= MAX_PRUNABLE_DIMS and radius.min() < np.inf:
+                rows, boxes = self._within_reach(block, rows, boxes, radius)
+            if len(rows):
+                positions = self.positions[boxes].ravel()
+                estimates = self._estimate(block[:, rows], boxes, origin)
+                estimates[:, positions < 0] = np.inf
+                if not listed.size:
+                    radius[rows] = np.minimum(radius[rows], self._radius(estimates, error[rows]))
+                more = _keep_within(self._limit(radius, error), rows, positions, estimates)
+                if not listed.size:
+                    listed, totals = more
+                elif more[0].size:
+                    listed, totals = np.hstack([listed, more[0]]), np.hstack([totals, more[1]])
+                    radius = np.minimum(radius, self._radius(totals, error))
+                    limit = self._limit(radius, error)
+                    listed, totals = _keep_within(limit, all_rows, listed, totals)
+            reach = radius * self.rule.thoroughness
+            pending = pending[gaps[pending] <= reach.max()]
+            rows = np.flatnonzero(reach >= gaps[pending[:1]].min(initial=np.inf))
+            n_points = PAIRS_PER_STEP // np.clip(len(rows), 8, QUERY_BLOCK)
+        return np.sort(listed, axis=1)
+
+    def _within_reach(self, block, rows, boxes, radius) -> tuple[np.ndarray, np.ndarray]:
+        position = block[:, rows, None]
+        low, high = self.low.take(boxes[None], axis=1), self.high.take(boxes[None], axis=1)
+        gaps = self.rule.metric.gap(position, position, low, high)
+        needed = gaps <= radius[rows, None] * self.rule.thoroughness
+        return rows[needed.any(axis=1)], boxes[needed.any(axis=0)]
+
+    def _estimate(self, queries, boxes, origin) -> np.ndarray:
+        points = self.points.take(boxes, axis=1).reshape(len(queries), -1)
         if not self.use_product:
-            return self.rule.metric.total(c - q[:, None] for q, c in zip(block, candidates)), 0.0
-        centre = block[:, :1]
-        block, candidates = block - centre, candidates - centre
-        norms = np.einsum("ij,ij->j", block, block)
-        left = np.vstack([-2 * block, norms, np.ones_like(norms)])
-        candidate_norms = np.einsum("ij,ij->j", candidates, candidates)
-        right = np.vstack([candidates, np.ones_like(candidate_norms), candidate_norms])
-        return left.T @ right, 2 * self.relative_error * norms[:, None] + 1e-300
+            return self.rule.metric.total(p - q[:, None] for q, p in zip(queries, points))
+        queries, points = queries - origin, points - origin
+        left = np.ones((len(queries) + 2, queries.shape[1]))
+        right = np.ones((len(points) + 2, points.shape[1]))
+        left[:-2], left[-2] = -2 * queries, np.einsum("ij,ij->j", queries, queries)
+        right[:-2], right[-1] = points, np.einsum("ij,ij->j", points, points)
+        return left.T @ right
+
+    def _radius(self, totals: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """A key within which each query certainly has enough points, going by these estimates."""
+        if totals.shape[1] < self.enough:
+            return np.full(len(totals), np.inf)
+        metric = self.rule.metric
+
+        def highest_key(estimates: np.ndarray) -> np.ndarray:
+            total = estimates * (1 + self.relative_error) + error[:, None]
+            return metric.key(metric.distance(total))
+
+        if self.rule.ties == "distinct":
+            totals = np.sort(totals, axis=1)
+            tied = metric.total_limit(highest_key(totals)) * (1 + self.relative_error)
+            totals[:, 1:][totals[:, 1:] <= tied[:, :-1] + error[:, None]] = np.inf
+        last = np.partition(totals, self.enough - 1, axis=1)[:, self.enough - 1, None]
+        return highest_key(last)[:, 0]
+
+    def _limit(self, radius: np.ndarray, error: np.ndarray) -> np.ndarray:
+        """The highest estimate that a point within the radius can have."""
+        return self.rule.metric.total_limit(radius) * (1 + self.relative_error) + error
+
+
+def _keep_within(limit, rows, positions, totals) -> tuple[np.ndarray, np.ndarray]:
+    """Padded positions and totals for all queries, from the totals of ``rows`` within ``limit``."""
+    kept = np.flatnonzero(totals <= limit[rows, None])
+    counts = np.zeros(len(limit), np.int64)
+    counts[rows] = np.diff(np.searchsorted(kept, np.arange(len(rows) + 1) * totals.shape[1]))
+    filled = np.arange(counts.max()) < counts[:, None]
+    packed = np.full(filled.shape, -1), np.full(filled.shape, np.inf)
+    packed[0][filled], packed[1][filled] = positions.take(kept % positions.size), totals.take(kept)
+    return packed
 
 
 def _count_kept(keys: np.ndarray, k: np.ndarray, ties: str) -> np.ndarray:

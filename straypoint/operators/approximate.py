@@ -134,11 +134,11 @@ def lof_of_sample(
     A score depends on three rings of neighbours, so only those are searched, and the search no
     longer grows with the table. Where the rings would cover most points anyway, all are scored.
     """
-    index = CellIndex(prepare(points.select("id", "features"), k, Rule()), "k")
+    points = prepare(points.select("id", "features"), k, Rule())
+    index = CellIndex(points, "k")
     if index.n_points <= 9 * k * sample_size:
         return score_index(index, eps).select("id", "lof"), index.n_points
 
-    points = index.points.select("id", "features")
     sample = _sample(points, sample_size, index.n_points, "estimate")
     lists = newest = search_index(index, sample, k, skip_self=True)
     for _ in range(2):

@@ -1,14 +1,16 @@
 """Divide point sets into cells of close points, so that a search can stay local.
 
 Cuts follow a sample's medians, so cells hold equally many points however uneven the density is.
-The driver only ever sees the cuts and one bounding box per cell, and ``Limits.tree_bytes`` caps
-those. Cells that are too large all the same, such as a pile of copies, are cut into tiles by id.
+The Spark application's main process only ever sees the cuts and one bounding box per cell, and
+``Limits.tree_bytes`` caps those. No cut can divide a pile of copies, so large piles are folded
+into their first few copies. Cells that are too large even then are cut into tiles by id.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,12 @@ SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
 
 
+class _Folded(NamedTuple):
+    copies: DataFrame
+    stand_ins: DataFrame
+    n_piles: int
+
+
 class CellIndex:
     """Points with a ``cell`` column, ready to be searched any number of times.
 
@@ -43,40 +51,38 @@ class CellIndex:
         points: with finite features, equally long within a group.
         k: the most neighbours that will be asked for, or a column that holds it for each group.
         by: columns that tell separate point sets apart.
+        fold_piles: leave out copies that can be nobody's neighbour. Needs lower ids to win ties.
 
     Attributes:
-        points: the input with ``cell``, ``tile`` and ``n_tiles``, the number of tiles in the cell.
+        points: the unfolded points with ``cell``, ``tile`` and ``n_tiles``, the tiles in the cell.
         cell_map: the broadcast boxes of all cells, or None if no group is divided.
         cell_rows: the number of points that a cell is meant to hold.
         tile_rows: the number of points above which a cell is cut into tiles.
         task_rows: the number of points that fit into one task's memory.
-        is_tiled: whether any cell is cut into tiles.
-        is_small: whether shuffling all points costs less than finding out which are needed.
     """
 
-    def __init__(self, points: DataFrame, k: int | str, by: Sequence[str] = ()):
+    def __init__(
+        self, points: DataFrame, k: int | str, by: Sequence[str] = (), fold_piles: bool = True
+    ):
         self.by = list(by)
+        self.cell_map: Broadcast | None = None
         self._spark = points.sparkSession
         self._roots: DataFrame | None = None
-        self.cell_map: Broadcast | None = None
+        self._folded: _Folded | None = None
 
         groups, total = self._measure_groups(points, k)
         self.n_points, self.max_k, self.dims = total.n_points, total.k, total.dims
         self._choose_sizes()
-
-        most_rows = total.largest
         if total.largest > self.cell_rows:
-            self.points, most_in_cell = self._divide(points, groups, total.largest)
-            most_rows = max(most_in_cell, self.cell_rows if by else 0)
-        else:
-            self.points = self.place(points)
-        self.is_tiled = most_rows > self.tile_rows
-        self.is_small = not self.is_tiled and self.n_points <= self.task_rows
-        if self.is_tiled:
-            self.points = self._cut_into_tiles(self.points)
-            self._thinned = self._thin_piles(self.points.where("n_tiles > 1"))
+            placed, most_rows = self._divide(points, groups, total.largest)
         else:
-            self.points = self.points.withColumns({"tile": F.lit(0), "n_tiles": F.lit(1)})
+            placed, most_rows = self.place(points), total.largest
+
+        self.points = placed.withColumns({"tile": F.lit(0), "n_tiles": F.lit(1)})
+        if most_rows > self.tile_rows:
+            self.points = self._cut_into_tiles(placed)
+            if fold_piles:
+                self.points = self._fold_piles(self.points)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell`` into which each row's ``features`` fall."""
@@ -84,16 +90,23 @@ class CellIndex:
             return rows.withColumn("cell", F.lit(WHOLE_GROUP))
         return self._with_root(rows).withColumn("cell", _cell_of(self.cell_map)).drop("root")
 
-    def visitable(self, ties: str) -> DataFrame:
-        """The points that a query can still meet after it has searched its own tile.
-
-        Where lower ids win ties, all but the first k + 1 copies in a large pile are left out,
-        since nothing can choose them. This keeps the work on a pile linear in its size.
-        """
-        columns = [*self.by, "cell", "id", "features"]
-        if not self.is_tiled or ties != "first":
-            return self.points.where("cell >= 0 OR n_tiles > 1").select(columns)
-        return self.points.where("cell >= 0 AND n_tiles = 1").select(columns).union(self._thinned)
+    def unfold(self, results: DataFrame) -> DataFrame:
+        """Extend results for ``points`` to the folded copies, which fare like the last one kept."""
+        if self._folded is None:
+            return results
+        copies, stand_ins, n_piles = self._folded
+        results = materialize(results)
+        own_columns = [name for name in copies.columns if name not in (*self.by, "stand_in")]
+        shared = lookup(
+            results.withColumnRenamed("id", "stand_in").drop(*own_columns),
+            stand_ins,
+            ["stand_in"],
+            self.by,
+            table_rows=n_piles,
+        )
+        width = len(shared.columns) + 2 * self.max_k
+        handed_on = lookup(copies, shared, ["stand_in"], self.by, table_width=width)
+        return results.union(handed_on.select(results.columns))
 
     def _measure_groups(self, points: DataFrame, k: int | str):
         groups = points.groupBy(*self.by).agg(
@@ -126,7 +139,7 @@ class CellIndex:
         self.tile_rows = min(2 * self.cell_rows, self.task_rows)
 
     def _divide(self, points: DataFrame, groups: DataFrame, largest: int) -> tuple[DataFrame, int]:
-        """Store the points with their cells and broadcast the cells' boxes."""
+        """Place the points and broadcast the cells' boxes; also bound the size of any cell."""
         n_roots = 1
         if self.by:
             # At most n_points / cell_rows groups are this large, which the tree budget bounds.
@@ -143,7 +156,7 @@ class CellIndex:
         placed = materialize(rooted.withColumn("cell", cell).drop("root"))
         extents = self._measure_cells(placed, splits, n_roots, leaves)
         self.cell_map = broadcast((tuple(splits), tuple(extents), leaves))
-        return placed, int(extents.count[leaves].max())
+        return placed, max(int(extents.count[leaves].max()), self.cell_rows if self.by else 0)
 
     def _with_root(self, rows: DataFrame) -> DataFrame:
         if not self.by:
@@ -216,10 +229,26 @@ class CellIndex:
             .drop("first_id")
         )
 
-    def _thin_piles(self, crowded: DataFrame) -> DataFrame:
-        crowded = crowded.select(*self.by, "cell", "id", "features")
-        firsts = top_rows(crowded, self.max_k + 1, ["id"], "copy_no", [*self.by, "features"])
-        return materialize(firsts.drop("copy_no"))
+    def _fold_piles(self, tiled: DataFrame) -> DataFrame:
+        """Keep k + 2 copies of each pile in a crowded cell: those that can be chosen, and one more.
+
+        That last one is nobody's neighbour, just like all later copies, and stands in for them.
+        """
+        n_kept, position = self.max_k + 2, [*self.by, "features"]
+        crowded = tiled.where("n_tiles > 1").select(*position, "id")
+        stand_ins, n_piles = materialize_counted(
+            top_rows(crowded, n_kept, ["id"], "copy_no", position)
+            .where(F.col("copy_no") == n_kept)
+            .select(*position, F.col("id").alias("stand_in"))
+        )
+        if not n_piles:
+            return tiled
+        size = {"table_rows": n_piles, "table_width": self.dims + len(position)}
+        marked = lookup(tiled, stand_ins, ["features"], self.by, "left", **size)
+        marked = materialize(marked.drop("tile", "n_tiles"))
+        copies = marked.where("id > stand_in").drop("features", "cell", "k")
+        self._folded = _Folded(copies, stand_ins.drop("features"), n_piles)
+        return self._cut_into_tiles(marked.where("(id > stand_in) IS NOT TRUE").drop("stand_in"))
 
 
 def unpack_cell_map(cell_map: Broadcast | None) -> CellMap | None:

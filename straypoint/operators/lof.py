@@ -83,7 +83,7 @@ def score_index(
     spent = ["neighbor_lrd"] if keep_lists else ["neighbor_lrd", "neighbor_ids", "distances"]
     lof = ratio("neighbor_lrd", "lrd")
     if not crossed_borders:
-        return stages.withColumn("lof", lof).drop(*spent)
+        return index.unfold(stages.withColumn("lof", lof).drop(*spent))
 
     stages = stages.withColumn("k_distance", F.expr("coalesce(k_distance, array_max(distances))"))
     by = [*index.by, "k"] if sweep else index.by
@@ -94,10 +94,11 @@ def score_index(
 
     pending = stages.where("neighbor_lrd IS NULL").drop("neighbor_lrd")
     around = mean_neighbor_lrd(with_neighbor_lrd(to_edges(pending, by), every_lrd, by, n_rows), by)
-    late = lookup(pending.drop("lrd"), every_lrd, ["id"], by, "left", table_rows=n_rows)
+    late = join_within(pending, late_lrd.withColumnRenamed("lrd", "late_lrd"), ["id"], by, "left")
     late = join_within(late, around, ["id"], by, "left")
+    late = late.withColumn("lrd", F.coalesce("lrd", "late_lrd")).drop("late_lrd")
     early = stages.where("neighbor_lrd IS NOT NULL").withColumn("lof", lof).drop(*spent)
-    return early.unionByName(late.withColumn("lof", lof).drop(*spent))
+    return index.unfold(early.unionByName(late.withColumn("lof", lof).drop(*spent)))
 
 
 def with_reach_dist(

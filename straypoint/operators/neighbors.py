@@ -54,8 +54,9 @@ def neighbor_lists(
         decimals: compare distances rounded to this many decimals.
     """
     rule = Rule(Metric(metric, decimals), ties)
-    lists, _ = search_own_points(CellIndex(prepare(points, k, rule), "k", by), rule)
-    return lists.drop("k")
+    index = CellIndex(prepare(points, k, rule), "k", by, fold_piles=ties == "first")
+    lists, _ = search_own_points(index, rule)
+    return index.unfold(lists).drop("k")
 
 
 def knn_join(
@@ -69,7 +70,8 @@ def knn_join(
 ) -> DataFrame:
     """Lists of the ``k`` nearest ``points`` for each of the ``queries``, whose ids are their own."""
     rule = Rule(Metric(metric), ties)
-    index = CellIndex(prepare(points.select(*by, "id", "features"), k, rule), "k", by)
+    points = prepare(points.select(*by, "id", "features"), k, rule)
+    index = CellIndex(points, "k", by, fold_piles=ties == "first")
     return search_index(index, prepare(queries, k, rule), k, rule)
 
 
@@ -155,8 +157,10 @@ def _finish_elsewhere(
     visitors = still_open.select(
         *index.by, "id", "k", "features", "radius", F.expr("explode(visits) AS cell")
     )
-    points = index.visitable(rule.ties)
-    if index.is_small and measured["n_open"] <= index.task_rows:
+    points = index.points.where("cell >= 0 OR n_tiles > 1")
+    points = points.select(*index.by, "cell", "id", "features")
+    if max(index.n_points, measured["n_open"]) <= index.task_rows:
+        # No cell can get more rows than a task holds, which saves counting them.
         n_rows = index.n_points + measured["n_visits"]
         tiles = group_by_tile(both_sides(visitors, points), index.by, n_rows)
     else:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.plans.limits import Limits, max_partitions
+from straypoint.plans.limits import Limits, max_partitions, shuffle_partitions
 from straypoint.plans.scratch import materialize_counted
 
 MAX_HOT_KEYS = 1000
@@ -62,16 +62,19 @@ def lookup(
     if table_rows is None:
         table, table_rows = materialize_counted(table)
     table_bytes = table_rows * 8 * (table_width or len(table.columns))
-    if table_bytes <= Limits.of(rows.sparkSession).broadcast_bytes:
+    memory = Limits.of(rows.sparkSession).broadcast_bytes
+    if table_bytes <= memory:
         return join_within(rows, table, on, by, how, "broadcast")
 
+    fits_in_parts = table_bytes <= memory * shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if fits_in_parts else "merge"
     salts = salt_counts(rows, [*by, *on])
     if salts is None:
-        return join_within(rows, table, on, by, how)
+        return join_within(rows, table, on, by, how, strategy)
     # The salt depends on the row's values only, so a retried task sends it to the same place.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_within(salted, copies, [*on, "_salt"], by, how).drop("_salt")
+    return join_within(salted, copies, [*on, "_salt"], by, how, strategy).drop("_salt")
 
 
 def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -21,7 +21,7 @@ class Limits:
         hot_key_rows: rows with one join key from which that key is salted.
     """
 
-    cell_rows: int = 1 << 16
+    cell_rows: int = 1 << 17
     task_values: int = 1 << 25
     tree_bytes: int = 256 << 20
     broadcast_bytes: int = 32 << 20
@@ -37,8 +37,12 @@ def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def default_partitions(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
+    return max(shuffle_partitions(spark), core_count(spark))
 
 
 def max_partitions(spark: SparkSession) -> int:

@@ -6,34 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.vectors import all_finite
-from straypoint.sources.text import IDENTIFIER, UNSIGNED_NUMBER, write_lines
+from straypoint.sources.text import IDENTIFIER, UNSIGNED_NUMBER, keep_parsed, write_lines
 
 
-def parse_neighbor_lines(lines: DataFrame, allow_infinite: bool = False) -> DataFrame:
-    """Add ``id``, ``neighbor_ids`` and ``distances``, all null unless the whole line is sound."""
-    distance = f"(?:{UNSIGNED_NUMBER}|Infinity)" if allow_infinite else UNSIGNED_NUMBER
-    entry = rf"\({IDENTIFIER},{distance}\)"
+def parse_neighbor_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
+    """Add ``id``, ``neighbor_ids`` and ``distances``, all null unless the whole line is sound.
+
+    ``strict`` asks for ids of up to 18 digits and finite distances. Without it, everything that
+    :func:`write_neighbor_lists` can write is accepted: any bigint, and a distance that overflowed.
+    """
+    number = IDENTIFIER if strict else "-?+[0-9]{1,19}+"
+    distance = UNSIGNED_NUMBER if strict else f"(?:{UNSIGNED_NUMBER}|Infinity)"
+    entry = rf"\({number},{distance}\)"
     text = F.col("line_text")
-    is_shaped = text.rlike(rf"\A{IDENTIFIER}\[(?:{entry}(?:,{entry})*+)?+\]\z")
+    is_shaped = text.rlike(rf"\A{number}\[(?:{entry}(?:,{entry})*+)?+\]\z")
     distances = F.regexp_extract_all(text, F.lit(r",([^(),]++)\)")).try_cast("array<double>")
-    is_sound = F.col("distances").isNotNull() if allow_infinite else all_finite("distances")
+    is_sound = all_finite("distances") if strict else F.col("distances").isNotNull()
     fields = {
         "id": F.substring_index(text, "[", 1).try_cast("long"),
-        "neighbor_ids": F.regexp_extract_all(text, F.lit(r"\(([0-9]++)")).try_cast("array<long>"),
+        "neighbor_ids": F.regexp_extract_all(text, F.lit(r"\(([^,]++)")).try_cast("array<long>"),
         "distances": F.col("distances"),
     }
     shaped = lines.withColumn("distances", F.when(is_shaped, distances))
     return shaped.withColumns({name: F.when(is_sound, value) for name, value in fields.items()})
 
 
-def read_neighbor_lists(
-    spark: SparkSession, folder: str, allow_infinite: bool = False
-) -> DataFrame:
+def read_neighbor_lists(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """One list per sound line of all files in or below a folder; an id can have several."""
     lines = spark.read.text(folder, recursiveFileLookup=True).toDF("line_text")
-    # A filter would be pushed below the parsing and repeat it; a generator skips rows in place.
-    sound = "inline(if(id IS NULL, NULL, array(struct(id, neighbor_ids, distances))))"
-    return parse_neighbor_lines(lines, allow_infinite).selectExpr(sound)
+    parsed = parse_neighbor_lines(lines, strict).select("id", "neighbor_ids", "distances")
+    return keep_parsed(parsed, F.col("id").isNotNull())
 
 
 def write_neighbor_lists(lists: DataFrame, folder: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.vectors import all_finite
-from straypoint.sources.text import NUMBER, read_lines, write_lines
+from straypoint.sources.text import NUMBER, keep_parsed, read_lines, write_lines
 
 LINE_CLASSES = ("blank", "wrong_width", "not_numeric", "not_finite", "valid")
 INVALID_POLICIES = ("quarantine", "drop", "error")
@@ -45,6 +45,11 @@ def handle_invalid(invalid: DataFrame, on_invalid: str, quarantine_dir: str | No
         raise ValueError(f"not a valid point: {example.asDict()}")
 
 
+def valid_points(classified: DataFrame) -> DataFrame:
+    """``id, features`` of the valid lines, which must have a ``position``."""
+    return keep_parsed(classified.selectExpr("position AS id", "features"), all_finite("features"))
+
+
 def refused_lines(classified: DataFrame) -> DataFrame:
     refused = classified.where("line_class != 'valid'")
     return refused.select("file_name", "line_no", "line_text", "line_class")
@@ -64,7 +69,7 @@ def read_points(
     """
     classified = classify_point_lines(read_lines(spark, folder), dims)
     handle_invalid(refused_lines(classified), on_invalid, quarantine_dir)
-    return classified.where(all_finite("features")).selectExpr("position AS id", "features")
+    return valid_points(classified)
 
 
 def write_points(

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straypoint.sources.text import IDENTIFIER, NUMBER, percent_decoded, scan_lines, write_lines
+from straypoint.sources.text import (
+    IDENTIFIER,
+    NUMBER,
+    keep_parsed,
+    percent_decoded,
+    scan_lines,
+    write_lines,
+)
 
 _RUN_COLUMN = "run_name string"
 _SCORE_LINE = rf"\A *+{IDENTIFIER} *+, *+(?:{NUMBER}|Infinity|NaN) *+\z"
@@ -59,7 +66,7 @@ def read_latest_scores(spark: SparkSession, folder: str, run_name: str) -> DataF
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``id, score`` of each good line in one folder of score files."""
     lines = spark.read.text(folder).toDF("line_text")
-    return parse_score_lines(lines).where("id IS NOT NULL")
+    return keep_parsed(parse_score_lines(lines), F.col("id").isNotNull())
 
 
 def write_scores(scores: DataFrame, value: str, folder: str) -> None:

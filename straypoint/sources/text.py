@@ -80,6 +80,11 @@ def read_lines(spark: SparkSession, folder: str, partitioned_by: str | None = No
     )
 
 
+def keep_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
+    """Filter on parsed columns. A plain filter would be pushed down and repeat the parsing."""
+    return parsed.select(F.inline(F.when(condition, F.array(F.struct(*parsed.columns)))))
+
+
 def percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
