@@ -18,7 +18,7 @@ from straypoint.operators.lof import SMOOTHING, local_outlier_factor
 from straypoint.operators.neighbors import neighbor_lists, to_edges
 from straypoint.operators.summaries import extent
 from straypoint.plans.joins import lookup
-from straypoint.plans.scratch import materialize, materialize_counted
+from straypoint.plans.scratch import materialize_counted
 from straypoint.sources.tables import Tables
 
 GRAPH_K = 20
@@ -28,9 +28,9 @@ def mutual_neighbor_clusters(spark: SparkSession, tables_dir: str, k: int = GRAP
     """The clusters that mutual nearest neighbours form; tiny ones are isolated points or groups."""
     points = Tables(spark, tables_dir).points().select("id", "features")
     links = mutual_links(to_edges(neighbor_lists(points, k)))
-    members = materialize(with_component(points.select("id"), links))
-    sized = lookup(members, members.groupBy("component").count(), ["component"])
-    return sized.selectExpr("id AS point_id", "component AS cluster_id", "count AS cluster_size")
+    return with_component(points.select("id"), links).selectExpr(
+        "id AS point_id", "component AS cluster_id", "component_size AS cluster_size"
+    )
 
 
 def outlier_groups(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> DataFrame:

@@ -46,7 +46,7 @@ def projected_lof(
     """Learn and save the best two-dimensional view of the embeddings, and score them in it."""
     embeddings = Tables(spark, tables_dir).embeddings()
     projection = Projection.fit(embeddings, EMBEDDING_DIMS)
-    projection.save(spark, f"{output_dir or new_folder(spark, 'output')}/projection")
+    projection.save(spark, f"{output_dir or new_folder(spark, 'output')}/projection", "overwrite")
     points = materialize(embeddings.select("id", projection.apply().alias("features")))
     points = points.withColumns({"x": F.col("features")[0], "y": F.col("features")[1]})
     scores = local_outlier_factor(points, k, eps=SMOOTHING)

@@ -39,11 +39,13 @@ def resume_scoring(
     reached, n_points = materialize_counted(k_distances(edges).drop("n_neighbors"))
 
     if not is_complete(spark, lrd_dir):
-        write_scores(densities(with_reach_dist(edges, reached, n_known=n_points)), "lrd", lrd_dir)
+        reach = with_reach_dist(edges, reached, n_known=n_points)
+        write_scores(densities(reach), "lrd", lrd_dir, mode="overwrite")
     lrd = read_scores(spark, lrd_dir).toDF("id", "lrd")
 
     if not is_complete(spark, lof_dir):
-        write_scores(outlier_factors(edges, lrd, n_points=n_points), "lof", lof_dir)
+        factors = outlier_factors(edges, lrd, n_points=n_points)
+        write_scores(factors, "lof", lof_dir, mode="overwrite")
     lof = read_scores(spark, lof_dir).toDF("id", "lof")
 
     return join_within(join_within(reached, lrd, ["id"], how="left"), lof, ["id"], how="left")

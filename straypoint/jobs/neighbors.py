@@ -74,9 +74,9 @@ def save_neighbor_lists(
 ) -> DataFrame:
     """Write each point's list as text, itself first, and return the lists as read back."""
     folder = f"{output_dir or new_folder(spark, 'output')}/kneighbors"
-    write_neighbor_lists(with_self(neighbor_lists(_points(spark, tables_dir), k)), folder)
-    lists = read_neighbor_lists(spark, folder, strict=False)
-    return lists.withColumnRenamed("id", "point_id")
+    lists = with_self(neighbor_lists(_points(spark, tables_dir), k))
+    write_neighbor_lists(lists, folder, mode="overwrite")
+    return read_neighbor_lists(spark, folder, strict=False).withColumnRenamed("id", "point_id")
 
 
 def reverse_neighbor_lists(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

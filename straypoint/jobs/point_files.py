@@ -44,11 +44,11 @@ def score_and_save(points: DataFrame, k: int, output_dir: str) -> DataFrame:
     """
     scores = local_outlier_factor(points, k, keep_lists=True)
     scores = materialize(scores.withColumn("lof_over_lrd", ratio("lof", "lrd")))
-    write_neighbor_lists(with_self(scores), f"{output_dir}/kneighbors")
+    write_neighbor_lists(with_self(scores), f"{output_dir}/kneighbors", mode="overwrite")
     listed_by = reverse_lists(scores, include_self=True, whole=False)
-    write_neighbor_lists(listed_by, f"{output_dir}/reverse")
+    write_neighbor_lists(listed_by, f"{output_dir}/reverse", mode="overwrite")
     for folder, value in (("lrd", "lrd"), ("averagelrd", "lof"), ("lof", "lof_over_lrd")):
-        write_scores(scores, value, f"{output_dir}/{folder}")
+        write_scores(scores, value, f"{output_dir}/{folder}", mode="overwrite")
     return scores.drop("neighbor_ids", "distances")
 
 
@@ -99,8 +99,8 @@ def generate_and_score(
     output_dir = output_dir or new_folder(spark, "output")
     discs = drawable_specs(Tables(spark, tables_dir).read("cluster_specs"), ["disc"])
     points = materialize(draw_mixture(discs, seed))
-    write_points(points, f"{output_dir}/points")
-    write_indexed_points(points, f"{output_dir}/indexed")
+    write_points(points, f"{output_dir}/points", mode="overwrite")
+    write_indexed_points(points, f"{output_dir}/indexed", mode="overwrite")
     scores = score_point_files(spark, f"{output_dir}/points", output_dir, k=k)
     return join_within(points.drop("features"), scores.select("id", "lof"), ["id"], how="left")
 
@@ -110,7 +110,7 @@ def generate_point_files(
 ) -> DataFrame:
     """Draw all discs and blobs and write them as ``x,y`` files, as input for tests at scale."""
     points = draw_points(drawable_specs(Tables(spark, tables_dir).read("cluster_specs")), seed)
-    write_points(points, f"{output_dir or new_folder(spark, 'output')}/points", order=())
+    write_points(points, f"{output_dir or new_folder(spark, 'output')}/points", order=(), mode="overwrite")
     return points.select("spec_id", "point_no", "x", "y")
 
 
@@ -143,7 +143,7 @@ def index_point_files(
     """Write keyless point lines as ``id,x,y`` files, and return those with each line's origin."""
     folder = f"{output_dir or new_folder(spark, 'output')}/indexed"
     lines = with_position(Tables(spark, tables_dir).read("point_lines"), ["file_name", "line_no"])
-    write_indexed_points(valid_points(classify_point_lines(lines, 2)), folder)
+    write_indexed_points(valid_points(classify_point_lines(lines, 2)), folder, mode="overwrite")
     origins = lines.selectExpr("position AS id", "file_name", "line_no")
     return join_within(origins, read_table(spark, folder, "id bigint, x double, y double"), ["id"])
 
@@ -157,7 +157,7 @@ def export_feed_vectors(
     """
     output_dir = output_dir or new_folder(spark, "output")
     vectors = Tables(spark, tables_dir).feed_vectors()
-    write_points(vectors, f"{output_dir}/feeds", by=["feed_id"])
+    write_points(vectors, f"{output_dir}/feeds", by=["feed_id"], mode="overwrite")
     line_ids = with_position(vectors.select("feed_id", "id"), ["id"], ["feed_id"]).selectExpr(
         "feed_id", "position AS row_id", "id AS vector_id"
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from straypoint.kernels.cell_tree import Extents, Splits, leaves_in_reach
-from straypoint.kernels.columns import list_column, row_prefixes, split_sides, vectors, with_columns
+from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.nearest import Found, Rule, nearest
 
 
@@ -39,13 +39,13 @@ def search_among_themselves(
     widest = nearest(points, points, ids, own_k, rule, own_ids=ids)
     results = []
     for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
-        found = widest._replace(counts=np.minimum(widest.counts, k)) if sweep else widest
+        found = widest.first(k) if sweep else widest
         found, is_open, columns = _plan_visits(tile, points, found, k, cell_map, rule)
         if eps is not None:
             densities = _settled_densities(found, is_open, eps)
             columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
             if not keep_lists:
-                found = found._replace(counts=found.counts * np.isnan(densities["neighbor_lrd"]))
+                found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
         results.append(with_columns(tile, carried, k=k, **_lists(found, ids), **columns))
     return pa.concat_tables(results)
 
@@ -81,10 +81,9 @@ def search_visited_cell(
 
 
 def _lists(found: Found, ids: np.ndarray) -> dict[str, pa.Array]:
-    listed = np.arange(found.positions.shape[1]) < found.counts[:, None]
     return {
-        "neighbor_ids": list_column(ids[found.positions[listed]], found.counts),
-        "distances": list_column(found.distances[listed], found.counts),
+        "neighbor_ids": list_column(ids[found.positions], found.counts),
+        "distances": list_column(found.distances, found.counts),
     }
 
 
@@ -106,7 +105,7 @@ def _plan_visits(home: pa.Table, positions, found: Found, k, cell_map, rule: Rul
     n_visits = np.bincount(rows, minlength=len(k))
     if n_tiles > 1:
         cells, n_visits = np.insert(cells, np.cumsum(n_visits), cell), n_visits + 1
-        found = found._replace(counts=np.zeros_like(found.counts))
+        found = found.first(0)
         if rule.thoroughness < 1:
             # An approximate search need not find the same points again, so it gets no radius.
             radius = np.full_like(radius, np.inf)
@@ -114,19 +113,21 @@ def _plan_visits(home: pa.Table, positions, found: Found, k, cell_map, rule: Rul
     columns = {
         "visits": list_column(cells.astype(np.int32), n_visits),
         "radius": radius,
-        "features": row_prefixes(positions.T, is_open * len(positions)),
+        "features": list_column(positions.T[is_open].ravel(), is_open * len(positions)),
     }
     return found, is_open, columns
 
 
 def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     """The key of each query's last neighbour, or infinity while it has too few."""
-    keys = rule.metric.key(found.distances)
-    have = found.counts
+    have, ends = found.counts, np.cumsum(found.counts)
     if rule.ties == "distinct":
-        listed = np.arange(1, keys.shape[1]) < found.counts[:, None]
-        have = have - (listed & (keys[:, 1:] == keys[:, :-1])).sum(axis=1)
-    return np.where(have >= k, keys[np.arange(len(k)), found.counts - 1], np.inf)
+        keys, rows = rule.metric.key(found.distances), np.repeat(np.arange(len(k)), found.counts)
+        is_repeat = (keys[1:] == keys[:-1]) & (rows[1:] == rows[:-1])
+        have = have - np.bincount(rows[1:][is_repeat], minlength=len(k))
+    radius = np.full(len(k), np.inf)
+    radius[have >= k] = rule.metric.key(found.distances[ends[have >= k] - 1])
+    return radius
 
 
 def _settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[str, np.ndarray]:
@@ -137,7 +138,7 @@ def _settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[st
     size = found.counts[0]
     if size == 0:
         return dict.fromkeys(("k_distance", "lrd", "neighbor_lrd"), np.full(len(is_open), np.nan))
-    neighbors, distances = found.positions[:, :size].T, found.distances[:, :size].T
+    neighbors, distances = found.positions.reshape(-1, size).T, found.distances.reshape(-1, size).T
     k_distance = np.where(is_open, np.nan, distances.max(axis=0))
     with np.errstate(divide="ignore", over="ignore"):
         reach = sum(np.maximum(dist, k_distance[near]) for near, dist in zip(neighbors, distances))

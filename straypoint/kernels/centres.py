@@ -1,15 +1,18 @@
-"""Nearest centres and k-means on a bounded sample."""
+"""Nearest centres, and the steps of k-means on one sample or block of vectors."""
 
 from __future__ import annotations
 
 import numpy as np
 
+from straypoint.kernels.metric import Metric
+
 VALUES_PER_STEP = 1 << 22
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 200
+SETTLED_SHARE = 0.001
 
 
 def closest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each point, the numbers of its ``count`` nearest centres, nearest first."""
+    """For each point, the numbers of its ``count`` nearest among many centres, nearest first."""
     origin = centres.mean(axis=1, keepdims=True)
     points, centres = points - origin, centres - origin
     half_norms = (centres * centres).sum(axis=0) / 2
@@ -23,26 +26,24 @@ def closest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.n
     return np.concatenate(closest)
 
 
-def sample_centres(sample: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` centres, one per row, by k-means++ and Lloyd's iterations; repeatable."""
-    rows, random = sample.T, np.random.default_rng(0)
+def squared_distances(points: np.ndarray, centres) -> np.ndarray:
+    """A row per centre, for a short list of centres, and a column per point."""
+    with np.errstate(over="ignore"):
+        return np.array([Metric().total(points - np.array(centre)[:, None]) for centre in centres])
 
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(rows[:, None, :] - centres[None, :, :]).sum(axis=2)
 
-    centres = rows[:1]
-    while len(centres) < count:
-        chance = weights * squared_distances(centres).min(axis=1)
-        if not chance.any():
-            break
-        drawn = (chance / random.exponential(size=len(rows))).argmax()
-        centres = np.vstack([centres, rows[drawn]])
+def sample_centres(sample: np.ndarray, count: int) -> list[list[float]]:
+    """Up to ``count`` centres by k-means++ and Lloyd's iterations; repeatable."""
+    random, centres = np.random.default_rng(0), sample[:, :1].T
+    while len(centres) < count and (chance := squared_distances(sample, centres).min(axis=0)).any():
+        drawn = (chance / random.exponential(size=len(chance))).argmax()
+        centres = np.vstack([centres, sample[:, drawn]])
 
+    modes = np.full(sample.shape[1], -1)
     for _ in range(MAX_ITERATIONS):
-        shares = np.eye(len(centres))[squared_distances(centres).argmin(axis=1)].T * weights
-        if not shares.any(axis=1).all():
-            break
-        before, centres = centres, shares @ rows / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(before, centres):
+        before, modes = modes, squared_distances(sample, centres).argmin(axis=0)
+        sizes = np.bincount(modes, minlength=len(centres))
+        if not sizes.all() or (modes != before).mean() <= SETTLED_SHARE:
             break
-    return centres
+        centres = np.array([np.bincount(modes, axis) / sizes for axis in sample]).T
+    return centres.tolist()

@@ -25,11 +25,6 @@ def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
-def row_prefixes(matrix: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
-    """A list column of the first ``lengths`` entries of each row."""
-    return list_column(matrix[np.arange(matrix.shape[1]) < lengths[:, None]], lengths)
-
-
 def with_columns(table: pa.Table, keep, **added) -> pa.Table:
     """The columns ``keep`` of a task's input, followed by new ones, as the task's output."""
     return pa.table({**{name: _in_utc(table[name]) for name in keep}, **added})

@@ -39,15 +39,23 @@ class Rule:
 
 
 class Found(NamedTuple):
-    """One row per query: positions of its neighbours among the points, nearest first.
+    """The neighbours of all queries, end to end: ``counts`` per query, each nearest first.
 
-    Only the first ``counts`` entries of a row are meaningful.
+    ``positions`` refer to the points that were searched.
     """
 
     positions: np.ndarray
     distances: np.ndarray
     counts: np.ndarray
 
+    def first(self, limits) -> Found:
+        """Only each query's first ``limits`` neighbours."""
+        counts = np.minimum(self.counts, limits)
+        if np.array_equal(counts, self.counts):
+            return self
+        entries = _spans(np.cumsum(self.counts) - self.counts, counts)
+        return Found(self.positions[entries], self.distances[entries], counts)
+
 
 def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.inf) -> Found:
     """Find each query's ``k`` nearest points within ``radius``; both may differ by query.
@@ -55,30 +63,31 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     A query never gets the point whose id is its entry in ``own_ids``.
     """
     n_queries = queries.shape[1]
+    counts = np.zeros(n_queries, np.int64)
+    if not n_queries or not len(point_ids):
+        return Found(np.zeros(0, np.int32), np.zeros(0), counts)
+    if len(queries) != len(points) or not np.isfinite(queries).all():
+        raise ValueError("queries must be finite and have as many features as the points")
     k = np.broadcast_to(np.minimum(k, len(point_ids)), n_queries)
     radius = np.broadcast_to(radius, n_queries)
-    enough = int(k.max(initial=0)) + 1
-    found = Found(
-        np.zeros((n_queries, enough), np.int32),
-        np.zeros((n_queries, enough)),
-        np.zeros(n_queries, np.int64),
-    )
-    if enough == 1:
-        return found
-
-    by_id = np.argsort(point_ids)
+    enough = int(k.max()) + 1
+
+    by_id = np.argsort(point_ids).astype(np.int32)
     if rule.ties == "first":
         by_id = by_id[_first_copies(points[:, by_id], enough)]
     points, point_ids = points.take(by_id, axis=1), point_ids[by_id]
 
-    metric = rule.metric
+    metric, chosen = rule.metric, []
+    block_size = QUERY_BLOCK if len(queries) <= MAX_PRUNABLE_DIMS else 3 * QUERY_BLOCK
     with np.errstate(over="ignore", invalid="ignore"):
         sieve = _Sieve(points, enough, rule, largest=max(abs(points).max(), abs(queries).max()))
-        block_size = QUERY_BLOCK if len(queries) <= MAX_PRUNABLE_DIMS else 3 * QUERY_BLOCK
-        for rows in _compact_blocks(queries, block_size) % n_queries:
+        for rows in _compact_blocks(queries, block_size):
+            if not len(rows := rows[rows < n_queries]):
+                continue
             block = queries.take(rows, axis=1)
             listed = sieve.shortlist(block, radius[rows])
-            distances = metric.distance(metric.total(points.take(listed, 1) - block[:, :, None]))
+            offsets = (axis[listed] - own[:, None] for axis, own in zip(points, block))
+            distances = metric.distance(metric.total(offsets))
             keys = metric.key(distances)
             barred = (listed < 0) | (keys > radius[rows, None])
             if own_ids is not None:
@@ -86,11 +95,23 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
             keys = np.where(barred, np.nan, keys)
             order = np.argsort(keys, axis=1, kind="stable")
             order += np.arange(len(rows))[:, None] * order.shape[1]
-            counts = _count_kept(keys.take(order), k[rows], rule.ties)
-            found = _store(found, rows, by_id[listed.take(order)], distances.take(order), counts)
+            counts[rows] = _count_kept(keys.take(order), k[rows], rule.ties)
+            order = order[np.arange(order.shape[1]) < counts[rows, None]]
+            chosen.append((rows, by_id[listed.take(order)], distances.take(order)))
+
+    starts = np.cumsum(counts) - counts
+    found = Found(np.empty(counts.sum(), np.int32), np.empty(counts.sum()), counts)
+    for rows, positions, distances in chosen:
+        entries = _spans(starts[rows], counts[rows])
+        found.positions[entries], found.distances[entries] = positions, distances
     return found
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of the given starts and lengths, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     """Mask of the first ``limit`` points at each position; later copies can never be chosen."""
     order = np.lexsort(points)
@@ -232,14 +253,3 @@ def _count_kept(keys: np.ndarray, k: np.ndarray, ties: str) -> np.ndarray:
     else:
         rank = np.maximum.accumulate(is_new * np.arange(1, keys.shape[1] + 1), axis=1)
     return (allowed & (rank <= k[:, None])).sum(axis=1)
-
-
-def _store(found: Found, rows, positions, distances, counts) -> Found:
-    width = counts.max()
-    if width > found.positions.shape[1]:
-        room = (0, 0), (0, width - found.positions.shape[1])
-        found = Found(np.pad(found.positions, room), np.pad(found.distances, room), found.counts)
-    found.positions[rows, :width] = positions[:, :width]
-    found.distances[rows, :width] = distances[:, :width]
-    found.counts[rows] = counts
-    return found

@@ -235,20 +235,20 @@ class CellIndex:
         That last one is nobody's neighbour, just like all later copies, and stands in for them.
         """
         n_kept, position = self.max_k + 2, [*self.by, "features"]
-        crowded = tiled.where("n_tiles > 1").select(*position, "id")
+        crowded = tiled.where("n_tiles > 1").drop("tile", "n_tiles")
         stand_ins, n_piles = materialize_counted(
-            top_rows(crowded, n_kept, ["id"], "copy_no", position)
+            top_rows(crowded.select(*position, "id"), n_kept, ["id"], "copy_no", position)
             .where(F.col("copy_no") == n_kept)
             .select(*position, F.col("id").alias("stand_in"))
         )
         if not n_piles:
             return tiled
         size = {"table_rows": n_piles, "table_width": self.dims + len(position)}
-        marked = lookup(tiled, stand_ins, ["features"], self.by, "left", **size)
-        marked = materialize(marked.drop("tile", "n_tiles"))
+        marked = materialize(lookup(crowded, stand_ins, ["features"], self.by, "left", **size))
         copies = marked.where("id > stand_in").drop("features", "cell", "k")
         self._folded = _Folded(copies, stand_ins.drop("features"), n_piles)
-        return self._cut_into_tiles(marked.where("(id > stand_in) IS NOT TRUE").drop("stand_in"))
+        kept = marked.where("(id > stand_in) IS NOT TRUE").drop("stand_in")
+        return tiled.where("n_tiles = 1").unionByName(self._cut_into_tiles(kept))
 
 
 def unpack_cell_map(cell_map: Broadcast | None) -> CellMap | None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from straypoint.operators.lof import with_reach_dist
 from straypoint.operators.neighbors import to_edges, with_self
 from straypoint.plans.joins import join_within, lookup, salt_counts
-from straypoint.plans.limits import Limits, partitions_for
+from straypoint.plans.limits import Limits, max_partitions
 from straypoint.plans.scratch import (
     materialize,
     materialize_counted,
@@ -33,58 +33,65 @@ def mutual_links(edges: DataFrame) -> DataFrame:
 
 
 def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component``: the least id that a node is connected to, in either direction.
+    """Add ``component``, the least id that a node is connected to, and ``component_size``.
 
-    Every pass cuts the links into chunks and contracts each chunk's components to their least
-    node. Nodes that occur in several chunks link these roots, which gives the next, smaller
-    graph. Path lengths at least halve from pass to pass, and usually vanish within two or three.
+    Every pass cuts the links into chunks and contracts each chunk's components to one node.
+    Nodes that occur in several chunks link these roots, which gives the next graph. Roots are
+    chosen in a fresh random order, so each pass removes a fixed share of the nodes whatever the
+    graph's shape (Boegeholz, Brand and Todor, ICDE 2020); neighbour graphs need only a few.
     """
-    components = materialize_result(links.sparkSession, lambda: _contract(links))
-    joined = join_within(nodes, components, ["id"], how="left")
-    return joined.withColumn("component", F.coalesce("component", "id"))
+    roots = materialize_result(links.sparkSession, lambda: _contract(links))
+    rooted = join_within(nodes, roots, ["id"], how="left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
+    components = rooted.groupBy("root").agg(
+        F.min("id").alias("component"), F.count("*").alias("component_size")
+    )
+    return lookup(rooted, components, ["root"]).drop("root")
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _contract(links: DataFrame, pass_no: int = 0) -> DataFrame:
+    """``id`` and ``root`` for each end of any link; connected nodes have the same root."""
     spark = links.sparkSession
-    chunk_rows = 4 * Limits.of(spark).cell_rows
     links, n_links = materialize_counted(links.select("id", "neighbor_id"))
-    if n_links <= chunk_rows:
-        return _chunk_roots(links.withColumn("chunk", F.lit(0)))
-
-    both_ways = links.union(links.select("neighbor_id", "id"))
-    salts = salt_counts(both_ways, ["id"])
-    part = F.lit(0) if salts is None else F.pmod(F.hash("neighbor_id"), salts)
-    n_tasks = partitions_for(spark, 2 * n_links, chunk_rows)
-    chunk = F.pmod(F.xxhash64("id", part), 2 * n_links // chunk_rows)
-    chunks = both_ways.withColumn("chunk", chunk.cast("int")).repartitionById(n_tasks, "chunk")
+    n_chunks = 1 + n_links // Limits.of(spark).cell_rows
+    drawn = links.selectExpr(
+        "*", f"xxhash64(id, {pass_no}) AS lot", f"xxhash64(neighbor_id, {pass_no}) AS neighbor_lot"
+    ).selectExpr("*", "greatest(lot, neighbor_lot) AS later_lot")
+    if n_chunks == 1:
+        return _chunk_roots(drawn.withColumn("chunk", F.lit(0)))
+
+    salts = salt_counts(drawn, ["later_lot"])
+    part = F.lit(0) if salts is None else F.pmod(F.hash("id", "neighbor_id"), salts)
+    chunks = drawn.withColumn("chunk", F.pmod(F.hash("later_lot", part), n_chunks))
+    chunks = chunks.repartitionById(min(n_chunks, max_partitions(spark)), "chunk")
     roots = materialize(_chunk_roots(chunks))
 
-    least, n_nodes = materialize_counted(roots.groupBy("id").agg(F.min("component").alias("root")))
+    joined, n_nodes = materialize_counted(roots.groupBy("id").agg(F.min("root").alias("via")))
     between_roots = (
-        lookup(roots, least, ["id"], table_rows=n_nodes)
-        .where("component != root")
-        .selectExpr("component AS id", "root AS neighbor_id")
+        lookup(roots, joined, ["id"], table_rows=n_nodes)
+        .where("root != via")
+        .selectExpr("root AS id", "via AS neighbor_id")
         .distinct()
     )
-    resolved = _contract(between_roots).withColumnRenamed("id", "root")
-    return lookup(least, resolved, ["root"], how="left").selectExpr(
-        "id", "coalesce(component, root) AS component"
-    )
+    resolved = _contract(between_roots, pass_no + 1).withColumnRenamed("id", "via")
+    return lookup(joined, resolved, ["via"], how="left").selectExpr("id", "nvl(root, via) AS root")
 
 
 def _chunk_roots(chunks: DataFrame) -> DataFrame:
     def roots(chunk: pa.Table) -> pa.Table:
-        ends = np.stack([chunk["id"].to_numpy(), chunk["neighbor_id"].to_numpy()])
-        nodes, ends = np.unique(ends, return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+        ids = np.concatenate([chunk["id"], chunk["neighbor_id"]])
+        nodes, first, ends = np.unique(ids, return_index=True, return_inverse=True)
+        by_lot = np.argsort(np.concatenate([chunk["lot"], chunk["neighbor_lot"]])[first])
+        nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+        root = np.arange(len(nodes))
         while (ends := ends[:, ends[0] != ends[1]]).size:
             np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
             while (root != root[root]).any():
                 root = root[root]
             ends = root[ends]
-        return pa.table({"id": nodes, "component": nodes[root]})
+        return pa.table({"id": nodes, "root": nodes[root]})
 
-    return chunks.groupBy("chunk").applyInArrow(roots, "id bigint, component bigint")
+    return chunks.groupBy("chunk").applyInArrow(roots, "id bigint, root bigint")
 
 
 def nearest_denser_neighbor(lists: DataFrame) -> DataFrame:

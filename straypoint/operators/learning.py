@@ -78,19 +78,17 @@ def apply_steps(scores: DataFrame, steps: DataFrame) -> DataFrame:
     return lookup(counted, numbered, ["position"], table_rows=n_steps).drop("position")
 
 
-def _neighborhood_measures() -> Column:
+def _neighborhood_measures() -> list[Column]:
     """Logarithms of ``lof``, ``k_distance`` and ``lrd``, clipped so that piles cannot dominate."""
 
     def clipped_log(value: str, low: float, high: float) -> Column:
         return F.expr(f"least(greatest(ln(coalesce({value}, 1) + 1e-300), {low}d), {high}d)")
 
-    return array_to_vector(
-        F.array(
-            clipped_log("lof", *LOG_LOF_RANGE),
-            clipped_log("k_distance", *LOG_DISTANCE_RANGE),
-            clipped_log("try_divide(1, lrd)", *LOG_DISTANCE_RANGE),
-        )
-    ).alias("measures")
+    return [
+        clipped_log("lof", *LOG_LOF_RANGE),
+        clipped_log("k_distance", *LOG_DISTANCE_RANGE),
+        clipped_log("try_divide(1, lrd)", *LOG_DISTANCE_RANGE),
+    ]
 
 
 def train_classifier(labelled: DataFrame) -> LogisticRegressionModel:
@@ -104,13 +102,14 @@ def train_classifier(labelled: DataFrame) -> LogisticRegressionModel:
         " AS prior(lof, k_distance, lrd, label, weight)"
     )
     rows = labelled.selectExpr("lof", "k_distance", "lrd", "double(label)", "1d AS weight")
-    examples = rows.unionByName(prior).select(_neighborhood_measures(), "label", "weight")
+    measures = array_to_vector(F.array(*_neighborhood_measures())).alias("measures")
+    examples = rows.unionByName(prior).select(measures, "label", "weight")
     learner = LogisticRegression(featuresCol="measures", weightCol="weight", regParam=1e-3)
     return learner.fit(materialize(examples))
 
 
 def classify(scores: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add the ``probability`` that each scored point is an outlier."""
-    predicted = model.transform(scores.select("*", _neighborhood_measures()))
-    probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DECIMALS)
-    return predicted.select(*scores.columns, probability.alias("probability"))
+    terms = zip(_neighborhood_measures(), model.coefficients.toArray().tolist())
+    margin = sum((measure * weight for measure, weight in terms), F.lit(model.intercept))
+    return scores.withColumn("probability", F.round(1 / (1 + F.exp(-margin)), SCORE_DECIMALS))

@@ -1,148 +1,195 @@
-"""k-means for many point sets at once, as a cheap baseline for neighbour-based scores."""
+"""k-means for many point sets at once, as a cheap baseline for neighbour-based scores.
+
+Vectors are packed once into blocks. A pass joins each block to its group's centres, sums the
+block up per cluster, and lets Spark add those sums, so no vector is shuffled again.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straypoint.functions.vectors import euclidean_distance
-from straypoint.kernels.centres import sample_centres
+from straypoint.kernels.centres import sample_centres, squared_distances
 from straypoint.kernels.columns import vectors, with_columns
 from straypoint.plans.joins import join_within, lookup
+from straypoint.plans.limits import Limits, default_partitions
 from straypoint.plans.ordering import top_rows
-from straypoint.plans.scratch import materialize, materialize_measured
+from straypoint.plans.scratch import materialize, materialize_measured, store
 
-SEED_SAMPLE_ROWS = 999
+VALUES_PER_BLOCK = 1 << 16
 MAX_PASSES = 200
 
-logger = logging.getLogger(__name__)
-
 
 def score_by_mode(
     points: DataFrame, by: Sequence[str], n_modes: int = 5, tolerance: float = 0.015
 ) -> tuple[DataFrame, DataFrame]:
     """Split each group into up to ``n_modes`` clusters and score points by their centre.
 
-    Centres start from a sample. Passes over all points then refine them, until no cluster is
-    empty and at most a share ``tolerance`` of a group lies nearer to another cluster's mean.
+    Centres start from one block, which is a random sample. Passes over all points then refine
+    them, until a group has as many clusters as its distinct vectors allow, and at most a share
+    ``tolerance`` of it lies nearer to another cluster's mean than to its own.
 
     Returns:
         The points with ``cluster_no`` (from 0, by least id), ``dist`` to their cluster's mean and
         ``score``, that distance over the cluster's mean distance; and the clusters themselves,
         with ``cluster_no``, ``centre``, ``n_points`` and ``mean_dist``.
     """
-    active, measured = materialize_measured(
-        _seed(points, by, n_modes),
+    groups, measured = materialize_measured(
+        points.groupBy(*by).agg(F.count("*").alias("n"), F.max(F.size("features")).alias("dims")),
         n_groups=F.count("*"),
-        width=F.expr("coalesce(max(2 * n_modes * (size(centres[0]) + 2)), 1)"),
+        dims=F.expr("coalesce(max(dims), 1)"),
     )
-    size = {"table_rows": measured["n_groups"], "table_width": measured["width"]}
-
-    finished = []
-    for pass_no in range(1, MAX_PASSES + 1):
-        refined = _refine(lookup(points, active, [], by, **size), by)
-        is_done = F.expr(f"is_complete AND n_moved <= {tolerance} * n_points")
-        state, progress = materialize_measured(
-            join_within(active, refined, [], by).withColumn(
-                "is_done", is_done | F.lit(pass_no == MAX_PASSES)
-            ),
-            n_active=F.count_if(~F.col("is_done")),
-        )
-        finished.append(state.where("is_done").select(*by, "earlier", "centres"))
-        if not progress["n_active"]:
-            break
-        # An emptied cluster starts anew at the point that lies farthest from its centre.
-        active = state.where("NOT is_done").select(
-            *by,
-            "n_modes",
-            F.expr("centres AS earlier"),
-            F.expr("slice(concat(means, array(farthest)), 1, n_modes) AS centres"),
-            F.expr("size(means) = n_modes AS is_complete"),
-        )
-    if pass_no == MAX_PASSES:
-        logger.warning("k-means stopped after %d passes without settling", MAX_PASSES)
+    n_groups = measured["n_groups"]
+    blocks = materialize(_pack(lookup(points, groups, [], by, table_rows=n_groups), by))
+
+    def with_centres(state: DataFrame) -> DataFrame:
+        width = 2 * n_modes * (measured["dims"] + 2)
+        state = state.select(*by, "earlier", "centres")
+        return lookup(blocks, state, [], by, table_rows=n_groups, table_width=width)
 
+    settled = _iterate(_seed(blocks, by, n_modes), with_centres, by, n_modes, tolerance)
     assigned = materialize(
-        lookup(points, reduce(DataFrame.union, finished), [], by, **size)
-        .withColumn("mode", _nearest("earlier").mode)
-        .withColumn("centre", F.get("centres", "mode"))
-        .select(*by, "id", "mode", "centre", euclidean_distance("features", "centre").alias("dist"))
+        _map_blocks(with_centres(settled), by, _assign, "id bigint, mode bigint, dist double")
     )
     clusters = materialize(
-        assigned.groupBy(*by, "mode", "centre")
-        .agg(
-            F.expr("count(*) AS n_points"),
-            F.expr("avg(dist) AS mean_dist"),
-            F.expr("min(id) AS first_id"),
-        )
+        assigned.groupBy(*by, "mode")
+        .agg(F.expr("count(*) n_points"), F.expr("avg(dist) mean_dist"), F.expr("min(id) first_id"))
         .withColumn("cluster_no", F.rank().over(Window.partitionBy(*by).orderBy("first_id")) - 1)
     )
-    numbers = clusters.select(*by, "mode", "cluster_no", "mean_dist")
-    scores = lookup(assigned, numbers, ["mode"], by, table_rows=measured["n_groups"] * n_modes)
+    scores = lookup(assigned, clusters, ["mode"], by, table_rows=n_groups * n_modes)
+    centres = join_within(clusters, settled, [], by).withColumn("centre", F.expr("centres[mode]"))
     return (
         scores.select(*by, "id", "cluster_no", "dist", F.expr("try_divide(dist, mean_dist) score")),
-        clusters.select(*by, "cluster_no", "centre", "n_points", "mean_dist"),
+        centres.select(*by, "cluster_no", "centre", "n_points", "mean_dist"),
     )
 
 
-def _seed(points: DataFrame, by: Sequence[str], n_modes: int) -> DataFrame:
-    """Starting centres from a sample of each group's distinct vectors."""
+def _pack(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        packed = {"ids": [block["id"].to_numpy()], "values": [vectors(block["features"]).ravel()]}
+        return with_columns(block.slice(0, 1), [*by, "block"], **packed)
 
-    def seed(sample: pa.Table) -> pa.Table:
-        sample = sample.sort_by("draw_no")
-        centres = sample_centres(vectors(sample["features"]), sample["count"].to_numpy(), n_modes)
-        return with_columns(sample.slice(0, 1), by, centres=[centres.tolist()])
-
-    distinct = points.groupBy(*by, "features").count()
-    schema = f"{points.select(*by).schema.toDDL()}, centres array<array<double>>"
+    cell_rows = Limits.of(points.sparkSession).cell_rows
+    block_rows = f"least({cell_rows}, 64 + {VALUES_PER_BLOCK} div dims)"
+    schema = f"{points.select(*by).schema.toDDL()}, block long, ids array<long>, values array<double>"
     return (
-        top_rows(distinct, SEED_SAMPLE_ROWS, [F.xxhash64("features")], "draw_no", by)
-        .groupBy(*by)
-        .applyInArrow(seed, schema)
-        .selectExpr("*", "centres AS earlier", "size(centres) AS n_modes", "false AS is_complete")
+        points.select(*by, "id", "features", F.expr(f"pmod(hash(id), ceil(n / {block_rows})) block"))
+        .repartition(default_partitions(points.sparkSession), *by, "block")
+        .groupBy(*by, "block")
+        .applyInArrow(pack, schema)
     )
 
 
-def _nearest(centres: str) -> Column:
-    """The ``dist`` to the nearest of the centres, and its position ``mode``."""
-    return F.array_min(
-        F.transform(
-            centres,
-            lambda centre, position: F.struct(
-                euclidean_distance("features", centre).alias("dist"), position.alias("mode")
-            ),
-        )
-    )
+def _map_blocks(blocks: DataFrame, by: Sequence[str], work: Callable, schema: str) -> DataFrame:
+    """Call ``work`` with each block's row and vectors; it returns the columns of ``schema``."""
+
+    def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, row in enumerate(batch.to_struct_array()):
+                columns = work(row, row["values"].values.to_numpy().reshape(-1, len(row["ids"])))
+                length = len(next(iter(columns.values())))
+                keys = batch.select(by).take(np.full(length, number))
+                yield from with_columns(keys, by, **columns).to_batches()
+
+    return blocks.mapInArrow(each_block, f"{blocks.select(*by).schema.toDDL()}, {schema}")
+
+
+def _seed(blocks: DataFrame, by: Sequence[str], n_modes: int) -> DataFrame:
+    def seed(_: pa.StructScalar, sample: np.ndarray) -> dict:
+        return {"centres": [sample_centres(sample, n_modes)]}
 
+    first_blocks = top_rows(blocks, 1, ["block"], "place", by)
+    spread = first_blocks.repartition(default_partitions(blocks.sparkSession))
+    seeds = _map_blocks(spread, by, seed, "centres array<array<double>>")
+    return materialize(seeds.selectExpr("*", "centres AS earlier", "false AS are_means"))
 
-def _refine(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One Lloyd pass: each group's new ``means``, and how many points changed their cluster."""
+
+def _iterate(state, with_centres: Callable, by, n_modes: int, tolerance: float) -> DataFrame:
+    """Each group's ``earlier`` centres, which assign its points, and their means as ``centres``."""
+    settled = []
+    for _ in range(MAX_PASSES):
+        passed = join_within(state, _new_means(with_centres(state), by), [], by)
+        passed = passed.selectExpr("*", f"size(means) < {n_modes} AND can_split AS is_short")
+        is_settled = F.expr(
+            f"are_means AND NOT is_short AND size(means) = size(centres) AND moved <= {tolerance}"
+        )
+        passed = store(state.sparkSession, passed.withColumn("is_settled", is_settled))
+        settled.append(passed.where("is_settled").select(*by, "earlier", "centres"))
+        n_open, n_short = passed.selectExpr("count_if(NOT is_settled)", "count_if(is_short)").first()
+        if not n_open:
+            return reduce(DataFrame.union, settled)
+
+        passed = passed.where("NOT is_settled")
+        if n_short:
+            farthest = _farthest(with_centres(passed.where("is_short")), by)
+            passed = join_within(passed, farthest, [], by, "left")
+            passed = passed.withColumn("means", F.array_compact(F.expr("means || array(farthest)")))
+        state = passed.select(
+            *by,
+            F.expr("centres AS earlier"),
+            F.expr("means AS centres"),
+            F.expr("NOT is_short AND size(means) = size(centres) AS are_means"),
+        )
+    raise RuntimeError(f"k-means did not settle within {MAX_PASSES} passes")
+
+
+def _new_means(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One Lloyd pass: the ``means`` of non-empty clusters, and the share of points that ``moved``."""
+
+    def add_up(row: pa.StructScalar, points: np.ndarray) -> dict:
+        modes, before = (_nearest(points, row[name]) for name in ("centres", "earlier"))
+        order = np.argsort(modes, kind="stable")
+        present, starts, sizes = np.unique(modes[order], return_index=True, return_counts=True)
+        per_mode = {"mode": present, "n": sizes, "n_moved": np.bincount(modes, modes != before)[present]}
+        folds = {"total": np.add, "low": np.minimum, "high": np.maximum}
+        return {
+            "axis": np.arange(len(points)).repeat(len(present)),
+            **{name: np.tile(values, len(points)) for name, values in per_mode.items()},
+            **{name: f.reduceat(points[:, order], starts, 1).ravel() for name, f in folds.items()},
+        }
+
+    schema = "axis long, mode long, n long, n_moved double, total double, low double, high double"
+    mean = "if(min(low) = max(high), min(low), sum(total) / sum(n))"
+    counts = F.expr("sum(n) AS n"), F.expr("sum(n_moved) AS n_moved")
+    can_split = F.expr("max(can_split) AS can_split")
     return (
-        points.withColumns({"now": _nearest("centres"), "before": _nearest("earlier").mode})
-        .select(*by, "now.*", "before", F.expr("posexplode(features) AS (axis, value)"), "id")
+        _map_blocks(blocks, by, add_up, schema)
         .groupBy(*by, "mode", "axis")
-        .agg(
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("count_if(axis = 0) AS n_points"),
-            F.expr("count_if(axis = 0 AND mode != before) AS n_moved"),
-            F.expr("max(dist) AS reach"),
-            F.expr("max_by(value, dist) AS far_value"),
-        )
+        .agg(F.expr(f"{mean} AS mean"), F.expr("min(low) < max(high) AS can_split"), *counts)
         .repartition(*by)
         .groupBy(*by, "mode")
-        .agg(
-            F.expr("sort_array(collect_list(struct(axis, mean, far_value))) AS axes"),
-            *(F.max(name).alias(name) for name in ("n_points", "n_moved", "reach")),
-        )
+        .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS mean"), can_split, *counts)
         .groupBy(*by)
         .agg(
-            F.expr("sort_array(collect_list(struct(mode, axes.mean AS mean))).mean AS means"),
-            F.expr("max_by(axes.far_value, reach) AS farthest"),
-            *(F.sum(name).alias(name) for name in ("n_points", "n_moved")),
+            F.expr("sort_array(collect_list(struct(mode, mean))).mean AS means"),
+            F.expr("sum(n_moved) / sum(n) AS moved"),
+            can_split,
         )
     )
+
+
+def _farthest(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's point that is ``farthest`` from all centres, where a missing cluster starts."""
+
+    def farthest(row: pa.StructScalar, points: np.ndarray) -> dict:
+        gaps = squared_distances(points, row["centres"].as_py()).min(axis=0)
+        return {"gap": [gaps.max()], "point": [points[:, gaps.argmax()]]}
+
+    per_block = _map_blocks(blocks, by, farthest, "gap double, point array<double>")
+    return per_block.groupBy(*by).agg(F.expr("max(struct(gap, point)).point AS farthest"))
+
+
+def _assign(row: pa.StructScalar, points: np.ndarray) -> dict:
+    modes = _nearest(points, row["earlier"])
+    to_mean = squared_distances(points, row["centres"].as_py())[modes, np.arange(len(modes))]
+    return {"id": row["ids"].values, "mode": modes, "dist": np.sqrt(to_mean)}
+
+
+def _nearest(points: np.ndarray, centres: pa.ListScalar) -> np.ndarray:
+    return squared_distances(points, centres.as_py()).argmin(axis=0)

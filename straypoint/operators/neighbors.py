@@ -260,12 +260,13 @@ def reverse_lists(lists: DataFrame, include_self: bool = False, whole: bool = Tr
     """
     edges = to_edges(with_self(lists))
     salts = salt_counts(edges, ["neighbor_id"])
-    part = F.lit(0) if salts is None else F.pmod(F.hash("id"), salts)
+    parts = [] if salts is None else [F.pmod(F.hash("id"), salts).alias("part")]
+    keys = ["neighbor_id", "part"] if parts else ["neighbor_id"]
     entry = "struct(id, dist)" if include_self else "if(id != neighbor_id, struct(id, dist), NULL)"
     gathered = (
-        edges.withColumn("part", part)
-        .repartition("neighbor_id", "part")
-        .groupBy("neighbor_id", "part")
+        edges.select("*", *parts)
+        .repartition(*keys)
+        .groupBy(*keys)
         .agg(F.expr(f"collect_list({entry}) AS entries"))
     )
     if whole and salts is not None:

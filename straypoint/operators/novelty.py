@@ -42,14 +42,14 @@ class NoveltyModel:
         known = materialize(scores.select(*by, "id", "features", "k_distance", "lrd"))
         return cls(known, index, k, eps)
 
-    def save(self, folder: str) -> None:
-        self.known.write.mode("overwrite").parquet(f"{folder}/points")
+    def save(self, folder: str, mode: str = "errorifexists") -> None:
+        self.known.write.mode(mode).parquet(f"{folder}/points")
         settings = self.known.sparkSession.range(1, numPartitions=1).select(
             F.lit(self.k).alias("k"),
             F.lit(self.eps).alias("eps"),
             F.lit(self.index.by).cast("array<string>").alias("by"),
         )
-        settings.write.mode("overwrite").json(f"{folder}/settings")
+        settings.write.mode(mode).json(f"{folder}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NoveltyModel:

@@ -38,6 +38,6 @@ def read_neighbor_lists(spark: SparkSession, folder: str, strict: bool = True) -
     return keep_parsed(parsed, F.col("id").isNotNull())
 
 
-def write_neighbor_lists(lists: DataFrame, folder: str) -> None:
+def write_neighbor_lists(lists: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     entries = "zip_with(neighbor_ids, distances, (n, d) -> concat('(', n, ',', d, ')'))"
-    write_lines(lists, F.expr(f"concat(id, '[', array_join({entries}, ','), ']')"), folder)
+    write_lines(lists, F.expr(f"concat(id, '[', array_join({entries}, ','), ']')"), folder, mode)

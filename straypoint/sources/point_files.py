@@ -73,17 +73,21 @@ def read_points(
 
 
 def write_points(
-    points: DataFrame, folder: str, order: Sequence[str] = ("id",), by: Sequence[str] = ()
+    points: DataFrame,
+    folder: str,
+    mode: str = "errorifexists",
+    order: Sequence[str] = ("id",),
+    by: Sequence[str] = (),
 ) -> None:
     """Write ``features`` in the given order, with a subfolder per group. No digit is lost."""
     line = F.array_join(F.col("features").cast("array<string>"), ",")
-    write_lines(points, line, folder, order, by)
+    write_lines(points, line, folder, mode, order, by)
 
 
-def write_indexed_points(points: DataFrame, folder: str) -> None:
+def write_indexed_points(points: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write lines that begin with the id, so that scores can be joined back in any order."""
     line = F.concat_ws(",", F.col("id").cast("string"), F.col("features").cast("array<string>"))
-    write_lines(points, line, folder)
+    write_lines(points, line, folder, mode)
 
 
 def read_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:

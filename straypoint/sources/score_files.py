@@ -69,7 +69,7 @@ def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     return keep_parsed(parse_score_lines(lines), F.col("id").isNotNull())
 
 
-def write_scores(scores: DataFrame, value: str, folder: str) -> None:
+def write_scores(scores: DataFrame, value: str, folder: str, mode: str = "errorifexists") -> None:
     """Write ``id,value`` for each row whose value is not null."""
     line = F.concat_ws(",", F.col("id").cast("string"), F.col(value).cast("string"))
-    write_lines(scores.where(F.col(value).isNotNull()), line, folder)
+    write_lines(scores.where(F.col(value).isNotNull()), line, folder, mode)

@@ -60,10 +60,14 @@ class Tables:
         """Like :meth:`points`, with ``observed_at`` and without repeated deliveries."""
         return plane_points(self.read("probes").distinct(), "probe_id")
 
+    def feeds(self) -> Feeds:
+        return Feeds(self.read("feeds"))
+
     def feed_vectors(self, *columns: str) -> DataFrame:
         """``id, feed_id, features`` and further ``columns`` of each usable vector, once."""
-        usable = usable_vectors(self.read("feed_vectors"), self.read("feeds"))
-        return materialize(usable.select("id", "feed_id", "features", *columns).distinct())
+        usable = self.feeds().usable(self.read("feed_vectors"))
+        vectors = usable.select("id", "feed_id", "features", *columns)
+        return materialize(vectors.dropDuplicates(["id"]))
 
     def embeddings(self) -> DataFrame:
         """``id, label, features`` of the complete and finite embeddings."""
@@ -83,16 +87,21 @@ def plane_points(rows: DataFrame, id_column: str) -> DataFrame:
     return finite.withColumnRenamed(id_column, "id").withColumn("features", F.array("x", "y"))
 
 
-def with_feed(vectors: DataFrame, feeds: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each vector's feed settings."""
-    return lookup(vectors, feeds.drop("feed_name"), ["feed_id"], how=how, table_rows=feeds.count())
+class Feeds:
+    """The settings of the feeds: ``feed_id, dims, n_neighbors, contamination``."""
 
+    def __init__(self, settings: DataFrame):
+        self._settings, self._count = settings.drop("feed_name"), settings.count()
 
-def has_feed_width() -> Column:
-    return F.expr("features IS NOT NULL AND size(features) = dims")
+    def attach(self, vectors: DataFrame, how: str = "inner") -> DataFrame:
+        """Add each vector's feed settings."""
+        return lookup(vectors, self._settings, ["feed_id"], how=how, table_rows=self._count)
 
+    def usable(self, vectors: DataFrame) -> DataFrame:
+        """As points, the vectors of known feeds that have exactly ``dims`` finite values."""
+        usable = self.attach(vectors).where(has_feed_width() & all_finite("features"))
+        return usable.withColumnRenamed("vector_id", "id")
 
-def usable_vectors(vectors: DataFrame, feeds: DataFrame) -> DataFrame:
-    """As points, the vectors of known feeds that have exactly ``dims`` finite values."""
-    usable = with_feed(vectors, feeds).where(has_feed_width() & all_finite("features"))
-    return usable.withColumnRenamed("vector_id", "id")
+
+def has_feed_width() -> Column:
+    return F.expr("features IS NOT NULL AND size(features) = dims")

@@ -93,10 +93,11 @@ def write_lines(
     rows: DataFrame,
     line: Column,
     folder: str,
+    mode: str = "errorifexists",
     order: Sequence[str] = (),
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write one line per row, replacing earlier files.
+    """Write one line per row, in one of Spark's save modes.
 
     With ``order``, reading the files in name order gives the lines in that order.
     """
@@ -105,4 +106,4 @@ def write_lines(
         keys = [*partition_by, *order]
         rows = rows.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys)
     writer = rows.select(*partition_by, line.alias("value")).write.partitionBy(*partition_by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    writer.mode(mode).option("partitionOverwriteMode", "static").text(folder)

@@ -11,6 +11,13 @@ from tests import brute_force
 repeatable = settings(max_examples=250, deadline=None, derandomize=True, database=None)
 
 
+def assert_found(found, lists, distances):
+    rows = np.repeat(np.arange(len(lists)), found.counts)
+    assert found.counts.tolist() == [len(near) for near in lists]
+    assert found.positions.tolist() == np.concatenate(lists).tolist()
+    assert found.distances.tolist() == distances[rows, found.positions].tolist()
+
+
 @st.composite
 def point_sets(draw):
     """Lattices, which tie, and clouds, at extreme scales and with a far-off point."""
@@ -35,9 +42,7 @@ def test_nearest_equals_brute_force(points, k, ties, metric):
     ids = np.arange(len(points))
     found = nearest(points.T, points.T, ids, k, Rule(metric, ties), own_ids=ids)
     distances = brute_force.distance_matrix(points, points, metric.name)
-    for row, expected in enumerate(brute_force.neighbors(metric.key(distances), k, ties)):
-        assert found.positions[row, : found.counts[row]].tolist() == expected.tolist()
-        assert found.distances[row, : len(expected)].tolist() == distances[row, expected].tolist()
+    assert_found(found, brute_force.neighbors(metric.key(distances), k, ties), distances)
 
 
 @repeatable
@@ -50,16 +55,16 @@ def test_nearest_respects_each_querys_own_k_and_radius(points, seed):
     radius = np.sort(distances)[np.arange(200), random.integers(0, min(9, len(points)), 200)]
     radius[::7] /= 2
     found = nearest(queries.T, points.T, np.arange(len(points)), k, Rule(), radius=radius)
-    for row, near in enumerate(brute_force.neighbors(distances, 8, skip_self=False)):
-        expected = near[distances[row, near] <= radius[row]][: k[row]]
-        assert found.positions[row, : found.counts[row]].tolist() == expected.tolist()
+    unlimited = enumerate(brute_force.neighbors(distances, 8, skip_self=False))
+    expected = [near[distances[row, near] <= radius[row]][: k[row]] for row, near in unlimited]
+    assert_found(found, expected, distances)
 
 
 def test_a_large_pile_is_searched_in_linear_time():
     points, ids = np.zeros((2, 100_000)), np.arange(100_000)
     found = nearest(points, points, ids, 3, Rule(), own_ids=ids)
-    assert found.positions[1, :3].tolist() == [0, 2, 3]
-    assert (found.positions[3:, :3] == [0, 1, 2]).all()
+    assert found.positions.reshape(-1, 3)[1].tolist() == [0, 2, 3]
+    assert (found.positions.reshape(-1, 3)[3:] == [0, 1, 2]).all()
 
 
 def test_an_approximate_search_still_fills_every_list():
