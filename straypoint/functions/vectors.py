@@ -45,6 +45,11 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def mean(values: Column | str) -> Column:
+    """Null for an empty array and for one that holds a null."""
+    return F.try_divide(_sum(column(values)), F.size(values))
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     return _sum(F.zip_with(a, b, lambda x, y: x * y))
 

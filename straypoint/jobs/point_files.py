@@ -9,7 +9,8 @@ from straypoint.functions.numbers import ratio
 from straypoint.jobs import sql
 from straypoint.operators.decisions import flag_contamination
 from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor
-from straypoint.operators.neighbors import check_k, reverse_lists, with_self
+from straypoint.operators.neighbors import reverse_lists, with_self
+from straypoint.operators.search import check_k
 from straypoint.plans.joins import join_within
 from straypoint.plans.ordering import with_position
 from straypoint.plans.scratch import materialize, new_folder
@@ -110,7 +111,8 @@ def generate_point_files(
 ) -> DataFrame:
     """Draw all discs and blobs and write them as ``x,y`` files, as input for tests at scale."""
     points = draw_points(drawable_specs(Tables(spark, tables_dir).read("cluster_specs")), seed)
-    write_points(points, f"{output_dir or new_folder(spark, 'output')}/points", order=(), mode="overwrite")
+    folder = f"{output_dir or new_folder(spark, 'output')}/points"
+    write_points(points, folder, mode="overwrite", order=())
     return points.select("spec_id", "point_no", "x", "y")
 
 

@@ -32,11 +32,11 @@ from straypoint.operators.decisions import (
 from straypoint.operators.evaluation import latest_labels
 from straypoint.operators.locations import lof_by_location, lof_with_ties
 from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor, lof_sweep
-from straypoint.operators.neighbors import check_k, neighbor_lists
+from straypoint.operators.search import check_k
 from straypoint.operators.summaries import in_region
 from straypoint.plans.joins import join_within
 from straypoint.plans.ordering import top_rows
-from straypoint.plans.scratch import materialize, new_folder
+from straypoint.plans.scratch import new_folder
 from straypoint.sources.point_files import handle_invalid
 from straypoint.sources.tables import Tables
 
@@ -176,15 +176,12 @@ def top_local_outliers(
 
 def abod_scores(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Every point's angle-based score; low means outlier."""
-    points = _points(spark, tables_dir)
-    return abod(neighbor_lists(points, k), points).withColumnRenamed("id", "point_id")
+    return abod(_points(spark, tables_dir), k).withColumnRenamed("id", "point_id")
 
 
 def rank_lof_and_abod(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Rank by density-based and angle-based score, from one search, and flag the top of each."""
-    points = _points(spark, tables_dir)
-    scores = materialize(local_outlier_factor(points, k, keep_lists=True))
-    both = join_within(scores.select("id", "lof"), abod(scores, points), ["id"])
+    both = abod(_points(spark, tables_dir), k, with_lof=True).select("id", "lof", "abod")
     ranked = rank_and_flag(
         both, lof=comparable("lof"), abod=-round_significant("abod", SCORE_DECIMALS)
     )

@@ -3,119 +3,115 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from straypoint.kernels.cell_tree import Extents, Splits, leaves_in_reach
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.nearest import Found, Rule, nearest
 
 
-class CellMap(NamedTuple):
-    """All that a task needs to know about other cells; ``leaves[cell]`` is a cell's node."""
+@dataclass(frozen=True)
+class TileSearch:
+    """The settings of a search, as its tasks need them.
 
-    splits: Splits
-    extents: Extents
-    leaves: np.ndarray
-
-
-def search_among_themselves(
-    tile: pa.Table,
-    cell_map: CellMap | None,
-    carried: Sequence[str],
-    rule: Rule,
-    sweep: Sequence[int],
-    eps: float | None,
-    keep_lists: bool,
-) -> pa.Table:
-    """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
-
-    With ``eps``, also every density that no other tile can change. A list is then dropped once
-    it has served its purpose, unless ``keep_lists`` is set.
+    Attributes:
+        carried: columns of the queries that pass through.
+        fetched: columns of the points to list, per query, as ``neighbor_<column>``.
+        skip_self: a query never gets the point that has its id.
+        cell_map: splits, extents and each cell's node, as plain tuples that any worker can load.
     """
-    points, ids, own_k = vectors(tile["features"]), tile["id"].to_numpy(), tile["k"].to_numpy()
-    widest = nearest(points, points, ids, own_k, rule, own_ids=ids)
-    results = []
-    for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
-        found = widest.first(k) if sweep else widest
-        found, is_open, columns = _plan_visits(tile, points, found, k, cell_map, rule)
-        if eps is not None:
-            densities = _settled_densities(found, is_open, eps)
-            columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
-            if not keep_lists:
-                found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
-        results.append(with_columns(tile, carried, k=k, **_lists(found, ids), **columns))
-    return pa.concat_tables(results)
-
-
-def search_home_cell(
-    tile: pa.Table, cell_map: CellMap | None, carried: Sequence[str], rule: Rule, skip_self: bool
-) -> pa.Table:
-    """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""
-    queries, points = split_sides(tile)
-    positions, k = vectors(queries["features"]), queries["k"].to_numpy()
-    ids, own_ids = points["id"].to_numpy(), queries["id"].to_numpy() if skip_self else None
-    found = nearest(positions, vectors(points["features"]), ids, k, rule, own_ids)
-    found, _, columns = _plan_visits(points, positions, found, k, cell_map, rule)
-    return with_columns(queries, carried, k=k, **_lists(found, ids), **columns)
-
-
-def search_visited_cell(
-    tile: pa.Table, carried: Sequence[str], rule: Rule, skip_self: bool
-) -> pa.Table:
-    """Neighbours within each visiting query's ``radius``; queries that find none get no row."""
-    queries, points = split_sides(tile)
-    ids = points["id"].to_numpy()
-    found = nearest(
-        vectors(queries["features"]),
-        vectors(points["features"]),
-        ids,
-        queries["k"].to_numpy(),
-        rule,
-        own_ids=queries["id"].to_numpy() if skip_self else None,
-        radius=queries["radius"].to_numpy(),
-    )
-    return with_columns(queries, carried, **_lists(found, ids)).filter(found.counts > 0)
-
-
-def _lists(found: Found, ids: np.ndarray) -> dict[str, pa.Array]:
-    return {
-        "neighbor_ids": list_column(ids[found.positions], found.counts),
-        "distances": list_column(found.distances, found.counts),
-    }
-
-
-def _plan_visits(home: pa.Table, positions, found: Found, k, cell_map, rule: Rule):
-    """The findings that stand, which queries are still open, and the columns that send them on.
-
-    If the points in ``home`` are only a part of their cell, they yield nothing but a radius, and
-    the queries visit the whole cell like any other.
-    """
-    cell, n_tiles = (home[name][0].as_py() if len(home) else -1 for name in ("cell", "n_tiles"))
-    radius = _search_radius(found, k, rule)
-    rows, cells = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    if cell >= 0 and len(k):
-        splits, extents, leaves = cell_map
-        rows, nodes, radius = leaves_in_reach(
-            splits, extents, leaves[cell], positions, k, radius, rule
+
+    rule: Rule
+    carried: Sequence[str]
+    fetched: Sequence[str] = ()
+    skip_self: bool = True
+    cell_map: Broadcast | None = None
+
+    def among_themselves(
+        self, tile: pa.Table, sweep: Sequence[int], eps: float | None, keep_lists: bool
+    ) -> pa.Table:
+        """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
+
+        With ``eps``, also every density that no other tile can change. A list is then dropped
+        once it has served its purpose, unless ``keep_lists`` is set.
+        """
+        widest, own_k, results = self._nearest(tile, tile), tile["k"].to_numpy(), []
+        for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
+            found = widest.first(k) if sweep else widest
+            found, is_open, columns = self._plan_visits(tile, tile, found, k)
+            if eps is not None:
+                densities = _settled_densities(found, is_open, eps)
+                columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
+                if not keep_lists:
+                    found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
+            results.append(self._report(tile, tile, found, k=k, **columns))
+        return pa.concat_tables(results)
+
+    def at_home(self, tile: pa.Table) -> pa.Table:
+        """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""
+        queries, points = split_sides(tile)
+        k = queries["k"].to_numpy()
+        found, _, columns = self._plan_visits(queries, points, self._nearest(queries, points), k)
+        return self._report(queries, points, found, k=k, **columns)
+
+    def on_visit(self, tile: pa.Table) -> pa.Table:
+        """Neighbours within each visiting query's ``radius``; queries that find none get no row."""
+        queries, points = split_sides(tile)
+        found = self._nearest(queries, points, queries["radius"].to_numpy())
+        return self._report(queries, points, found, k=queries["k"]).filter(found.counts > 0)
+
+    def _nearest(self, queries: pa.Table, points: pa.Table, radius=np.inf) -> Found:
+        own_ids = queries["id"].to_numpy() if self.skip_self else None
+        positions = vectors(queries["features"]), vectors(points["features"])
+        ids, k = points["id"].to_numpy(), queries["k"].to_numpy()
+        return nearest(*positions, ids, k, self.rule, own_ids, radius)
+
+    def _report(self, queries: pa.Table, points: pa.Table, found: Found, **columns) -> pa.Table:
+        def of_neighbors(name: str) -> pa.Array:
+            return list_column(points[name].combine_chunks().take(found.positions), found.counts)
+
+        return with_columns(
+            queries,
+            self.carried,
+            neighbor_ids=of_neighbors("id"),
+            distances=list_column(found.distances, found.counts),
+            **{f"neighbor_{name}": of_neighbors(name) for name in self.fetched},
+            **columns,
         )
-        cells = np.searchsorted(leaves, nodes)
-    n_visits = np.bincount(rows, minlength=len(k))
-    if n_tiles > 1:
-        cells, n_visits = np.insert(cells, np.cumsum(n_visits), cell), n_visits + 1
-        found = found.first(0)
-        if rule.thoroughness < 1:
-            # An approximate search need not find the same points again, so it gets no radius.
-            radius = np.full_like(radius, np.inf)
-    is_open = n_visits > 0
-    columns = {
-        "visits": list_column(cells.astype(np.int32), n_visits),
-        "radius": radius,
-        "features": list_column(positions.T[is_open].ravel(), is_open * len(positions)),
-    }
-    return found, is_open, columns
+
+    def _plan_visits(self, queries: pa.Table, home: pa.Table, found: Found, k: np.ndarray):
+        """The findings that stand, which queries are still open, and columns that send them on.
+
+        If the points in ``home`` are only a part of their cell, they yield nothing but a radius,
+        and the queries visit the whole cell like any other.
+        """
+        cell, n_tiles = (home[name][0].as_py() if len(home) else -1 for name in ("cell", "n_tiles"))
+        positions, radius = vectors(queries["features"]), _search_radius(found, k, self.rule)
+        rows, cells = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if cell >= 0 and len(k):
+            splits, extents, leaves = self.cell_map.value
+            rows, nodes, radius = leaves_in_reach(
+                Splits(*splits), Extents(*extents), leaves[cell], positions, k, radius, self.rule
+            )
+            cells = np.searchsorted(leaves, nodes)
+        n_visits = np.bincount(rows, minlength=len(k))
+        if n_tiles > 1:
+            cells, n_visits = np.insert(cells, np.cumsum(n_visits), cell), n_visits + 1
+            found = found.first(0)
+            if self.rule.thoroughness < 1:
+                # An approximate search need not find the same points again, so it gets no radius.
+                radius = np.full_like(radius, np.inf)
+        is_open = n_visits > 0
+        columns = {
+            "visits": list_column(cells.astype(np.int32), n_visits),
+            "radius": radius,
+            "features": list_column(positions.T[is_open].ravel(), is_open * len(positions)),
+        }
+        return found, is_open, columns
 
 
 def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:

@@ -11,39 +11,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.kernels.columns import flat_lists
-from straypoint.operators.neighbors import to_edges, with_neighbor_features, with_self
+from straypoint.kernels.columns import flat_lists, vectors
+from straypoint.operators.lof import local_outlier_factor
+from straypoint.operators.neighbors import neighbor_lists
 
-VALUES_PER_STEP = 1 << 18
+VALUES_PER_STEP = 1 << 15
 
 
-def abod(lists: DataFrame, points: DataFrame) -> DataFrame:
-    """``n_pairs`` and ``abod`` of each point, from its neighbour list.
+def abod(points: DataFrame, k: int, with_lof: bool = False) -> DataFrame:
+    """Replace each point's ``features`` by ``n_pairs`` and ``abod``.
 
-    For each pair of neighbours at non-zero offsets u and v, the value is
+    For each pair of the ``k`` neighbours at non-zero offsets u and v, the value is
     ``dot(u, v) / (|u|^2 |v|^2)`` and the weight ``1 / (|u| |v|)``. The score is the values'
-    weighted variance, or null without any pair.
+    weighted variance, or null without any pair. ``with_lof`` adds the density-based scores from
+    the same search.
     """
 
     @F.arrow_udf("n_pairs int, abod double")
-    def score(positions: pa.Array) -> pa.Array:
-        values, lengths = flat_lists(positions.flatten())
-        return _angle_variances(values.reshape(len(positions), -1, lengths[0]))
+    def score(position: pa.Array, neighbors: pa.Array) -> pa.Array:
+        own, (values, _) = vectors(position), flat_lists(neighbors.flatten())
+        around = values.reshape(len(position), len(values) // own.size, len(own)).transpose(2, 0, 1)
+        return _angle_variances(around - own[:, :, None])
 
-    return (
-        with_neighbor_features(to_edges(with_self(lists)), points)
-        .groupBy("id")
-        .agg(F.expr("sort_array(collect_list(struct(neighbor_rank, neighbor_features))) AS near"))
-        .select("id", score("near.neighbor_features").alias("angles"))
-        .select("id", "angles.*")
-    )
+    points = points.withColumn("position", F.col("features"))
+    if with_lof:
+        lists = local_outlier_factor(points, k, keep_lists=True, fetch=["features"])
+    else:
+        lists = neighbor_lists(points, k, fetch=["features"])
+    scored = lists.withColumn("angles", score("position", "neighbor_features"))
+    spent = "angles", "position", "neighbor_ids", "distances", "neighbor_features"
+    return scored.select("*", "angles.*").drop(*spent)
 
 
-def _angle_variances(positions: np.ndarray) -> pa.StructArray:
-    """``positions[i]`` holds point i and then its neighbours; all lists are equally long."""
-    offsets = (positions[:, 1:] - positions[:, :1]).transpose(2, 0, 1)
+def _angle_variances(offsets: np.ndarray) -> pa.StructArray:
+    """``offsets[axis, point, neighbor]``; within one point set, all lists are equally long."""
     first, second = np.triu_indices(offsets.shape[2], 1)
-    n_steps = 1 + len(positions) * len(first) // VALUES_PER_STEP
+    n_steps = 1 + offsets.shape[1] * len(first) // VALUES_PER_STEP
     counts, variances = [], []
     with np.errstate(all="ignore"):
         for part in np.array_split(offsets, n_steps, axis=1):

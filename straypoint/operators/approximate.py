@@ -8,18 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import uniform_draw
+from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.centres import closest_centres
 from straypoint.kernels.columns import list_column, vectors
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import MIN_TILE_ROWS, CellIndex
-from straypoint.operators.lof import score_edges, score_index
-from straypoint.operators.neighbors import (
-    merge_findings,
-    prepare,
-    search_index,
-    search_tiles,
-    to_edges,
-)
+from straypoint.operators.lof import score_edges, score_own_points
+from straypoint.operators.neighbors import to_edges
+from straypoint.operators.search import Search, merge_visits, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
@@ -43,7 +39,7 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
     """
     spark, limits = points.sparkSession, Limits.of(points.sparkSession)
     points, measured = materialize_measured(
-        prepare(points.select("id", "features"), k, Rule()),
+        prepare(points.select("id", "features"), k),
         n_points=F.count("*"),
         dims=F.expr("coalesce(max(size(features)), 1)"),
     )
@@ -55,9 +51,8 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
             "id", "k", "features", F.lit(np.inf).alias("radius"), F.explode(cells).alias("cell")
         )
         tiles = meet_in_tiles(visitors, filed.drop("k"), [], tile_rows, tile_rows)
-        findings = search_tiles(tiles, queries.select("id", "k"), Rule(), skip_self=True)
         empty = queries.selectExpr("id", "k", "array() AS neighbor_ids", "array() AS distances")
-        return merge_findings(empty, findings, [], Rule()).drop("k")
+        return merge_visits(empty, tiles, filed, TileSearch(Rule(), ["id"])).drop("k")
 
     def search_everywhere(queries: DataFrame) -> DataFrame:
         return search(queries, F.array(F.lit(0)), points.withColumn("cell", F.lit(0)))
@@ -65,8 +60,8 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
     if n_points <= CALIBRATION_QUERIES // 2:
         return search_everywhere(points)
 
-    n_centres = max(MIN_CENTRES, min(n_points // ROWS_PER_CENTRE, limits.broadcast_bytes // (8 * dims)))
-    centres = _train_centres(points, n_points, n_centres)
+    n_centres = min(n_points // ROWS_PER_CENTRE, limits.broadcast_bytes // (8 * dims))
+    centres = _train_centres(points, n_points, max(n_centres, MIN_CENTRES))
     filed = materialize(points.withColumn("cell", _closest(spark, centres, 1)[0]))
 
     sample, n_sample = materialize_counted(_sample(points, CALIBRATION_QUERIES, n_points, "trial"))
@@ -134,17 +129,18 @@ def lof_of_sample(
     A score depends on three rings of neighbours, so only those are searched, and the search no
     longer grows with the table. Where the rings would cover most points anyway, all are scored.
     """
-    points = prepare(points.select("id", "features"), k, Rule())
-    index = CellIndex(points, "k")
+    points = points.select("id", "features")
+    index = CellIndex(prepare(points, k), "k")
+    search = Search(index)
     if index.n_points <= 9 * k * sample_size:
-        return score_index(index, eps).select("id", "lof"), index.n_points
+        return score_own_points(search, eps).select("id", "lof"), index.n_points
 
     sample = _sample(points, sample_size, index.n_points, "estimate")
-    lists = newest = search_index(index, sample, k, skip_self=True)
+    lists = newest = search.lists_for(sample, k, skip_self=True)
     for _ in range(2):
         reached = newest.selectExpr("explode(neighbor_ids) AS id").distinct()
         unseen = join_within(reached, lists.select("id"), ["id"], how="left_anti")
-        newest = search_index(index, lookup(points, unseen, ["id"]), k, skip_self=True)
+        newest = search.lists_for(lookup(points, unseen, ["id"]), k, skip_self=True)
         lists = lists.unionByName(newest)
     scores = score_edges(to_edges(lists), eps=eps).select("id", "lof")
     return join_within(sample.select("id"), scores, ["id"]), index.n_points

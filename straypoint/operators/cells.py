@@ -1,9 +1,9 @@
 """Divide point sets into cells of close points, so that a search can stay local.
 
 Cuts follow a sample's medians, so cells hold equally many points however uneven the density is.
-The Spark application's main process only ever sees the cuts and one bounding box per cell, and
-``Limits.tree_bytes`` caps those. No cut can divide a pile of copies, so large piles are folded
-into their first few copies. Cells that are too large even then are cut into tiles by id.
+Only the cuts and one bounding box per cell are collected and broadcast, and ``Limits.tree_bytes``
+caps those. No cut can divide a pile of copies, so large piles are folded into their first few
+copies. Cells that are too large even then are cut into tiles by id.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from straypoint.functions.numbers import uniform_draw
 from straypoint.functions.vectors import all_finite
 from straypoint.kernels import cell_tree
-from straypoint.kernels.cell_search import CellMap
 from straypoint.kernels.cell_tree import Splits, descend, split_sample
 from straypoint.kernels.columns import flat_lists, vectors
 from straypoint.plans.joins import join_within, lookup
@@ -31,6 +30,8 @@ from straypoint.plans.scratch import materialize, materialize_counted
 
 WHOLE_GROUP = -1
 MIN_CELL_ROWS = 1024
+QUICK_CELL_ROWS = 32_768
+CELLS_PER_CORE = 4
 MIN_TILE_ROWS = 64
 SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
@@ -54,7 +55,7 @@ class CellIndex:
         fold_piles: leave out copies that can be nobody's neighbour. Needs lower ids to win ties.
 
     Attributes:
-        points: the unfolded points with ``cell``, ``tile`` and ``n_tiles``, the tiles in the cell.
+        points: all but the folded copies, with ``cell``, ``tile`` and their cell's ``n_tiles``.
         cell_map: the broadcast boxes of all cells, or None if no group is divided.
         cell_rows: the number of points that a cell is meant to hold.
         tile_rows: the number of points above which a cell is cut into tiles.
@@ -131,9 +132,10 @@ class CellIndex:
         limits = Limits.of(self._spark)
         self.task_rows = max(limits.task_values // (self.dims + 2 * self.max_k), MIN_TILE_ROWS)
         per_core = max(self.n_points // core_count(self._spark), MIN_CELL_ROWS)
+        balanced = min(per_core, max(per_core // CELLS_PER_CORE, QUICK_CELL_ROWS))
         bytes_per_cell = 2 * (16 * self.dims + 32)
         self.cell_rows = max(
-            min(limits.cell_rows, self.task_rows // 2, per_core),
+            min(limits.cell_rows, self.task_rows // 2, balanced),
             math.ceil(2 * self.n_points * bytes_per_cell / limits.tree_bytes),
         )
         self.tile_rows = min(2 * self.cell_rows, self.task_rows)
@@ -251,14 +253,6 @@ class CellIndex:
         return tiled.where("n_tiles = 1").unionByName(self._cut_into_tiles(kept))
 
 
-def unpack_cell_map(cell_map: Broadcast | None) -> CellMap | None:
-    """Broadcasts hold plain tuples, so that workers can load them without importing this package."""
-    if cell_map is None:
-        return None
-    splits, extents, leaves = cell_map.value
-    return CellMap(Splits(*splits), cell_tree.Extents(*extents), leaves)
-
-
 def _cell_of(cell_map: Broadcast) -> Column:
     @F.arrow_udf("int")
     def cell_of(roots: pa.Array, features: pa.Array) -> pa.Array:

@@ -44,7 +44,7 @@ def filter_outliers(
 def flag_contamination(
     scores: DataFrame, contamination: float | str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the ``cutoff`` that about a share ``contamination`` of ``lof`` exceeds, and ``is_outlier``.
+    """Add the ``cutoff`` that a share ``contamination`` of ``lof`` exceeds, and ``is_outlier``.
 
     ``contamination`` is a number or names a column with one value per group. Groups where it is
     null get ``AUTO_THRESHOLD`` as their cutoff.

@@ -77,11 +77,11 @@ def compare_scores(left: DataFrame, right: DataFrame, threshold: float) -> DataF
     Differences and correlation are over ids with two finite scores. ``n_flags_differ`` counts
     ids that reach ``threshold`` on exactly one side.
     """
-    paired = join_within(
-        left.selectExpr("id", "score AS a"), right.selectExpr("id", "score AS b"), ["id"], how="full"
-    )
+    left, right = left.selectExpr("id", "score AS a"), right.selectExpr("id", "score AS b")
+    paired = join_within(left, right, ["id"], how="full")
     finite = is_finite("a") & is_finite("b")
-    flags_differ = exceeds("a", threshold, inclusive=True) != exceeds("b", threshold, inclusive=True)
+    flag_a, flag_b = (exceeds(side, threshold, inclusive=True) for side in "ab")
+    flags_differ = flag_a != flag_b
     correlation = "try_divide(covar_pop(fa, fb), stddev_pop(fa) * stddev_pop(fb))"
     return paired.withColumns(
         {"fa": F.when(finite, F.col("a")), "fb": F.when(finite, F.col("b")), "differ": flags_differ}

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from straypoint.kernels.overlap import nearest_sets
 from straypoint.operators.lof import score_edges
-from straypoint.operators.neighbors import check_k, merge_neighbors
+from straypoint.operators.neighbors import merge_neighbors
+from straypoint.operators.search import check_k
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import in_ranges, top_rows
@@ -79,7 +80,8 @@ def _encode(sets: DataFrame, k: int) -> DataFrame:
         "id", "greatest(size(tags), 1) AS size", "explode_outer(tags) AS tag"
     )
     shared = members.groupBy("tag").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-    vocabulary = in_ranges(shared, ["n_sets", "tag"]).selectExpr("tag", "n_sets", "_serial AS token")
+    by_frequency = in_ranges(shared, ["n_sets", "tag"])
+    vocabulary = by_frequency.selectExpr("tag", "n_sets", "_serial AS token")
     n_tags, tag_bytes = vocabulary.selectExpr("count(*)", "avg(octet_length(tag))").first()
     width = 4 + int(tag_bytes or 0) // 8
     return (

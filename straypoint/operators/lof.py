@@ -23,7 +23,8 @@ from straypoint.functions.numbers import ratio
 from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
-from straypoint.operators.neighbors import check_k, prepare, search_own_points, to_edges
+from straypoint.operators.neighbors import to_edges
+from straypoint.operators.search import Search, check_k, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.scratch import materialize, materialize_counted
 
@@ -41,6 +42,7 @@ def local_outlier_factor(
     decimals: int | None = None,
     thoroughness: float = 1.0,
     keep_lists: bool = False,
+    fetch: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each point's ``features`` by ``k_distance``, ``lrd`` and ``lof``.
 
@@ -56,10 +58,11 @@ def local_outlier_factor(
         decimals: choose neighbours by distances rounded to this many decimals.
         thoroughness: below 1, trade exact neighbours for speed; see :class:`Rule`.
         keep_lists: also return ``neighbor_ids`` and ``distances``.
+        fetch: with ``keep_lists``, columns to list for the neighbours, as ``neighbor_<column>``.
     """
     rule = Rule(Metric(metric, decimals), thoroughness=thoroughness)
     index = CellIndex(prepare(points, k, rule), "k", by)
-    return score_index(index, eps, rule, keep_lists=keep_lists).drop("k")
+    return score_own_points(Search(index, rule, fetch), eps, keep_lists=keep_lists).drop("k")
 
 
 def lof_sweep(
@@ -67,19 +70,16 @@ def lof_sweep(
 ) -> DataFrame:
     """Scores for several neighbour counts from one search: a row per point and ``k``."""
     check_k(min(ks))
-    index = CellIndex(prepare(points, max(ks), Rule()), "k", by)
-    return score_index(index, eps, sweep=sorted(set(ks)))
+    index = CellIndex(prepare(points, max(ks)), "k", by)
+    return score_own_points(Search(index), eps, sweep=sorted(set(ks)))
 
 
-def score_index(
-    index: CellIndex,
-    eps: float,
-    rule: Rule = Rule(),
-    sweep: Sequence[int] = (),
-    keep_lists: bool = False,
+def score_own_points(
+    search: Search, eps: float, sweep: Sequence[int] = (), keep_lists: bool = False
 ) -> DataFrame:
-    """Score the points of an index, which carry their neighbour count in a column ``k``."""
-    stages, crossed_borders = search_own_points(index, rule, sweep, eps, keep_lists)
+    """Score the indexed points. Joins fill in the densities that their cell could not settle."""
+    index = search.index
+    stages, crossed_borders = search.own_points(sweep, eps, keep_lists)
     spent = ["neighbor_lrd"] if keep_lists else ["neighbor_lrd", "neighbor_ids", "distances"]
     lof = ratio("neighbor_lrd", "lrd")
     if not crossed_borders:

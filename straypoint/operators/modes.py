@@ -77,12 +77,13 @@ def _pack(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
     cell_rows = Limits.of(points.sparkSession).cell_rows
     block_rows = f"least({cell_rows}, 64 + {VALUES_PER_BLOCK} div dims)"
-    schema = f"{points.select(*by).schema.toDDL()}, block long, ids array<long>, values array<double>"
+    block = F.expr(f"pmod(hash(id), ceil(n / {block_rows})) AS block")
+    keys = points.select(*by).schema.toDDL()
     return (
-        points.select(*by, "id", "features", F.expr(f"pmod(hash(id), ceil(n / {block_rows})) block"))
+        points.select(*by, "id", "features", block)
         .repartition(default_partitions(points.sparkSession), *by, "block")
         .groupBy(*by, "block")
-        .applyInArrow(pack, schema)
+        .applyInArrow(pack, f"{keys}, block long, ids array<long>, values array<double>")
     )
 
 
@@ -121,11 +122,11 @@ def _iterate(state, with_centres: Callable, by, n_modes: int, tolerance: float)
         )
         passed = store(state.sparkSession, passed.withColumn("is_settled", is_settled))
         settled.append(passed.where("is_settled").select(*by, "earlier", "centres"))
-        n_open, n_short = passed.selectExpr("count_if(NOT is_settled)", "count_if(is_short)").first()
+        passed = passed.where("NOT is_settled")
+        n_open, n_short = passed.selectExpr("count(*)", "count_if(is_short)").first()
         if not n_open:
             return reduce(DataFrame.union, settled)
 
-        passed = passed.where("NOT is_settled")
         if n_short:
             farthest = _farthest(with_centres(passed.where("is_short")), by)
             passed = join_within(passed, farthest, [], by, "left")
@@ -140,13 +141,14 @@ def _iterate(state, with_centres: Callable, by, n_modes: int, tolerance: float)
 
 
 def _new_means(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One Lloyd pass: the ``means`` of non-empty clusters, and the share of points that ``moved``."""
+    """One Lloyd pass: the ``means`` of non-empty clusters, and the share that ``moved``."""
 
     def add_up(row: pa.StructScalar, points: np.ndarray) -> dict:
         modes, before = (_nearest(points, row[name]) for name in ("centres", "earlier"))
         order = np.argsort(modes, kind="stable")
         present, starts, sizes = np.unique(modes[order], return_index=True, return_counts=True)
-        per_mode = {"mode": present, "n": sizes, "n_moved": np.bincount(modes, modes != before)[present]}
+        n_moved = np.bincount(modes, modes != before)[present]
+        per_mode = {"mode": present, "n": sizes, "n_moved": n_moved}
         folds = {"total": np.add, "low": np.minimum, "high": np.maximum}
         return {
             "axis": np.arange(len(points)).repeat(len(present)),
@@ -157,6 +159,7 @@ def _new_means(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     schema = "axis long, mode long, n long, n_moved double, total double, low double, high double"
     mean = "if(min(low) = max(high), min(low), sum(total) / sum(n))"
     counts = F.expr("sum(n) AS n"), F.expr("sum(n_moved) AS n_moved")
+    centre = F.expr("sort_array(collect_list(struct(axis, mean))).mean AS mean")
     can_split = F.expr("max(can_split) AS can_split")
     return (
         _map_blocks(blocks, by, add_up, schema)
@@ -164,7 +167,7 @@ def _new_means(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
         .agg(F.expr(f"{mean} AS mean"), F.expr("min(low) < max(high) AS can_split"), *counts)
         .repartition(*by)
         .groupBy(*by, "mode")
-        .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS mean"), can_split, *counts)
+        .agg(centre, can_split, *counts)
         .groupBy(*by)
         .agg(
             F.expr("sort_array(collect_list(struct(mode, mean))).mean AS means"),

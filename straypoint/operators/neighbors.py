@@ -1,38 +1,18 @@
-"""Exact k-nearest-neighbour searches and the graphs they give.
-
-A search has two steps. Every query first searches the cell it lies in, which bounds the distance
-to its k-th neighbour. Only a query whose bound reaches into other cells' boxes goes on to visit
-those, and its findings are merged into its list. In few dimensions most queries finish in the
-first step, so the work is linear. In many dimensions the boxes rule out little and the work
-approaches all pairs, but still runs in tiles that return no more than a query's best.
-"""
+"""Exact k-nearest-neighbour joins, and the shapes that their graph can take."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.functions.vectors import unit_vector
-from straypoint.kernels.cell_search import (
-    search_among_themselves,
-    search_home_cell,
-    search_visited_cell,
-)
 from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
-from straypoint.operators.cells import CellIndex, unpack_cell_map
-from straypoint.plans.joins import join_within, lookup, salt_counts
+from straypoint.operators.cells import CellIndex
+from straypoint.operators.search import Search, check_k, prepare
+from straypoint.plans.joins import lookup, salt_counts
 from straypoint.plans.ordering import top_rows
-from straypoint.plans.scratch import materialize, materialize_measured
-from straypoint.plans.tiles import both_sides, group_by_tile, meet_in_tiles
-
-_LISTS = "neighbor_ids array<bigint>, distances array<double>"
-_VISITS = "visits array<int>, radius double, features array<double>"
-_DENSITIES = "k_distance double, lrd double, neighbor_lrd double"
-_SEARCH_COLUMNS = ("features", "k", "cell", "tile", "n_tiles")
 
 
 def neighbor_lists(
@@ -43,6 +23,7 @@ def neighbor_lists(
     metric: str = "euclidean",
     ties: str = "first",
     decimals: int | None = None,
+    fetch: Sequence[str] = (),
 ) -> DataFrame:
     """The ``k`` nearest other points of every point, or all others if there are fewer.
 
@@ -52,10 +33,11 @@ def neighbor_lists(
         metric: ``euclidean``, ``manhattan`` or ``cosine``.
         ties: ``first``, ``include`` or ``distinct``; see :class:`Rule`.
         decimals: compare distances rounded to this many decimals.
+        fetch: columns whose values at the neighbours are listed too, as ``neighbor_<column>``.
     """
     rule = Rule(Metric(metric, decimals), ties)
     index = CellIndex(prepare(points, k, rule), "k", by, fold_piles=ties == "first")
-    lists, _ = search_own_points(index, rule)
+    lists, _ = Search(index, rule, fetch).own_points()
     return index.unfold(lists).drop("k")
 
 
@@ -68,154 +50,11 @@ def knn_join(
     metric: str = "euclidean",
     ties: str = "first",
 ) -> DataFrame:
-    """Lists of the ``k`` nearest ``points`` for each of the ``queries``, whose ids are their own."""
+    """Lists of the ``k`` nearest ``points`` for each query; equal ids mean nothing here."""
     rule = Rule(Metric(metric), ties)
     points = prepare(points.select(*by, "id", "features"), k, rule)
     index = CellIndex(points, "k", by, fold_piles=ties == "first")
-    return search_index(index, prepare(queries, k, rule), k, rule)
-
-
-def check_k(k: int) -> None:
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-
-
-def prepare(points: DataFrame, k: int | str, rule: Rule) -> DataFrame:
-    """Bring points into the form in which they are searched, with a column ``k``."""
-    if not isinstance(k, str):
-        check_k(k)
-    features = F.col("features").cast("array<double>")
-    return points.withColumns(
-        {
-            "id": F.col("id").cast("long"),
-            "features": unit_vector(features) if rule.metric.name == "cosine" else features,
-            "k": (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int"),
-        }
-    )
-
-
-def search_own_points(
-    index: CellIndex,
-    rule: Rule,
-    sweep: Sequence[int] = (),
-    eps: float | None = None,
-    keep_lists: bool = True,
-) -> tuple[DataFrame, bool]:
-    """Lists for the indexed points, and whether any of them had to look beyond its own tile.
-
-    See :func:`search_among_themselves` for the arguments.
-    """
-    cell_map = index.cell_map
-    carried = [name for name in index.points.columns if name not in _SEARCH_COLUMNS]
-
-    def search(tile: pa.Table) -> pa.Table:
-        cells = unpack_cell_map(cell_map)
-        return search_among_themselves(tile, cells, carried, rule, sweep, eps, keep_lists)
-
-    schema = f"{_ddl(index.points, carried)}, k int, {_LISTS}, {_VISITS}"
-    if eps is not None:
-        schema += f", {_DENSITIES}"
-    at_home = group_by_tile(index.points, index.by, index.n_points).applyInArrow(search, schema)
-    return _finish_elsewhere(index, at_home, rule, skip_self=True)
-
-
-def search_index(
-    index: CellIndex, queries: DataFrame, k: int, rule: Rule = Rule(), skip_self: bool = False
-) -> DataFrame:
-    """Lists for any queries. With ``skip_self``, a query never gets the point with its own id."""
-    cell_map = index.cell_map
-    carried = [name for name in queries.columns if name not in _SEARCH_COLUMNS]
-
-    def search(tile: pa.Table) -> pa.Table:
-        return search_home_cell(tile, unpack_cell_map(cell_map), carried, rule, skip_self)
-
-    tiles = meet_in_tiles(
-        materialize(index.place(queries.withColumn("k", F.lit(k)))),
-        index.points.where("tile = 0").select(*index.by, "cell", "n_tiles", "id", "features"),
-        index.by,
-        max_queries=index.tile_rows,
-        max_points=None,
-    )
-    at_home = tiles.applyInArrow(search, f"{_ddl(queries, carried)}, k int, {_LISTS}, {_VISITS}")
-    lists, _ = _finish_elsewhere(index, at_home, rule, skip_self)
-    return lists.drop("k")
-
-
-def _finish_elsewhere(
-    index: CellIndex, at_home: DataFrame, rule: Rule, skip_self: bool
-) -> tuple[DataFrame, bool]:
-    at_home, measured = materialize_measured(
-        at_home,
-        n_open=F.expr("count_if(size(visits) > 0)"),
-        n_visits=F.expr("sum(size(visits))"),
-    )
-    spent = "visits", "radius", "features"
-    if not measured["n_open"]:
-        return at_home.drop(*spent), False
-
-    still_open = at_home.where("size(visits) > 0")
-    visitors = still_open.select(
-        *index.by, "id", "k", "features", "radius", F.expr("explode(visits) AS cell")
-    )
-    points = index.points.where("cell >= 0 OR n_tiles > 1")
-    points = points.select(*index.by, "cell", "id", "features")
-    if max(index.n_points, measured["n_open"]) <= index.task_rows:
-        # No cell can get more rows than a task holds, which saves counting them.
-        n_rows = index.n_points + measured["n_visits"]
-        tiles = group_by_tile(both_sides(visitors, points), index.by, n_rows)
-    else:
-        tiles = meet_in_tiles(visitors, points, index.by, index.tile_rows, index.tile_rows)
-    findings = search_tiles(tiles, visitors.select(*index.by, "id", "k"), rule, skip_self)
-    merged = materialize(merge_findings(still_open.drop(*spent), findings, index.by, rule))
-    return at_home.where("size(visits) = 0").drop(*spent).unionByName(merged), True
-
-
-def search_tiles(tiles: GroupedData, keys: DataFrame, rule: Rule, skip_self: bool) -> DataFrame:
-    """Partial lists: per tile, each query's ``k`` nearest points within its ``radius``.
-
-    ``keys`` has the columns that identify a query.
-    """
-    carried = keys.columns
-
-    def search(tile: pa.Table) -> pa.Table:
-        return search_visited_cell(tile, carried, rule, skip_self)
-
-    return tiles.applyInArrow(search, f"{_ddl(keys, carried)}, {_LISTS}")
-
-
-def merge_findings(
-    lists: DataFrame, findings: DataFrame, by: Sequence[str], rule: Rule
-) -> DataFrame:
-    """Merge partial lists from disjoint tiles into ``lists``, and cut each to its ``k``."""
-    pooled = findings.groupBy(*by, "id", "k").agg(
-        F.expr("collect_list(struct(neighbor_ids, distances)) AS found")
-    )
-    ids = "concat(neighbor_ids, coalesce(flatten(found.neighbor_ids), array()))"
-    distances = "concat(distances, coalesce(flatten(found.distances), array()))"
-    keys = "distances"
-    if rule.metric.decimals is not None:
-        scale = f"1e{rule.metric.decimals}"
-        keys = f"transform(distances, d -> rint(d * {scale}) / {scale})"
-    length = "k"
-    if rule.ties != "first":
-        ranked = "array_distinct(entries.keys)" if rule.ties == "distinct" else "entries.keys"
-        last_key = f"array_max(slice({ranked}, 1, k))"
-        length = (
-            f"size(entries) + 1 - int(coalesce(array_position(reverse(entries.keys), {last_key}), 1))"
-        )
-    return (
-        join_within(lists, pooled, ["id", "k"], by, "left")
-        .withColumns({"neighbor_ids": F.expr(ids), "distances": F.expr(distances)})
-        .withColumn("keys", F.expr(keys))
-        .withColumn("entries", F.expr("sort_array(arrays_zip(keys, neighbor_ids, distances))"))
-        .withColumn("entries", F.expr(f"slice(entries, 1, least({length}, size(entries)))"))
-        .withColumns({name: F.col(f"entries.{name}") for name in ("neighbor_ids", "distances")})
-        .drop("found", "keys", "entries")
-    )
-
-
-def _ddl(rows: DataFrame, names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}` {rows.schema[name].dataType.simpleString()}" for name in names)
+    return Search(index, rule).lists_for(queries, k)
 
 
 def to_edges(lists: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -3,81 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import ratio
-from straypoint.kernels.nearest import Rule
+from straypoint.functions.vectors import mean
 from straypoint.operators.cells import CellIndex
-from straypoint.operators.lof import SMOOTHING, score_index
-from straypoint.operators.neighbors import prepare, search_index, to_edges
-from straypoint.plans.joins import join_within, lookup
+from straypoint.operators.lof import SMOOTHING, local_outlier_factor
+from straypoint.operators.search import Search
 from straypoint.plans.scratch import materialize
 
 _SETTINGS = "k int, eps double, by array<string>"
 
 
-@dataclass(frozen=True)
 class NoveltyModel:
     """Known points with their densities. New points never change the fit or affect each other.
 
-    Attributes:
+    Args:
         known: ``id, features, k_distance, lrd`` of each known point.
     """
 
-    known: DataFrame
-    index: CellIndex
-    k: int
-    eps: float
+    def __init__(self, known: DataFrame, k: int, eps: float, by: Sequence[str]):
+        self.k, self.eps = k, eps
+        self._search = Search(CellIndex(known, k, by), fetched=["k_distance", "lrd"])
 
     @classmethod
     def fit(
-        cls, points: DataFrame, k: int, by: Sequence[str] = (), eps: float = SMOOTHING
+        cls,
+        points: DataFrame,
+        k: int,
+        by: Sequence[str] = (),
+        eps: float = SMOOTHING,
+        save_to: str | None = None,
+        mode: str = "errorifexists",
     ) -> NoveltyModel:
-        points = prepare(points.select(*by, "id", "features"), k, Rule())
-        index = CellIndex(points.withColumn("position", F.col("features")), "k", by)
-        scores = score_index(index, eps).withColumnRenamed("position", "features")
-        known = materialize(scores.select(*by, "id", "features", "k_distance", "lrd"))
-        return cls(known, index, k, eps)
+        """Compute the densities. With ``save_to``, write them there and work from those files."""
+        points = points.select(*by, "id", "features", F.col("features").alias("position"))
+        scores = local_outlier_factor(points, k, by, eps=eps)
+        known = scores.withColumnRenamed("position", "features").drop("lof")
+        if save_to is None:
+            return cls(materialize(known), k, eps, by)
 
-    def save(self, folder: str, mode: str = "errorifexists") -> None:
-        self.known.write.mode(mode).parquet(f"{folder}/points")
-        settings = self.known.sparkSession.range(1, numPartitions=1).select(
-            F.lit(self.k).alias("k"),
-            F.lit(self.eps).alias("eps"),
-            F.lit(self.index.by).cast("array<string>").alias("by"),
-        )
-        settings.write.mode(mode).json(f"{folder}/settings")
+        spark = points.sparkSession
+        known.write.mode(mode).parquet(f"{save_to}/points")
+        settings = F.lit(k), F.lit(eps), F.lit(list(by)).cast("array<string>")
+        one_row = spark.range(1, numPartitions=1).select(*settings).toDF("k", "eps", "by")
+        one_row.write.mode(mode).json(f"{save_to}/settings")
+        return cls.load(spark, save_to)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NoveltyModel:
-        k, eps, by = spark.read.schema(_SETTINGS).json(f"{folder}/settings").first()
-        known = spark.read.parquet(f"{folder}/points")
-        return cls(known, CellIndex(known.select(*by, "id", "features"), k, by), k, eps)
+        settings = spark.read.schema(_SETTINGS).json(f"{folder}/settings").first()
+        return cls(spark.read.parquet(f"{folder}/points"), *settings)
 
     def score(self, queries: DataFrame, skip_self: bool = False) -> DataFrame:
         """Replace each query's ``features`` by ``nearest_id``, ``lrd`` and ``lof``.
 
         The scores are null where a query's group has fewer than two known points. With
-        ``skip_self``, a query is not the neighbour of the known point that has its id.
+        ``skip_self``, the known point that has a query's id is not its neighbour.
         """
-        by = self.index.by
-        lists = search_index(self.index, queries, self.k, skip_self=skip_self)
-        known = self.known.select(*by, F.expr("id AS neighbor_id"), "k_distance", "lrd")
-        around = (
-            lookup(to_edges(lists, by), known, ["neighbor_id"], by, table_rows=self.index.n_points)
-            .where("lrd IS NOT NULL")
-            .groupBy(*by, "id")
-            .agg(
-                ratio(F.lit(1.0), self.eps + F.avg(F.greatest("dist", "k_distance"))).alias("lrd"),
-                F.avg("lrd").alias("neighbor_lrd"),
-            )
-        )
-        nearest = lists.withColumn("nearest_id", F.get("neighbor_ids", 0))
+        around = mean("neighbor_lrd")
+        reach = mean(F.zip_with("distances", "neighbor_k_distance", lambda a, b: F.greatest(a, b)))
         return (
-            join_within(nearest.drop("neighbor_ids", "distances"), around, ["id"], by, "left")
+            self._search.lists_for(queries, self.k, skip_self)
+            .withColumns({"nearest_id": F.get("neighbor_ids", 0), "neighbor_lrd": around})
+            .withColumn(
+                "lrd", F.when(F.isnotnull("neighbor_lrd"), ratio(F.lit(1.0), self.eps + reach))
+            )
             .withColumn("lof", ratio("neighbor_lrd", "lrd"))
-            .drop("neighbor_lrd")
+            .drop("neighbor_ids", "distances", "neighbor_k_distance", "neighbor_lrd")
         )

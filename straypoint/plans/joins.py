@@ -34,7 +34,8 @@ def join_within(
     if not by:
         return left.join(right, list(on), how)
     renamed = {name: f"_right_{name}" for name in (*by, *on)}
-    terms = [f"`{name}` {'<=>' if name in by else '='} `{other}`" for name, other in renamed.items()]
+    terms = [f"`{name}` <=> `{renamed[name]}`" for name in by]
+    terms += [f"`{name}` = `{renamed[name]}`" for name in on]
     joined = left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined.drop(*renamed.values())
 

@@ -51,6 +51,12 @@ class IncrementalScores(StreamJob):
         self.scores.upsert(rescored, deleted=changes.where("features IS NULL"), version=version)
         self._stamps.upsert(edits, version=version)
 
+    def report(self) -> DataFrame:
+        """Each current point's position and scores."""
+        return self.scores.read().selectExpr(
+            "id AS point_id", "features[0] AS x", "features[1] AS y", "lrd", "lof"
+        )
+
     def _newer_edits(self, batch: DataFrame, version: int) -> DataFrame:
         edited = batch.select("point_id").distinct()
         stamps = self._stamps.read(before=version)
@@ -67,8 +73,7 @@ def stream_incremental_lof(
     tables = Tables(spark, tables_dir)
     job = IncrementalScores(spark, output_dir or new_folder(spark, "output"), tables.points())
     job.backfill(tables.read("point_edits"), arrival=F.col("edit_id"))
-    scores = job.scores.read()
-    return scores.selectExpr("id AS point_id", "features[0] AS x", "features[1] AS y", "lrd", "lof")
+    return job.report()
 
 
 STREAM_INCREMENTAL_LOF_SQL = f"""

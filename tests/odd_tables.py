@@ -205,7 +205,8 @@ def _feed_vectors(rng: random.Random) -> list[tuple]:
 def _tag_sets(rng: random.Random) -> list[tuple]:
     families = [[f"{family}{n}" for n in range(12)] for family in "abc"]
     sets = [rng.sample(rng.choice(families), rng.randrange(2, 9)) for _ in range(120)]
-    sets += [["a1", "a2", "b3"]] * 100 + [["common", f"own{n}", *sets[n][: n % 3]] for n in range(70)]
+    sets += [["a1", "a2", "b3"]] * 100
+    sets += [["common", f"own{n}", *sets[n][: n % 3]] for n in range(70)]
     sets += [None, [], [], [None], [""], ["", ""], ["A1", "a1 ", "a1", "a1", None], ["alone"]]
     sets += [["é"], ["é"], [f"long{n}" for n in range(600)] + ["a1"]]
     sets += [[f"long{n}" for n in range(50, 620)]]
@@ -217,4 +218,4 @@ def _embeddings(rng: random.Random) -> list[tuple]:
     vectors = [[value + rng.gauss(0, 1) for value in rng.choice(centres)] for _ in range(220)]
     vectors += [vectors[0]] * 100 + [[2 * value for value in vectors[1]], [0.0] * 64]
     vectors += [None, [], [1.0] * 63, [NAN] * 64, [None] * 64]
-    return [(n, vector, 7 if n == 5 else rng.choice([0, 1, None])) for n, vector in enumerate(vectors)]
+    return [(n, v, 7 if n == 5 else rng.choice([0, 1, None])) for n, v in enumerate(vectors)]

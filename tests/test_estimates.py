@@ -39,7 +39,7 @@ def test_few_points_are_searched_exactly(spark):
 def test_approximate_scores_are_close_and_flag_the_same_vectors(spark, tables_dir):
     exact = f"SELECT lof FROM {sql.scores(sql.VECTORS, 20, SMOOTHING)} ORDER BY id"
     lof = run_sql(tables_dir, exact)["lof"].to_numpy()
-    estimate = np.array(values(feeds.approx_lof(spark, tables_dir), "lof_estimate", "vector_id"), float)
+    estimate = feeds.approx_lof(spark, tables_dir).orderBy("vector_id").toPandas().lof_estimate
     assert (np.isnan(estimate) == np.isnan(lof)).all()
     assert (abs(estimate / lof - 1) <= 0.05).mean() >= 0.97
     assert (estimate[lof > 1.5] > 1.5).mean() >= 0.95

@@ -103,7 +103,8 @@ def test_the_main_job_can_refuse(spark, points_dir, tmp_path, options, message):
 def test_anomalies_are_extracted_from_the_command_line(spark, points_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("straypoint.__main__.get_session", lambda: spark)
     result = f"{tmp_path}/result"
-    main(["extract_anomalies", "--input-dir", points_dir, "--k=2", "--share=.1", "--result", result])
+    options = ["--input-dir", points_dir, "--k", "2", "--share", "0.1", "--result", result]
+    main(["extract_anomalies", *options])
     assert spark.read.parquet(result).collect() == [pytest.approx((6, 20, 0, 4.5, 3.433333))]
 
 

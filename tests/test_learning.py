@@ -81,7 +81,8 @@ def test_vectors_are_scored_by_the_mean_of_a_stable_cluster(spark, tables, tmp_p
     vectors = run_sql(tables_dir, f"SELECT id AS vector_id, features FROM {sql.VECTORS}")
     saved = pd.read_parquet(tmp_path / "centres").sort_values("cluster_no")
     assert sorted(scores.vector_id) == sorted(vectors["vector_id"].to_pylist())
-    for feed_id, feed in scores.merge(vectors.to_pandas()).sort_values("vector_id").groupby("feed_id"):
+    scores = scores.merge(vectors.to_pandas()).sort_values("vector_id")
+    for feed_id, feed in scores.groupby("feed_id"):
         points, own = np.stack(feed.features), feed.cluster_no.to_numpy()
         assert pd.unique(own).tolist() == list(range(min(5, len(np.unique(points, axis=0)))))
         centres = pd.DataFrame(points).groupby(own).mean()

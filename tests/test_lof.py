@@ -9,7 +9,6 @@ from straypoint.operators.angles import abod
 from straypoint.operators.changes import peel, rescore_changes, score_with_lists
 from straypoint.operators.locations import lof_with_ties
 from straypoint.operators.lof import SMOOTHING, local_outlier_factor, lof_sweep
-from straypoint.operators.neighbors import neighbor_lists
 from straypoint.plans.scratch import materialize
 from tests import brute_force
 from tests.frames import as_points, uneven_positions, values
@@ -85,7 +84,7 @@ def test_known_top_outliers_among_the_sample_embeddings(spark, sample_tables):
 def test_the_outlier_has_the_lowest_angle_variance(spark):
     points = as_points(spark, [(0, 0), (1, 0), (0, 1), (-1, 0), (5, 5)])
     expected = [0.210384078, 0.045644912, 0.067179050, 0.026038905, 0.000003548]
-    assert_allclose(values(abod(neighbor_lists(points, 4), points), "abod"), expected, atol=1e-9)
+    assert_allclose(values(abod(points, 4), "abod"), expected, atol=1e-9)
 
 
 @pytest.mark.parametrize("max_passes", [2, 30])

@@ -26,14 +26,23 @@ def test_on_odd_rows(spark, odd_tables, name):
     check(spark, name, odd_tables)
 
 
-@pytest.mark.parametrize("name", ["inspect_score_regions", "lof_per_feed", "top_embedding_outliers"])
+@pytest.mark.parametrize(
+    "name", ["inspect_score_regions", "lof_per_feed", "score_probes", "top_embedding_outliers"]
+)
 def test_on_sample_tables(spark, sample_tables, name):
     check(spark, name, sample_tables)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["box_outlier_summary", "lof_cosine_per_label", "lof_jaccard", "lof_per_feed", "score_table_rows"],
+    [
+        "abod_scores",
+        "box_outlier_summary",
+        "lof_cosine_per_label",
+        "lof_jaccard",
+        "lof_per_feed",
+        "score_table_rows",
+    ],
 )
 def test_with_the_plans_for_large_tables(spark, odd_tables, tiny_limits, name):
     check(spark, name, odd_tables)

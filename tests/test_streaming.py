@@ -57,7 +57,8 @@ def test_histories_survive_a_stop(spark, odd_tables, tmp_path):
 
 def test_counts_survive_a_stop_and_late_repeats(spark, odd_tables, tmp_path):
     rows = Tables(spark, odd_tables).read("probes")
-    early, everything = rows.where("probe_id % 2 = 0").selectExpr("*", "0 turn"), rows.selectExpr("*", "1")
+    early = rows.where("probe_id % 2 = 0").selectExpr("*", "0 AS turn")
+    everything = rows.selectExpr("*", "1 AS turn")
     job = backfill_with_a_stop(
         lambda: probes.DensityMap(spark, str(tmp_path)), early.union(everything), F.col("turn")
     )
@@ -71,8 +72,7 @@ def test_scores_survive_a_stop_and_edits_in_reverse_order(spark, odd_tables, tmp
         tables.read("point_edits"),
         -F.unix_micros("edited_at"),
     )
-    scores = job.scores.read().selectExpr("id point_id", "features[0] x", "features[1] y", "lrd", "lof")
-    assert_matches_sql(scores, odd_tables, edits.STREAM_INCREMENTAL_LOF_SQL)
+    assert_matches_sql(job.report(), odd_tables, edits.STREAM_INCREMENTAL_LOF_SQL)
 
 
 def test_a_late_alert_joins_two_bursts_once(spark, tmp_path):
@@ -131,7 +131,8 @@ def test_top_scores_follow_files_as_they_land(spark, tmp_path):
         runs_dir = write_files(tmp_path / "runs", files)
         return sorted(update_top_scores(spark, runs_dir, f"{tmp_path}/job", n=2).collect())
 
-    assert land({"run_name=a/0": ["1,5", "(2,4)", "3,3", "4,NaN"]}) == [("a", 1, 5, 1), ("a", 2, 4, 2)]
+    first = land({"run_name=a/0": ["1,5", "(2,4)", "3,3", "4,NaN"]})
+    assert first == [("a", 1, 5, 1), ("a", 2, 4, 2)]
     later = land({"run_name=a/1": ["1,0", "3,Infinity"], "run_name=b/0": ["7,1"]})
     assert later == [("a", 1, 5, 2), ("a", 3, np.inf, 1), ("b", 7, 1, 1)]
 
