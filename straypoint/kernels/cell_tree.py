@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from straypoint.kernels.columns import spans
 from straypoint.kernels.nearest import Rule
 
 LEAF = -1
@@ -22,10 +23,14 @@ class Splits(NamedTuple):
 
 
 class Extents(NamedTuple):
-    """Per node: its root, the number of points below it, and their bounding box."""
+    """Per node: its root, the number of points below it, and their bounding box.
+
+    Trees differ in dimension, so the boxes lie end to end, each from its node's ``start``.
+    """
 
     root: np.ndarray
     count: np.ndarray
+    start: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
@@ -78,8 +83,8 @@ def descend(tree: Splits, roots: np.ndarray, values: np.ndarray, lengths: np.nda
     return nodes
 
 
-def sum_up(tree: Splits, n_roots: int, count, low, high) -> Extents:
-    """Complete, in place, the counts and boxes that are so far given for the leaves only."""
+def sum_up(tree: Splits, n_roots: int, leaves, axes, counts, lows, highs) -> Extents:
+    """The extents of all nodes, from one measurement per leaf and axis."""
     root = np.arange(len(tree.axis), dtype=np.int32)
     levels, nodes = [], np.arange(n_roots)
     while len(nodes := nodes[tree.axis[nodes] != LEAF]):
@@ -87,11 +92,19 @@ def sum_up(tree: Splits, n_roots: int, count, low, high) -> Extents:
         root[left] = root[left + 1] = root[nodes]
         levels.append((nodes, left))
         nodes = np.append(left, left + 1)
+
+    dims = np.zeros(n_roots, np.int64)
+    np.maximum.at(dims, root[leaves], axes + 1)
+    dims = dims[root]
+    start, count = np.cumsum(dims) - dims, np.zeros(len(root), np.int64)
+    low, high = np.full(dims.sum(), np.inf), np.full(dims.sum(), -np.inf)
+    count[leaves], low[start[leaves] + axes], high[start[leaves] + axes] = counts, lows, highs
     for nodes, left in reversed(levels):
+        own, first, second = (spans(start[at], dims[at]) for at in (nodes, left, left + 1))
         count[nodes] = count[left] + count[left + 1]
-        low[:, nodes] = np.minimum(low[:, left], low[:, left + 1])
-        high[:, nodes] = np.maximum(high[:, left], high[:, left + 1])
-    return Extents(root, count, low, high)
+        low[own] = np.minimum(low[first], low[second])
+        high[own] = np.maximum(high[first], high[second])
+    return Extents(root, count, start, low, high)
 
 
 def leaves_in_reach(tree: Splits, extents: Extents, home: int, queries, k, radius, rule: Rule):
@@ -110,8 +123,8 @@ def leaves_in_reach(tree: Splits, extents: Extents, home: int, queries, k, radiu
             pending += zip(np.array_split(rows, 2), np.array_split(nodes, 2))
             continue
         position = queries.take(rows, axis=1)
-        box = extents.low[:dims].take(nodes, axis=1), extents.high[:dims].take(nodes, axis=1)
-        count = extents.count[nodes]
+        sides = extents.start[nodes] + np.arange(dims)[:, None]
+        box, count = (extents.low[sides], extents.high[sides]), extents.count[nodes]
         with np.errstate(over="ignore"):
             gap = rule.metric.gap(position, position, *box)
             if may_shrink:

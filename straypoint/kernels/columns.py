@@ -25,6 +25,11 @@ def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(values))
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The index ranges of the given starts and lengths, end to end."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def with_columns(table: pa.Table, keep, **added) -> pa.Table:
     """The columns ``keep`` of a task's input, followed by new ones, as the task's output."""
     return pa.table({**{name: _in_utc(table[name]) for name in keep}, **added})

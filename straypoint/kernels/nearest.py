@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from straypoint.kernels.columns import spans
 from straypoint.kernels.metric import Metric
 
 TIE_POLICIES = ("first", "include", "distinct")
@@ -53,7 +54,7 @@ class Found(NamedTuple):
         counts = np.minimum(self.counts, limits)
         if np.array_equal(counts, self.counts):
             return self
-        entries = _spans(np.cumsum(self.counts) - self.counts, counts)
+        entries = spans(np.cumsum(self.counts) - self.counts, counts)
         return Found(self.positions[entries], self.distances[entries], counts)
 
 
@@ -102,16 +103,11 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     starts = np.cumsum(counts) - counts
     found = Found(np.empty(counts.sum(), np.int32), np.empty(counts.sum()), counts)
     for rows, positions, distances in chosen:
-        entries = _spans(starts[rows], counts[rows])
+        entries = spans(starts[rows], counts[rows])
         found.positions[entries], found.distances[entries] = positions, distances
     return found
 
 
-def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The ranges of the given starts and lengths, end to end."""
-    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-
-
 def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     """Mask of the first ``limit`` points at each position; later copies can never be chosen."""
     order = np.lexsort(points)
@@ -159,7 +155,8 @@ class _Sieve:
         """Per query, ascending positions that include all its neighbours, padded with -1."""
         corners = block.min(axis=1, keepdims=True), block.max(axis=1, keepdims=True)
         gaps = self.rule.metric.gap(*corners, self.low, self.high)
-        origin, error = block[:, :1], np.zeros(len(radius))
+        # Errors grow with the distance from the origin, so that is moved to the block's median.
+        origin, error = np.sort(block)[:, len(radius) // 2, None], np.zeros(len(radius))
         if self.use_product:
             error += 2 * self.relative_error * np.square(block - origin).sum(axis=0) + 1e-300
 

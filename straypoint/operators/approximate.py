@@ -12,12 +12,13 @@ from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.centres import closest_centres
 from straypoint.kernels.columns import list_column, vectors
 from straypoint.kernels.nearest import Rule
-from straypoint.operators.cells import MIN_TILE_ROWS, CellIndex
+from straypoint.operators.cells import CellIndex
 from straypoint.operators.lof import score_edges, score_own_points
 from straypoint.operators.neighbors import to_edges
 from straypoint.operators.search import Search, merge_visits, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
+from straypoint.plans.ordering import top_rows
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
 from straypoint.plans.tiles import meet_in_tiles
 
@@ -37,55 +38,65 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
     a nearly linear search, and data without structure still gets the recall. Every list is full,
     and every distance is exact.
     """
-    spark, limits = points.sparkSession, Limits.of(points.sparkSession)
-    points, measured = materialize_measured(
-        prepare(points.select("id", "features"), k),
-        n_points=F.count("*"),
-        dims=F.expr("coalesce(max(size(features)), 1)"),
+    search = _CellVisits(prepare(points.select("id", "features"), k), k)
+    if search.n_points <= CALIBRATION_QUERIES // 2:
+        return search.exact_lists(search.points)
+
+    spark = points.sparkSession
+    affordable = Limits.of(spark).broadcast_bytes // (8 * search.dims)
+    n_centres = max(MIN_CENTRES, min(search.n_points // ROWS_PER_CENTRE, affordable))
+    centres = _train_centres(search.points, search.n_points, n_centres)
+    filed = materialize(search.choosable.withColumn("cell", _closest(spark, centres, 1)[0]))
+    nearby = _closest(spark, centres, _centres_needed(search, filed, centres, recall))
+
+    is_short = F.size("neighbor_ids") < min(k, search.n_points - 1)
+    lists, measured = materialize_measured(
+        search.lists(search.points, nearby, filed), n_short=F.count_if(is_short)
     )
-    n_points, dims = measured["n_points"], measured["dims"]
-    tile_rows = max(min(limits.cell_rows, limits.task_values // (dims + 2 * k)), MIN_TILE_ROWS)
+    if not measured["n_short"]:
+        return lists
+    short_ids = lists.where(is_short).select("id")
+    short = lookup(search.points, short_ids, ["id"], table_rows=measured["n_short"])
+    return lists.where(~is_short).unionByName(search.exact_lists(short))
+
 
-    def search(queries: DataFrame, cells: Column, filed: DataFrame) -> DataFrame:
-        visitors = queries.select(
-            "id", "k", "features", F.lit(np.inf).alias("radius"), F.explode(cells).alias("cell")
+class _CellVisits:
+    """Searches in which the caller says which cells each query visits."""
+
+    def __init__(self, points: DataFrame, k: int):
+        self.k = k
+        self.points, measured = materialize_measured(
+            points, n_points=F.count("*"), dims=F.expr("coalesce(max(size(features)), 1)")
         )
-        tiles = meet_in_tiles(visitors, filed.drop("k"), [], tile_rows, tile_rows)
+        self.n_points, self.dims = measured["n_points"], measured["dims"]
+        # Later copies lose every tie, and would make one cell's work quadratic in their number.
+        firsts = top_rows(self.points, k + 1, ["id"], "copy_no", ["features"])
+        self.choosable = materialize(firsts.select("id", "features"))
+
+    def lists(self, queries: DataFrame, cells: Column, filed: DataFrame) -> DataFrame:
+        limits = Limits.of(queries.sparkSession)
+        side = min(limits.cell_rows, limits.task_rows(self.dims, self.k))
+        visitors = queries.withColumns({"radius": F.lit(np.inf), "cell": F.explode(cells)})
+        tiles = meet_in_tiles(visitors, filed, [], side, side)
         empty = queries.selectExpr("id", "k", "array() AS neighbor_ids", "array() AS distances")
         return merge_visits(empty, tiles, filed, TileSearch(Rule(), ["id"])).drop("k")
 
-    def search_everywhere(queries: DataFrame) -> DataFrame:
-        return search(queries, F.array(F.lit(0)), points.withColumn("cell", F.lit(0)))
-
-    if n_points <= CALIBRATION_QUERIES // 2:
-        return search_everywhere(points)
+    def exact_lists(self, queries: DataFrame) -> DataFrame:
+        return self.lists(queries, F.array(F.lit(0)), self.choosable.withColumn("cell", F.lit(0)))
 
-    n_centres = min(n_points // ROWS_PER_CENTRE, limits.broadcast_bytes // (8 * dims))
-    centres = _train_centres(points, n_points, max(n_centres, MIN_CENTRES))
-    filed = materialize(points.withColumn("cell", _closest(spark, centres, 1)[0]))
 
-    sample, n_sample = materialize_counted(_sample(points, CALIBRATION_QUERIES, n_points, "trial"))
-    true_edges = to_edges(search_everywhere(sample)).select("id", "neighbor_id")
-    found_in = lookup(
-        filed.selectExpr("id AS neighbor_id", "cell"),
-        true_edges,
-        ["neighbor_id"],
-        table_rows=n_sample * k,
-    )
-    orders = sample.select("id", _closest(spark, centres, centres.shape[1]).alias("cells"))
+def _centres_needed(
+    search: _CellVisits, filed: DataFrame, centres: np.ndarray, recall: float
+) -> int:
+    """How many of its nearest centres a sample must search to reach the recall."""
+    trial = _sample(search.points, CALIBRATION_QUERIES, search.n_points, "trial")
+    trial, n_trial = materialize_counted(trial)
+    true_edges = to_edges(search.exact_lists(trial)).select("id", "neighbor_id")
+    homes = filed.selectExpr("id AS neighbor_id", "cell")
+    found_in = lookup(homes, true_edges, ["neighbor_id"], table_rows=n_trial * search.k)
+    by_distance = _closest(filed.sparkSession, centres, centres.shape[1]).alias("cells")
     needed = F.percentile_approx(F.array_position("cells", F.col("cell")), recall)
-    n_probes = join_within(found_in, orders, ["id"]).agg(needed).first()[0]
-
-    is_short = F.size("neighbor_ids") < min(k, n_points - 1)
-    lists, measured = materialize_measured(
-        search(points, _closest(spark, centres, n_probes), filed), n_short=F.count_if(is_short)
-    )
-    if not measured["n_short"]:
-        return lists
-    short = lookup(
-        points, lists.where(is_short).select("id"), ["id"], table_rows=measured["n_short"]
-    )
-    return lists.where(~is_short).unionByName(search_everywhere(short))
+    return join_within(found_in, trial.select("id", by_distance), ["id"]).agg(needed).first()[0]
 
 
 def _sample(points: DataFrame, size: int, n_points: int, purpose: str) -> DataFrame:

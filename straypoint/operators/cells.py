@@ -32,10 +32,13 @@ WHOLE_GROUP = -1
 MIN_CELL_ROWS = 1024
 QUICK_CELL_ROWS = 32_768
 CELLS_PER_CORE = 4
-MIN_TILE_ROWS = 64
 SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
 
+# What a cell adds to the map: two tree nodes with a box each.
+CELL_BYTES = 80
+CELL_BYTES_PER_AXIS = 32
+
 
 class _Folded(NamedTuple):
     copies: DataFrame
@@ -73,7 +76,7 @@ class CellIndex:
 
         groups, total = self._measure_groups(points, k)
         self.n_points, self.max_k, self.dims = total.n_points, total.k, total.dims
-        self._choose_sizes()
+        self._choose_sizes(total.n_values)
         if total.largest > self.cell_rows:
             placed, most_rows = self._divide(points, groups, total.largest)
         else:
@@ -120,6 +123,7 @@ class CellIndex:
         total = groups.selectExpr(
             "coalesce(sum(n_points), 0) AS n_points",
             "coalesce(max(n_points), 0) AS largest",
+            "coalesce(sum(n_points * dims), 0) AS n_values",
             "coalesce(max(dims), 1) AS dims",
             "coalesce(max(least(k, n_points)), 1) AS k",
             "count_if(NOT is_finite OR min_dims != dims OR dims < 1) AS n_invalid",
@@ -128,15 +132,15 @@ class CellIndex:
             raise ValueError("features must be finite, not empty, and equally long in each group")
         return groups, total
 
-    def _choose_sizes(self) -> None:
+    def _choose_sizes(self, n_values: int) -> None:
         limits = Limits.of(self._spark)
-        self.task_rows = max(limits.task_values // (self.dims + 2 * self.max_k), MIN_TILE_ROWS)
+        self.task_rows = limits.task_rows(self.dims, self.max_k)
         per_core = max(self.n_points // core_count(self._spark), MIN_CELL_ROWS)
         balanced = min(per_core, max(per_core // CELLS_PER_CORE, QUICK_CELL_ROWS))
-        bytes_per_cell = 2 * (16 * self.dims + 32)
+        map_of_single_points = CELL_BYTES * self.n_points + CELL_BYTES_PER_AXIS * n_values
         self.cell_rows = max(
             min(limits.cell_rows, self.task_rows // 2, balanced),
-            math.ceil(2 * self.n_points * bytes_per_cell / limits.tree_bytes),
+            math.ceil(map_of_single_points / limits.tree_bytes),
         )
         self.tile_rows = min(2 * self.cell_rows, self.task_rows)
 
@@ -208,11 +212,8 @@ class CellIndex:
             .agg(F.count("*"), F.min("value"), F.max("value"))
             .toArrow()
         )
-        cells, axes, counts, lows, highs = (values.to_numpy() for values in boxes.columns)
-        shape, nodes = (axes.max() + 1, len(splits.axis)), leaves[cells]
-        count, low, high = np.zeros(shape[1], np.int64), np.zeros(shape), np.zeros(shape)
-        count[nodes], low[axes, nodes], high[axes, nodes] = counts, lows, highs
-        return cell_tree.sum_up(splits, n_roots, count, low, high)
+        cells, *measurements = (values.to_numpy() for values in boxes.columns)
+        return cell_tree.sum_up(splits, n_roots, leaves[cells], *measurements)
 
     def _cut_into_tiles(self, placed: DataFrame) -> DataFrame:
         crowded, n_crowded = materialize_counted(

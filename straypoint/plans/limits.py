@@ -1,4 +1,4 @@
-"""Size limits that decide between plans. They change speed and memory use, never results."""
+"""Size limits that decide between plans. They change speed and memory use, never exact results."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import SparkSession
 
 CONF_PREFIX = "spark.straypoint."
+MIN_TASK_ROWS = 64
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,10 @@ class Limits:
         settings = {f.name: spark.conf.get(CONF_PREFIX + f.name, None) for f in fields(cls)}
         return cls(**{name: int(value) for name, value in settings.items() if value is not None})
 
+    def task_rows(self, dims: int, k: int) -> int:
+        """How many points, with their neighbour lists, one task can hold."""
+        return max(self.task_values // (dims + 2 * k), MIN_TASK_ROWS)
+
 
 def core_count(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism

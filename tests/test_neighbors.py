@@ -41,7 +41,7 @@ def test_a_crowd_of_far_off_queries_finds_its_neighbours(spark, tiny_limits):
 def test_search_stays_exact_when_the_map_of_cells_is_full(spark, tiny_limits):
     positions = np.random.default_rng(0).normal(size=(400, 3))
     points = as_points(spark, positions)
-    caps = {f"{CONF_PREFIX}tree_bytes": "800", f"{CONF_PREFIX}task_values": "1"}
+    caps = {f"{CONF_PREFIX}tree_bytes": "440", f"{CONF_PREFIX}task_values": "1"}
     with session_settings(spark, caps):
         index = CellIndex(points, 5)
         sizes = index.points.groupBy("cell", "tile").count().collect()
