@@ -59,14 +59,12 @@ def knn_join(
 
 def to_edges(lists: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per point and neighbour, with the columns ``carry`` beside the id."""
-    return lists.select(
-        *carry, "id", F.expr("posexplode(arrays_zip(neighbor_ids, distances)) AS (pos, entry)")
-    ).select(
+    return lists.selectExpr("*", "posexplode(neighbor_ids) AS (_pos, neighbor_id)").select(
         *carry,
         "id",
-        F.expr("entry.neighbor_ids AS neighbor_id"),
-        F.expr("entry.distances AS dist"),
-        F.expr("pos + 1 AS neighbor_rank"),
+        "neighbor_id",
+        F.expr("get(distances, _pos) AS dist"),
+        F.expr("_pos + 1 AS neighbor_rank"),
     )
 
 

@@ -52,10 +52,15 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def good_scores(lines: DataFrame) -> DataFrame:
+    """Like :func:`parse_score_lines`, without the lines that are not scores."""
+    return keep_parsed(parse_score_lines(lines), F.col("id").isNotNull())
+
+
 def latest_scores(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``id, score`` of each id's last good line by file name and line number."""
     last = F.expr("max_by(score, struct(file_name, line_no)) AS score")
-    return parse_score_lines(lines).groupBy(*by, "id").agg(last).where("score IS NOT NULL")
+    return good_scores(lines).groupBy("id", *by).agg(last)
 
 
 def read_latest_scores(spark: SparkSession, folder: str, run_name: str) -> DataFrame:
@@ -65,8 +70,7 @@ def read_latest_scores(spark: SparkSession, folder: str, run_name: str) -> DataF
 
 def read_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``id, score`` of each good line in one folder of score files."""
-    lines = spark.read.text(folder).toDF("line_text")
-    return keep_parsed(parse_score_lines(lines), F.col("id").isNotNull())
+    return good_scores(spark.read.text(folder).toDF("line_text"))
 
 
 def write_scores(scores: DataFrame, value: str, folder: str, mode: str = "errorifexists") -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from straypoint.plans.ordering import top_rows
 from straypoint.sources.keyed_table import KeyedTable
-from straypoint.sources.score_files import parse_score_lines, watch_score_runs
+from straypoint.sources.score_files import good_scores, watch_score_runs
 from straypoint.streaming.job import StreamJob
 
 
@@ -25,11 +25,11 @@ class TopScores(StreamJob):
         self.top = KeyedTable(spark, f"{folder}/top", schema, ["run_name", "id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_score_lines(stream).selectExpr("run_name", "id", "score AS peak_score")
+        return good_scores(stream).selectExpr("run_name", "id", "score AS peak_score")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         peaks = (
-            batch.dropna(subset="peak_score")
+            batch.where("NOT isnan(peak_score)")
             .unionByName(self.top.read(before=batch_no).drop("score_rank"))
             .groupBy("run_name", "id")
             .agg(F.max("peak_score").alias("peak_score"))
