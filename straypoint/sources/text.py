@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from straypoint.plans.folders import list_names
 from straypoint.plans.joins import lookup
 from straypoint.plans.limits import default_partitions
-from straypoint.plans.ordering import with_running_sums
 from straypoint.plans.scratch import materialize
 
 # ASCII decimal numbers. Possessive quantifiers keep matching linear on any input.
@@ -64,12 +63,15 @@ def read_lines(spark: SparkSession, folder: str, partitioned_by: str | None = No
     pieces = lines.groupBy(*by, "file_name", "split").agg(
         F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
     )
-    start = F.col("end") - F.col("n_lines")
-    shifts = with_running_sums(pieces, ["file_name", "split"], {"end": "n_lines"}, by).select(
+    # One row per piece: no more than Spark itself lists in one process to plan the scan.
+    in_order = Window.partitionBy(*by).orderBy("file_name", "split")
+    in_file = Window.partitionBy(*by, "file_name")
+    start = F.sum("n_lines").over(in_order) - F.col("n_lines")
+    shifts = pieces.withColumn("start", start).select(
         "file_name",
         "split",
-        (start - F.col("first_serial")).alias("shift"),
-        F.min(start).over(Window.partitionBy("file_name")).alias("file_start"),
+        F.expr("start - first_serial AS shift"),
+        F.min("start").over(in_file).alias("file_start"),
     )
     return lookup(lines, shifts, ["file_name", "split"], table_width=PATH_WIDTH).selectExpr(
         *by,
