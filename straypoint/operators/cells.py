@@ -26,14 +26,16 @@ from straypoint.kernels.columns import flat_lists, vectors
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits, core_count
 from straypoint.plans.ordering import top_rows
-from straypoint.plans.scratch import materialize, materialize_counted
+from straypoint.plans.scratch import materialize, materialize_counted, store
 
 WHOLE_GROUP = -1
-MIN_CELL_ROWS = 1024
+MIN_CELL_ROWS = 2048
 QUICK_CELL_ROWS = 32_768
 CELLS_PER_CORE = 4
 SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
+MANY_CELLS = 64
+MAX_CELLS_IN_FILTER = 10_000
 
 # What a cell adds to the map: two tree nodes with a box each.
 CELL_BYTES = 80
@@ -70,6 +72,7 @@ class CellIndex:
     ):
         self.by = list(by)
         self.cell_map: Broadcast | None = None
+        self.n_cells = 0
         self._spark = points.sparkSession
         self._roots: DataFrame | None = None
         self._folded: _Folded | None = None
@@ -94,6 +97,22 @@ class CellIndex:
             return rows.withColumn("cell", F.lit(WHOLE_GROUP))
         return self._with_root(rows).withColumn("cell", _cell_of(self.cell_map)).drop("root")
 
+    def store_by_cell(self) -> None:
+        """Sort a large index by cell on disk, so that small searches skip most of its pages."""
+        if self.n_cells >= MANY_CELLS:
+            by_cell = self.points.repartitionByRange("cell").sortWithinPartitions("cell")
+            self.points = store(self._spark, by_cell)
+
+    def points_for(self, queries: DataFrame) -> DataFrame:
+        """``points``, without the cells that no query names if the named ones are few."""
+        if self.n_cells < MANY_CELLS:
+            return self.points
+        few = min(self.n_cells // 2, MAX_CELLS_IN_FILTER)
+        named = [str(row.cell) for row in queries.select("cell").distinct().take(few + 1)]
+        if len(named) > few:
+            return self.points
+        return self.points.where(f"cell IN ({', '.join(named)})" if named else "false")
+
     def unfold(self, results: DataFrame) -> DataFrame:
         """Extend results for ``points`` to the folded copies, which fare like the last one kept."""
         if self._folded is None:
@@ -162,6 +181,7 @@ class CellIndex:
         placed = materialize(rooted.withColumn("cell", cell).drop("root"))
         extents = self._measure_cells(placed, splits, n_roots, leaves)
         self.cell_map = broadcast((tuple(splits), tuple(extents), leaves))
+        self.n_cells = len(leaves)
         return placed, max(int(extents.count[leaves].max()), self.cell_rows if self.by else 0)
 
     def _with_root(self, rows: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ class NoveltyModel:
         settings = spark.read.schema(_SETTINGS).json(f"{folder}/settings").first()
         return cls(spark.read.parquet(f"{folder}/points"), *settings)
 
+    def expect_small_batches(self) -> None:
+        """Pay for one shuffle now, so that each later batch reads only the points near it."""
+        self._search.index.store_by_cell()
+
     def score(self, queries: DataFrame, skip_self: bool = False) -> DataFrame:
         """Replace each query's ``features`` by ``nearest_id``, ``lrd`` and ``lof``.
 

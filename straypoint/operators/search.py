@@ -88,7 +88,8 @@ class Search:
         index = self.index
         queries, n_queries = materialize_counted(index.place(prepare(queries, k, self.rule)))
         task = self._task(queries, skip_self)
-        points = index.points.where("tile = 0").select(*self._point_columns(), "n_tiles")
+        points = index.points_for(queries).where("tile = 0")
+        points = points.select(*self._point_columns(), "n_tiles")
         tiles = self._meet(queries, n_queries, points, max_points=None)
         at_home = _per_tile(tiles, task.at_home, f"{_schema(task, queries, points)}, {_VISITS}")
         lists, _ = self._finish_elsewhere(at_home, skip_self)
@@ -104,7 +105,8 @@ class Search:
         visitors = still_open.select(
             *by, "id", "k", "features", "radius", F.expr("explode(visits) AS cell")
         )
-        points = self.index.points.where("cell >= 0 OR n_tiles > 1").select(self._point_columns())
+        points = self.index.points_for(visitors).where("cell >= 0 OR n_tiles > 1")
+        points = points.select(self._point_columns())
         tiles = self._meet(visitors, measured["n_visits"], points, self.index.tile_rows)
         task = TileSearch(self.rule, [*by, "id"], self.fetched, skip_self)
         merged = materialize(merge_visits(still_open.drop(*spent), tiles, points, task))

@@ -55,43 +55,49 @@ class DensityMap(StreamJob):
         self.counts.upsert(batch, version=batch_no)
 
 
-class ProbeAlerts(StreamJob):
-    """Appends to ``alerts`` each probe that is a novelty among the model's points."""
+class NoveltyJob(StreamJob):
+    """A job on the probes that are novelties among a model's points."""
 
     def __init__(self, spark: SparkSession, folder: str, model: NoveltyModel):
         super().__init__(spark, folder)
-        self.model = model
-        schema = "probe_id bigint, observed_at timestamp, nearest_id bigint, lof double"
-        self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
+        model.expect_small_batches()
+        self._model = model
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _first_deliveries(stream)
 
+    def novelties(self, batch: DataFrame) -> DataFrame:
+        return self._model.score(batch).where(is_outlier())
+
+
+class ProbeAlerts(NoveltyJob):
+    """Appends each novelty to ``alerts``."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: NoveltyModel):
+        super().__init__(spark, folder, model)
+        schema = "probe_id bigint, observed_at timestamp, nearest_id bigint, lof double"
+        self.alerts = AppendTable(spark, f"{folder}/alerts", schema)
+
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        alerts = self.model.score(batch).where(is_outlier())
-        self.alerts.append(alerts.withColumnRenamed("id", "probe_id"), batch_no)
+        self.alerts.append(self.novelties(batch).withColumnRenamed("id", "probe_id"), batch_no)
 
 
-class AlertBursts(StreamJob):
+class AlertBursts(NoveltyJob):
     """Keeps ``bursts``: chains of novelties in one map cell that are at most an hour apart.
 
     An alert may come arbitrarily late, and can then join two stored bursts into one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: NoveltyModel):
-        super().__init__(spark, folder)
-        self.model = model
+        super().__init__(spark, folder, model)
         schema = (
             "cell_x bigint, cell_y bigint, first_at timestamp, last_at timestamp,"
             " n_alerts bigint, max_lof double"
         )
         self.bursts = KeyedTable(spark, f"{folder}/bursts", schema, [*_CELL, "first_at"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return _first_deliveries(stream.where(_ON_MAP))
-
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        novelties = _with_cell(self.model.score(batch).where(is_outlier()), BURST_CELL_SIDE)
+        novelties = _with_cell(self.novelties(batch.where(_ON_MAP)), BURST_CELL_SIDE)
         alerts = novelties.selectExpr(
             *_CELL, "observed_at first_at", "observed_at last_at", "1L n_alerts", "lof max_lof"
         )

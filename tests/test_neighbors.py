@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.locations import edges_with_ties
 from straypoint.operators.neighbors import knn_join, neighbor_lists, reverse_lists
+from straypoint.operators.search import Search
 from straypoint.plans.limits import CONF_PREFIX
 from tests import brute_force
 from tests.conftest import session_settings
@@ -53,6 +54,21 @@ def test_search_stays_exact_when_the_map_of_cells_is_full(spark, tiny_limits):
         assert values(lists, "neighbor_ids") == expected_lists(-positions, positions, 5)
 
 
+def test_few_queries_read_only_their_cells_of_a_stored_index(spark, tiny_limits, capsys):
+    positions = np.random.default_rng(0).normal(size=(2500, 2))
+    index = CellIndex(as_points(spark, positions), 5)
+    index.store_by_cell()
+    asked = np.array([[0.0, 0.0], [0.5, -1.0], [40.0, 3.0]])
+    queries = as_points(spark, asked)
+
+    nearby = index.points_for(index.place(queries))
+    nearby.explain("formatted")
+    assert "PushedFilters: [In(cell" in capsys.readouterr().out
+    assert nearby.count() <= 3 * index.tile_rows
+    lists = Search(index).lists_for(queries, 5)
+    assert values(lists, "neighbor_ids") == expected_lists(asked, positions, 5)
+
+
 def test_a_pile_is_folded_into_its_first_copies(spark, tiny_limits):
     index = CellIndex(as_points(spark, [0] * 500 + [1, 2]), 3)
     assert sorted(row.id for row in index.points.collect()) == [0, 1, 2, 3, 4, 500, 501]
@@ -77,3 +93,13 @@ def test_tied_copies_in_several_chunks_all_pair_up(spark):
 def test_invalid_points_are_refused(spark, positions):
     with pytest.raises(ValueError, match="features must be finite"):
         neighbor_lists(as_points(spark, positions), 1)
+
+
+def test_a_column_that_the_search_would_overwrite_is_refused(spark):
+    with pytest.raises(ValueError, match="radius"):
+        neighbor_lists(as_points(spark, [0, 1]).withColumn("radius", F.lit(1)), 1)
+
+
+def test_queries_of_another_dimension_are_refused(spark):
+    with pytest.raises(Exception, match="as many features"):
+        knn_join(as_points(spark, [0]), as_points(spark, [(0, 0), (1, 1)]), 1)
