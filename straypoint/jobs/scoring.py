@@ -40,6 +40,7 @@ from straypoint.plans.scratch import new_folder
 from straypoint.sources.point_files import handle_invalid
 from straypoint.sources.tables import Tables
 
+# The neighbour counts that are commonly compared.
 USUAL_KS = (3, 5, 20, 50)
 
 # The regions of interest on the plane, with their strict bounds.

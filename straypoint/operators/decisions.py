@@ -13,6 +13,7 @@ from straypoint.plans.joins import lookup
 from straypoint.plans.ordering import exact_quantile, with_position
 from straypoint.plans.scratch import materialize, materialize_counted
 
+# The usual score thresholds, and the share of the ranking that a report flags.
 AUTO_THRESHOLD = 1.5
 MANUAL_THRESHOLD = 1.2
 LISTING_THRESHOLD = 1.0

@@ -29,6 +29,7 @@ from straypoint.plans.scratch import materialize
 from straypoint.plans.tiles import meet_in_tiles
 
 MAX_SETS_PER_TILE = 8192
+SETS_PER_SHARED_CELL = 256
 
 
 def jaccard_lof(sets: DataFrame, k: int, eps: float = 0.0) -> DataFrame:
@@ -80,17 +81,20 @@ def _encode(sets: DataFrame, k: int) -> DataFrame:
         "id", "greatest(size(tags), 1) AS size", "explode_outer(tags) AS tag"
     )
     shared = members.groupBy("tag").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    # Rare tags share a cell, since a tile has a fixed cost. Negative cells are dealt out by hash.
+    cell = f"-1 - _serial + pmod(_serial, greatest({SETS_PER_SHARED_CELL} div n_sets, 1)) AS cell"
     by_frequency = in_ranges(shared, ["n_sets", "tag"])
-    vocabulary = by_frequency.selectExpr("tag", "n_sets", "_serial AS token")
+    vocabulary = by_frequency.selectExpr("tag", "n_sets", "_serial AS token", cell)
     n_tags, tag_bytes = vocabulary.selectExpr("count(*)", "avg(octet_length(tag))").first()
-    width = 4 + int(tag_bytes or 0) // 8
+    width = 5 + int(tag_bytes or 0) // 8
     return (
         lookup(members, vocabulary, [], ["tag"], "left", table_rows=n_tags, table_width=width)
         .groupBy("id", "size")
         .agg(
-            F.expr("sort_array(collect_list(token)) AS tokens"),
+            F.expr("sort_array(collect_list(nvl2(token, struct(token, cell), NULL))) AS known"),
             F.count_if(F.col("n_sets") <= k).alias("n_rare"),
         )
+        .selectExpr("id", "size", "n_rare", "known.token AS tokens", "known.cell AS cells")
     )
 
 
@@ -100,7 +104,7 @@ def _rests(encoded: DataFrame) -> DataFrame:
     A set's *seed* tokens are its rarest, up to the first that yields k neighbours for certain.
     """
     return (
-        encoded.selectExpr("*", "posexplode(tokens) AS (pos, cell)")
+        encoded.selectExpr("*", "posexplode(cells) AS (pos, cell)")
         .where("1 - (size(tokens) - pos) / size <= radius")
         .selectExpr(
             "cell",

@@ -28,6 +28,7 @@ from straypoint.operators.search import Search, check_k, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.scratch import materialize, materialize_counted
 
+# The usual neighbour count, and the usual addition to a mean reachability distance.
 DEFAULT_K = 50
 SMOOTHING = 1e-10
 

@@ -14,7 +14,10 @@ ROWS_PER_TASK = 8192
 
 
 def group_by_tile(rows: DataFrame, by: Sequence[str], n_rows: int) -> GroupedData:
-    """Group rows by ``by``, ``cell`` and ``tile``, dealing numbered cells out to tasks in turn."""
+    """Group rows by ``by``, ``cell`` and ``tile``, for compute-heavy work.
+
+    Cells numbered from 0 are dealt out to tasks in turn, and negative ones by hash.
+    """
     n_tasks = partitions_for(rows.sparkSession, n_rows, ROWS_PER_TASK)
     first = F.when(F.col("cell") >= 0, F.col("cell")).otherwise(F.hash("cell", *by))
     task = F.pmod(first.cast("long") + F.col("tile"), n_tasks).cast("int")

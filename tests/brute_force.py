@@ -37,6 +37,19 @@ def lof(points, k: int, eps: float = 0.0, ties: str = "first") -> np.ndarray:
         return np.array([lrd[near].mean() for near in lists]) / lrd
 
 
+def peel(points: np.ndarray, k: int, max_passes: int, eps: float):
+    """The pass that removes each point for scoring above 1.5, and its last score."""
+    removed_in, last_lof = [None] * len(points), np.zeros(len(points))
+    remaining = np.arange(len(points))
+    for pass_no in range(1, max_passes + 1):
+        last_lof[remaining] = lof(points[remaining], k, eps)
+        is_removed = last_lof[remaining].round(9) > 1.5
+        for point in remaining[is_removed]:
+            removed_in[point] = pass_no
+        remaining = remaining[~is_removed]
+    return removed_in, last_lof
+
+
 def components(nodes, links) -> dict[int, int]:
     """Each node's least connected node."""
     label = {node: node for node in nodes}

@@ -4,12 +4,14 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from straypoint.jobs.clusters import peel_outliers
 from straypoint.jobs.embeddings import top_embedding_outliers
 from straypoint.operators.angles import abod
 from straypoint.operators.changes import peel, rescore_changes, score_with_lists
 from straypoint.operators.locations import lof_with_ties
 from straypoint.operators.lof import SMOOTHING, local_outlier_factor, lof_sweep
 from straypoint.plans.scratch import materialize
+from straypoint.sources.tables import Tables
 from tests import brute_force
 from tests.frames import as_points, uneven_positions, values
 
@@ -87,21 +89,24 @@ def test_the_outlier_has_the_lowest_angle_variance(spark):
     assert_allclose(values(abod(points, 4), "abod"), expected, atol=1e-9)
 
 
-@pytest.mark.parametrize("max_passes", [2, 30])
-def test_peeling_equals_repeated_brute_force(spark, max_passes):
+def test_peeling_goes_on_until_nothing_is_removed(spark):
     positions = np.random.default_rng(5).standard_t(4, (150, 2))
-    removed_in, last_lof, remaining = [None] * 150, np.zeros(150), np.arange(150)
-    for pass_no in range(1, max_passes + 1):
-        last_lof[remaining] = brute_force.lof(positions[remaining], 20, SMOOTHING)
-        for point in remaining[last_lof[remaining] > 1.5]:
-            removed_in[point] = pass_no
-        remaining = remaining[last_lof[remaining] <= 1.5]
-    peeled = peel(as_points(spark, positions), 20, 1.5, max_passes, SMOOTHING)
+    removed_in, last_lof = brute_force.peel(positions, 20, 30, SMOOTHING)
+    peeled = peel(as_points(spark, positions), 20, 1.5, 30, SMOOTHING)
     assert 2 in removed_in
     assert values(peeled, "removed_round") == removed_in
     assert_allclose(values(peeled, "lof"), last_lof)
 
 
+def test_peeling_stops_after_the_last_allowed_pass(spark, odd_tables):
+    positions = np.array(values(Tables(spark, odd_tables).points(), "features"))
+    removed_in, last_lof = brute_force.peel(positions, 20, 2, SMOOTHING)
+    peeled = peel_outliers(spark, odd_tables, max_passes=2)
+    assert 2 in removed_in
+    assert values(peeled, "removed_round", "point_id") == removed_in
+    assert_allclose(values(peeled, "lof", "point_id"), last_lof)
+
+
 def test_a_few_changes_touch_few_rows_and_equal_a_fresh_scoring(spark):
     positions = np.vstack([np.random.default_rng(1).integers(0, 60, (697, 3)), [[9, 9, 9]] * 3])
     scored = materialize(score_with_lists(as_points(spark, positions), 3, SMOOTHING))
