@@ -85,7 +85,7 @@ class CellIndex:
         else:
             placed, most_rows = self.place(points), total.largest
 
-        self.points = placed.withColumns({"tile": F.lit(0), "n_tiles": F.lit(1)})
+        self.points = _untiled(placed)
         if most_rows > self.tile_rows:
             self.points = self._cut_into_tiles(placed)
             if fold_piles:
@@ -243,6 +243,8 @@ class CellIndex:
             .withColumn("n_tiles", F.expr(f"int(ceil(2 * n_points / {self.tile_rows}))"))
             .drop("n_points")
         )
+        if not n_crowded:
+            return _untiled(placed)
         # Outside queries start in tile 0, which the cell's first point keeps from being empty.
         tile = "CASE WHEN id = first_id THEN 0 ELSE int(pmod(xxhash64(id), n_tiles)) END"
         return (
@@ -274,6 +276,10 @@ class CellIndex:
         return tiled.where("n_tiles = 1").unionByName(self._cut_into_tiles(kept))
 
 
+def _untiled(placed: DataFrame) -> DataFrame:
+    return placed.selectExpr("*", "0 AS tile", "1 AS n_tiles")
+
+
 def _cell_of(cell_map: Broadcast) -> Column:
     @F.arrow_udf("int")
     def cell_of(roots: pa.Array, features: pa.Array) -> pa.Array:
