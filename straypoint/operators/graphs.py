@@ -18,6 +18,7 @@ from straypoint.plans.scratch import (
     materialize_result,
 )
 
+MAX_JUMPS = 50
 STEPS_PER_CHECKPOINT = 5
 
 
@@ -122,7 +123,7 @@ def _jump(parents: DataFrame) -> DataFrame:
         "bigint(parent_id IS NOT NULL) AS n_hops",
         "parent_id IS NULL AS arrived",
     )
-    while True:
+    for _ in range(MAX_JUMPS):
         state, measured = materialize_measured(
             state, n_nodes=F.count("*"), n_arrived=F.count_if("arrived")
         )
@@ -137,6 +138,7 @@ def _jump(parents: DataFrame) -> DataFrame:
             jumped.selectExpr("id", "parent_id", "next_id", "n_hops + more_hops", "arrived")
         )
         state = state.hint("rebalance", "id")
+    raise ValueError("the parents form a cycle")
 
 
 def spread_values(lists: DataFrame, n_steps: int) -> DataFrame:

@@ -100,6 +100,7 @@ def reverse_lists(lists: DataFrame, include_self: bool = False, whole: bool = Tr
     parts = [] if salts is None else [F.pmod(F.hash("id"), salts).alias("part")]
     keys = ["neighbor_id", "part"] if parts else ["neighbor_id"]
     entry = "struct(id, dist)" if include_self else "if(id != neighbor_id, struct(id, dist), NULL)"
+    # Lists do not shrink when they are gathered early, so the edges are shuffled as they are.
     gathered = (
         edges.select("*", *parts)
         .repartition(*keys)

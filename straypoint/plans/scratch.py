@@ -85,7 +85,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     if _scope_folder.get():
         return store(rows.sparkSession, rows)
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Aliasing gives the columns new identities, without which a join with the source can fail.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:

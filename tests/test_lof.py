@@ -8,11 +8,12 @@ from straypoint.jobs.clusters import peel_outliers
 from straypoint.jobs.embeddings import top_embedding_outliers
 from straypoint.operators.angles import abod
 from straypoint.operators.changes import peel, rescore_changes, score_with_lists
-from straypoint.operators.locations import lof_with_ties
+from straypoint.operators.locations import lof_by_location, lof_with_ties
 from straypoint.operators.lof import SMOOTHING, local_outlier_factor, lof_sweep
 from straypoint.plans.scratch import materialize
 from straypoint.sources.tables import Tables
 from tests import brute_force
+from tests.conftest import session_settings
 from tests.frames import as_points, uneven_positions, values
 
 
@@ -51,6 +52,13 @@ def test_neighbourhoods_that_keep_ties(spark, ties, expected):
     assert_allclose(values(scores, "lof"), expected)
 
 
+def test_copies_share_their_locations_score_also_without_adaptive_execution(spark):
+    points = as_points(spark, [0, 1, 3, 3, 0]).selectExpr("id", "array(features[0]) AS features")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lof = values(lof_by_location(points, 2), "lof")
+    assert_allclose(lof, [11 / 12, 6 / 5, 11 / 12, 11 / 12, 11 / 12])
+
+
 def test_a_lone_point_scores_null_and_no_points_give_no_rows(spark):
     assert local_outlier_factor(as_points(spark, [1])).collect() == [(0, None, None, None)]
     assert local_outlier_factor(as_points(spark, [])).collect() == []
