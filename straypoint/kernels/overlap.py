@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from straypoint.kernels.columns import flat_lists, split_sides
 
@@ -15,21 +14,19 @@ TOKENS_PER_STEP = 512
 def nearest_sets(tile: pa.Table, k: int) -> pa.Table:
     """Edges from each query to its ``k`` nearest other sets within its ``radius``.
 
-    Only rows whose ``tokens`` begin alike are compared. Overlaps are counted over the tokens, and
-    unions follow from the sets' full ``size``.
+    Overlaps are counted over ``tokens``, and unions follow from the sets' full ``size``. Sets
+    without any overlap give no edge.
     """
     queries, points = split_sides(tile)
     points = points.sort_by("id")
     point_ids, point_sizes = points["id"].to_numpy(), points["size"].to_numpy()
     point_tokens = flat_lists(points["tokens"])
-    point_starts = pc.list_element(points["tokens"], 0).to_numpy()
     edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for block in queries.to_batches(QUERY_BLOCK) if len(points) else []:
         ids = block["id"].to_numpy()
         shared = _overlaps(flat_lists(block["tokens"]), point_tokens)
         distances = 1 - shared / (block["size"].to_numpy()[:, None] + point_sizes - shared)
-        starts = pc.list_element(block["tokens"], 0).to_numpy()
-        distances[(ids[:, None] == point_ids) | (starts[:, None] != point_starts)] = np.inf
+        distances[(ids[:, None] == point_ids) | (shared == 0)] = np.inf
         limit = block["radius"].to_numpy()[:, None]
         if len(points) > k:
             limit = np.minimum(limit, np.partition(distances, k - 1, axis=1)[:, k - 1 : k])

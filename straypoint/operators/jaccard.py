@@ -72,7 +72,7 @@ def jaccard_neighbors(sets: DataFrame, k: int, max_distance: float = 1.0) -> Dat
 
 
 def _encode(sets: DataFrame, k: int) -> DataFrame:
-    """Each set's ``size`` and ``tokens``: numbers for its shared tags, ascending with frequency.
+    """Each set's ``size``, its shared tags as ``tokens`` from rare to common, and their ``cells``.
 
     An empty set is given a single null tag, which puts it at distance 0 from other empty sets
     and at 1 from the rest. ``n_rare`` counts the tokens that are too rare to yield k neighbours.
@@ -99,12 +99,13 @@ def _encode(sets: DataFrame, k: int) -> DataFrame:
 
 
 def _rests(encoded: DataFrame) -> DataFrame:
-    """One row per set and token from which on the set could still have a match within its radius.
+    """A set's rest from each of its cells on, while it could still match within its radius.
 
-    A set's *seed* tokens are its rarest, up to the first that yields k neighbours for certain.
+    A set's *seeds* are its rarest cells, up to the first that yields k neighbours for certain.
     """
     return (
-        encoded.selectExpr("*", "posexplode(cells) AS (pos, cell)")
+        encoded.selectExpr("*", "explode(array_distinct(cells)) AS cell")
+        .selectExpr("*", "int(array_position(cells, cell)) - 1 AS pos")
         .where("1 - (size(tokens) - pos) / size <= radius")
         .selectExpr(
             "cell",
