@@ -5,12 +5,11 @@ import sys
 from pyspark import cloudpickle
 
 from straypoint.functions.vectors import assemble_features
-from straypoint.jobs.scoring import attach_lof
 from straypoint.operators.angles import abod
 from straypoint.operators.decisions import flag_contamination, is_outlier, rank_and_flag
 from straypoint.operators.jaccard import jaccard_lof, jaccard_neighbors
 from straypoint.operators.locations import lof_by_location, lof_with_ties
-from straypoint.operators.lof import SMOOTHING, local_outlier_factor, lof_sweep
+from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
 from straypoint.operators.neighbors import knn_join, neighbor_lists, reverse_lists, to_edges
 from straypoint.operators.novelty import NoveltyModel
 from straypoint.session import get_session

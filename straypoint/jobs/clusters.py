@@ -26,7 +26,7 @@ GRAPH_K = 20
 
 def mutual_neighbor_clusters(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> DataFrame:
     """The clusters that mutual nearest neighbours form; tiny ones are isolated points or groups."""
-    points = Tables(spark, tables_dir).points().select("id", "features")
+    points = Tables(spark, tables_dir).bare_points()
     links = mutual_links(to_edges(neighbor_lists(points, k)))
     return with_component(points.select("id"), links).selectExpr(
         "id AS point_id", "component AS cluster_id", "component_size AS cluster_size"
@@ -49,7 +49,7 @@ def outlier_groups(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> Da
 
 def density_peak_clusters(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> DataFrame:
     """Lead every point through ever denser neighbours to a peak: the cluster it strayed from."""
-    lists = neighbor_lists(Tables(spark, tables_dir).points().select("id", "features"), k)
+    lists = neighbor_lists(Tables(spark, tables_dir).bare_points(), k)
     paths = follow_to_roots(nearest_denser_neighbor(lists))
     return paths.selectExpr("id AS point_id", "parent_id", "root_id AS peak_id", "n_hops")
 

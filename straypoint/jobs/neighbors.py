@@ -24,10 +24,6 @@ from straypoint.sources.tables import Tables
 TARGETS = ((10.0, 10.0), (100.0, 100.0), (50.0, 50.0), (110.0, 5.0), (5.0, 100.0))
 
 
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).points().select("id", "features")
-
-
 def target_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distance from each of the ``TARGETS`` to every point, in one scan without a join."""
     offsets = ((F.col("x") - x, F.col("y") - y) for x, y in TARGETS)
@@ -42,7 +38,7 @@ def knn_self_join(
 ) -> DataFrame:
     """Write the exact ``k`` nearest neighbours of every point as a reusable edge table."""
     folder = f"{output_dir or new_folder(spark, 'output')}/edges"
-    edges = to_edges(neighbor_lists(_points(spark, tables_dir), k))
+    edges = to_edges(neighbor_lists(Tables(spark, tables_dir).bare_points(), k))
     edges = edges.withColumnRenamed("id", "point_id")
     edges.write.mode("overwrite").parquet(folder)
     return spark.read.schema(edges.schema).parquet(folder)
@@ -57,7 +53,8 @@ def knn_join_probes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFra
 
 def knn_with_ties(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Neighbourhoods that keep every point tied with the k-th nearest, so that no id decides."""
-    return edges_with_ties(_points(spark, tables_dir), k).withColumnRenamed("id", "point_id")
+    edges = edges_with_ties(Tables(spark, tables_dir).bare_points(), k)
+    return edges.withColumnRenamed("id", "point_id")
 
 
 def tied_neighbors_by_location(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
@@ -65,7 +62,7 @@ def tied_neighbors_by_location(spark: SparkSession, tables_dir: str, k: int = 3)
 
     A position goes by its least point id, and ``n_neighbors`` counts the points at the far end.
     """
-    edges = Locations(_points(spark, tables_dir)).weighted_edges(k, "include")
+    edges = Locations(Tables(spark, tables_dir).bare_points()).weighted_edges(k, "include")
     return edges.toDF("location_id", "neighbor_location_id", "dist", "neighbor_rank", "n_neighbors")
 
 
@@ -74,14 +71,14 @@ def save_neighbor_lists(
 ) -> DataFrame:
     """Write each point's list as text, itself first, and return the lists as read back."""
     folder = f"{output_dir or new_folder(spark, 'output')}/kneighbors"
-    lists = with_self(neighbor_lists(_points(spark, tables_dir), k))
+    lists = with_self(neighbor_lists(Tables(spark, tables_dir).bare_points(), k))
     write_neighbor_lists(lists, folder, mode="overwrite")
     return read_neighbor_lists(spark, folder, strict=False).withColumnRenamed("id", "point_id")
 
 
 def reverse_neighbor_lists(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """For each point, the points that count it as a neighbour; shows hubs and unchosen points."""
-    return reverse_lists(neighbor_lists(_points(spark, tables_dir), k)).selectExpr(
+    return reverse_lists(neighbor_lists(Tables(spark, tables_dir).bare_points(), k)).selectExpr(
         "id AS point_id",
         "bigint(size(neighbor_ids)) AS n_reverse",
         "neighbor_ids AS reverse_ids",
@@ -91,14 +88,14 @@ def reverse_neighbor_lists(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def reverse_neighbor_counts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """How many points count each point as a neighbour; unlike lists, fit for hubs of any size."""
-    lists = with_self(neighbor_lists(_points(spark, tables_dir), k))
+    lists = with_self(neighbor_lists(Tables(spark, tables_dir).bare_points(), k))
     chosen = lists.selectExpr("explode(neighbor_ids) AS point_id")
     return chosen.groupBy("point_id").agg(F.expr("count(*) - 1 AS n_reverse"))
 
 
 def reachability_edges(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Edge by edge, the reachability distance and neighbour density that make up each score."""
-    lists = neighbor_lists(_points(spark, tables_dir), k)
+    lists = neighbor_lists(Tables(spark, tables_dir).bare_points(), k)
     n_points = lists.count()
     reached = lists.selectExpr("id", "array_max(distances) AS k_distance")
     reach = materialize(with_reach_dist(to_edges(lists), reached, n_known=n_points))
@@ -119,7 +116,7 @@ def top_k_distance(
 def duplicate_piles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions that several points share, and whether they make densities infinite."""
     return (
-        distinct_locations(_points(spark, tables_dir))
+        distinct_locations(Tables(spark, tables_dir).bare_points())
         .where("n_copies > 1")
         .selectExpr(
             "id AS first_id",

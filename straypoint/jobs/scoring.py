@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from straypoint.functions.numbers import (
     is_finite,
     round_significant,
 )
-from straypoint.functions.vectors import all_finite, assemble_features
+from straypoint.functions.vectors import all_finite
 from straypoint.jobs import sql
 from straypoint.jobs.point_files import score_and_save
 from straypoint.operators.angles import abod
@@ -31,7 +29,13 @@ from straypoint.operators.decisions import (
 )
 from straypoint.operators.evaluation import latest_labels
 from straypoint.operators.locations import lof_by_location, lof_with_ties
-from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor, lof_sweep
+from straypoint.operators.lof import (
+    DEFAULT_K,
+    SMOOTHING,
+    attach_lof,
+    local_outlier_factor,
+    lof_sweep,
+)
 from straypoint.operators.search import check_k
 from straypoint.operators.summaries import in_region
 from straypoint.plans.joins import join_within
@@ -68,30 +72,6 @@ def score_vectors(
     return score_and_save(rows.where(is_point), k, output_dir)
 
 
-def attach_lof(
-    rows: DataFrame,
-    key: str,
-    include: Sequence[str] | None = None,
-    exclude: Sequence[str] = (),
-    k: int = DEFAULT_K,
-) -> DataFrame:
-    """Any table with the column ``lof`` added; null for rows whose features are not finite.
-
-    The features are the columns ``include``, or else all numeric ones except ``exclude``. The
-    unique integer ``key`` is never a feature. Columns such as prices put many points at equal
-    distances, so distances are compared after rounding.
-    """
-    features = assemble_features(rows, include, [key, *exclude]).alias("features")
-    points = rows.select(F.col(key).alias("id"), features).where(all_finite("features"))
-    scores = local_outlier_factor(points, k, decimals=SCORE_DECIMALS)
-    scored = join_within(rows, scores.select(F.col("id").alias(key), "lof"), [key], how="left")
-    return scored.select(*rows.columns, "lof")
-
-
-def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Tables(spark, tables_dir).points().select("id", "features")
-
-
 def lof_scores(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 3
 ) -> DataFrame:
@@ -135,26 +115,26 @@ def predict_contamination(
 
 def lof_ties_included(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Scores by the textbook definition: a neighbourhood keeps all points tied at its edge."""
-    scores = lof_with_ties(_points(spark, tables_dir), k, "include")
+    scores = lof_with_ties(Tables(spark, tables_dir).bare_points(), k, "include")
     return scores.selectExpr("id AS point_id", "n_neighbors", "k_distance", "lrd", "lof")
 
 
 def lof_distinct_distances(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Scores over ``k`` distinct distances, so that piles of copies keep finite scores."""
-    scores = lof_with_ties(_points(spark, tables_dir), k, "distinct")
+    scores = lof_with_ties(Tables(spark, tables_dir).bare_points(), k, "distinct")
     return scores.selectExpr("id AS point_id", "n_neighbors", "k_distance", "lof")
 
 
 def lof_distinct_locations(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Scores of distinct positions, handed to their copies, so that repeats distort nothing."""
-    scores = lof_by_location(_points(spark, tables_dir), k)
+    scores = lof_by_location(Tables(spark, tables_dir).bare_points(), k)
     return scores.selectExpr("id AS point_id", "location_id", "n_copies", "lof")
 
 
 def lof_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores at all ``USUAL_KS``, to see which outliers don't depend on that choice."""
     return (
-        lof_sweep(_points(spark, tables_dir), USUAL_KS, eps=SMOOTHING)
+        lof_sweep(Tables(spark, tables_dir).bare_points(), USUAL_KS, eps=SMOOTHING)
         .groupBy(F.col("id").alias("point_id"))
         .agg(
             *(F.expr(f"max(lof) FILTER (WHERE k = {k}) AS lof_{k}") for k in USUAL_KS),
@@ -177,12 +157,13 @@ def top_local_outliers(
 
 def abod_scores(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Every point's angle-based score; low means outlier."""
-    return abod(_points(spark, tables_dir), k).withColumnRenamed("id", "point_id")
+    return abod(Tables(spark, tables_dir).bare_points(), k).withColumnRenamed("id", "point_id")
 
 
 def rank_lof_and_abod(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """Rank by density-based and angle-based score, from one search, and flag the top of each."""
-    both = abod(_points(spark, tables_dir), k, with_lof=True).select("id", "lof", "abod")
+    points = Tables(spark, tables_dir).bare_points()
+    both = abod(points, k, with_lof=True).select("id", "lof", "abod")
     ranked = rank_and_flag(
         both, lof=comparable("lof"), abod=-round_significant("abod", SCORE_DECIMALS)
     )
@@ -196,7 +177,8 @@ def estimate_outlier_share(
     sample_size: int = ESTIMATE_SAMPLE_SIZE,
 ) -> DataFrame:
     """The share of points that each usual threshold would flag, before paying for a full run."""
-    scores, n_points = lof_of_sample(_points(spark, tables_dir), k, sample_size, SMOOTHING)
+    points = Tables(spark, tables_dir).bare_points()
+    scores, n_points = lof_of_sample(points, k, sample_size, SMOOTHING)
     rules = {
         f"at_least_{LISTING_THRESHOLD}": exceeds("lof", LISTING_THRESHOLD, inclusive=True),
         f"above_{MANUAL_THRESHOLD}": exceeds("lof", MANUAL_THRESHOLD),

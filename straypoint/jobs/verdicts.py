@@ -29,7 +29,7 @@ _IS_TEST = "id % 5 = 0 AS is_test"
 
 
 def _labelled_sweep(tables: Tables, ks: Sequence[int]) -> DataFrame:
-    scores = lof_sweep(tables.points().select("id", "features"), ks, eps=SMOOTHING)
+    scores = lof_sweep(tables.bare_points(), ks, eps=SMOOTHING)
     labels = latest_labels(tables.read("point_reviews"))
     labelled = join_within(scores.where("lof IS NOT NULL"), labels, ["id"])
     return labelled.select("k", "id", comparable("lof").alias("score"), "label")
@@ -70,7 +70,7 @@ def learn_outlier_classifier(
     """Train and save a classifier on neighbourhood measures, and score every point with it."""
     tables = Tables(spark, tables_dir)
     folder = f"{output_dir or new_folder(spark, 'output')}/classifier"
-    scores = local_outlier_factor(tables.points().select("id", "features"), k, eps=SMOOTHING)
+    scores = local_outlier_factor(tables.bare_points(), k, eps=SMOOTHING)
     scores = materialize(scores.selectExpr("*", _IS_TEST))
     labels = latest_labels(tables.read("point_reviews"))
     model = train_classifier(join_within(scores.where("NOT is_test"), labels, ["id"]))
@@ -84,7 +84,7 @@ def spread_review_labels(
 ) -> DataFrame:
     """Spread verdicts along the neighbour graph, to find points like confirmed outliers."""
     tables = Tables(spark, tables_dir)
-    lists = neighbor_lists(tables.points().select("id", "features"), k)
+    lists = neighbor_lists(tables.bare_points(), k)
     labels = latest_labels(tables.read("point_reviews"))
     seeds = labels.selectExpr("id", "double(label) AS fixed_value")
     spread = spread_values(join_within(lists, seeds, ["id"], how="left"), n_steps)

@@ -19,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.functions.numbers import ratio
+from straypoint.functions.numbers import SCORE_DECIMALS, ratio
+from straypoint.functions.vectors import all_finite, assemble_features
 from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
@@ -66,6 +67,26 @@ def local_outlier_factor(
     return score_own_points(Search(index, rule, fetch), eps, keep_lists=keep_lists).drop("k")
 
 
+def attach_lof(
+    rows: DataFrame,
+    key: str,
+    include: Sequence[str] | None = None,
+    exclude: Sequence[str] = (),
+    k: int = DEFAULT_K,
+) -> DataFrame:
+    """Any table with the column ``lof`` added; null for rows whose features are not finite.
+
+    The features are the columns ``include``, or else all numeric ones except ``exclude``. The
+    unique integer ``key`` is never a feature. Columns such as prices put many points at equal
+    distances, so distances are compared after rounding.
+    """
+    features = assemble_features(rows, include, [key, *exclude]).alias("features")
+    points = rows.select(F.col(key).alias("id"), features).where(all_finite("features"))
+    scores = local_outlier_factor(points, k, decimals=SCORE_DECIMALS)
+    scored = join_within(rows, scores.select(F.col("id").alias(key), "lof"), [key], how="left")
+    return scored.select(*rows.columns, "lof")
+
+
 def lof_sweep(
     points: DataFrame, ks: Sequence[int], by: Sequence[str] = (), *, eps: float = 0.0
 ) -> DataFrame:

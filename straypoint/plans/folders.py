@@ -11,6 +11,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = resolve(spark, folder)
@@ -21,5 +26,4 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing the folder."""
-    file_system, marker = resolve(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")

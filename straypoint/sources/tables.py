@@ -56,6 +56,10 @@ class Tables:
         """``id, x, y, features`` of the points with a finite position."""
         return plane_points(self.read("points"), "point_id")
 
+    def bare_points(self) -> DataFrame:
+        """Only ``id, features``, for jobs that need not carry the coordinates along."""
+        return self.points().select("id", "features")
+
     def probes(self) -> DataFrame:
         """Like :meth:`points`, with ``observed_at`` and without repeated deliveries."""
         return plane_points(self.read("probes").distinct(), "probe_id")

@@ -19,6 +19,8 @@ IDENTIFIER = r"[0-9]{1,18}+"
 
 # Spark numbers part files with five digits, so more files would not sort in their order.
 MAX_ORDERED_FILES = 100_000
+
+# A generous size for a row that holds a file's path, in 8-byte numbers.
 PATH_WIDTH = 64
 
 
