@@ -41,8 +41,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     chosen in a fresh random order, so each pass removes a fixed share of the nodes whatever the
     graph's shape (Boegeholz, Brand and Todor, ICDE 2020); neighbour graphs need only a few.
     """
-    roots = materialize_result(links.sparkSession, lambda: _contract(links))
-    rooted = join_within(nodes, roots, ["id"], how="left")
+    rooted = join_within(nodes, connected_roots(links), ["id"], how="left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
     components = rooted.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
@@ -50,8 +49,12 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(rooted, components, ["root"]).drop("root")
 
 
-def _contract(links: DataFrame, pass_no: int = 0) -> DataFrame:
+def connected_roots(links: DataFrame) -> DataFrame:
     """``id`` and ``root`` for each end of any link; connected nodes have the same root."""
+    return materialize_result(links.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame, pass_no: int = 0) -> DataFrame:
     spark = links.sparkSession
     links, n_links = materialize_counted(links.select("id", "neighbor_id"))
     n_chunks = 1 + n_links // Limits.of(spark).cell_rows
