@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from straypoint.llm.texts import column, text_of
 from straypoint.plans.joins import lookup
-from straypoint.plans.scratch import materialize_measured
+from straypoint.plans.scratch import new_folder, scratch_scope, store
 
 
 @dataclass(frozen=True)
@@ -22,33 +23,97 @@ class Table:
     width: int
 
     @classmethod
-    def of(cls, rows: DataFrame, extra_bytes: Column | None = None) -> Table:
-        """``extra_bytes`` is the size of a row's strings and arrays."""
-        extra_bytes = F.lit(0) if extra_bytes is None else extra_bytes
-        stored, size = materialize_measured(rows, n_rows=F.count("*"), extra=F.avg(extra_bytes))
-        return cls(stored, size["n_rows"], len(rows.columns) + int((size["extra"] or 0) + 7) // 8)
-
-    def joined_to(self, rows: DataFrame, *on: str, how: str = "inner", **renamed: str) -> DataFrame:
-        """Join to ``rows``, which may have hot keys; ``renamed`` gives columns other names."""
-        table = self.rows.withColumnsRenamed(renamed)
-        return lookup(rows, table, on, how=how, table_rows=self.n_rows, table_width=self.width)
-
-
-def attach(
-    rows: DataFrame,
-    results: DataFrame,
-    keys: Mapping[str, Column],
-    extra_bytes: Column | None = None,
-) -> DataFrame:
+    def of(cls, rows: DataFrame, extra_bytes: str = "0", path: str | None = None) -> Table:
+        """``extra_bytes`` is an expression for the size of a row's strings and arrays."""
+        size = Observation()
+        measured = rows.observe(size, F.expr("count(*) AS n"), F.expr(f"avg({extra_bytes}) AS extra"))
+        stored = store(rows.sparkSession, measured, path)
+        return cls(stored, size.get["n"], len(rows.columns) + int((size.get["extra"] or 0) + 7) // 8)
+
+    @classmethod
+    def computed(
+        cls, spark: SparkSession, compute: Callable[[], DataFrame], extra_bytes: str = "0"
+    ) -> Table:
+        """Keep the result of ``compute`` and remove the tables that led to it."""
+        path = new_folder(spark, "table")
+        with scratch_scope(spark):
+            return cls.of(compute(), extra_bytes, path)
+
+    def select(self, *expressions: str) -> Table:
+        """Some of the columns, possibly under other names."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
+    def numbers(self, *expressions: str) -> Table:
+        """Like :meth:`select`, for columns without strings and arrays."""
+        return replace(self.select(*expressions), width=len(expressions))
+
+    def joined_to(self, rows: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+        """Join to ``rows``, which may have hot keys."""
+        return lookup(rows, self.rows, on, how=how, table_rows=self.n_rows, table_width=self.width)
+
+
+def digest(name: str, *values: Column | str) -> list[Column]:
+    """A 128-bit hash as ``<name>_a`` and ``<name>_b``; 64 bits would collide in a large corpus."""
+    return [F.xxhash64(F.lit(half), *values).alias(f"{name}_{half}") for half in "ab"]
+
+
+def document_keys(key: str, text: str) -> dict[str, Column]:
+    """Tell documents apart by id and text, so that null and repeated ids do no harm."""
+    return {"id_hash": F.xxhash64(column(key)), "text_hash": F.xxhash64(text_of(text))}
+
+
+def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``id``, ``text`` and the :func:`document_keys`, without the caller's other columns."""
+    keys = [value.alias(name) for name, value in document_keys(key, text).items()]
+    return docs.select(column(key).alias("id"), text_of(text).alias("text"), *keys)
+
+
+def attach(rows: DataFrame, results: Table, keys: Mapping[str, Column]) -> DataFrame:
     """Add the other columns of ``results`` to the caller's rows, null where there is no result.
 
     ``keys`` says how each key column of ``results`` is computed from a row. Columns of the caller
     with the name of an added column are replaced; any other name is safe.
     """
     tag = uuid.uuid4().hex
-    own = [f"{tag}_{n}" for n in range(len(rows.columns))]
+    own = [f"own_{tag}_{n}" for n in range(len(rows.columns))]
     keyed = rows.select("*", *keys.values()).toDF(*own, *keys)
-    joined = Table.of(results, extra_bytes).joined_to(keyed, *keys, how="left")
-    added = [name for name in results.columns if name not in keys]
+    added = [name for name in results.rows.columns if name not in keys]
     kept = [F.col(a).alias(name) for a, name in zip(own, rows.columns) if name.lower() not in added]
-    return joined.select(*kept, *added)
+    return results.joined_to(keyed, *keys, how="left").select(*kept, *added)
+
+
+def contested_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
+    """Arrange for all members of a ``cell`` that are on different ``side``s to meet.
+
+    Cells with one side vanish, and a cell's largest side never meets itself, so a pile of near
+    copies costs linear work. What is left is cut into tiles of about ``tile_rows`` by
+    ``tile_rows`` members, by a hash of their ``node``. Adds ``tile``, ``is_major`` and two roles:
+    each member outside the largest side is ``as_query`` in exactly one tile in which any given
+    member of its cell is ``as_point``.
+    """
+    sizes = (
+        members.groupBy("cell", "side")
+        .agg(F.count("*").alias("n"))
+        .groupBy("cell")
+        .agg(
+            F.expr("max_by(side, n) AS major"),
+            F.expr(f"ceil((sum(n) - max(n)) / {tile_rows}) AS query_parts"),
+            F.expr(f"ceil(sum(n) / {tile_rows}) AS point_parts"),
+        )
+    )
+    row, col = "pmod(xxhash64(node), query_parts)", "pmod(xxhash64(node), point_parts)"
+    along_row = f"sequence({row} * point_parts, ({row} + 1) * point_parts - 1)"
+    down_column = f"sequence({col}, query_parts * point_parts - 1, point_parts)"
+    tiles = f"if(side = major, {down_column}, array_union({down_column}, {along_row}))"
+    return (
+        Table.of(sizes.where("query_parts > 0"))
+        .joined_to(members, "cell")
+        .withColumn("tile", F.explode(F.expr(tiles)))
+        .selectExpr(
+            *members.columns,
+            "tile",
+            "side = major AS is_major",
+            f"side != major AND tile div point_parts = {row} AS as_query",
+            f"tile % point_parts = {col} AS as_point",
+        )
+    )

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.llm.bpe import decode, encode
+from straypoint.llm.decontamination import find_contamination
+from straypoint.llm.embedding_dedup import find_near_embeddings
 from straypoint.llm.language import LanguageModel
 from straypoint.llm.license_rules import COMMON_TITLES
 from straypoint.llm.licenses import scan_licenses
+from straypoint.llm.line_dedup import remove_repeated_lines
+from straypoint.llm.near_dedup import find_near_duplicates
 from straypoint.llm.token_counts import count_tokens
 from straypoint.llm.toxicity import ToxicityModel
 from straypoint.llm.url_filter import filter_urls
@@ -108,3 +112,30 @@ def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.tvf.inline(rows).toDF("host", "path", "verdict")
     pages = Tables(spark, tables_dir).read("pages").select("page_id", "url")
     return filter_urls(pages, rules).drop("url")
+
+
+def group_near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the embeddings of one label whose cosine is at least 0.93, and keep one per group."""
+    embeddings = Tables(spark, tables_dir).read("embeddings")
+    grouped = find_near_embeddings(embeddings, by=["label"], threshold=0.93)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the documents that share 80% of their four-word shingles, and keep one per group."""
+    grouped = find_near_duplicates(Tables(spark, tables_dir).read("documents"), shingle_words=4)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def dedup_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return every document without the lines that repeat earlier ones."""
+    cleaned = remove_repeated_lines(Tables(spark, tables_dir).read("documents"))
+    return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_lines)) AS n_removed")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell for every document whether it holds a benchmark item, and if so which and where."""
+    tables = Tables(spark, tables_dir)
+    return find_contamination(tables.read("documents"), tables.read("benchmark")).select(
+        "doc_id", "contaminated", "score", "n_items", "item_id", "start_word", "end_word"
+    )

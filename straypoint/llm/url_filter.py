@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straypoint.llm.frames import attach
+from straypoint.llm.frames import Table, attach
 from straypoint.llm.texts import text_of
 from straypoint.plans.joins import lookup
 from straypoint.plans.limits import max_partitions
@@ -59,8 +59,8 @@ def filter_urls(
         .agg(F.max("top.rule").alias("rule"))
         .select("host", "path", F.col("rule.name").alias("rule"), "rule.verdict")
     )
-    n_bytes = F.octet_length(F.concat("host", "path", "rule", "verdict"))
-    judged = attach(pages, decided, {"host": F.col("host"), "path": F.col("path")}, n_bytes)
+    decided = Table.of(decided, "octet_length(concat(host, path, rule, verdict))")
+    judged = attach(pages, decided, {"host": F.col("host"), "path": F.col("path")})
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))
 
 
