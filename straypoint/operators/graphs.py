@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from straypoint.operators.lof import with_reach_dist
 from straypoint.operators.neighbors import to_edges, with_self
-from straypoint.plans.joins import join_within, lookup, salt_counts
+from straypoint.plans.joins import hot_keys, join_within, lookup, with_salt
 from straypoint.plans.limits import Limits, max_partitions
 from straypoint.plans.scratch import (
     materialize,
@@ -64,9 +64,8 @@ def _contract(links: DataFrame, pass_no: int = 0) -> DataFrame:
     if n_chunks == 1:
         return _chunk_roots(drawn.withColumn("chunk", F.lit(0)))
 
-    salts = salt_counts(drawn, ["later_lot"])
-    part = F.lit(0) if salts is None else F.pmod(F.hash("id", "neighbor_id"), salts)
-    chunks = drawn.withColumn("chunk", F.pmod(F.hash("later_lot", part), n_chunks))
+    salted = with_salt(drawn, ["later_lot"], hot_keys(drawn, ["later_lot"]))
+    chunks = salted.withColumn("chunk", F.pmod(F.hash("later_lot", "_salt"), n_chunks))
     chunks = chunks.repartitionById(min(n_chunks, max_partitions(spark)), "chunk")
     roots = materialize(_chunk_roots(chunks))
 

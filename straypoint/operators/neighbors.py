@@ -11,7 +11,7 @@ from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.search import Search, check_k, prepare
-from straypoint.plans.joins import lookup, salt_counts
+from straypoint.plans.joins import lookup
 from straypoint.plans.ordering import top_rows
 
 
@@ -57,6 +57,18 @@ def knn_join(
     return Search(index, rule).lists_for(queries, k)
 
 
+def distances_to(points: DataFrame, targets: Sequence[Sequence[float]]) -> DataFrame:
+    """A row per point and target with ``target_no`` and ``dist``, null if their lengths differ."""
+
+    def distance(target: Sequence[float]) -> str:
+        offsets = (f"(features[{axis}] - {float(value)!r}d)" for axis, value in enumerate(target))
+        total = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        return f"if(size(features) = {len(target)}, sqrt({total}), NULL)"
+
+    distances = ", ".join(map(distance, targets))
+    return points.selectExpr("*", f"posexplode(array({distances})) AS (target_no, dist)")
+
+
 def to_edges(lists: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per point and neighbour, with the columns ``carry`` beside the id."""
     return lists.selectExpr("*", "posexplode(neighbor_ids) AS (_pos, neighbor_id)").select(
@@ -88,31 +100,33 @@ def with_neighbor_features(
     return lookup(edges, table, ["neighbor_id"], by, table_rows=n_points, table_width=width)
 
 
-def reverse_lists(lists: DataFrame, include_self: bool = False, whole: bool = True) -> DataFrame:
-    """For each point, the points that list it, by ascending id; empty if nobody does.
+def reverse_lists(
+    lists: DataFrame,
+    include_self: bool = False,
+    nearest_first: bool = False,
+    split_at: int | None = None,
+) -> DataFrame:
+    """One row per point with the points that list it, by ascending id; empty if nobody does.
 
-    A hub, such as the first copy in a large pile, can be listed by a large share of all points.
-    Its list is therefore gathered in parts. With ``whole=False`` these stay separate rows, so
-    that no row grows with the data.
+    Args:
+        nearest_first: order by distance instead, the point itself before its copies.
+        split_at: a hub, such as the first copy in a large pile, can be listed by a large share of
+            all points. With this, it gets several rows of about so many entries at most.
     """
-    edges = to_edges(with_self(lists))
-    salts = salt_counts(edges, ["neighbor_id"])
-    parts = [] if salts is None else [F.pmod(F.hash("id"), salts).alias("part")]
-    keys = ["neighbor_id", "part"] if parts else ["neighbor_id"]
-    entry = "struct(id, dist)" if include_self else "if(id != neighbor_id, struct(id, dist), NULL)"
+    edges, keys = to_edges(with_self(lists)).drop("neighbor_rank"), ["neighbor_id"]
+    if split_at is not None:
+        parts = edges.groupBy(keys).agg(F.expr(f"ceil(count(*) / {split_at}) AS n_parts"))
+        edges = lookup(edges, parts.where("n_parts > 1"), keys, how="left")
+        edges, keys = edges.selectExpr("*", "pmod(hash(id), n_parts) AS part"), [*keys, "part"]
+    entry = "struct(dist, id != neighbor_id, id)" if nearest_first else "struct(id, dist)"
+    entry = entry if include_self else f"if(id != neighbor_id, {entry}, NULL)"
     # Lists do not shrink when they are gathered early, so the edges are shuffled as they are.
-    gathered = (
-        edges.select("*", *parts)
-        .repartition(*keys)
+    return (
+        edges.repartition(*keys)
         .groupBy(*keys)
         .agg(F.expr(f"collect_list({entry}) AS entries"))
-    )
-    if whole and salts is not None:
-        gathered = gathered.groupBy("neighbor_id").agg(
-            F.expr("flatten(collect_list(entries)) AS entries")
-        )
-    return gathered.withColumn("entries", F.sort_array("entries")).selectExpr(
-        "neighbor_id AS id", "entries.id AS neighbor_ids", "entries.dist AS distances"
+        .withColumn("entries", F.sort_array("entries"))
+        .selectExpr("neighbor_id AS id", "entries.id AS neighbor_ids", "entries.dist AS distances")
     )
 
 

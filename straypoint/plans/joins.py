@@ -6,6 +6,7 @@ a Python function adds, so left to itself it could broadcast a table that is in
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,13 @@ from pyspark.sql import functions as F
 from straypoint.plans.limits import Limits, max_partitions, shuffle_partitions
 from straypoint.plans.scratch import materialize_counted
 
-MAX_HOT_KEYS = 1000
+# Any further key holds so small a share of the rows that it cannot unbalance a shuffle.
+MAX_HOT_KEYS = 100_000
 HOT_KEY_SAMPLE_HITS = 50
 
+# The hashes of popular keys, by the number of parts into which they are split.
+HotKeys = dict[int, list[int]]
+
 
 def join_within(
     left: DataFrame,
@@ -69,21 +74,32 @@ def lookup(
 
     fits_in_parts = table_bytes <= memory * shuffle_partitions(rows.sparkSession)
     strategy = "shuffle_hash" if fits_in_parts else "merge"
-    salts = salt_counts(rows, [*by, *on])
-    if salts is None:
+    return salted_join(rows, table, on, hot_keys(rows, [*by, *on]), by, how, strategy)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    hot: HotKeys,
+    by: Sequence[str] = (),
+    how: str = "inner",
+    strategy: str = "merge",
+) -> DataFrame:
+    """Shuffle both sides, spreading the rows of :func:`hot_keys` and copying their table rows."""
+    if not hot:
         return join_within(rows, table, on, by, how, strategy)
-    # The salt depends on the row's values only, so a retried task sends it to the same place.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    keys = [*by, *on]
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), _n_parts(keys, hot) - 1)))
+    salted = with_salt(rows, keys, hot)
     return join_within(salted, copies, [*on, "_salt"], by, how, strategy).drop("_salt")
 
 
-def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts to split each key, going by a sample; None if no key is popular."""
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The popular keys, going by a sample; the more rows one has, the more parts it gets."""
     spark = rows.sparkSession
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        rows.select(key_hash.alias("key_hash"))
+    popular = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(min(1.0, HOT_KEY_SAMPLE_HITS / Limits.of(spark).hot_key_rows), seed=1)
         .groupBy("key_hash")
         .agg(F.count("*").alias("hits"))
@@ -91,7 +107,23 @@ def salt_counts(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("hits"))
         .take(MAX_HOT_KEYS)
     )
-    if not hot:
-        return None
-    n_salts = min(8 * hot[0].hits // HOT_KEY_SAMPLE_HITS, max_partitions(spark))
-    return F.when(key_hash.isin([row.key_hash for row in hot]), n_salts).otherwise(1)
+    hot, most_parts = {}, max_partitions(spark)
+    for key_hash, hits in popular:
+        n_parts = min(4 << (hits // HOT_KEY_SAMPLE_HITS).bit_length(), most_parts)
+        hot.setdefault(n_parts, []).append(key_hash)
+    return hot
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add ``_salt``, which spreads the rows of hot keys and is 0 for all others.
+
+    It depends on the row's values only, so a retried task sends the row to the same place.
+    """
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+    return rows.withColumn("_salt", F.pmod(F.hash(*hashable), _n_parts(keys, hot)))
+
+
+def _n_parts(keys: Sequence[str], hot: HotKeys) -> Column:
+    key_hash = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    cases = (f"if({key_hash} IN ({', '.join(map(str, hot[n]))}), {n}, NULL)" for n in hot)
+    return F.coalesce(*map(F.expr, cases), F.lit(1))

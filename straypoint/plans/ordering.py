@@ -18,6 +18,9 @@ from straypoint.plans.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# A sketch places a quantile within 1 / SKETCH_ACCURACY of its rank, at so many steps.
+SKETCH_ACCURACY, SKETCH_STEPS = 500, 128
+
 
 def in_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sorted rows with ``_range``, their partition, and ``_serial``, consecutive within it."""
@@ -105,15 +108,40 @@ def exact_quantile(
 ) -> DataFrame:
     """Each group's linearly interpolated ``quantile`` of its non-null values.
 
-    Spark's own ``percentile`` gives the same, but gathers all values of a group in one task.
-    ``share`` is a number or the name of a column that is constant within a group.
+    Spark's own ``percentile`` gives the same, but gathers all values of a group in one task. Here
+    a sketch brackets the quantile, and only the distinct values inside the bracket are sorted,
+    with their counts. ``share`` is a number or names a column that is constant within a group.
     """
     share = F.col(share) if isinstance(share, str) else F.lit(share)
     values = rows.select(*by, F.col(value).alias("value"), share.alias("share"))
+    values = values.where("value IS NOT NULL")
+    steps = ", ".join(f"{step / SKETCH_STEPS}d" for step in range(SKETCH_STEPS + 1))
+    brackets = (
+        values.groupBy(*by)
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("max(share) * (count(*) - 1) AS target"),
+            F.expr(f"percentile_approx(value, array({steps}), {SKETCH_ACCURACY}) AS sketch"),
+        )
+        .where("n_rows > 0")
+        .selectExpr(
+            *by,
+            "target",
+            f"get(sketch, int(floor({SKETCH_STEPS} * (target - 2) / n_rows)) - 1) AS lowest",
+            f"get(sketch, int(ceil({SKETCH_STEPS} * (target + 3) / n_rows)) + 1) AS highest",
+        )
+    )
+    if by:
+        values = lookup(values, brackets, [], by)
+    else:
+        bracket = zip(brackets.columns, brackets.first() or (0.0, None, None))
+        values = values.withColumns({name: F.lit(bound) for name, bound in bracket})
+    # Values outside the bracket count as its ends, which keeps the ranks of those inside.
+    inside = F.expr("least(greatest(value, lowest), highest) AS value")
+    counts = values.groupBy(*by, "target", inside).agg(F.count("*").alias("n"))
     return (
-        with_position(values.where("value IS NOT NULL"), ["value"], by)
-        .withColumn("target", F.expr("share * (n_rows - 1)"))
-        .where("position BETWEEN floor(target) AND ceil(target)")
+        with_running_sums(counts, ["value"], {"so_far": "n"}, by)
+        .where("so_far > floor(target) AND so_far - n <= ceil(target)")
         .groupBy(*by)
         .agg(
             F.min("value").alias("low"),

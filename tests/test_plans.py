@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from straypoint.plans import ordering
-from straypoint.plans.joins import lookup
+from straypoint.plans.joins import hot_keys, lookup
 from straypoint.plans.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from straypoint.plans.tiles import meet_in_tiles
 from tests.frames import values
@@ -63,6 +63,26 @@ def test_quantiles_equal_numpys(skewed, tiny_limits):
     assert quantiles == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("share", [0.0, 0.3, 0.4999, 0.9, 1.0])
+def test_tied_scores_are_counted_and_only_a_bracket_is_sorted(spark, monkeypatch, share):
+    in_ranges, sorted_rows = ordering.in_ranges, []
+
+    def counting(rows, order):
+        sorted_rows.append(rows.count())
+        return in_ranges(rows, order)
+
+    monkeypatch.setattr(ordering, "in_ranges", counting)
+    rows = spark.range(20_000).selectExpr("if(id % 2 = 0, 1d, sqrt(id)) AS score")
+    expected = np.quantile([1.0 if n % 2 == 0 else n**0.5 for n in range(20_000)], share)
+    assert ordering.exact_quantile(rows, "score", share).first()[0] == pytest.approx(expected)
+    assert sorted_rows[0] < 700
+
+
+def test_every_hot_key_is_salted(spark, tiny_limits):
+    hot = hot_keys(spark.range(90_000).selectExpr("id % 1500 AS key"), ["key"])
+    assert sum(map(len, hot.values())) == 1500
+
+
 def test_blocks_begin_with_the_rows_before_them(spark):
     blocks = ordering.in_overlapping_blocks(spark.range(9), ["id"], [], overlap=2, block_rows=4)
     context = sorted((row.block, row.id) for row in blocks.where("is_context").collect())
