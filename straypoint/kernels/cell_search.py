@@ -89,31 +89,45 @@ class TileSearch:
         If the points in ``home`` are only a part of their cell, they yield nothing but a radius,
         and the queries visit the whole cell like any other.
         """
-        cell, n_tiles = (home[name][0].as_py() if len(home) else -1 for name in ("cell", "n_tiles"))
+        cell = queries["cell"][0].as_py() if len(queries) else -1
+        n_tiles = home["n_tiles"][0].as_py() if len(home) else 1
         positions, radius = vectors(queries["features"]), _search_radius(found, k, self.rule)
         rows, cells = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if cell >= 0 and len(k):
+        if cell >= 0:
             splits, extents, leaves = self.cell_map.value
             rows, nodes, radius = leaves_in_reach(
                 Splits(*splits), Extents(*extents), leaves[cell], positions, k, radius, self.rule
             )
             cells = np.searchsorted(leaves, nodes)
-        n_visits = np.bincount(rows, minlength=len(k))
         if n_tiles > 1:
-            cells, n_visits = np.insert(cells, np.cumsum(n_visits), cell), n_visits + 1
+            rows = np.append(rows, np.arange(len(k)))
+            cells = np.append(cells, np.full(len(k), cell))
             found = found.first(0)
             if self.rule.thoroughness < 1:
                 # An approximate search need not find the same points again, so it gets no radius.
                 radius = np.full_like(radius, np.inf)
+        n_visits = np.bincount(rows, minlength=len(k))
         is_open = n_visits > 0
         columns = {
-            "visits": list_column(cells.astype(np.int32), n_visits),
+            "n_visits": n_visits,
+            "visits": _cell_ranges(rows, cells, len(k)),
             "radius": radius,
             "features": list_column(positions.T[is_open].ravel(), is_open * len(positions)),
         }
         return found, is_open, columns
 
 
+def _cell_ranges(rows: np.ndarray, cells: np.ndarray, n_rows: int) -> pa.Array:
+    """Each row's cells as runs from ``first`` to ``last``: few, even if it visits all cells."""
+    order = np.lexsort((cells, rows))
+    rows, cells = rows[order], cells[order].astype(np.int32)
+    is_break = np.ones(len(rows) + 1, bool)
+    is_break[1:-1] = (np.diff(rows) != 0) | (np.diff(cells) != 1)
+    ends = [cells[is_break[:-1]], cells[is_break[1:]]]
+    runs = pa.StructArray.from_arrays(ends, ["first", "last"])
+    return list_column(runs, np.bincount(rows[is_break[:-1]], minlength=n_rows))
+
+
 def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     """The key of each query's last neighbour, or infinity while it has too few."""
     have, ends = found.counts, np.cumsum(found.counts)

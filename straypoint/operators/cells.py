@@ -9,7 +9,7 @@ copies. Cells that are too large even then are cut into tiles by id.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from straypoint.functions.numbers import uniform_draw
 from straypoint.functions.vectors import all_finite
 from straypoint.kernels import cell_tree
-from straypoint.kernels.cell_tree import Splits, descend, split_sample
-from straypoint.kernels.columns import flat_lists, vectors
+from straypoint.kernels.cell_tree import Extents, Splits, descend, leaves_in_reach, split_sample
+from straypoint.kernels.columns import flat_lists, list_column, vectors
+from straypoint.kernels.nearest import Rule
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits, core_count
 from straypoint.plans.ordering import top_rows
@@ -58,6 +59,7 @@ class CellIndex:
         k: the most neighbours that will be asked for, or a column that holds it for each group.
         by: columns that tell separate point sets apart.
         fold_piles: leave out copies that can be nobody's neighbour. Needs lower ids to win ties.
+        cell_map: the splits, extents and leaves of one point set that already has its ``cell``.
 
     Attributes:
         points: all but the folded copies, with ``cell``, ``tile`` and their cell's ``n_tiles``.
@@ -65,10 +67,16 @@ class CellIndex:
         cell_rows: the number of points that a cell is meant to hold.
         tile_rows: the number of points above which a cell is cut into tiles.
         task_rows: the number of points that fit into one task's memory.
+        most_tiles: a bound on the tiles that a visitor meets in one cell.
     """
 
     def __init__(
-        self, points: DataFrame, k: int | str, by: Sequence[str] = (), fold_piles: bool = True
+        self,
+        points: DataFrame,
+        k: int | str,
+        by: Sequence[str] = (),
+        fold_piles: bool = True,
+        cell_map: tuple | None = None,
     ):
         self.by = list(by)
         self.cell_map: Broadcast | None = None
@@ -77,14 +85,11 @@ class CellIndex:
         self._roots: DataFrame | None = None
         self._folded: _Folded | None = None
 
-        groups, total = self._measure_groups(points, k)
-        self.n_points, self.max_k, self.dims = total.n_points, total.k, total.dims
-        self._choose_sizes(total.n_values)
-        if total.largest > self.cell_rows:
-            placed, most_rows = self._divide(points, groups, total.largest)
+        if cell_map is None:
+            placed, most_rows = self._lay_out(points, k)
         else:
-            placed, most_rows = self.place(points), total.largest
-
+            placed, most_rows = self._adopt(points, k, cell_map)
+        self.most_tiles = math.ceil(most_rows / self.tile_rows)
         self.points = _untiled(placed)
         if most_rows > self.tile_rows:
             self.points = self._cut_into_tiles(placed)
@@ -95,7 +100,7 @@ class CellIndex:
         """Add the ``cell`` into which each row's ``features`` fall."""
         if self.cell_map is None:
             return rows.withColumn("cell", F.lit(WHOLE_GROUP))
-        return self._with_root(rows).withColumn("cell", _cell_of(self.cell_map)).drop("root")
+        return self._with_root(rows).withColumn("cell", cell_of(self.cell_map)).drop("root")
 
     def store_by_cell(self) -> None:
         """Sort a large index by cell on disk, so that small searches skip most of its pages."""
@@ -108,10 +113,8 @@ class CellIndex:
         if self.n_cells < MANY_CELLS:
             return self.points
         few = min(self.n_cells // 2, MAX_CELLS_IN_FILTER)
-        named = [str(row.cell) for row in queries.select("cell").distinct().take(few + 1)]
-        if len(named) > few:
-            return self.points
-        return self.points.where(f"cell IN ({', '.join(named)})" if named else "false")
+        named = [row.cell for row in queries.select("cell").distinct().take(few + 1)]
+        return self.points if len(named) > few else in_cells(self.points, named)
 
     def unfold(self, results: DataFrame) -> DataFrame:
         """Extend results for ``points`` to the folded copies, which fare like the last one kept."""
@@ -131,6 +134,23 @@ class CellIndex:
         handed_on = lookup(copies, shared, ["stand_in"], self.by, table_width=width)
         return results.union(handed_on.select(results.columns))
 
+    def _lay_out(self, points: DataFrame, k: int | str) -> tuple[DataFrame, int]:
+        """The points with their ``cell``, and a bound on the size of any cell."""
+        groups, total = self._measure_groups(points, k)
+        self.n_points, self.max_k, self.dims = total.n_points, total.k, total.dims
+        self._choose_sizes(total.n_values)
+        if total.largest > self.cell_rows:
+            return self._divide(points, groups, total.largest)
+        return self.place(points), total.largest
+
+    def _adopt(self, placed: DataFrame, k: int, cell_map: tuple) -> tuple[DataFrame, int]:
+        extents, leaves = Extents(*cell_map[1]), cell_map[2]
+        self.n_points, self.max_k = int(extents.count[0]), k
+        self.dims = max(len(extents.low) // len(extents.count), 1)
+        self._choose_sizes(self.n_points * self.dims)
+        self.cell_map, self.n_cells = self._spark.sparkContext.broadcast(cell_map), len(leaves)
+        return placed, int(extents.count[leaves].max())
+
     def _measure_groups(self, points: DataFrame, k: int | str):
         groups = points.groupBy(*self.by).agg(
             F.expr("count(*) AS n_points"),
@@ -177,7 +197,7 @@ class CellIndex:
         splits = self._grow_trees(rooted.where("root >= 0"), n_roots, largest)
         leaves = np.flatnonzero(splits.axis == cell_tree.LEAF)
         broadcast = self._spark.sparkContext.broadcast
-        cell = _cell_of(broadcast((tuple(splits), (), leaves)))
+        cell = cell_of(broadcast((tuple(splits), (), leaves)))
         placed = materialize(rooted.withColumn("cell", cell).drop("root"))
         extents = self._measure_cells(placed, splits, n_roots, leaves)
         self.cell_map = broadcast((tuple(splits), tuple(extents), leaves))
@@ -209,7 +229,7 @@ class CellIndex:
             if passes_left == n_passes - 1:
                 sample = sample.selectExpr("root AS cell", "features")
             else:
-                cell = _cell_of(self._spark.sparkContext.broadcast((tuple(splits), (), leaves)))
+                cell = cell_of(self._spark.sparkContext.broadcast((tuple(splits), (), leaves)))
                 sample = sample.select(cell.alias("cell"), "features").distinct()
             grown = (
                 sample.groupBy("cell")
@@ -280,12 +300,39 @@ def _untiled(placed: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "0 AS tile", "1 AS n_tiles")
 
 
-def _cell_of(cell_map: Broadcast) -> Column:
+def cell_of(cell_map: Broadcast) -> Column:
+    """The cell into which ``features`` fall, in the tree of ``root``."""
+
     @F.arrow_udf("int")
-    def cell_of(roots: pa.Array, features: pa.Array) -> pa.Array:
+    def descend_all(roots: pa.Array, features: pa.Array) -> pa.Array:
         splits, _, leaves = cell_map.value
         nodes = descend(Splits(*splits), roots.to_numpy(), *flat_lists(features))
         cells = np.where(nodes < 0, WHOLE_GROUP, np.searchsorted(leaves, nodes))
         return pa.array(cells, pa.int32())
 
-    return cell_of("root", "features")
+    return descend_all("root", "features")
+
+
+def cells_within(cell_map: Broadcast, radius: Column) -> Column:
+    """The cells of one point set whose boxes come within ``radius`` of ``features``."""
+
+    @F.arrow_udf("array<int>")
+    def reached(features: pa.Array, radii: pa.Array) -> pa.Array:
+        splits, extents, leaves = cell_map.value
+        rows = nodes = np.zeros(0, np.int64)
+        if Extents(*extents).count[0]:
+            unlimited = np.full(len(radii), np.inf)
+            tree, positions = (Splits(*splits), Extents(*extents)), vectors(features)
+            radii = radii.to_numpy()
+            rows, nodes, _ = leaves_in_reach(*tree, -1, positions, unlimited, radii, Rule())
+        cells = np.searchsorted(leaves, nodes).astype(np.int32)
+        return list_column(cells, np.bincount(rows, minlength=len(radii)))
+
+    return reached("features", radius.cast("double"))
+
+
+def in_cells(rows: DataFrame, cells: Collection[int]) -> DataFrame:
+    """At least the rows of these cells, by a filter that lets a scan skip the others."""
+    if len(cells) > MAX_CELLS_IN_FILTER:
+        return rows
+    return rows.where(f"cell IN ({', '.join(map(str, cells))})" if cells else "false")

@@ -9,7 +9,8 @@ approaches all pairs, but still runs in tiles that return no more than a query's
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,11 +27,17 @@ from straypoint.plans.scratch import materialize, materialize_counted, materiali
 from straypoint.plans.tiles import both_sides, group_by_tile, meet_in_tiles
 
 RESERVED_COLUMNS = frozenset(
-    "cell distances entries found is_query k keys n_tiles neighbor_ids radius root stand_in task"
-    " tile visits".split()
+    "cell distances entries found is_query k keys n_tiles n_visits neighbor_ids radius root"
+    " stand_in task tile visits".split()
 )
 
-_VISITS = "visits array<int>, radius double, features array<double>"
+LISTS_MERGED_AT_ONCE = 32
+
+_VISITS = (
+    "n_visits bigint, visits array<struct<first: int, last: int>>, radius double,"
+    " features array<double>"
+)
+_CELLS_OF_RUN = "sequence(visits.first, visits.last)"
 _DENSITIES = "k_distance double, lrd double, neighbor_lrd double"
 
 
@@ -96,21 +103,24 @@ class Search:
         return lists.drop("k")
 
     def _finish_elsewhere(self, at_home: DataFrame, skip_self: bool) -> tuple[DataFrame, bool]:
-        at_home, measured = materialize_measured(at_home, n_visits=F.expr("sum(size(visits))"))
-        spent = "visits", "radius", "features"
+        at_home, measured = materialize_measured(
+            at_home, n_visits=F.sum("n_visits"), most_visits=F.max("n_visits")
+        )
+        spent = "n_visits", "visits", "radius", "features"
         if not measured["n_visits"]:
             return at_home.drop(*spent), False
 
-        by, still_open = self.index.by, at_home.where("size(visits) > 0")
-        visitors = still_open.select(
-            *by, "id", "k", "features", "radius", F.expr("explode(visits) AS cell")
+        by, still_open = self.index.by, at_home.where("n_visits > 0")
+        visitors = still_open.withColumn("visits", F.explode("visits")).select(
+            *by, "id", "k", "features", "radius", F.expr(f"explode({_CELLS_OF_RUN}) AS cell")
         )
         points = self.index.points_for(visitors).where("cell >= 0 OR n_tiles > 1")
         points = points.select(self._point_columns())
         tiles = self._meet(visitors, measured["n_visits"], points, self.index.tile_rows)
         task = TileSearch(self.rule, [*by, "id"], self.fetched, skip_self)
-        merged = materialize(merge_visits(still_open.drop(*spent), tiles, points, task))
-        return at_home.where("size(visits) = 0").drop(*spent).unionByName(merged), True
+        most_tiles = measured["most_visits"] * self.index.most_tiles
+        merged = materialize(merge_visits(still_open.drop(*spent), tiles, points, task, most_tiles))
+        return at_home.where("n_visits = 0").drop(*spent).unionByName(merged), True
 
     def _meet(
         self, queries: DataFrame, n_queries: int, points: DataFrame, max_points: int | None
@@ -130,27 +140,36 @@ class Search:
 
 
 def merge_visits(
-    lists: DataFrame, tiles: GroupedData, points: DataFrame, task: TileSearch
+    lists: DataFrame, tiles: GroupedData, points: DataFrame, task: TileSearch, most_tiles: int
 ) -> DataFrame:
     """Search tiles of visitors and ``points``, and merge the findings into the visitors' lists.
 
-    A visitor must meet no point twice. Each merged list is cut to its column ``k``.
+    A visitor must meet no point twice, in no more than ``most_tiles`` tiles. Its findings are
+    merged a bounded number at a time, and each merged list is cut to its column ``k``.
     """
     *by, _ = task.carried
     arrays = ["neighbor_ids", "distances", *(f"neighbor_{name}" for name in task.fetched)]
-    findings = (
-        _per_tile(tiles, task.on_visit, _schema(task, lists, points))
-        .groupBy(*by, "id", "k")
-        .agg(F.collect_list(F.struct(*arrays)).alias("found"))
-    )
-    pooled = {name: F.expr(f"{name} || nvl(flatten(found.{name}), array())") for name in arrays}
+    found = F.collect_list(F.struct(*arrays)).alias("found")
+    findings = _per_tile(tiles, task.on_visit, _schema(task, lists, points))
+    while most_tiles > LISTS_MERGED_AT_ONCE:
+        most_tiles = math.ceil(most_tiles / LISTS_MERGED_AT_ONCE)
+        part = F.pmod(F.hash("neighbor_ids", F.lit(most_tiles)), most_tiles).alias("tile")
+        gathered = findings.groupBy(*by, "id", "k", part).agg(found)
+        findings = _cut(gathered, {name: f"flatten(found.{name})" for name in arrays}, task.rule)
+    findings = findings.groupBy(*by, "id", "k").agg(found)
+    gathered = join_within(lists, findings, ["id", "k"], by, "left")
+    pooled = {name: f"{name} || nvl(flatten(found.{name}), array())" for name in arrays}
+    return _cut(gathered, pooled, task.rule)
+
+
+def _cut(gathered: DataFrame, pooled: Mapping[str, str], rule: Rule) -> DataFrame:
+    """Set the arrays to the nearest entries of the ``pooled`` ones."""
     return (
-        join_within(lists, findings, ["id", "k"], by, "left")
-        .withColumns(pooled)
-        .withColumn("keys", F.expr(_keys(task.rule)))
-        .withColumn("entries", F.sort_array(F.arrays_zip("keys", *arrays)))
-        .withColumn("entries", F.expr(f"slice(entries, 1, {_kept_entries(task.rule)})"))
-        .withColumns({name: F.col(f"entries.{name}") for name in arrays})
+        gathered.withColumns({name: F.expr(values) for name, values in pooled.items()})
+        .withColumn("keys", F.expr(_keys(rule)))
+        .withColumn("entries", F.sort_array(F.arrays_zip("keys", *pooled)))
+        .withColumn("entries", F.expr(f"slice(entries, 1, {_kept_entries(rule)})"))
+        .withColumns({name: F.col(f"entries.{name}") for name in pooled})
         .drop("found", "keys", "entries")
     )
 
