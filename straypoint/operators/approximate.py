@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +15,7 @@ from straypoint.kernels.centres import closest_centres
 from straypoint.kernels.columns import list_column, vectors
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
-from straypoint.operators.lof import score_edges, score_own_points
+from straypoint.operators.lof import score_edges
 from straypoint.operators.neighbors import to_edges
 from straypoint.operators.search import Search, merge_visits, prepare
 from straypoint.plans.joins import join_within, lookup
@@ -35,24 +37,30 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
     Points are filed under their nearest centre, and each searches only the few centres nearest to
     it. How many is measured rather than guessed: a sample of points is searched exactly, and the
     number is the least that finds the wanted share of their neighbours. Clustered data thus gets
-    a nearly linear search, and data without structure still gets the recall. Every list is full,
-    and every distance is exact.
+    a nearly linear search, and data without structure still gets the recall. A point searches its
+    own cell first, so other cells return only what improves on that. Every list is full, and every
+    distance is exact.
     """
     search = _CellVisits(prepare(points.select("id", "features"), k), k)
-    if search.n_points <= CALIBRATION_QUERIES // 2:
-        return search.exact_lists(search.points)
+    if not search.n_points:
+        return search.no_lists(search.points).drop("k")
 
     spark = points.sparkSession
-    affordable = Limits.of(spark).broadcast_bytes // (8 * search.dims)
+    affordable = Limits.of(spark).tree_bytes // (8 * search.dims)
     n_centres = max(MIN_CENTRES, min(search.n_points // ROWS_PER_CENTRE, affordable))
     centres = _train_centres(search.points, search.n_points, n_centres)
-    filed = materialize(search.choosable.withColumn("cell", _closest(spark, centres, 1)[0]))
-    nearby = _closest(spark, centres, _centres_needed(search, filed, centres, recall))
+    home = _closest(spark, centres, 1)
+    filed = materialize(search.choosable.withColumn("cell", home[0]))
+    lists = search.visit(search.no_lists(search.points), search.points, home, 1, filed)
+    if n_others := _centres_needed(search, filed, centres, recall) - 1:
+        lists = materialize(lists)
+        radii = lists.selectExpr("id", "nvl(get(distances, k - 1), double('Infinity')) AS radius")
+        others = F.slice(_closest(spark, centres, n_others + 1), 2, n_others)
+        visitors = join_within(search.points.drop("radius"), radii, ["id"])
+        lists = search.visit(lists, visitors, others, n_others, filed)
 
     is_short = F.size("neighbor_ids") < min(k, search.n_points - 1)
-    lists, measured = materialize_measured(
-        search.lists(search.points, nearby, filed), n_short=F.count_if(is_short)
-    )
+    lists, measured = materialize_measured(lists.drop("k"), n_short=F.count_if(is_short))
     if not measured["n_short"]:
         return lists
     short_ids = lists.where(is_short).select("id")
@@ -66,23 +74,33 @@ class _CellVisits:
     def __init__(self, points: DataFrame, k: int):
         self.k = k
         self.points, measured = materialize_measured(
-            points, n_points=F.count("*"), dims=F.expr("coalesce(max(size(features)), 1)")
+            points.withColumn("radius", F.lit(np.inf)),
+            n_points=F.count("*"),
+            dims=F.expr("coalesce(max(size(features)), 1)"),
         )
         self.n_points, self.dims = measured["n_points"], measured["dims"]
         # Later copies lose every tie, and would make one cell's work quadratic in their number.
         firsts = top_rows(self.points, k + 1, ["id"], "copy_no", ["features"])
         self.choosable = materialize(firsts.select("id", "features"))
 
-    def lists(self, queries: DataFrame, cells: Column, filed: DataFrame) -> DataFrame:
+    @staticmethod
+    def no_lists(queries: DataFrame) -> DataFrame:
+        ids, distances = (F.array().cast(f"array<{kind}>") for kind in ("bigint", "double"))
+        return queries.select("id", "k", ids.alias("neighbor_ids"), distances.alias("distances"))
+
+    def visit(
+        self, lists: DataFrame, queries: DataFrame, cells: Column, n_cells: int, filed: DataFrame
+    ) -> DataFrame:
+        """Improve the queries' lists by what they find within their ``radius`` in their cells."""
         limits = Limits.of(queries.sparkSession)
         side = min(limits.cell_rows, limits.task_rows(self.dims, self.k))
-        visitors = queries.withColumns({"radius": F.lit(np.inf), "cell": F.explode(cells)})
-        tiles = meet_in_tiles(visitors, filed, [], side, side)
-        empty = queries.selectExpr("id", "k", "array() AS neighbor_ids", "array() AS distances")
-        return merge_visits(empty, tiles, filed, TileSearch(Rule(), ["id"])).drop("k")
+        tiles = meet_in_tiles(queries.withColumn("cell", F.explode(cells)), filed, [], side, side)
+        most_tiles = n_cells + self.n_points // side
+        return merge_visits(lists, tiles, filed, TileSearch(Rule(), ["id"]), most_tiles)
 
     def exact_lists(self, queries: DataFrame) -> DataFrame:
-        return self.lists(queries, F.array(F.lit(0)), self.choosable.withColumn("cell", F.lit(0)))
+        one_cell = self.choosable.withColumn("cell", F.lit(0))
+        return self.visit(self.no_lists(queries), queries, F.lit([0]), 1, one_cell).drop("k")
 
 
 def _centres_needed(
@@ -96,7 +114,8 @@ def _centres_needed(
     found_in = lookup(homes, true_edges, ["neighbor_id"], table_rows=n_trial * search.k)
     by_distance = _closest(filed.sparkSession, centres, centres.shape[1]).alias("cells")
     needed = F.percentile_approx(F.array_position("cells", F.col("cell")), recall)
-    return join_within(found_in, trial.select("id", by_distance), ["id"]).agg(needed).first()[0]
+    ranked = join_within(found_in, trial.select("id", by_distance), ["id"])
+    return ranked.agg(needed).first()[0] or 1
 
 
 def _sample(points: DataFrame, size: int, n_points: int, purpose: str) -> DataFrame:
@@ -132,21 +151,29 @@ def _closest(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
     return closest("features")
 
 
+def sample_size_for(error: float, n_points: int, risk: float = 1e-3) -> int:
+    """Points to draw so that a share is off by more than ``error`` only at this risk.
+
+    By Serfling's bound, which is Hoeffding's for drawing without replacement.
+    """
+    if not 0 < error < 1:
+        raise ValueError(f"error must lie between 0 and 1, not {error}")
+    unbounded = math.log(2 / risk) / (2 * error**2)
+    return math.ceil(unbounded * (n_points + 1) / (unbounded + n_points))
+
+
 def lof_of_sample(
-    points: DataFrame, k: int, sample_size: int, eps: float = 0.0
+    points: DataFrame, k: int, error: float, eps: float = 0.0
 ) -> tuple[DataFrame, int]:
-    """Exact scores for a uniform sample of about ``sample_size`` points, and the number of points.
+    """Exact scores for a uniform sample that tells any share within ``error``; and the point count.
 
     A score depends on three rings of neighbours, so only those are searched, and the search no
-    longer grows with the table. Where the rings would cover most points anyway, all are scored.
+    longer grows with the table.
     """
     points = points.select("id", "features")
     index = CellIndex(prepare(points, k), "k")
-    search = Search(index)
-    if index.n_points <= 9 * k * sample_size:
-        return score_own_points(search, eps).select("id", "lof"), index.n_points
-
-    sample = _sample(points, sample_size, index.n_points, "estimate")
+    search, n_points = Search(index), max(index.n_points, 1)
+    sample = _sample(points, sample_size_for(error, n_points), n_points, "estimate")
     lists = newest = search.lists_for(sample, k, skip_self=True)
     for _ in range(2):
         reached = newest.selectExpr("explode(neighbor_ids) AS id").distinct()

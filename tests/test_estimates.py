@@ -5,7 +5,11 @@ import pytest
 from numpy.testing import assert_allclose
 
 from straypoint.jobs import embeddings, feeds, plots, score_files, scoring, sql
-from straypoint.operators.approximate import approximate_neighbor_lists, lof_of_sample
+from straypoint.operators.approximate import (
+    approximate_neighbor_lists,
+    lof_of_sample,
+    sample_size_for,
+)
 from straypoint.operators.lof import SMOOTHING
 from tests import brute_force
 from tests.comparing import run_sql
@@ -31,9 +35,12 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, tables_dir):
     assert (found.dist <= np.sort(distances)[rows, 5]).mean() >= 0.85
 
 
-def test_few_points_are_searched_exactly(spark):
-    lists = approximate_neighbor_lists(as_points(spark, [0, 1, 3]), 5)
-    assert values(lists, "neighbor_ids") == [[1, 2], [0, 2], [1, 0]]
+@pytest.mark.parametrize(
+    ("positions", "expected"), [([0, 1, 3], [[1, 2], [0, 2], [1, 0]]), ([0], [[]]), ([], [])]
+)
+def test_few_points_get_full_lists(spark, positions, expected):
+    lists = approximate_neighbor_lists(as_points(spark, positions), 5)
+    assert values(lists, "neighbor_ids") == expected
 
 
 def test_approximate_scores_are_close_and_flag_the_same_vectors(spark, tables_dir):
@@ -67,15 +74,17 @@ def test_a_plot_sample_keeps_all_outliers_and_a_fiftieth_of_the_rest(spark, tabl
 
 def test_sampled_points_get_their_exact_scores(spark):
     positions = np.random.default_rng(2).normal(size=(900, 2))
-    scores, n_points = lof_of_sample(as_points(spark, positions), k=3, sample_size=25)
+    scores, n_points = lof_of_sample(as_points(spark, positions), k=3, error=0.385)
     ids, lof = zip(*scores.collect())
     assert n_points == 900 and 10 < len(ids) < 45
     assert_allclose(lof, brute_force.lof(positions, 3)[list(ids)])
 
 
-def test_estimated_shares_are_exact_for_a_small_table(spark, odd_tables):
-    lof = run_sql(odd_tables, f"FROM {sql.scores(sql.POINTS, 50, SMOOTHING)}")["lof"].to_numpy()
+def test_shares_from_a_sample_keep_their_error(spark, tables_dir):
+    lof = run_sql(tables_dir, f"FROM {sql.scores(sql.POINTS, 50, SMOOTHING)}")["lof"].to_numpy()
     lof = lof.round(9)
     rules = {"at_least_1.0": lof >= 1, "above_1.2": lof > 1.2, "above_1.5": lof > 1.5}
-    expected = [(name, len(lof), flagged.mean()) for name, flagged in rules.items()]
-    assert scoring.estimate_outlier_share(spark, odd_tables).collect() == expected
+    shares = {name: pytest.approx(flagged.mean(), abs=0.01) for name, flagged in rules.items()}
+    estimates = scoring.estimate_outlier_share(spark, tables_dir).collect()
+    assert estimates == [(name, len(lof), share) for name, share in shares.items()]
+    assert sample_size_for(0.01, len(lof)) < len(lof) and sample_size_for(0.01, 10**12) < 40_000
