@@ -5,19 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straypoint.functions.numbers import is_finite
 from straypoint.jobs import sql
-from straypoint.operators.changes import rescore_changes, score_with_lists, winning_edits
+from straypoint.operators import stored_cells
+from straypoint.operators.changes import (
+    as_changes,
+    neighborhood_reach,
+    rescore_changes,
+    score_with_lists,
+    winning_edits,
+)
 from straypoint.operators.lof import SMOOTHING
+from straypoint.operators.stored_cells import StoredCells
 from straypoint.plans.joins import join_within, lookup
-from straypoint.plans.scratch import materialize_counted, new_folder, scratch_scope
+from straypoint.plans.scratch import materialize, materialize_counted, new_folder, scratch_scope
 from straypoint.sources.keyed_table import KeyedTable
 from straypoint.sources.tables import Tables
 from straypoint.streaming.job import StreamJob
 
 _SCORES = (
-    "id bigint, features array<double>, neighbor_ids array<bigint>, distances array<double>,"
-    " k_distance double, lrd double, lof double"
+    "id bigint, cell int, features array<double>, neighbor_ids array<bigint>,"
+    " distances array<double>, k_distance double, lrd double, lof double"
 )
 _STAMPS = "point_id bigint, edited_at timestamp, edit_id bigint"
 
@@ -25,6 +32,8 @@ _STAMPS = "point_id bigint, edited_at timestamp, edit_id bigint"
 class IncrementalScores(StreamJob):
     """Keeps ``scores`` equal to a fresh scoring of the edited points, writing only changed rows.
 
+    Scores are stored by cell, and a batch of any size reads only the cells around its edits.
+
     The time of each point's winning edit is kept even after a delete, so that an older edit that
     arrives late cannot undo it. The starting ``points`` are scored on the job's first run only.
     """
@@ -32,22 +41,22 @@ class IncrementalScores(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, points: DataFrame, k: int = 5):
         super().__init__(spark, folder)
         self.k = k
-        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, ["id"])
+        self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, ["id"], sorted_by=["cell"])
+        self._cells = KeyedTable(spark, f"{folder}/cells", stored_cells.SCHEMA, [])
         self._stamps = KeyedTable(spark, f"{folder}/stamps", _STAMPS, ["point_id"])
-        if self.scores.last_version() < 0:
+        if self._cells.last_version() < 1:
             with scratch_scope(spark):
-                self.scores.replace(score_with_lists(points, k, SMOOTHING), version=0)
+                self._score_first(points.select("id", "features"))
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        version = batch_no + 1
+        version = batch_no + 2
         edits, n_edits = materialize_counted(self._newer_edits(batch, version))
         if not n_edits:
             return
-        stays = ~F.col("is_delete") & is_finite("x") & is_finite("y")
-        changes = edits.select(
-            F.col("point_id").alias("id"), F.when(stays, F.array("x", "y")).alias("features")
-        )
-        rescored = rescore_changes(self.scores.read(before=version), changes, self.k, SMOOTHING)
+        changes = as_changes(edits).select("id", "features")
+        scored, cells = self.scores.read(before=version), self._load_cells(before=version)
+        rescored, cells = rescore_changes(scored, changes, cells, self.k, SMOOTHING)
+        self._save_cells(cells, version)
         self.scores.upsert(rescored, deleted=changes.where("features IS NULL"), version=version)
         self._stamps.upsert(edits, version=version)
 
@@ -57,6 +66,20 @@ class IncrementalScores(StreamJob):
             "id AS point_id", "features[0] AS x", "features[1] AS y", "lrd", "lof"
         )
 
+    def _score_first(self, points: DataFrame) -> None:
+        """The cuts are saved before the scores, so that a restart in between uses the same ones."""
+        self._save_cells(StoredCells.cut(points, self.k), version=0)
+        cells = self._load_cells(before=1)
+        self.scores.replace(materialize(score_with_lists(points, cells, self.k, SMOOTHING)), 1)
+        self._save_cells(cells.measured(self.scores.read(), neighborhood_reach(self.k), None), 1)
+
+    def _load_cells(self, before: int) -> StoredCells:
+        return StoredCells.from_row(self._cells.read(before).toArrow())
+
+    def _save_cells(self, cells: StoredCells, version: int) -> None:
+        row = self.spark.createDataFrame(cells.to_row(), stored_cells.SCHEMA)
+        self._cells.replace(row, version)
+
     def _newer_edits(self, batch: DataFrame, version: int) -> DataFrame:
         edited = batch.select("point_id").distinct()
         stamps = self._stamps.read(before=version)
