@@ -37,6 +37,22 @@ def lof(points, k: int, eps: float = 0.0, ties: str = "first") -> np.ndarray:
         return np.array([lrd[near].mean() for near in lists]) / lrd
 
 
+def lof_against_past(points: np.ndarray, k: int, eps: float) -> np.ndarray:
+    """Each point's score among the points before it and itself; NaN for the first."""
+    distances, scores = distance_matrix(points, points), np.full(len(points), np.nan)
+    np.fill_diagonal(distances, np.inf)
+    nearest = np.full((len(points), k), np.inf)
+    for n in range(1, len(points)):
+        closer = np.flatnonzero(distances[n, :n] < nearest[:n, -1])
+        nearest[closer, -1], nearest[n, :n] = distances[n, closer], np.sort(distances[n, :n])[:k]
+        nearest[closer], size = np.sort(nearest[closer]), min(k, n)
+        rows = distances[[*np.argsort(distances[n, :n])[:size], n], : n + 1]
+        near = np.argpartition(rows, size - 1)[:, :size]
+        reach = eps + np.maximum(np.take_along_axis(rows, near, 1), nearest[near, size - 1]).mean(1)
+        scores[n] = (reach[-1] / reach[:-1]).mean()
+    return scores
+
+
 def peel(points: np.ndarray, k: int, max_passes: int, eps: float):
     """The pass that removes each point for scoring above 1.5, and its last score."""
     removed_in, last_lof = [None] * len(points), np.zeros(len(points))

@@ -45,14 +45,46 @@ def backfill_with_a_stop(make_job, rows, arrival):
     return job
 
 
-def test_histories_survive_a_stop(spark, odd_tables, tmp_path):
+def vectors_with_a_stop(spark, job_type, tables_dir, folder, arrival="unix_micros(received_at)"):
+    tables = Tables(spark, tables_dir)
+    rows, feeds = tables.read("feed_vectors"), tables.feeds()
+    return backfill_with_a_stop(lambda: job_type(spark, str(folder), feeds), rows, F.expr(arrival))
+
+
+# In order; with one instant cut in two, its higher ids first; and with stragglers throughout.
+@pytest.mark.parametrize(
+    "arrival",
+    [
+        "unix_micros(received_at)",
+        "int(unix_micros(received_at) + int(vector_id < 500000) > 0)",
+        "vector_id % 2",
+    ],
+)
+def test_histories_survive_a_stop_in_any_batches(spark, odd_tables, tmp_path, arrival):
+    job = vectors_with_a_stop(spark, vectors.TrailingScores, odd_tables, tmp_path, arrival)
+    assert_matches_sql(job.scores.read(), odd_tables, vectors.STREAM_TRAILING_NEIGHBORS_SQL)
+
+
+def test_ingest_survives_a_stop(spark, odd_tables, tmp_path):
+    job = vectors_with_a_stop(spark, vectors.VectorIngest, odd_tables, tmp_path)
+    assert_matches_sql(job.report(), odd_tables, vectors.STREAM_INGEST_VECTORS_SQL)
+
+
+def test_daily_scores_survive_a_stop(spark, odd_tables, tmp_path):
+    job = vectors_with_a_stop(spark, vectors.DailyScores, odd_tables, tmp_path)
+    job.score_open_days()
+    assert_matches_sql(job.scores.read(), odd_tables, vectors.STREAM_DAILY_LOF_SQL)
+
+
+def test_alerts_survive_a_stop(spark, odd_tables, tmp_path):
     tables = Tables(spark, odd_tables)
+    model = NoveltyModel.fit(tables.points(), 20)
     job = backfill_with_a_stop(
-        lambda: vectors.TrailingScores(spark, str(tmp_path), tables.feeds()),
-        tables.read("feed_vectors"),
-        F.unix_micros("received_at"),
+        lambda: probes.ProbeAlerts(spark, str(tmp_path), model),
+        tables.read("probes"),
+        F.col("probe_id"),
     )
-    assert_matches_sql(job.scores.read(), odd_tables, vectors.STREAM_TRAILING_NEIGHBORS_SQL)
+    assert_matches_sql(job.alerts.read(), odd_tables, probes.STREAM_PROBE_ALERTS_SQL)
 
 
 def test_counts_survive_a_stop_and_late_repeats(spark, odd_tables, tmp_path):
@@ -102,25 +134,49 @@ def test_a_day_is_scored_when_its_grace_ends_and_again_for_a_straggler(spark, tm
     assert sorted(row.id for row in job.late.read().collect()) == [8, 9]
 
 
-def test_summaries_stay_bounded_and_still_find_the_outliers(spark, tmp_path):
-    random = np.random.default_rng(4)
-    modes = random.normal(0, 0.2, (1500, 2)), random.normal(20, 3, (900, 2))
-    positions = random.permutation(np.vstack([*modes, random.uniform(-30, 50, (40, 2))]))
+def deliver_positions(spark, job, positions, cuts):
+    """Hand the job one batch for each stretch of ids between the cuts, and return all scores."""
     rows = [(n, 1, after(0), after(0), at.tolist()) for n, at in enumerate(positions)]
-    job = vectors.SummarizedScores(spark, str(tmp_path), one_feed(spark, 2), capacity=200)
-    for batch_no, batch in enumerate([rows[:150], rows[150:1200], rows[1200:]]):
-        job.process(spark.createDataFrame(batch, SCHEMAS["feed_vectors"]), batch_no)
+    for batch_no, (start, end) in enumerate(cuts):
+        job.process(spark.createDataFrame(rows[start:end], SCHEMAS["feed_vectors"]), batch_no)
+    return np.array(values(job.scores.read(), "lof", "vector_id"), float)
 
-    lof = np.array(values(job.scores.read(), "lof", "vector_id"))
-    assert_allclose(lof[:150], brute_force.lof(positions[:150], 20, SMOOTHING))
-    is_outlier = brute_force.lof(positions, 20, SMOOTHING) > 1.5
-    assert brute_force.roc_auc(lof[1200:], is_outlier[1200:]) > 0.95
-    weights = values(job.summaries.read(), "weight")
-    assert len(weights) == 200 and sum(weights) == pytest.approx(len(rows))
+
+def test_summaries_stay_bounded_and_still_flag_the_outliers(spark, tmp_path):
+    random = np.random.default_rng(4)
+    modes = random.normal(0, 0.2, (2400, 2)), random.normal(20, 3, (1530, 2))
+    positions = random.permutation(np.vstack([*modes, random.uniform(-30, 50, (70, 2))]))
+    job = vectors.SummarizedScores(spark, str(tmp_path), one_feed(spark, 2), 200, horizon=50)
+    lof = deliver_positions(spark, job, positions, [(0, 350), (320, 4000)])
+
+    exact = brute_force.lof_against_past(positions, 20, SMOOTHING)
+    assert_allclose(lof[:200], exact[:200])
+    assert (exact[lof > 1.5] > 1.5).mean() >= 0.8 and (lof[exact > 1.5] > 1.5).mean() >= 0.8
+    for before, n_seen in ((1, 350), (2, 4000)):
+        counts = job.summaries.read(before).first().summaries[::5]
+        assert (len(counts), sum(counts), job.recent_ids.read(before).count()) == (200, n_seen, 50)
+
+
+def test_the_first_vector_of_a_shift_is_flagged_whatever_follows(spark, tmp_path):
+    random = np.random.default_rng(5)
+    positions = np.vstack([random.normal(0, 1, (310, 2)), random.normal(90, 1, (200, 2))])
+    short, long = (
+        deliver_positions(
+            spark,
+            vectors.SummarizedScores(spark, f"{tmp_path}/{end}", one_feed(spark, 2), capacity=50),
+            positions,
+            [(0, end)],
+        )
+        for end in (311, 510)
+    )
+    assert short[1:].tolist() == long[1:311].tolist()
+    assert long[310] > 10 and np.median(long[400:]) < 1.2
 
 
-def test_every_usable_vector_is_scored_once_in_bounded_memory(spark, odd_tables):
-    scores = vectors.stream_bounded_memory_lof(spark, odd_tables).collect()
+def test_every_usable_vector_is_scored_once_in_bounded_memory(spark, odd_tables, tmp_path):
+    scores = vectors_with_a_stop(spark, vectors.SummarizedScores, odd_tables, tmp_path).scores
+    scores = scores.read().collect()
+    assert not (tmp_path / "checkpoint" / "state").exists()
     usable = Tables(spark, odd_tables).feed_vectors().collect()
     assert sorted(row.vector_id for row in scores) == sorted(row.id for row in usable)
     assert all((row.lof is None) == (row.n_seen == 1) for row in scores)
