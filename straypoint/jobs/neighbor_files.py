@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from straypoint.jobs import sql
 from straypoint.operators.lof import densities, k_distances, outlier_factors, with_reach_dist
 from straypoint.operators.neighbors import merge_neighbors, to_edges
-from straypoint.plans.folders import is_complete
+from straypoint.plans.folders import fingerprint, is_marked, mark
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.scratch import materialize, materialize_counted
 from straypoint.sources.neighbor_files import parse_neighbor_lines, read_neighbor_lists
 from straypoint.sources.score_files import read_scores, write_scores
 from straypoint.sources.tables import Tables
+from straypoint.sources.text import scan_lines
 
 SHARD_K = 5
 
@@ -29,23 +30,27 @@ def resume_scoring(
     """Finish a stopped run from its saved lists.
 
     The stages ``edges``, ``lrd`` and ``lof`` are written to ``output_dir`` one after the other,
-    and a stage that is already complete there is kept. A value is null, and has no line, where
-    it depends on a neighbour whose list is lost.
+    and a stage that is already complete there, for the same ``k`` and input files, is kept. A value
+    is null, and has no line, where it depends on a neighbour whose list is lost.
     """
+    run = f"k{k}-{fingerprint(spark, lists_dir)}"
     edges_dir, lrd_dir, lof_dir = (f"{output_dir}/{stage}" for stage in ("edges", "lrd", "lof"))
-    if not is_complete(spark, edges_dir):
+    if not is_marked(spark, edges_dir, run):
         merge_shard_lists(spark, lists_dir, k).write.mode("overwrite").parquet(edges_dir)
+        mark(spark, edges_dir, run)
     edges = spark.read.parquet(edges_dir)
     reached, n_points = materialize_counted(k_distances(edges).drop("n_neighbors"))
 
-    if not is_complete(spark, lrd_dir):
+    if not is_marked(spark, lrd_dir, run):
         reach = with_reach_dist(edges, reached, n_known=n_points)
         write_scores(densities(reach), "lrd", lrd_dir, mode="overwrite")
+        mark(spark, lrd_dir, run)
     lrd = read_scores(spark, lrd_dir).toDF("id", "lrd")
 
-    if not is_complete(spark, lof_dir):
+    if not is_marked(spark, lof_dir, run):
         factors = outlier_factors(edges, lrd, n_points=n_points)
         write_scores(factors, "lof", lof_dir, mode="overwrite")
+        mark(spark, lof_dir, run)
     lof = read_scores(spark, lof_dir).toDF("id", "lof")
 
     return join_within(join_within(reached, lrd, ["id"], how="left"), lof, ["id"], how="left")
@@ -82,8 +87,13 @@ def audit_neighbor_lines(lines: DataFrame) -> DataFrame:
     return join_within(counts, dangling, ["file_name"], how="left").fillna({"n_dangling": 0})
 
 
-def audit_neighbor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def audit_neighbor_folder(spark: SparkSession, lists_dir: str) -> DataFrame:
     """Check the saved lists for damage and missing points before a run resumes from them."""
+    return audit_neighbor_lines(scan_lines(spark, lists_dir, recursive=True))
+
+
+def audit_neighbor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like ``audit_neighbor_folder``, for files that are stored as the table ``neighbor_lines``."""
     return audit_neighbor_lines(Tables(spark, tables_dir).read("neighbor_lines"))
 
 

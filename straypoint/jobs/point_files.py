@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from straypoint.operators.decisions import flag_contamination
 from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor
 from straypoint.operators.neighbors import reverse_lists, with_self
 from straypoint.operators.search import check_k
+from straypoint.plans.concurrent import run_together
 from straypoint.plans.joins import join_within
 from straypoint.plans.ordering import with_position
-from straypoint.plans.scratch import materialize, new_folder
+from straypoint.plans.scratch import materialize, new_folder, store
 from straypoint.sources.generators import draw_mixture, draw_points, drawable_specs
 from straypoint.sources.neighbor_files import write_neighbor_lists
 from straypoint.sources.point_files import (
@@ -26,9 +29,9 @@ from straypoint.sources.point_files import (
     write_indexed_points,
     write_points,
 )
-from straypoint.sources.score_files import read_latest_scores, write_scores
+from straypoint.sources.score_files import read_latest_scores, read_scores, write_scores
 from straypoint.sources.tables import Tables
-from straypoint.sources.text import read_lines
+from straypoint.sources.text import read_lines, traced
 
 ANOMALY_K = 20
 ANOMALY_SHARE = 0.03
@@ -39,17 +42,24 @@ _POSITION = "features[0] AS x", "features[1] AS y"
 def score_and_save(points: DataFrame, k: int, output_dir: str) -> DataFrame:
     """Score points and save all five stages as text, replacing earlier results.
 
-    ``kneighbors`` holds each point's list, itself first, and ``reverse`` the points that list it,
-    on several lines if they are very many. ``lrd`` holds the densities, ``averagelrd`` the outlier
-    factors, and ``lof`` the factors divided by the density once more.
+    ``kneighbors`` holds each point's list and ``reverse`` the points that list it, both on one line
+    per point, with the point itself first and then the nearest. ``lrd`` holds the densities,
+    ``averagelrd`` the outlier factors, and ``lof`` the factors divided by the density once more.
     """
-    scores = local_outlier_factor(points, k, keep_lists=True)
-    scores = materialize(scores.withColumn("lof_over_lrd", ratio("lof", "lrd")))
-    write_neighbor_lists(with_self(scores), f"{output_dir}/kneighbors", mode="overwrite")
-    listed_by = reverse_lists(scores, include_self=True, whole=False)
-    write_neighbor_lists(listed_by, f"{output_dir}/reverse", mode="overwrite")
-    for folder, value in (("lrd", "lrd"), ("averagelrd", "lof"), ("lof", "lof_over_lrd")):
-        write_scores(scores, value, f"{output_dir}/{folder}", mode="overwrite")
+    spark, scores = points.sparkSession, local_outlier_factor(points, k, keep_lists=True)
+    # As Parquet, so that each output reads only its own columns.
+    scores = store(spark, scores.withColumn("lof_over_lrd", ratio("lof", "lrd")))
+    writers = {
+        "reverse": partial(
+            write_neighbor_lists, reverse_lists(scores, include_self=True, nearest_first=True)
+        ),
+        "kneighbors": partial(write_neighbor_lists, with_self(scores)),
+        "lrd": partial(write_scores, scores, "lrd"),
+        "averagelrd": partial(write_scores, scores, "lof"),
+        "lof": partial(write_scores, scores, "lof_over_lrd"),
+    }
+    writes = [partial(w, f"{output_dir}/{name}", "overwrite") for name, w in writers.items()]
+    run_together(spark, *writes)
     return scores.drop("neighbor_ids", "distances")
 
 
@@ -60,14 +70,16 @@ def score_point_files(
     dims: int = 2,
     k: int = DEFAULT_K,
     on_invalid: str = "quarantine",
+    *,
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """The main job: score all point files of a folder as one set, and save every stage.
 
     Refused lines go to ``<output_dir>/quarantine`` with their file and line number, unless
-    ``on_invalid`` is ``drop`` or ``error``.
+    ``on_invalid`` is ``drop`` or ``error``. For ``origins``, see :func:`read_points`.
     """
     check_k(k)
-    points = read_points(spark, input_dir, dims, on_invalid, f"{output_dir}/quarantine")
+    points = read_points(spark, input_dir, dims, on_invalid, f"{output_dir}/quarantine", origins)
     scores = score_and_save(materialize(points), k, output_dir)
     return scores.select("id", "lrd", "lof", "lof_over_lrd")
 
@@ -127,10 +139,21 @@ def generate_blobs_and_flag(spark: SparkSession, tables_dir: str, seed: int = 1)
 
 def validate_point_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, dims: int = 2
+) -> DataFrame:
+    """Like ``validate_point_folder``, for files that are stored as the table ``point_lines``."""
+    return _validate(Tables(spark, tables_dir).read("point_lines"), output_dir, dims)
+
+
+def validate_point_folder(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, dims: int = 2
 ) -> DataFrame:
     """Report per file why lines would be refused, and write those lines to a quarantine."""
-    lines = classify_point_lines(Tables(spark, tables_dir).read("point_lines"), dims)
-    quarantine_dir = f"{output_dir or new_folder(spark, 'output')}/quarantine"
+    return _validate(read_lines(spark, input_dir), output_dir, dims)
+
+
+def _validate(lines: DataFrame, output_dir: str | None, dims: int) -> DataFrame:
+    lines = classify_point_lines(lines, dims)
+    quarantine_dir = f"{output_dir or new_folder(lines.sparkSession, 'output')}/quarantine"
     refused_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
     return lines.groupBy("file_name").agg(
         F.expr("count(*) AS n_lines"),
@@ -142,12 +165,51 @@ def validate_point_files(
 def index_point_files(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write keyless point lines as ``id,x,y`` files, and return those with each line's origin."""
-    folder = f"{output_dir or new_folder(spark, 'output')}/indexed"
+    """Like ``index_point_folder``, for files that are stored as the table ``point_lines``."""
     lines = with_position(Tables(spark, tables_dir).read("point_lines"), ["file_name", "line_no"])
+    return _index(lines, output_dir or new_folder(spark, "output"))
+
+
+def index_point_folder(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write keyless point files as ``id,x,y`` files, and return those with each line's origin."""
+    return _index(read_lines(spark, input_dir), output_dir)
+
+
+def _index(lines: DataFrame, output_dir: str) -> DataFrame:
+    folder = f"{output_dir}/indexed"
     write_indexed_points(valid_points(classify_point_lines(lines, 2)), folder, mode="overwrite")
-    origins = lines.selectExpr("position AS id", "file_name", "line_no")
-    return join_within(origins, read_table(spark, folder, "id bigint, x double, y double"), ["id"])
+    indexed = read_table(lines.sparkSession, folder, "id bigint, x double, y double")
+    return join_within(lines.selectExpr("position AS id", "file_name", "line_no"), indexed, ["id"])
+
+
+def reconcile_run_folders(
+    spark: SparkSession,
+    points_dir: str,
+    scores_dir: str,
+    dims: int = 2,
+    *,
+    origins: DataFrame | None = None,
+) -> DataFrame:
+    """List the ids whose score is missing, misplaced or repeated, before joining by line position.
+
+    For ``origins``, see :func:`read_points`.
+    """
+    lines = classify_point_lines(read_lines(spark, points_dir), dims).drop("line_text", "features")
+    scores = (
+        read_scores(spark, scores_dir)
+        .groupBy(F.col("id").alias("position"))
+        .agg(F.expr("count(*) AS n_scores"), F.expr("min(score) != max(score) AS differ"))
+    )
+    problem = """CASE
+        WHEN line_class IS NULL THEN 'no_line'
+        WHEN line_class != 'valid' THEN if(n_scores > 0, 'not_a_point', NULL)
+        WHEN n_scores IS NULL THEN 'unscored'
+        WHEN differ THEN 'conflicting'
+        WHEN n_scores > 1 THEN 'repeated' END AS problem"""
+    problems = join_within(lines, scores, ["position"], how="full").selectExpr("*", problem)
+    return traced(problems.where("problem IS NOT NULL"), origins).selectExpr(
+        "position AS id", "problem", "nvl(n_scores, 0) AS n_scores", "file_name", "line_no"
+    )
 
 
 def export_feed_vectors(

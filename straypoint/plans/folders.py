@@ -27,3 +27,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing the folder."""
     return exists(spark, f"{folder}/_SUCCESS")
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A hash of the names, sizes and times of all files in or below a folder."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    total = "hex(nvl(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(total).first()[0]
+
+
+def mark(spark: SparkSession, folder: str, run: str) -> None:
+    """Record in a finished folder which run wrote it; overwriting the folder undoes that."""
+    file_system, location = resolve(spark, f"{folder}/_RUN_{run}")
+    file_system.create(location).close()
+
+
+def is_marked(spark: SparkSession, folder: str, run: str) -> bool:
+    return is_complete(spark, folder) and exists(spark, f"{folder}/_RUN_{run}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.vectors import all_finite
-from straypoint.sources.text import NUMBER, keep_parsed, read_lines, write_lines
+from straypoint.sources.text import NUMBER, keep_parsed, read_lines, traced, write_lines
 
 LINE_CLASSES = ("blank", "wrong_width", "not_numeric", "not_finite", "valid")
 INVALID_POLICIES = ("quarantine", "drop", "error")
@@ -50,8 +50,8 @@ def valid_points(classified: DataFrame) -> DataFrame:
     return keep_parsed(classified.selectExpr("position AS id", "features"), all_finite("features"))
 
 
-def refused_lines(classified: DataFrame) -> DataFrame:
-    refused = classified.where("line_class != 'valid'")
+def refused_lines(classified: DataFrame, origins: DataFrame | None = None) -> DataFrame:
+    refused = traced(classified.where("line_class != 'valid'"), origins)
     return refused.select("file_name", "line_no", "line_text", "line_class")
 
 
@@ -61,14 +61,19 @@ def read_points(
     dims: int = 2,
     on_invalid: str = "error",
     quarantine_dir: str | None = None,
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """``id, features`` of a folder of point files.
 
     A point's id is its line's position over all files. Refused lines use up an id too, so that
     ids can always be traced back to lines.
+
+    Args:
+        origins: for files that were merged from others, the ``file_name`` and ``line_no`` under
+            which to report each ``position``.
     """
     classified = classify_point_lines(read_lines(spark, folder), dims)
-    handle_invalid(refused_lines(classified), on_invalid, quarantine_dir)
+    handle_invalid(refused_lines(classified, origins), on_invalid, quarantine_dir)
     return valid_points(classified)
 
 

@@ -37,6 +37,7 @@ SCHEMAS = {
         " n_points bigint"
     ),
     "view_boxes": "box_id bigint, x_min double, x_max double, y_min double, y_max double",
+    "weighted_points": "site_id bigint, x double, y double, weight bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from straypoint.plans.folders import list_names
-from straypoint.plans.joins import lookup
+from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import default_partitions
 from straypoint.plans.scratch import materialize
 
@@ -25,7 +25,11 @@ PATH_WIDTH = 64
 
 
 def scan_lines(
-    spark: SparkSession, folder: str, partitioned_by: str | None = None, only: Column | None = None
+    spark: SparkSession,
+    folder: str,
+    partitioned_by: str | None = None,
+    only: Column | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
     """``file_name, line_no, line_text`` of every line of every file in a folder.
 
@@ -34,13 +38,14 @@ def scan_lines(
     Args:
         partitioned_by: name and type of a column given by subfolders ``<name>=<value>``.
         only: a condition on that column that picks the subfolders to read.
+        recursive: read all subfolders, whatever their names.
     """
     schema = f"value string, {partitioned_by}" if partitioned_by else "value string"
     if partitioned_by and list_names(spark, folder) == ["_SUCCESS"]:
         metadata = "_metadata struct<file_path string, file_block_start bigint>"
         files = spark.createDataFrame([], f"{schema}, {metadata}")
     else:
-        files = spark.read.schema(schema).text(folder)
+        files = spark.read.schema(schema).text(folder, recursiveFileLookup=recursive)
     if only is not None:
         files = files.where(only)
     return files.select(
@@ -84,6 +89,14 @@ def read_lines(spark: SparkSession, folder: str, partitioned_by: str | None = No
     )
 
 
+def traced(lines: DataFrame, origins: DataFrame | None) -> DataFrame:
+    """With the ``file_name`` and ``line_no`` that ``origins`` gives each line's ``position``."""
+    if origins is None:
+        return lines
+    places = origins.select("position", "file_name", "line_no")
+    return join_within(lines.drop("file_name", "line_no"), places, ["position"], how="left")
+
+
 def keep_parsed(parsed: DataFrame, condition: Column) -> DataFrame:
     """Filter on parsed columns. A plain filter would be pushed down and repeat the parsing."""
     return parsed.select(F.inline(F.when(condition, F.array(F.struct(*parsed.columns)))))

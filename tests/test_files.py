@@ -5,7 +5,7 @@ import math
 import pytest
 
 from straypoint.__main__ import main
-from straypoint.jobs import neighbor_files, point_files, score_files
+from straypoint.jobs import neighbor_files, point_files, score_files, scoring
 from straypoint.sources.neighbor_files import read_neighbor_lists, write_neighbor_lists
 from straypoint.sources.point_files import read_points, write_points
 from straypoint.sources.score_files import read_scores, write_scores
@@ -142,3 +142,48 @@ def test_scoring_resumes_from_shards_and_keeps_finished_stages(spark, tmp_path):
     assert values(second, "lof") == pytest.approx([*LOF, None, None])
     kept = [stage for stage in before if before[stage] == set((output / stage).glob("part-*"))]
     assert kept == ["edges", "lrd"]
+
+    other_k = neighbor_files.resume_scoring(spark, lists_dir, str(output), k=1)
+    assert values(other_k, "lof")[:5] == pytest.approx([1, 1, 2, 2, 13 / 4])
+    write_files(tmp_path / "lists", {"west/1": ["9[(5,1)]"]})
+    more_input = neighbor_files.resume_scoring(spark, lists_dir, str(output), k=1)
+    assert values(more_input, "lof")[5:] == pytest.approx([1, 2, 1])
+
+
+def test_folders_are_validated_indexed_and_audited(spark, points_dir, tmp_path):
+    report = point_files.validate_point_folder(spark, points_dir, str(tmp_path))
+    assert values(report, "first_bad_line", "file_name") == [0, 1]
+    refused = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert values(refused, "line_text", "file_name") == ["x,y", "1,NaN"]
+
+    indexed = point_files.index_point_folder(spark, points_dir, str(tmp_path))
+    assert values(indexed, "line_no") == [1, 2, 3, 0, 2]
+    assert lines_of(tmp_path / "indexed")[-1] == "6,20.0,0.0"
+
+    lists_dir = write_files(tmp_path / "lists", {"east/0": ["0[(1,2),(7,1)]", "", "1[(0,", "1[]"]})
+    assert neighbor_files.audit_neighbor_folder(spark, lists_dir).first()[1:] == (1, 2, 1, 1, 2, 1)
+
+
+def test_a_run_is_reconciled_with_its_input(spark, points_dir, tmp_path):
+    files = {"0": ["0,1", "1,1.5", "2,NaN", "3,1"], "1": ["(2,NaN)", "3,2", "6,1", "7,1"]}
+    scores_dir = write_files(tmp_path / "run", files)
+    problems = point_files.reconcile_run_folders(spark, points_dir, scores_dir)
+    assert sorted(problems.select("id", "problem", "n_scores", "line_no").collect()) == [
+        (0, "not_a_point", 1, 0),
+        (2, "repeated", 2, 2),
+        (3, "conflicting", 2, 3),
+        (4, "unscored", 0, 0),
+        (7, "no_line", 1, None),
+    ]
+
+
+def test_vectors_that_are_not_finite_are_set_aside_or_refused(spark, tmp_path, tiny_limits):
+    rows = as_points(spark, [0] * 200 + [1, math.inf])
+    with pytest.raises(ValueError, match="not a valid point"):
+        scoring.score_vectors(rows, str(tmp_path), on_invalid="error")
+    assert scoring.score_vectors(rows, str(tmp_path)).count() == 201
+    assert spark.read.parquet(f"{tmp_path}/quarantine").collect() == [(201, [math.inf])]
+    # Even a hub has a single line, with itself first and the farthest last.
+    reverse = dict(line.split("[") for line in lines_of(tmp_path / "reverse"))
+    assert len(reverse) == len(lines_of(tmp_path / "reverse")) == 201
+    assert reverse["1"].startswith("(1,0.0),(0,0.0),") and reverse["1"].endswith(",(200,1.0)]")
