@@ -4,14 +4,27 @@ import sys
 
 from pyspark import cloudpickle
 
-from straypoint.functions.vectors import assemble_features
+from straypoint.functions.vectors import (
+    assemble_features,
+    cosine_distance,
+    euclidean_distance,
+    jaccard_distance,
+    manhattan_distance,
+)
 from straypoint.operators.angles import abod
 from straypoint.operators.decisions import flag_contamination, is_outlier, rank_and_flag
 from straypoint.operators.jaccard import jaccard_lof, jaccard_neighbors
-from straypoint.operators.locations import lof_by_location, lof_with_ties
+from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
 from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
-from straypoint.operators.neighbors import knn_join, neighbor_lists, reverse_lists, to_edges
+from straypoint.operators.neighbors import (
+    distances_to,
+    knn_join,
+    neighbor_lists,
+    reverse_lists,
+    to_edges,
+)
 from straypoint.operators.novelty import NoveltyModel
+from straypoint.operators.surroundings import inspect_surroundings
 from straypoint.session import get_session
 from straypoint.sources.point_files import read_points, write_points
 
@@ -21,9 +34,14 @@ __all__ = [
     "abod",
     "assemble_features",
     "attach_lof",
+    "cosine_distance",
+    "distances_to",
+    "euclidean_distance",
     "flag_contamination",
     "get_session",
+    "inspect_surroundings",
     "is_outlier",
+    "jaccard_distance",
     "jaccard_lof",
     "jaccard_neighbors",
     "knn_join",
@@ -31,11 +49,13 @@ __all__ = [
     "lof_by_location",
     "lof_sweep",
     "lof_with_ties",
+    "manhattan_distance",
     "neighbor_lists",
     "rank_and_flag",
     "read_points",
     "reverse_lists",
     "to_edges",
+    "weighted_lof",
     "write_points",
 ]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from straypoint.jobs import sql
 from straypoint.operators.locations import Locations, distinct_locations, edges_with_ties
 from straypoint.operators.lof import DEFAULT_K, densities, with_neighbor_lrd, with_reach_dist
 from straypoint.operators.neighbors import (
+    distances_to,
     knn_join,
     neighbor_lists,
     reverse_lists,
@@ -24,12 +27,11 @@ from straypoint.sources.tables import Tables
 TARGETS = ((10.0, 10.0), (100.0, 100.0), (50.0, 50.0), (110.0, 5.0), (5.0, 100.0))
 
 
-def target_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distance from each of the ``TARGETS`` to every point, in one scan without a join."""
-    offsets = ((F.col("x") - x, F.col("y") - y) for x, y in TARGETS)
-    distances = F.array(*(F.sqrt(dx * dx + dy * dy) for dx, dy in offsets))
-    points = Tables(spark, tables_dir).points()
-    measured = points.select("id", F.posexplode(distances).alias("target_no", "dist"))
+def target_distances(
+    spark: SparkSession, tables_dir: str, *, targets: Sequence[Sequence[float]] = TARGETS
+) -> DataFrame:
+    """The distance from each of a few targets to every point, in one scan without a join."""
+    measured = distances_to(Tables(spark, tables_dir).points(), targets)
     return measured.selectExpr("target_no", "id AS point_id", "dist")
 
 

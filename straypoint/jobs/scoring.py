@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from straypoint.operators.decisions import (
     rank_and_flag,
 )
 from straypoint.operators.evaluation import latest_labels
-from straypoint.operators.locations import lof_by_location, lof_with_ties
+from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
 from straypoint.operators.lof import (
     DEFAULT_K,
     SMOOTHING,
@@ -38,11 +40,12 @@ from straypoint.operators.lof import (
 )
 from straypoint.operators.search import check_k
 from straypoint.operators.summaries import in_region
+from straypoint.operators.surroundings import inspect_surroundings
 from straypoint.plans.joins import join_within
 from straypoint.plans.ordering import top_rows
 from straypoint.plans.scratch import new_folder
 from straypoint.sources.point_files import handle_invalid
-from straypoint.sources.tables import Tables
+from straypoint.sources.tables import Tables, plane_points
 
 # The neighbour counts that are commonly compared.
 USUAL_KS = (3, 5, 20, 50)
@@ -54,9 +57,6 @@ REGIONS = {
     "middle": {"x_min": 30, "x_max": 70},
 }
 
-# By Hoeffding's bound, a share from this many points is off by 0.01 once in 10,000 runs.
-ESTIMATE_SAMPLE_SIZE = 50_000
-
 
 def score_vectors(
     rows: DataFrame, output_dir: str, k: int = 3, on_invalid: str = "quarantine"
@@ -85,12 +85,18 @@ def lof_scores(
 def score_table_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The parts catalogue, scored by size and price."""
     parts = Tables(spark, tables_dir).read("part")
-    return attach_lof(parts, "p_partkey", include=["p_size", "p_retailprice"])
+    return attach_lof(parts, "p_partkey", ["p_size", "p_retailprice"], decimals=SCORE_DECIMALS)
 
 
-def inspect_score_regions(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
-    """The points in the ``REGIONS``, with the scores they have among all points."""
-    region = F.coalesce(*(F.when(in_region(**bounds), name) for name, bounds in REGIONS.items()))
+def inspect_score_regions(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = DEFAULT_K,
+    *,
+    regions: Mapping[str, Mapping[str, float]] = REGIONS,
+) -> DataFrame:
+    """The points in the named regions, with the scores they have among all points."""
+    region = F.coalesce(*(F.when(in_region(**bounds), name) for name, bounds in regions.items()))
     return (
         local_outlier_factor(Tables(spark, tables_dir).points(), k)
         .select(F.col("id").alias("point_id"), region.alias("region_name"), "x", "y", "lof")
@@ -98,6 +104,15 @@ def inspect_score_regions(spark: SparkSession, tables_dir: str, k: int = DEFAULT
     )
 
 
+def inspect_target_surroundings(
+    spark: SparkSession, tables_dir: str, radius: float = 1.0, k: int = DEFAULT_K
+) -> DataFrame:
+    """For each probe, the points and outliers within a radius, and the worst of them."""
+    tables = Tables(spark, tables_dir)
+    report = inspect_surroundings(tables.bare_points(), tables.probes(), radius, k)
+    return report.withColumnsRenamed({"id": "probe_id", "top_id": "top_point_id"})
+
+
 def predict_contamination(
     spark: SparkSession, tables_dir: str, k: int = 5, contamination: float = 0.1
 ) -> DataFrame:
@@ -131,6 +146,13 @@ def lof_distinct_locations(spark: SparkSession, tables_dir: str, k: int = 20) ->
     return scores.selectExpr("id AS point_id", "location_id", "n_copies", "lof")
 
 
+def lof_with_weights(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Scores of pre-aggregated rows, equal to those of all the copies that they stand for."""
+    sites = plane_points(Tables(spark, tables_dir).read("weighted_points"), "site_id")
+    scores = weighted_lof(sites, k=k)
+    return scores.selectExpr("id AS site_id", "weight", "k_distance", "lrd", "lof")
+
+
 def lof_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores at all ``USUAL_KS``, to see which outliers don't depend on that choice."""
     return (
@@ -171,14 +193,11 @@ def rank_lof_and_abod(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 
 
 def estimate_outlier_share(
-    spark: SparkSession,
-    tables_dir: str,
-    k: int = DEFAULT_K,
-    sample_size: int = ESTIMATE_SAMPLE_SIZE,
+    spark: SparkSession, tables_dir: str, k: int = DEFAULT_K, error: float = 0.01
 ) -> DataFrame:
-    """The share of points that each usual threshold would flag, before paying for a full run."""
+    """The share of points that each usual threshold would flag, within ``error``, from a sample."""
     points = Tables(spark, tables_dir).bare_points()
-    scores, n_points = lof_of_sample(points, k, sample_size, SMOOTHING)
+    scores, n_points = lof_of_sample(points, k, error, SMOOTHING)
     rules = {
         f"at_least_{LISTING_THRESHOLD}": exceeds("lof", LISTING_THRESHOLD, inclusive=True),
         f"above_{MANUAL_THRESHOLD}": exceeds("lof", MANUAL_THRESHOLD),
@@ -213,6 +232,24 @@ SELECT id AS point_id, CASE
     WHEN x > 30 AND x < 70 THEN 'middle' END AS region_name, x, y, lof
 FROM {sql.scores(sql.POINTS, 50)} WHERE region_name IS NOT NULL"""
 
+INSPECT_TARGET_SURROUNDINGS_SQL = f"""
+SELECT a.id AS probe_id, count(b.id) AS n_points, count(*) FILTER (ranked > 1.5) AS n_outliers,
+    first(lof ORDER BY ranked DESC, b.id) FILTER (ranked IS NOT NULL) AS max_lof,
+    first(b.id ORDER BY ranked DESC, b.id) FILTER (ranked IS NOT NULL) AS top_point_id
+FROM {sql.PROBES} a
+LEFT JOIN (SELECT *, if(isnan(lof), NULL, round(lof, 9)) ranked FROM {sql.scores(sql.POINTS, 50)}) b
+    ON {sql.EUCLIDEAN} < 1
+GROUP BY a.id"""
+
+# More than 51 copies of a position change no score.
+_COPIES = """(
+    SELECT 0 AS grp, row_number() OVER (ORDER BY site_id, copy) AS id, [x, y] AS features, *
+    FROM (SELECT *, unnest(range(least(weight, 51))) AS copy FROM weighted_points WHERE weight >= 1)
+    WHERE isfinite(x) AND isfinite(y))"""
+
+LOF_WITH_WEIGHTS_SQL = f"""
+SELECT site_id, weight, k_distance, lrd, lof FROM {sql.scores(_COPIES, 50)} WHERE copy = 0"""
+
 PREDICT_CONTAMINATION_SQL = f"""
 SELECT id AS point_id, x, y, -lof AS negative_outlier_factor,
     if(round(lof, 9) > round(quantile_cont(lof, 0.9) OVER (), 9), -1, 1) AS prediction,

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import SCORE_DECIMALS
+from straypoint.kernels.columns import with_columns
 from straypoint.plans.joins import lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import with_position, with_running_sums
@@ -41,13 +42,14 @@ def fit_isotonic(labelled: DataFrame) -> DataFrame:
 
 
 def _pool_violators(block: pa.Table) -> pa.Table:
-    steps = []
-    for step in block.sort_by("score").to_pylist():
-        while steps and steps[-1]["n_true"] * step["n"] >= step["n_true"] * steps[-1]["n"]:
-            lower = steps.pop()
-            step = lower | {name: lower[name] + step[name] for name in ("n_true", "n")}
-        steps.append(step)
-    return pa.Table.from_pylist(steps, block.schema)
+    """Pool every run of steps whose rate does not rise, all runs at once, until none is left."""
+    block = block.sort_by("score")
+    first, n_true, n = np.arange(len(block)), block["n_true"].to_numpy(), block["n"].to_numpy()
+    while not (rises := np.diff(n_true / n, prepend=-1) > 0).all():
+        starts = np.flatnonzero(rises)
+        first = first[starts]
+        n_true, n = np.add.reduceat(n_true, starts), np.add.reduceat(n, starts)
+    return with_columns(block.take(first), ["block", "score"], n_true=n_true, n=n)
 
 
 def apply_steps(scores: DataFrame, steps: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straypoint.operators.lof import local_outlier_factor, score_edges
+from straypoint.operators.lof import DEFAULT_K, local_outlier_factor, score_edges
 from straypoint.operators.neighbors import neighbor_lists, to_edges, with_self
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import max_partitions
@@ -92,6 +92,28 @@ def lof_with_ties(points: DataFrame, k: int, ties: str = "include", eps: float =
     return locations.hand_to_copies(scores).fillna({"n_neighbors": 0})
 
 
+def weighted_lof(
+    points: DataFrame, weight: str = "weight", k: int = DEFAULT_K, eps: float = 0.0
+) -> DataFrame:
+    """Score rows that each stand for ``weight`` copies, as if all those copies were there.
+
+    Replaces ``features`` by ``k_distance``, ``lrd`` and ``lof``. Rows whose weight is null or below
+    1 are left out. The work does not depend on the weights.
+    """
+    points = points.where(F.col(weight) >= 1)
+    copies = F.least(F.col(weight), F.lit(k + 1)).cast("long").alias("copies")
+    lists = neighbor_lists(points.select("id", "features", copies), k, fetch=["copies"])
+    lists = with_self(lists).withColumn("copies", F.expr("array(copies - 1) || neighbor_copies"))
+    nearer = F.sum("copies").over(Window.partitionBy("id").orderBy("rank")) - F.col("copies")
+    edges = (
+        lists.selectExpr("*", "posexplode(neighbor_ids) AS (rank, neighbor_id)")
+        .selectExpr("id", "neighbor_id", "rank", "distances[rank] dist", "copies[rank] copies")
+        .select("id", "neighbor_id", "dist", F.least("copies", k - nearer).alias("weight"))
+    )
+    scores = score_edges(materialize(edges.where("weight > 0")), eps=eps).drop("n_neighbors")
+    return join_within(points.drop("features"), scores, ["id"], how="left")
+
+
 def edges_with_ties(points: DataFrame, k: int, ties: str = "include") -> DataFrame:
     """Tied neighbourhoods spelled out point by point.
 

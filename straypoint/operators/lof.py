@@ -18,8 +18,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from straypoint.functions.numbers import SCORE_DECIMALS, ratio
+from straypoint.functions.numbers import ratio
 from straypoint.functions.vectors import all_finite, assemble_features
 from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
@@ -27,6 +28,7 @@ from straypoint.operators.cells import CellIndex
 from straypoint.operators.neighbors import to_edges
 from straypoint.operators.search import Search, check_k, prepare
 from straypoint.plans.joins import join_within, lookup
+from straypoint.plans.ordering import with_position
 from straypoint.plans.scratch import materialize, materialize_counted
 
 # The usual neighbour count, and the usual addition to a mean reachability distance.
@@ -69,22 +71,35 @@ def local_outlier_factor(
 
 def attach_lof(
     rows: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     include: Sequence[str] | None = None,
     exclude: Sequence[str] = (),
     k: int = DEFAULT_K,
+    *,
+    eps: float = 0.0,
+    decimals: int | None = None,
 ) -> DataFrame:
     """Any table with the column ``lof`` added; null for rows whose features are not finite.
 
-    The features are the columns ``include``, or else all numeric ones except ``exclude``. The
-    unique integer ``key`` is never a feature. Columns such as prices put many points at equal
-    distances, so distances are compared after rounding.
+    The features are the columns ``include``, or else all numeric ones except ``exclude``.
+
+    Args:
+        key: one or more columns of any orderable type that tell the rows apart. They are never
+            features, and lower keys win ties.
+        decimals: choose neighbours by rounded distances, for columns such as prices, which put
+            many points at distances that are equal but for their last bits.
     """
-    features = assemble_features(rows, include, [key, *exclude]).alias("features")
-    points = rows.select(F.col(key).alias("id"), features).where(all_finite("features"))
-    scores = local_outlier_factor(points, k, decimals=SCORE_DECIMALS)
-    scored = join_within(rows, scores.select(F.col("id").alias(key), "lof"), [key], how="left")
-    return scored.select(*rows.columns, "lof")
+    keys = [key] if isinstance(key, str) else list(key)
+    features = assemble_features(rows, include, [*keys, *exclude]).alias("features")
+    packed = rows.select(F.struct("*").alias("row"), F.struct(*keys).alias("key"), features)
+    if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType):
+        numbered = packed.withColumn("id", F.col("key")[keys[0]].cast("long"))
+    else:
+        numbered = materialize(with_position(packed, ["key"]).withColumnRenamed("position", "id"))
+    points = numbered.select("id", "features").where(all_finite("features"))
+    scores = local_outlier_factor(points, k, eps=eps, decimals=decimals).select("id", "lof")
+    own = [F.col("row")[name].alias(name) for name in rows.columns if name != "lof"]
+    return join_within(numbered, scores, ["id"], how="left").select(*own, "lof")
 
 
 def lof_sweep(

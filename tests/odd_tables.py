@@ -20,10 +20,13 @@ from straypoint.sources.tables import SCHEMAS
 NAN, INF = math.nan, math.inf
 START = datetime.datetime(1969, 12, 30, tzinfo=datetime.UTC)
 NOT_POSITIONS = [(None, 1.0), (2.0, None), (NAN, 3.0), (4.0, INF), (-INF, -INF)]
-PART_SCHEMA = (
-    "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,"
-    " p_retailprice double"
-)
+ALL_SCHEMAS = SCHEMAS | {
+    "part": (
+        "p_partkey bigint, p_name string, p_brand string, p_type string, p_size int,"
+        " p_retailprice double"
+    ),
+    "events": "event_id bigint, user_id bigint, event_type string, value double",
+}
 
 ODD_POINT_LINES = [
     *("", "   ", "x,y", "1,2,3", "7", "1;2", "1,,2", ",", '"1","2"', "1\t,2", "1d,2", "0x10,2"),
@@ -46,7 +49,7 @@ ODD_NEIGHBOR_LINES = [
 def write_tables(folder: Path, limit: int | None = None) -> str:
     """Write all tables, each cut to its first ``limit`` rows. Needs an active Spark session."""
     for name, rows in _build(random.Random(7)).items():
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name, PART_SCHEMA)))
+        schema = to_arrow_schema(StructType.fromDDL(ALL_SCHEMAS[name]))
         rows = rows[:limit]
         random.Random(name).shuffle(rows)
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
@@ -104,6 +107,11 @@ def _build(rng: random.Random) -> dict[str, list[tuple]]:
             (n, f"part {n}", "brand", None, n % 4 or None, 900 + n % 70 / 10 if n % 31 else NAN)
             for n in range(1, 300)
         ],
+        "events": _events(rng),
+        "weighted_points": [
+            (site_id, *at, rng.choice([*[1] * 30, 2, 2, 3, 7, 49, 50, 51, 2**62, 0, -1, None]))
+            for site_id, at in enumerate(_positions(rng, 150) + NOT_POSITIONS)
+        ],
     }
 
 
@@ -202,6 +210,13 @@ def _feed_vectors(rng: random.Random) -> list[tuple]:
     return rows + rows[::25]
 
 
+def _events(rng: random.Random) -> list[tuple]:
+    kinds, values = ["view", "View", "view ", "é", "", None], [0.25, 1.5, 8.0, 40.0, NAN, INF, None]
+    users = [None, *range(1, 40)]
+    rows = [(n // 2, *map(rng.choice, (users, kinds, values))) for n in range(600)]
+    return rows + rows[::7] + [(1000 + n, 7, "view", 1.5) for n in range(300)]
+
+
 def _tag_sets(rng: random.Random) -> list[tuple]:
     families = [[f"{family}{n}" for n in range(12)] for family in "abc"]
     sets = [rng.sample(rng.choice(families), rng.randrange(2, 9)) for _ in range(120)]

@@ -7,9 +7,10 @@ from numpy.testing import assert_allclose
 from straypoint.jobs.clusters import peel_outliers
 from straypoint.jobs.embeddings import top_embedding_outliers
 from straypoint.operators.angles import abod
-from straypoint.operators.changes import peel, rescore_changes, score_with_lists
-from straypoint.operators.locations import lof_by_location, lof_with_ties
-from straypoint.operators.lof import SMOOTHING, local_outlier_factor, lof_sweep
+from straypoint.operators.changes import neighborhood_reach, peel, rescore_changes, score_with_lists
+from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
+from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
+from straypoint.operators.stored_cells import StoredCells
 from straypoint.plans.scratch import materialize
 from straypoint.sources.tables import Tables
 from tests import brute_force
@@ -117,12 +118,36 @@ def test_peeling_stops_after_the_last_allowed_pass(spark, odd_tables):
 
 def test_a_few_changes_touch_few_rows_and_equal_a_fresh_scoring(spark):
     positions = np.vstack([np.random.default_rng(1).integers(0, 60, (697, 3)), [[9, 9, 9]] * 3])
-    scored = materialize(score_with_lists(as_points(spark, positions), 3, SMOOTHING))
+    points = as_points(spark, positions)
+    with session_settings(spark, {"spark.straypoint.cell_rows": "20"}):
+        cells = StoredCells.cut(points, 3)
+    scored = materialize(score_with_lists(points, cells, 3, SMOOTHING))
+    cells = cells.measured(scored, neighborhood_reach(3), None)
     changes = {5: None, 6: [30.0, 30.0, 30.0], 700: [9.0, 9.0, 9.0], 701: [900.0] * 3, 999: None}
+    emptied = scored.where("cell = 0").collect()
+    changes |= {row.id: None for row in emptied}
+    changes[702] = [value + 0.5 for value in emptied[0].features]
     as_rows = spark.createDataFrame(list(changes.items()), "id bigint, features array<double>")
-    rescored = {row.id: row.lof for row in rescore_changes(scored, as_rows, 3, SMOOTHING).collect()}
+    rescored, _ = rescore_changes(scored, as_rows, cells, 3, SMOOTHING)
+    rescored = {row.id: row.lof for row in rescored.collect()}
 
     final = {n: at for n, at in (dict(enumerate(positions)) | changes).items() if at is not None}
     scores = dict(enumerate(values(scored, "lof"))) | rescored
     assert len(rescored) < 250 and set(rescored) <= set(final)
     assert_allclose([scores[n] for n in final], brute_force.lof(list(final.values()), 3, SMOOTHING))
+
+
+def test_scores_attach_to_textual_keys_at_any_scale(spark):
+    named = zip(["b", "a", None, "é", "B"], [x * 1e-10 for x in (0, 1, 3, 7, 20)])
+    rows = spark.createDataFrame([*named, ("gap", None)], "id string, features double")
+    scores = attach_lof(rows, "id", k=2)
+    assert values(scores, "id", "features") == ["b", "a", None, "é", "B", "gap"]
+    expected = [11 / 12, 6 / 5, 11 / 12, 11 / 6, 9 / 2, None]
+    assert values(scores, "lof", "features") == pytest.approx(expected)
+
+
+def test_weights_count_like_copies(spark):
+    positions, weights = np.array([[0.0], [1], [3], [7], [20]]), [2, 1, 3, 1, 2]
+    rows = as_points(spark, positions).selectExpr("*", f"array{tuple(weights)}[id] AS n")
+    expected = brute_force.lof(positions.repeat(weights, axis=0), 3)[np.cumsum(weights) - 1]
+    assert_allclose(values(weighted_lof(rows, "n", k=3), "lof"), expected)

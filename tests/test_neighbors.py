@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from straypoint import distances_to, inspect_surroundings
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.locations import edges_with_ties
 from straypoint.operators.neighbors import knn_join, neighbor_lists, reverse_lists
@@ -79,7 +80,7 @@ def test_a_hubs_reverse_list_can_stay_in_parts(spark, tiny_limits):
         "id", "array(if(id = 0, 1L, 0L)) AS neighbor_ids", "array(1d) AS distances"
     )
     assert values(reverse_lists(lists), "neighbor_ids")[:3] == [list(range(1, 300)), [0], []]
-    parts = values(reverse_lists(lists, whole=False).where("id = 0"), "neighbor_ids")
+    parts = values(reverse_lists(lists, split_at=50).where("id = 0"), "neighbor_ids")
     assert sorted(sum(parts, [])) == list(range(1, 300))
     assert max(map(len, parts)) < 100
 
@@ -103,3 +104,28 @@ def test_a_column_that_the_search_would_overwrite_is_refused(spark):
 def test_queries_of_another_dimension_are_refused(spark):
     with pytest.raises(Exception, match="as many features"):
         knn_join(as_points(spark, [0]), as_points(spark, [(0, 0), (1, 1)]), 1)
+
+
+@pytest.mark.parametrize("ties", ["first", "include"])
+def test_findings_from_many_cells_are_merged_a_few_at_a_time(spark, tiny_limits, monkeypatch, ties):
+    monkeypatch.setattr("straypoint.operators.search.LISTS_MERGED_AT_ONCE", 3)
+    positions = np.random.default_rng(0).integers(0, 2, (400, 40))
+    lists = neighbor_lists(as_points(spark, positions), 5, ties=ties)
+    expected = brute_force.neighbors(brute_force.distance_matrix(positions, positions), 5, ties)
+    assert values(lists, "neighbor_ids") == [near.tolist() for near in expected]
+
+
+def test_distances_to_targets_of_any_dimension(spark):
+    measured = distances_to(as_points(spark, [(1, 2, 2)]), [(0, 0, 0), (1, -1, 6), (1, 2)])
+    assert values(measured, "dist", "target_no") == [3, 5, None]
+
+
+def test_surroundings_equal_brute_force(spark, tiny_limits):
+    positions, targets = np.split(np.random.default_rng(0).integers(0, 9, (560, 3)), [500])
+    points = as_points(spark, positions)
+    report = inspect_surroundings(points, as_points(spark, 2 * targets), radius=5, k=6)
+    inside = brute_force.distance_matrix(2 * targets, positions) < 5
+    lof = brute_force.lof(positions, 6).round(9)
+    assert values(report, "n_points") == inside.sum(axis=1).tolist()
+    worst = [(lof * row).argmax() if row.any() else None for row in inside]
+    assert values(report, "top_id") == worst
