@@ -19,13 +19,10 @@ def with_component_id(nodes: Table, roots: Table) -> DataFrame:
     """The nodes that have a link or several ``n_rows``, with the least ``id`` in their group."""
     rooted = roots.joined_to(nodes.rows, "node", how="left")
     least = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("least_id"))
+    grouped = rooted.where("root IS NOT NULL OR n_rows > 1")
     return (
         Table(least, nodes.n_rows, 2)
-        .joined_to(
-            rooted.where("root IS NOT NULL OR n_rows > 1").withColumn("root", F.nvl("root", "node")),
-            "root",
-            how="left",
-        )
+        .joined_to(grouped.withColumn("root", F.nvl("root", "node")), "root", how="left")
         .withColumn("component_id", F.nvl("least_id", "id"))
         .drop("root", "least_id")
     )

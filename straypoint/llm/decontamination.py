@@ -105,7 +105,7 @@ class Matcher:
         passages = self._passages(texts, _bloom_filter(seeds))
         aligned = self._aligned(passages, seeds, items)
         usual = f"greatest({self.chance_words}, least({self.share} * n_words, {self.sure_words}))"
-        best = F.expr("min(struct(-points / n_words AS lead, item_id, start_word, end_word)) AS best")
+        best = F.expr("min(struct(-points / n_words AS lead, item_id, start_word, end_word)) best")
         return (
             aligned.where(f"points >= {MATCH} * least(n_words, {usual})")
             .groupBy("id_hash", "text_hash")
@@ -217,7 +217,7 @@ class Matcher:
         def align_all(passages: pa.Array, items: pa.Array) -> pa.Array:
             pairs = zip(passages, items)
             found = [align(one.values.to_numpy(), other.values.to_numpy()) for one, other in pairs]
-            return pa.array(found, pa.struct([(name, pa.int64()) for name in ("points", "start", "end")]))
+            return pa.StructArray.from_arrays(list(np.array(found).T), ["points", "start", "end"])
 
         pairs = (
             seeds.joined_to(passages.rows.select(*PASSAGE, F.inline("hits")), "seed")
@@ -232,7 +232,8 @@ class Matcher:
         excerpts = (
             passages.select(*PASSAGE, "words")
             .joined_to(pairs, *PASSAGE)
-            .selectExpr(*PASSAGE, "item", "skipped", "slice(words, skipped + 1, until - skipped) AS part")
+            .withColumn("part", F.expr("slice(words, skipped + 1, until - skipped)"))
+            .drop("words")
         )
         return (
             items.joined_to(excerpts, "item")

@@ -4,7 +4,7 @@
 2. Nodes within half the threshold angle of their cell's leader form a *core*. By the triangle
    inequality they are all linked, so their links are counted without comparing them.
 3. Other nodes that meet in a cell are compared by cosine, in tiles of bounded size. A pair counts
-   only in the first cell in which it meets, so tasks return counts and a spanning forest, not pairs.
+   only in the first cell in which it meets, so tasks return counts and a forest, not pairs.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ def _cell_members(nodes: Table, hasher: LatticeHash) -> DataFrame:
     entries = entries.withColumn("is_home", F.col("slot") % (1 + hasher.probes) == 0)
     shared = (
         entries.groupBy("cell")
-        .agg(F.count("*").alias("n"), F.expr("min_by(node, if(is_home, content_a, NULL)) AS leader"))
+        .agg(F.expr("count(*) AS n"), F.expr("min_by(node, if(is_home, content_a, NULL)) leader"))
         .where("n > 1 AND leader IS NOT NULL")
     )
     members = Table.of(shared.drop("n")).joined_to(entries, "cell")
@@ -168,10 +168,11 @@ def _cores(members: DataFrame, nodes: Table, threshold: float) -> DataFrame:
 
     pairs = members.where("is_home").select("node", "leader").distinct()
     pairs = nodes.select("node", "n_rows", "vector").joined_to(pairs, "node")
-    pairs = nodes.select("node AS leader", "vector AS centre", "content_a").joined_to(pairs, "leader")
+    leaders = nodes.select("node AS leader", "vector AS centre", "content_a")
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     return (
-        pairs.selectExpr("*", f"{dot('vector', 'vector')} AS vv", f"{dot('centre', 'centre')} AS cc")
+        leaders.joined_to(pairs, "leader")
+        .selectExpr("*", f"{dot('vector', 'vector')} AS vv", f"{dot('centre', 'centre')} AS cc")
         # Vectors so large or small that these sums lose precision are left to the comparison.
         .where("vv BETWEEN 1e-100 AND 1e100 AND cc BETWEEN 1e-100 AND 1e100")
         .where(F.expr(dot("vector", "centre")) >= half_angle_cosine * F.expr("sqrt(vv * cc)"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ class Table:
     def of(cls, rows: DataFrame, extra_bytes: str = "0", path: str | None = None) -> Table:
         """``extra_bytes`` is an expression for the size of a row's strings and arrays."""
         size = Observation()
-        measured = rows.observe(size, F.expr("count(*) AS n"), F.expr(f"avg({extra_bytes}) AS extra"))
+        measured = rows.observe(size, F.expr("count(*) n"), F.expr(f"avg({extra_bytes}) extra"))
         stored = store(rows.sparkSession, measured, path)
-        return cls(stored, size.get["n"], len(rows.columns) + int((size.get["extra"] or 0) + 7) // 8)
+        return cls(stored, size.get["n"], len(rows.columns) + ceil((size.get["extra"] or 0) / 8))
 
     @classmethod
     def computed(

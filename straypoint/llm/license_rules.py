@@ -46,30 +46,30 @@ GAP = r"(?: \S+){0,10}?"
 # Sentences from the licences' own texts and from the notices that they ask authors to attach.
 WORDINGS = _tier(
     "wording", 60, 0.98,
-    ("0bsd", "purpose fee granted", "any purpose with or without fee is hereby granted the software"),
+    ("0bsd", "fee granted", "any purpose with or without fee is hereby granted the software"),
     ("agpl-3.0-or-later", "affero later", f"(?:gnu )?affero {GPL}{FSF} {V}3{LATER}"),
-    ("apache-2.0", "apache contributor", f"licensed to the apache software foundation{GAP} contributor"),
+    ("apache-2.0", "apache asf", "licensed to the apache software foundation asf under one"),
     ("artistic", "perl terms itself", r"under the same terms as perl(?: \d)? itself"),
     ("beerware", "beer return", "you can buy me a beer in return"),
     ("blessing", "blessing notice", "in place of a legal notice here is a blessing"),
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "neither contributors", f"neither the names? of{GAP} its contributors may be used"),
-    ("bsd-4-clause", "advertising mentioning", "all advertising materials mentioning features or use"),
+    ("bsd-3-clause", "neither endorse", f"neither the names? of{GAP} may be used to endorse"),
+    ("bsd-4-clause", "advertising mentioning", "all advertising materials mentioning features"),
     ("bsl-1.0", "organization obtaining", "to any person or organization obtaining a copy"),
     ("fsfap", "royalty medium", "are permitted in any medium without royalty provided"),
     ("gfdl", "invariant sections", "with no invariant sections (?:with )?no front cover texts"),
     ("gpl-2.0-or-later", "gnu later", f"gnu {GPL}{FSF} {V}2{LATER}"),
     ("gpl-3.0-or-later", "gnu later", f"gnu {GPL}{FSF} {V}3{LATER}"),
-    ("hpnd", "sell documentation", "modify distribute and sell this software and its documentation"),
+    ("hpnd", "sell documentation", "distribute and sell this software and its documentation"),
     ("isc", "purpose fee granted", "any purpose with or without fee is hereby granted provided"),
     ("json", "good evil software", "the software shall be used for good not evil"),
     ("lgpl-2.1-or-later", "lesser later", f"(?:gnu )?lesser {GPL}{FSF} {V}2 1{LATER}"),
     ("lgpl-3.0-or-later", "lesser later", f"(?:gnu )?lesser {GPL}{FSF} {V}3{LATER}"),
-    ("mit", "hereby obtaining", "permission is hereby granted free of charge to any person obtaining"),
+    ("mit", "hereby obtaining", "is hereby granted free of charge to any person obtaining"),
     ("mpl-2.0", "mpl distributed", "if a copy of the mpl was not distributed with this file"),
     ("ncsa", "deal restriction", "to deal with the software without restriction"),
     ("openssl", "openssl developed", "includes software developed by the openssl project"),
-    ("postgresql", "written agreement fee", "without fee and without a written agreement is hereby"),
+    ("postgresql", "agreement fee", "without fee and without a written agreement is hereby"),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("x11", "consortium name", "the name of the x consortium shall not be used"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
@@ -205,7 +205,7 @@ TITLES = _tier(
     ("afl", "academic free", f"academic free {LIC}"),
     ("agpl", "affero", f"(?:gnu )?affero (?:{GPL}|gpl)"),
     ("apache", "apache", f"apache (?:licence|software {LIC})"),
-    ("artistic", "artistic", f"(?:perl )?artistic {LIC} (?:terms|version)|under the artistic {LIC}"),
+    ("artistic", "artistic", f"(?:perl|under the) artistic {LIC}"),
     ("beerware", "beer ware", f"beer ware {LIC}"),
     ("blueoak", "blue oak", f"blue oak model {LIC}"),
     ("bsd", "bsd", f"bsd (?:style )?{LIC}d?"),
@@ -305,15 +305,15 @@ NOTICES = [
         ("no-reproduction", "part reproduced", f"no part of this{GAP} may be reproduced"),
         ("no-text-mining", "mining text", f"text and data mining{GAP} (?:prohibited|reserved)"),
         ("non-commercial", "for only", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
-        ("public-domain", "public domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+        ("public-domain", "public domain", "(?:released|placed|is) in(?:to)? the public domain"),
         ("research-only", "research only", "for (?:academic )?research (?:use|purposes) only"),
         ("some-rights-reserved", "rights reserved", "some rights reserved"),
-        ("us-government-work", "work government", "a work of the (?:united states|u s|us) government"),
+        ("us-government", "work government", "a work of the (?:united states|u ?s) government"),
     ),
     *_tier("de", 10, 0.5, ("all-rights-reserved", "vorbehalten", "alle rechte vorbehalten")),
     *_tier("es", 10, 0.5, ("all-rights-reserved", "reservados", "todos los derechos reservados")),
-    *_tier("fr", 10, 0.5, ("all-rights-reserved", "droits", "tous droits r(?:é|É|e)serv(?:é|É|e)s")),
-    *_tier("it", 10, 0.5, ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati")),
+    *_tier("fr", 10, 0.5, ("all-rights-reserved", "droits", r"tous droits r\S+serv\S+s")),
+    *_tier("it", 10, 0.5, ("all-rights-reserved", "riservati", "tutti i diritti riservati")),
     *_tier("nl", 10, 0.5, ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden")),
     *_tier("pt", 10, 0.5, ("all-rights-reserved", "direitos", "todos os direitos reservados")),
     *_tier("year", 5, 0.3, ("copyright", "copyright", r"copyright (?:c |© ?)?(?:19|20)\d\d")),

@@ -41,7 +41,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = R
     lies within a surviving one of the same; of two on the same words, the earlier rule survives.
     ``licenses`` are the survivors' labels, sorted, and ``score`` is their highest confidence.
 
-    Null and empty texts have no words, empty lists and the score 0. Repeated rows get equal results.
+    Null and empty texts have no words, empty lists and the score 0. Repeated rows fare alike.
     """
     scanner, detections_type = Scanner(rules), to_arrow_type(DataType.fromDDL(DETECTIONS))
 

@@ -1,4 +1,4 @@
-"""Remove lines that repeat earlier ones, exactly or but for one edit, with DataFrame functions only.
+"""Remove lines that repeat earlier ones, exactly or but for one edit, with DataFrame functions.
 
 Two lines are one edit apart exactly if their deletion neighbourhoods meet (Bocek et al., 2007):
 deleting the same position from both gives the same *variant*, or deleting from one gives the other.
@@ -78,7 +78,7 @@ def _repeats(texts: DataFrame, min_fuzzy_chars: int | None) -> DataFrame:
     occurrences = Table.of(lines.select(place, *digest("line", "line"), _halves())).rows
     distinct = Table.of(
         occurrences.groupBy(*LINE).agg(
-            F.min("place").alias("place"), F.count("*").alias("n"), F.first("halves").alias("halves")
+            F.min("place").alias("place"), F.expr("count(*) AS n"), F.expr("first(halves) halves")
         )
     ).rows
     repeated = Table.of(distinct.where("n > 1").selectExpr(*LINE, "place AS earliest"))
@@ -128,7 +128,7 @@ def _one_edit_after_another(lines: DataFrame) -> DataFrame:
     variants = (
         _shared(_blocks(lines), "context_a")
         .selectExpr("*", "explode(sequence(0, length(window) - cut)) AS at")
-        .withColumn("variant", F.expr("xxhash64(at, left(window, at), substr(window, at + cut + 1))"))
+        .selectExpr("*", "xxhash64(at, left(window, at), substr(window, at + cut + 1)) AS variant")
     )
     # Lines with one key differ in one character only, so the alphabet bounds their number.
     earliest = F.min(F.struct("place", "window")).over(Window.partitionBy(*CONTEXT, "variant"))

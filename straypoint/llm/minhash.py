@@ -55,9 +55,9 @@ def prefix_neighbors(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Candidates in a sorted stretch of the forest: pairs of rows, and the rows left unfinished.
 
-    A row's leaf is the shortest prefix that at most ``leaf_rows`` rows share, so sparse regions stay
-    whole and crowded ones are followed deeper. A row is paired with the rest of its leaf, with its
-    neighbours in the order, which share the longest prefixes with it, and with the set of least
+    A row's leaf is the shortest prefix that at most ``leaf_rows`` rows share, so sparse regions
+    stay whole and crowded ones are followed deeper. A row is paired with the rest of its leaf, with
+    its neighbours in the order, which share the longest prefixes with it, and with the set of least
     ``size`` in its region, which has the least besides what the region shares.
 
     Rows are unfinished if their region is more than one leaf, or may go on beyond the stretch.
@@ -79,7 +79,8 @@ def prefix_neighbors(
 
     offsets = run_offsets(region)
     region_no, crowded = row_numbers(offsets), np.flatnonzero(leaf_depth > DEPTH)
-    smallest = np.minimum.reduceat(size * len(size) + np.arange(len(size)), offsets[:-1]) % len(size)
+    size_then_row = size * len(size) + np.arange(len(size))
+    smallest = np.minimum.reduceat(size_then_row, offsets[:-1]) % len(size)
     pairs.append([crowded, smallest[region_no[crowded]]])
     at_edge = (region_no == 0) | (region_no == region_no[-1])
     return np.concatenate(pairs, axis=1), np.flatnonzero((leaf_depth > DEPTH) | at_edge)

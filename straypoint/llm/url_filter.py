@@ -85,7 +85,7 @@ def _canonical(rules: DataFrame) -> DataFrame:
         "verdict",
     )
     return (
-        rules.select(_lower(text_of("host")).alias("host"), text_of("path").alias("path"), "verdict")
+        rules.withColumns({"host": _lower(text_of("host")), "path": text_of("path")})
         .where(F.col("host").rlike(r"\A[^/?#]+\z") & F.col("verdict").isin(*VERDICTS))
         .groupBy("host", "path")
         .agg(F.max("verdict").alias("verdict"))
