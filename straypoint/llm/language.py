@@ -141,9 +141,9 @@ class LanguageModel:
             .select("lang", F.posexplode("vector").alias("dim", "value"))
             .groupBy("lang", "dim")
             .agg(F.sum("value").alias("value"))
-            .orderBy("lang", "dim")
             .limit(MAX_LANGUAGES * encoder.dims + 1)
             .toArrow()
+            .sort_by([("lang", "ascending"), ("dim", "ascending")])
         )
         if len(sums) > MAX_LANGUAGES * encoder.dims:
             raise ValueError(f"column {lang} holds more than {MAX_LANGUAGES} languages")
