@@ -120,6 +120,7 @@ def _lines_sharing_a_half(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         wanted.joined_to(texts, "id_hash", "text_hash")
         .select("id", "text_hash", F.inline(_of_lines(F.col("text"), picked)))
         .select(F.struct("id", "text_hash", "number").alias("place"), "line")
+        .distinct()
     )
 
 
