@@ -3,107 +3,137 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.llm.arrays import binary_array, binary_parts, list_array, list_parts
 from straypoint.llm.texts import column, text_of, with_computed
 from straypoint.llm.vocabulary import Vocabulary, pre_tokens
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 # Each Python worker remembers the ids of so many pre-tokens of at most so many bytes.
 MEMO_ENTRIES = 600_000
 MEMO_TOKEN_BYTES = 48
 
+# A heap entry is a merge's rank above the position of its left symbol.
+POSITION_BITS = 32
+POSITION = (1 << POSITION_BITS) - 1
 GONE = -1
-Merges = Mapping[tuple[int, int], tuple[int, int]]
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", output: str = "token_ids"
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", decoded: str | None = None
 ) -> DataFrame:
-    """Add ``output``, the ids that the ``tokenizers`` library gives each text.
+    """Add ``token_ids``, the ids that the ``tokenizers`` library gives each text.
 
     Nothing is added, padded or cut off, however long a text is. A special string inside a text
     becomes its token. Null and empty texts give an empty array, and repeated rows equal results.
+
+    Args:
+        decoded: a column for the result of :func:`decode`, which then takes no second pass.
     """
-    merges = {
-        (left, right): (rank, merged)
-        for rank, (left, right, merged) in enumerate(vocabulary.merges.tolist())
-    }
-    byte_ids, special_ids = vocabulary.byte_ids, vocabulary.special_ids
-    # A worker keeps its copy of a broadcast between tasks, and with it the memo that it has filled.
-    shared = docs.sparkSession.sparkContext.broadcast((merges, {}))
+    codec = Codec(docs.sparkSession, vocabulary)
 
     def encode_slice(texts: pa.Array) -> tuple:
-        ranks, memo = shared.value
-        if len(memo) > MEMO_ENTRIES:
-            memo.clear()
+        ids = codec.encode(texts)
+        return (ids, codec.decode(ids)) if decoded else (ids,)
+
+    schema = "token_ids array<int>" + (f", `{decoded}` string" if decoded else "")
+    return with_computed(docs, text_of(text), encode_slice, schema, SLICE_BYTES)
+
+
+def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
+    """Add ``decoded``, the vocabulary's strings for the ids joined together, special ones too.
+
+    Null and empty arrays give an empty text. Null and unknown ids are skipped, and bytes that do
+    not add up to a character become U+FFFD.
+    """
+    codec, source = Codec(docs.sparkSession, vocabulary), F.coalesce(column(ids), F.array())
+    return with_computed(docs, source, lambda lists: (codec.decode(lists),), "decoded string")
+
+
+class Codec:
+    """The work of a task, on tables that are broadcast once."""
+
+    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
+        merges = [tuple(merge) for merge in vocabulary.merges.tolist()]
+        ranks: list[dict[int, int]] = [{} for _ in range(len(vocabulary.pieces) + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            ranks[left][right] = rank << POSITION_BITS
+        broadcast = spark.sparkContext.broadcast
+        self._byte_ids, self._special_ids = vocabulary.byte_ids, vocabulary.special_ids
+        self._tables = broadcast((ranks, merges))
+        self._pieces = broadcast(pa.array([*vocabulary.pieces, b""], pa.large_binary()))
+        # A worker keeps its own copy of a broadcast between tasks, and so what it has put in.
+        self._memo = broadcast({})
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        (ranks, merges), memo = self._tables.value, self._memo.value
+        # The latest entries go, since frequent pre-tokens are among the first to be seen.
+        while len(memo) > MEMO_ENTRIES:
+            memo.popitem()
 
         def packed_ids(token: bytes) -> bytes:
-            ids = [special_ids[token]] if token in special_ids else [byte_ids[b] for b in token]
-            packed = array("i", merge_symbols(ids, ranks)).tobytes()
+            if token in self._special_ids:
+                ids = [self._special_ids[token]]
+            else:
+                ids = merge_symbols([self._byte_ids[byte] for byte in token], ranks, merges)
+            packed = array("i", ids).tobytes()
             if len(token) <= MEMO_TOKEN_BYTES:
                 memo[token] = packed
             return packed
 
-        words = pre_tokens(texts, special_ids)
+        words = pre_tokens(texts, self._special_ids)
         tokens = words.distinct.to_numpy(zero_copy_only=False)
         encoded = pa.array([memo.get(t) or packed_ids(t) for t in tokens], pa.large_binary())
         data, offsets = binary_parts(encoded.take(words.codes))
-        return (list_array(data.view(np.int32), offsets[words.offsets] // 4),)
+        return list_array(data.view(np.int32), offsets[words.offsets] // 4)
 
-    return with_computed(docs, text_of(text), encode_slice, f"`{output}` array<int>", SLICE_BYTES)
+    def decode(self, lists: pa.Array) -> pa.Array:
+        pieces, (ids, offsets) = self._pieces.value, list_parts(lists)
+        unknown = len(pieces) - 1
+        known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        data, piece_offsets = binary_parts(pieces.take(known))
+        joined = binary_array(data, piece_offsets[offsets]).to_pylist()
+        return pa.array([raw.decode(errors="replace") for raw in joined], pa.string())
 
 
-def merge_symbols(ids: list[int], merges: Merges) -> list[int]:
+def merge_symbols(
+    ids: list[int], ranks: list[dict[int, int]], merges: list[tuple[int, int, int]]
+) -> list[int]:
     """Merge neighbours, lowest rank first and leftmost among equals, in O(n log n).
 
     The symbols form a doubly linked list, and a heap holds the pairs that can merge. Entries are
     not removed when a merge takes one of their symbols; they are skipped when they come up.
+
+    Args:
+        ranks: by left and then right id, a merge's shifted rank; the last element is empty.
+        merges: by rank, the left, right and merged id.
     """
     symbols = [*ids, GONE]
-    before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 2))
-    heap = [(merges[pair], at) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+    before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
+    heap = [
+        rank | at
+        for at, left in enumerate(ids)
+        if (rank := ranks[left].get(symbols[at + 1])) is not None
+    ]
     heapify(heap)
     while heap:
-        merge, at = heappop(heap)
-        right = after[at]
-        if merges.get((symbols[at], symbols[right])) != merge:
+        entry = heappop(heap)
+        left, right, merged = merges[entry >> POSITION_BITS]
+        at = entry & POSITION
+        taken = after[at]
+        if symbols[at] != left or symbols[taken] != right:
             continue
-        symbols[at], symbols[right] = merge[1], GONE
-        after[at] = following = after[right]
-        before[following] = at
-        if next_merge := merges.get((symbols[before[at]], symbols[at])):
-            heappush(heap, (next_merge, before[at]))
-        if next_merge := merges.get((symbols[at], symbols[following])):
-            heappush(heap, (next_merge, at))
+        symbols[at], symbols[taken] = merged, GONE
+        previous, following = before[at], after[taken]
+        after[at], before[following] = following, at
+        if (rank := ranks[symbols[previous]].get(merged)) is not None:
+            heappush(heap, rank | previous)
+        if (rank := ranks[merged].get(symbols[following])) is not None:
+            heappush(heap, rank | at)
     return [symbol for symbol in symbols if symbol != GONE]
-
-
-def decode(
-    docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", output: str = "decoded"
-) -> DataFrame:
-    """Add ``output``, the vocabulary's strings for the ids joined together, special ones too.
-
-    Null and empty arrays give an empty text. Null and unknown ids are skipped, and bytes that do
-    not add up to a character become U+FFFD.
-    """
-    unknown = len(vocabulary.pieces)
-    pieces = pa.array([*vocabulary.pieces, b""], pa.large_binary())
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
-
-    def decode_slice(lists: pa.Array) -> tuple:
-        values, offsets = list_parts(lists)
-        known = np.where((values >= 0) & (values < unknown), values, unknown).astype(np.int32)
-        data, piece_offsets = binary_parts(shared.value.take(known))
-        joined = binary_array(data, piece_offsets[offsets]).to_pylist()
-        return (pa.array([raw.decode(errors="replace") for raw in joined], pa.string()),)
-
-    source = F.coalesce(column(ids), F.array())
-    return with_computed(docs, source, decode_slice, f"`{output}` string")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straypoint.llm.bpe import decode, encode
+from straypoint.llm.bpe import encode
 from straypoint.llm.decontamination import find_contamination
 from straypoint.llm.embedding_dedup import find_near_embeddings
 from straypoint.llm.language import LanguageModel
@@ -41,10 +41,9 @@ def tokenize_documents(
     spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and report digests by which two runs can be compared."""
-    vocabulary = Vocabulary.load(tokenizer_file)
-    encoded = encode(Tables(spark, tables_dir).read("documents"), vocabulary)
+    docs = Tables(spark, tables_dir).read("documents")
     as_text = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return decode(encoded, vocabulary).select(
+    return encode(docs, Vocabulary.load(tokenizer_file), decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(as_text, 256).alias("ids_sha256"),

@@ -54,9 +54,10 @@ def with_computed(
     result_type = StructType.fromDDL(schema)
     names = result_type.names
 
-    def run(values: pa.Array) -> pa.Array:
-        parts = (compute(values[part]) for part in slices_of(values, budget, max_rows))
-        return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices_of(values, budget, max_rows):
+                yield pa.StructArray.from_arrays(compute(values[part]), names)
 
     result = F.arrow_udf(run, result_type)(source)
     return rows.withColumns({name: result[name] for name in names})
