@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straypoint.llm.bpe import decode, encode
+from straypoint.llm.bpe import encode
 from straypoint.llm.decontamination import find_contamination
 from straypoint.llm.jobs import learn_toxicity
 from straypoint.llm.line_dedup import remove_repeated_lines
@@ -23,7 +23,7 @@ from straypoint.sources.tables import Tables
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Each row inside one column, where no result column of an operator can replace a part of it."""
+    """Each row inside one column, where no result of an operator can replace a part of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
 
 
@@ -64,9 +64,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Columns that have one of these names are replaced.
     """
-    vocabulary = Vocabulary.load()
-    decoded = decode(encode(docs, vocabulary), vocabulary, output="round_trips")
-    return decoded.withColumns(
+    return encode(docs, Vocabulary.load(), decoded="round_trips").withColumns(
         {
             "round_trips": F.col("round_trips") == F.coalesce("text", F.lit("")),
             "n_tokens": F.size("token_ids").cast("long"),
