@@ -151,7 +151,8 @@ class ToxicityModel:
 
         learned = (
             with_computed(sample, F.col("text"), slot_lists, "slots array<int>")
-            .select("lot", "label", "slots")
+            # A new draw, so that a sample that ends early still has both classes.
+            .select(F.xxhash64("lot").alias("lot"), "label", "slots")
             .repartition(1)
             .sortWithinPartitions("lot", "slots")
             .mapInArrow(learn, "slot bigint, weight double")
