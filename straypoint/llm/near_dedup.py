@@ -22,6 +22,7 @@ from straypoint.llm.components import roots_of, with_component_id
 from straypoint.llm.frames import Table, attach, contested_tiles, document_keys, keyed_texts
 from straypoint.llm.minhash import prefix_neighbors, shingle_sets, signatures, trees_for
 from straypoint.llm.texts import column, with_computed
+from straypoint.plans.joins import hot_keys, join_within, salted_join
 
 DOCUMENT, SET = ("id_hash", "text_hash"), ("set_a", "set_b")
 
@@ -49,7 +50,7 @@ def find_near_duplicates(
     kept or dropped together. A null key is never the least.
 
     Args:
-        leaf_rows, tile_rows: bounds on the work per node and per task. Results do not depend on them.
+        leaf_rows, tile_rows: bound the work per node and per task, and change no result.
     """
     if not (0 < percent <= 100 and shingle_words >= 1):
         raise ValueError("percent must lie between 1 and 100, and a shingle needs a word")
@@ -76,14 +77,15 @@ class _Search:
         proposed = Table.of(self.forest_candidates(nodes.rows)).rows
         sets = self.full_sets(texts, nodes, proposed)
 
-        links = self.confirmed(proposed.where("other IS NOT NULL").drop("region"), sets)
+        links = self.confirmed(proposed.where("other IS NOT NULL").drop("region"), sets.rows)
         roots = roots_of(links, sets.n_rows)
         undecided = _undecided(proposed.where("region IS NOT NULL").drop("other"), roots)
         if undecided.n_rows:
             pairs = Table.of(self.pairs_across_sides(undecided.joined_to(sets.rows, "node")))
             if pairs.n_rows:
-                known = roots.rows.withColumnRenamed("root", "other")
-                roots = roots_of(known.unionByName(self.confirmed(pairs.rows, sets)), sets.n_rows)
+                involved = Table(_ends(pairs.rows), sets.n_rows, 1).joined_to(sets.rows, "node")
+                links = self.confirmed(pairs.rows, involved).union(roots.rows)
+                roots = roots_of(links, sets.n_rows)
 
         grouped = with_component_id(nodes.numbers("node", "id", "n_rows", *SET), roots)
         return (
@@ -99,9 +101,9 @@ class _Search:
 
         def sign_slice(texts: pa.Array) -> tuple:
             shingles, offsets = shingle_sets(texts, n_words)
-            halves = (row_sums(mix(shingles + np.uint64(n)).view(np.int64), offsets) for n in (1, 2))
-            signature = signatures(shingles, offsets, n_trees).ravel()
-            return np.diff(offsets), *halves, list_array(signature, n_trees * np.arange(len(offsets)))
+            halves = (row_sums(mix(shingles + n).view(np.int64), offsets) for n in (1, 2))
+            packed = signatures(shingles, offsets, n_trees).ravel()
+            return np.diff(offsets), *halves, list_array(packed, n_trees * np.arange(len(offsets)))
 
         schema = "n_shingles bigint, set_a bigint, set_b bigint, signature array<bigint>"
         return with_computed(texts, F.col("text"), sign_slice, schema).drop("text")
@@ -139,22 +141,21 @@ class _Search:
             shingles, offsets = shingle_sets(texts, n_words)
             return (list_array(shingles.view(np.int64), offsets),)
 
-        ends = proposed.selectExpr("explode(array_compact(array(node, other))) AS node").distinct()
-        sources = nodes.rows.select("node", *DOCUMENT).join(ends.hint("merge"), "node", "left_semi")
+        sources = join_within(nodes.rows.select("node", *DOCUMENT), _ends(proposed), ["node"])
         wanted = Table.of(sources).joined_to(texts, *DOCUMENT).select("node", "text")
         sets = with_computed(
             wanted.dropDuplicates(["node"]), F.col("text"), shingle_slice, "shingles array<bigint>"
         )
         return Table.of(sets.drop("text"), "8 * size(shingles)")
 
-    def confirmed(self, pairs: DataFrame, sets: Table) -> DataFrame:
+    def confirmed(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``other`` whose sets are similar enough."""
-        others = sets.select("node AS other", "shingles AS others")
-        both = others.joined_to(sets.joined_to(pairs, "node"), "other")
-        common = "size(array_intersect(shingles, others))"
-        return both.where(self.is_enough(common, "size(shingles)", "size(others)")).select(
-            "node", "other"
-        )
+        both = pairs
+        # Sets are never broadcast, since a few thousand of them would take up the whole budget.
+        for end, name in (("node", "a"), ("other", "b")):
+            both = salted_join(both, sets.toDF(end, name), [end], hot_keys(pairs, [end]))
+        is_linked = self.is_enough("size(array_intersect(a, b))", "size(a)", "size(b)")
+        return both.where(is_linked).select("node", "other")
 
     def is_enough(self, common: str, size: str, other_size: str) -> str:
         """SQL for whether sets of these sizes are linked if they have so much in common."""
@@ -166,7 +167,7 @@ class _Search:
         Only shingles that occur on several sides can be common to such a pair. With those in order
         of rarity, the first common one must have enough of them ``left`` from there on.
         """
-        shingles = sets.selectExpr("node", "side", "size(shingles) AS n", "explode(shingles) AS cell")
+        shingles = sets.selectExpr("node", "side", "size(shingles) n", "explode(shingles) cell")
         spread = shingles.groupBy("cell").agg(
             F.expr("count(*) AS frequency"),
             F.expr("min(n) AS least_n"),
@@ -193,8 +194,12 @@ class _Search:
         )
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array_compact(array(node, other))) AS node").distinct()
+
+
 def _distinct_sets(signed: DataFrame) -> DataFrame:
-    """One row per non-empty set, numbered as ``node``, with the keys of one document that has it."""
+    """One row per non-empty set, numbered as ``node``, with the keys of a document that has it."""
     example = F.first(F.struct(*DOCUMENT, "signature")).alias("example")
     return (
         signed.where("n_shingles > 0")
