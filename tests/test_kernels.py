@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from straypoint.kernels import cell_tree
 from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import TIE_POLICIES, Rule, nearest
+from straypoint.kernels.summaries import Summaries, condense
 from tests import brute_force
 
 repeatable = settings(max_examples=250, deadline=None, derandomize=True, database=None)
@@ -90,3 +91,12 @@ def test_cuts_balance_cells_however_uneven_the_density():
 def test_unknown_settings_are_refused(build):
     with pytest.raises(ValueError):
         build()
+
+
+def test_condensing_keeps_count_mean_and_variance_beside_a_pile():
+    points = np.vstack([np.full((900, 2), 3.0), np.random.default_rng(0).normal(size=(300, 2))])
+    singles = Summaries(np.ones(len(points)), points, np.zeros_like(points))
+    count, mean, variance = condense(singles, capacity=100, k=20, eps=1e-10)
+    assert (len(count), count.sum(), count.max()) == (100, 1200, 900)
+    assert count @ mean == pytest.approx(points.sum(axis=0))
+    assert count @ (variance + mean**2) == pytest.approx((points**2).sum(axis=0))
