@@ -16,7 +16,7 @@ from straypoint.llm.vocabulary import Vocabulary, pre_tokens
 
 SLICE_BYTES = 1 << 20
 # Each Python worker remembers the ids of so many pre-tokens of at most so many bytes.
-MEMO_ENTRIES = 600_000
+MEMO_ENTRIES = 300_000
 MEMO_TOKEN_BYTES = 48
 
 # A heap entry is a merge's rank above the position of its left symbol.

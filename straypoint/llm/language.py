@@ -21,6 +21,7 @@ from straypoint.llm.texts import (
     code_points,
     column,
     map_characters,
+    prefer_small_batches,
     slices_of,
     text_of,
     with_computed,
@@ -133,6 +134,7 @@ class LanguageModel:
             if sums:
                 yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
 
+        prefer_small_batches(docs.sparkSession)
         labelled = docs.select(
             text_of(text).alias("text"), column(lang).cast("string").alias("lang")
         ).where("lang IS NOT NULL")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from straypoint.llm.arrays import binary_parts, bounded_slices, mix, offsets_of,
 
 # Text that a task works on at a time; small enough for its arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_000_000
 SPACE = 0x20
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -31,6 +32,15 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Bound the batches that the session sends to Python, unless it has a bound of its own.
+
+    By default a batch of texts has tens of megabytes, of which both sides keep several copies.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices_of(
     values: pa.Array, budget: int = SLICE_BYTES, max_rows: int | None = None
 ) -> Iterator[slice]:
@@ -51,6 +61,7 @@ def with_computed(
 
     Only ``source`` is sent to Python, nothing is shuffled, and unused columns are still pruned.
     """
+    prefer_small_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     names = result_type.names
 
