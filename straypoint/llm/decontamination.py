@@ -25,6 +25,7 @@ from straypoint.llm.texts import (
     with_computed,
     words_left,
 )
+from straypoint.plans.limits import max_partitions
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_HITS = 2
@@ -237,6 +238,8 @@ class Matcher:
         )
         return (
             items.joined_to(excerpts, "item")
+            # Aligning is heavy work on few bytes, which Spark would give to too few tasks.
+            .repartition(max_partitions(pairs.sparkSession), *PASSAGE, "item")
             .withColumn("found", align_all.asNondeterministic()("part", "words"))
             .selectExpr(
                 "id_hash",
