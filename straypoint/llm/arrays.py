@@ -27,6 +27,12 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct values in ascending order, and their offsets."""
+    distinct, _, offsets = counted_in_rows(values, offsets)
+    return distinct, offsets
+
+
+def counted_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's distinct values in ascending order, how often it holds them, and their offsets."""
     values = values.copy()
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         values[start:end].sort()
@@ -34,7 +40,7 @@ def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     is_new[1:-1] = values[1:] != values[:-1]
     is_new[offsets] = True
     kept = np.flatnonzero(is_new[:-1])
-    return values[kept], np.searchsorted(kept, offsets)
+    return values[kept], np.diff(kept, append=len(values)), np.searchsorted(kept, offsets)
 
 
 def run_offsets(*keys: np.ndarray) -> np.ndarray:

@@ -120,6 +120,10 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(tails, offsets_of(n_chunks)[:-1])
         return hashes
 
+    def stems(self, n_bytes: int) -> Words:
+        """The words cut to their first bytes, which their inflected forms tend to share."""
+        return self._replace(ends=np.minimum(self.ends, self.starts + n_bytes))
+
 
 def byte_folding(separators: bytes) -> bytes:
     """A table for :func:`byte_words` that lower-cases A-Z and blanks the separators."""

@@ -9,43 +9,90 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.llm.arrays import distinct_in_rows, list_array, list_parts, mix, row_sums
-from straypoint.llm.texts import column, plain_words, text_of, with_computed, words_left
+from straypoint.llm.arrays import counted_in_rows, list_array, list_parts, mix, row_sums
+from straypoint.llm.texts import Words, column, plain_words, text_of, with_computed, words_left
 from straypoint.plans.joins import lookup
 
+NO_SLOT = -1
+# Occurrences credited to both classes, so that a few chance ones do not make a feature telling.
+PRIOR_COUNT = 8
+
+
+class Example(NamedTuple):
+    slots: np.ndarray
+    values: np.ndarray
+    label: int
+
 
 @dataclass(frozen=True)
 class Features:
-    """Which of ``2 ** bits`` slots a text fills; how often it does so is ignored.
+    """A text as a sparse vector over ``2 ** bits`` slots.
+
+    Words have the first quarter of the slots. Their stems, the first ``stem_bytes``, have the
+    second, so that an insult is known with any ending. Word pairs, with up to ``max_skip`` words
+    between them, have the upper half. Most pairs are chance, so they count ``pair_value``.
 
-    Words have the lower half of the slots. Word pairs, with up to ``max_skip`` words between them,
-    have the upper half. There are far more pairs and most are chance, so they count ``pair_value``.
+    A value grows with a feature's frequency per ``usual_words`` words and levels off at 2, as in
+    BM25, so a long text does not become toxic by its length. A whole word has at least
+    ``least_word_value``, so no amount of other text hides it entirely.
     """
 
     bits: int = 23
     max_skip: int = 1
     pair_value: float = 0.3
+    stem_bytes: tuple[int, ...] = (4, 6)
+    usual_words: int = 100
+    least_word_value: float = 0.3
 
-    def slots(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The slots of all texts, with repeats, and each text's offsets among them."""
+    def vectors(self, texts: pa.Array, among: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """The texts' slots, or those ``among`` the given ones, their values, and their offsets."""
         words = plain_words(texts)
+        slots = self._slots(words)
+        is_wanted = slots != NO_SLOT if among is None else np.isin(slots, among, kind="table")
+        hits = np.flatnonzero(is_wanted)
+        offsets = np.searchsorted(hits, words.offsets * slots.shape[1])
+        slots, counts, offsets = counted_in_rows(slots.take(hits), offsets)
+
+        length = np.repeat(np.diff(words.offsets) / self.usual_words, np.diff(offsets))
+        values, quarter = 2 * counts / (counts + 1 + length), slots >> self.bits - 2
+        values = np.where(quarter == 0, np.maximum(values, self.least_word_value), values)
+        return slots, np.where(quarter >= 2, self.pair_value * values, values), offsets
+
+    def _slots(self, words: Words) -> np.ndarray:
+        """A row per word with the slots of the features that begin at it."""
         hashes, left = words.hashes(), words_left(words.offsets)
-        shift, n_kinds = np.uint64(65 - self.bits), self.max_skip + 2
-        slots = np.repeat((hashes >> shift).astype(np.int32), n_kinds).reshape(-1, n_kinds)
-        for gap in range(1, n_kinds):
-            pairs = (mix(hashes[:-gap] + np.uint64(gap)) + hashes[gap:]) >> shift
-            pairs = pairs.astype(np.int32) + (1 << self.bits - 1)
-            np.copyto(slots[:-gap, gap], pairs, where=left[:-gap] > gap)
-        return slots.ravel(), words.offsets * n_kinds
-
-    def values(self, slots: np.ndarray) -> np.ndarray:
-        return np.where(slots >> self.bits - 1, self.pair_value, 1.0)
+        quarter, shift = 1 << self.bits - 2, np.uint64(66 - self.bits)
+        kinds = [(hashes >> shift).astype(np.int32)]
+        for size in self.stem_bytes:
+            stems = quarter + (words.stems(size).hashes() >> shift).astype(np.int32)
+            kinds.append(np.where(words.ends - words.starts >= size, stems, NO_SLOT))
+        for gap in range(1, self.max_skip + 2):
+            pairs = mix(hashes + np.uint64(gap)) + np.roll(hashes, -gap)
+            pairs = 2 * quarter + (pairs >> shift - np.uint64(1)).astype(np.int32)
+            kinds.append(np.where(left > gap, pairs, NO_SLOT))
+        return np.stack(kinds, axis=1)
+
+
+def class_contrast(examples: list[Example], n_slots: int) -> np.ndarray:
+    """How much more often each slot is filled in one class than in the other, as a logarithm.
+
+    Scaling features by it lets few labels go far (Wang and Manning, ACL 2012).
+    """
+    totals = np.zeros((2, n_slots), np.float32)
+    for slots, values, label in examples:
+        totals[label, slots] += values
+    masses = totals.sum(axis=1, keepdims=True) + 1
+    totals *= masses.sum() / masses
+    totals += PRIOR_COUNT
+    clean, toxic = np.log(totals, out=totals)
+    return np.abs(toxic - clean)
 
 
 @dataclass(frozen=True)
@@ -54,24 +101,22 @@ class Ftrl:
 
     alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 4.0
+    l1: float = 2.0
     l2: float = 0.0
     epochs: int = 3
 
-    def learn(
-        self, examples: list[tuple[np.ndarray, int]], features: Features
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, examples: list[Example], scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots with a weight and what each adds to the log-odds, the bias coming last.
 
-        An example is a text's distinct slots and its label.
+        Values are multiplied by their slot's scale, and the weights returned include it.
         """
-        bias = 1 << features.bits
+        bias = len(scales)
         state = np.zeros((bias + 1, 2), np.float32)
         random = np.random.default_rng(0)
         for _ in range(self.epochs):
             for n in random.permutation(len(examples)):
-                slots, label = examples[n]
-                slots, values = np.append(slots, bias), np.append(features.values(slots), 1)
+                slots, values, label = examples[n]
+                slots, values = np.append(slots, bias), np.append(values * scales.take(slots), 1)
                 z, root_n = state.take(slots, axis=0).T
                 weights = self._weights(z, root_n)
                 gradient = (sigmoid(weights @ values) - label) * values
@@ -79,8 +124,8 @@ class Ftrl:
                 z = z + gradient - (new_root_n - root_n) / self.alpha * weights
                 state[slots, 0], state[slots, 1] = z, new_root_n
         used = np.flatnonzero(np.abs(state[:bias, 0]) > self.l1)
-        slots, values = np.append(used, bias), np.append(features.values(used), 1)
-        return slots, self._weights(*state[slots].T) * values
+        slots = np.append(used, bias)
+        return slots, self._weights(*state[slots].T) * np.append(scales[used], 1)
 
     def _weights(self, z: np.ndarray, root_n: np.ndarray) -> np.ndarray:
         return (z.clip(-self.l1, self.l1) - z) / ((self.beta + root_n) / self.alpha + self.l2)
@@ -136,23 +181,21 @@ class ToxicityModel:
         texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
         sample = lookup(texts, clean.union(toxic), ["key"], table_rows=2 * max_per_class)
 
-        def slot_lists(texts: pa.Array) -> tuple:
-            return (list_array(*distinct_in_rows(*features.slots(texts))),)
+        def as_lists(texts: pa.Array) -> tuple:
+            slots, values, offsets = features.vectors(texts)
+            return list_array(slots, offsets), list_array(values.astype(np.float32), offsets)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples, room = [], max_slots
-            for batch in batches:
-                slots, offsets = list_parts(batch["slots"])
-                rows = zip(np.split(slots, offsets[1:-1]), batch["label"].to_pylist())
-                examples += [row for row, start in zip(rows, offsets) if start < room]
-                room -= len(slots)
-            if any(is_toxic for _, is_toxic in examples):
-                yield pa.record_batch(list(learner.learn(examples, features)), ["slot", "weight"])
+            examples = _first_examples(batches, max_slots)
+            if any(example.label for example in examples):
+                scales = class_contrast(examples, 1 << features.bits)
+                yield pa.record_batch(list(learner.learn(examples, scales)), ["slot", "weight"])
 
+        schema = "slots array<int>, values array<float>"
         learned = (
-            with_computed(sample, F.col("text"), slot_lists, "slots array<int>")
+            with_computed(sample, F.col("text"), as_lists, schema)
             # A new draw, so that a sample that ends early still has both classes.
-            .select(F.xxhash64("lot").alias("lot"), "label", "slots")
+            .select(F.xxhash64("lot").alias("lot"), "label", "slots", "values")
             .repartition(1)
             .sortWithinPartitions("lot", "slots")
             .mapInArrow(learn, "slot bigint, weight double")
@@ -172,10 +215,22 @@ class ToxicityModel:
 
         def score_slice(texts: pa.Array) -> tuple:
             known, weights = shared.value
-            slots, offsets = features.slots(texts)
-            hits = np.flatnonzero(np.isin(slots, known, kind="table"))
-            found, offsets = distinct_in_rows(slots[hits], np.searchsorted(hits, offsets))
-            scores = sigmoid(bias + row_sums(weights[np.searchsorted(known, found)], offsets))
+            found, values, offsets = features.vectors(texts, among=known)
+            evidence = values * weights[np.searchsorted(known, found)]
+            scores = sigmoid(bias + row_sums(evidence, offsets))
             return scores, (scores >= 0.5).astype(np.int32)
 
         return with_computed(docs, text_of(text), score_slice, "score double, predicted int")
+
+
+def _first_examples(batches: Iterator[pa.RecordBatch], room: int) -> list[Example]:
+    """The examples that begin within so many features, as compact copies."""
+    examples = []
+    for batch in batches:
+        (slots, offsets), (values, _) = list_parts(batch["slots"]), list_parts(batch["values"])
+        for start, end, label in zip(offsets, offsets[1:], batch["label"].to_pylist()):
+            if start < room:
+                own = slots[start:end].copy(), values[start:end].astype(np.float16)
+                examples.append(Example(*own, label))
+        room -= len(slots)
+    return examples

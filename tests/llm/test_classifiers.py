@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from straypoint.llm import jobs
 from straypoint.llm.language import Encoder, LanguageModel
-from straypoint.llm.toxicity import Features, Ftrl, ToxicityModel
+from straypoint.llm.toxicity import Example, Features, Ftrl, ToxicityModel, class_contrast
 from tests.llm.corpus import ODD_TEXTS, as_docs, invented_words, prose, rows_of
 
 
@@ -51,13 +51,41 @@ def test_held_out_languages_of_sample_documents(spark, sample_tables):
 
 
 def test_first_update_follows_the_closed_form():
-    learner, features = Ftrl(alpha=2, beta=1, l1=0.2, l2=0.25, epochs=1), Features(bits=4)
-    slots, weights = learner.learn([(np.array([3, 12]), 1)], features)
+    learner = Ftrl(alpha=2, beta=1, l1=0.2, l2=0.25, epochs=1)
+    slots, weights = learner.learn([Example(np.array([3, 12]), np.array([1, 0.3]), 1)], np.ones(16))
     # The gradient is -0.5 for the word and the bias; the pair's -0.15 stays within L1.
     assert slots.tolist() == [3, 16]
     assert weights == pytest.approx((0.5 - 0.2) / ((1 + 0.5) / 2 + 0.25))
 
 
+def test_feature_values_level_off_and_whole_words_keep_a_floor():
+    features = Features(usual_words=3)
+    word, *stems = features.vectors(pa.array(["grumpkin"]))[0]
+    texts = pa.array(["grumpkin a GRUMPKIN", "", "grumpkins b c", "grumpkin" + " d" * 53])
+    slots, values, offsets = features.vectors(texts, among=np.array([word, *stems]))
+    assert offsets.tolist() == [0, 3, 3, 5, 8]
+    assert slots.tolist() == [word, *stems, *stems, word, *stems]
+    assert values == pytest.approx([1, 1, 1, 2 / 3, 2 / 3, 0.3, 0.1, 0.1])
+
+
+def test_only_features_that_tell_the_classes_apart_have_contrast():
+    examples = [Example(np.array([0, 1 + label]), np.ones(2), label) for label in (0, 1) * 4]
+    assert class_contrast(examples, 4) == pytest.approx([0, np.log(2), np.log(2), 0], abs=1e-6)
+
+
+def test_an_insult_is_known_with_endings_that_no_label_showed(spark):
+    # "grumpkin" is a made-up insult; each text has it with an ending of its own.
+    draw, filler, endings = random.Random(0), invented_words(300, 1), invented_words(400, 2)
+    texts = [
+        " ".join([*draw.sample(filler, 30), "grumpkin" * (n % 2) + ending])
+        for n, ending in enumerate(endings)
+    ]
+    docs = as_docs(spark, [*texts, " ".join(draw.choices(filler, k=50_000))])
+    labels = docs.where("doc_id < 300").selectExpr("doc_id", "doc_id % 2 AS toxic")
+    rows = rows_of(ToxicityModel.fit(docs, labels).score(docs))
+    assert [row["predicted"] for row in rows[300:]] == [0, 1] * 50 + [0]
+
+
 def test_toxic_words_pairs_and_skip_grams_are_learned(spark):
     # Made-up insults. Apart from the first, their words are harmless in another order.
     draw, filler = random.Random(0), invented_words(300, 1)
@@ -88,4 +116,4 @@ def test_held_out_toxicity_of_sample_documents(spark):
     labels = spark.read.parquet(f"{tables}/labels.parquet")
     held_out = jobs.score_toxicity(spark, tables).where("held_out").join(labels, "doc_id")
     rates = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert rates[0] <= 0.01 and rates[1] >= 0.7
+    assert rates[0] <= 0.01 and rates[1] >= 0.9
