@@ -16,6 +16,7 @@ from straypoint.operators.decisions import flag_contamination, is_outlier, rank_
 from straypoint.operators.jaccard import jaccard_lof, jaccard_neighbors
 from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
 from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
+from straypoint.operators.margins import estimate_lof
 from straypoint.operators.neighbors import (
     distances_to,
     knn_join,
@@ -36,6 +37,7 @@ __all__ = [
     "attach_lof",
     "cosine_distance",
     "distances_to",
+    "estimate_lof",
     "euclidean_distance",
     "flag_contamination",
     "get_session",

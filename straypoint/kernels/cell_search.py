@@ -44,7 +44,7 @@ class TileSearch:
             found = widest.first(k) if sweep else widest
             found, is_open, columns = self._plan_visits(tile, tile, found, k)
             if eps is not None:
-                densities = _settled_densities(found, is_open, eps)
+                densities = settled_densities(found, is_open, eps)
                 columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
                 if not keep_lists:
                     found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
@@ -140,7 +140,7 @@ def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     return radius
 
 
-def _settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[str, np.ndarray]:
+def settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[str, np.ndarray]:
     """The density stages, with NaN wherever they depend on a point that is still open.
 
     Sums run from the nearest neighbour outward, as Spark's do, so that both round alike.

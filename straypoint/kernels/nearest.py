@@ -108,6 +108,17 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     return found
 
 
+def rough_radii(points: np.ndarray, k: int) -> np.ndarray:
+    """About each point's k-distance, without a search: its RMS distance to a block around it."""
+    radii = np.zeros(2 * points.shape[1])
+    with np.errstate(over="ignore", invalid="ignore"):
+        blocks = _compact_blocks(points, 2 * k + 2)
+        members = points.take(blocks, axis=1, mode="wrap")
+        squares = np.square(members - members.mean(axis=2, keepdims=True)).sum(axis=0)
+        radii[blocks] = np.sqrt(squares + squares.mean(axis=1, keepdims=True))
+    return np.nan_to_num(radii[: points.shape[1]], nan=np.finfo(float).max)
+
+
 def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     """Mask of the first ``limit`` points at each position; later copies can never be chosen."""
     order = np.lexsort(points)

@@ -68,6 +68,7 @@ class CellIndex:
         tile_rows: the number of points above which a cell is cut into tiles.
         task_rows: the number of points that fit into one task's memory.
         most_tiles: a bound on the tiles that a visitor meets in one cell.
+        is_tiled: whether any cell is still cut into tiles after its piles were folded.
     """
 
     def __init__(
@@ -80,7 +81,7 @@ class CellIndex:
     ):
         self.by = list(by)
         self.cell_map: Broadcast | None = None
-        self.n_cells = 0
+        self.n_cells, self.is_tiled = 0, False
         self._spark = points.sparkSession
         self._roots: DataFrame | None = None
         self._folded: _Folded | None = None
@@ -263,6 +264,7 @@ class CellIndex:
             .withColumn("n_tiles", F.expr(f"int(ceil(2 * n_points / {self.tile_rows}))"))
             .drop("n_points")
         )
+        self.is_tiled = n_crowded > 0
         if not n_crowded:
             return _untiled(placed)
         # Outside queries start in tile 0, which the cell's first point keeps from being empty.

@@ -1,0 +1,116 @@
+"""Approximate outlier factors from cells that overlap.
+
+The exact score of a point near a cut takes a second search and two joins. Here such points are
+copied across the cut beforehand, as *guests*, and every cell is scored by itself. No neighbour list
+is ever written or shuffled, and a point is shuffled a bounded number of times at any table size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from straypoint.functions.numbers import ratio
+from straypoint.kernels.cell_search import settled_densities
+from straypoint.kernels.cell_tree import Extents, Splits, descend_with_margin
+from straypoint.kernels.columns import flat_lists, vectors, with_columns
+from straypoint.kernels.nearest import Rule, nearest, rough_radii
+from straypoint.operators.cells import CellIndex
+from straypoint.operators.lof import DEFAULT_K, score_own_points
+from straypoint.operators.search import RESERVED_COLUMNS, Search, prepare
+from straypoint.plans.tiles import group_by_tile
+
+# A point's gap to its own cell, which puts it before all guests.
+AT_HOME = -1.0
+
+
+def estimate_lof(
+    points: DataFrame,
+    k: int = DEFAULT_K,
+    by: Sequence[str] = (),
+    *,
+    eps: float = 0.0,
+    margin: float = 0.8,
+    max_copies: int = 4,
+    thoroughness: float = 0.75,
+) -> DataFrame:
+    """Replace each point's ``features`` by an estimate of its Euclidean ``lof``; repeatable.
+
+    Every point gets a score. Errors arise near cuts, and more points are near one the more
+    dimensions they really fill, so beyond five or so raise ``max_copies`` or score exactly. Should
+    a cell not fit into one task, all points are scored by visits, which is slower and closer.
+
+    Args:
+        margin: how far points reach across a cut, in rough estimates of their own k-distance.
+        max_copies: a point goes to at most so many cells, its own and the nearest others.
+        thoroughness: of the search within a cell; see :class:`Rule`.
+    """
+    if margin < 0 or max_copies < 1:
+        raise ValueError("margin must not be negative, and max_copies must be at least 1")
+    rule = Rule(thoroughness=thoroughness)
+    index = CellIndex(prepare(points, k), "k", by)
+    if index.is_tiled:
+        return score_own_points(Search(index, rule), eps).drop("k", "k_distance", "lrd")
+
+    carried = [name for name in points.columns if name not in {"features", *RESERVED_COLUMNS}]
+    most_rows, densities = index.task_rows, ("lrd", "neighbor_lrd")
+
+    def score_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = _innermost(batches, most_rows)
+        positions, ids = vectors(cell["features"]), cell["id"].to_numpy()
+        found = nearest(positions, positions, ids, k, rule, own_ids=ids)
+        stages = settled_densities(found, np.zeros(len(ids), bool), eps)
+        scores = {name: pa.array(stages[name], from_pandas=True) for name in densities}
+        is_home = cell["radius"].to_numpy() == AT_HOME
+        yield from with_columns(cell, carried, **scores).filter(is_home).to_batches()
+
+    fields = [index.points.schema[name] for name in carried]
+    schema = StructType(fields + [StructField(name, DoubleType()) for name in densities])
+    members = _with_guests(index, [*carried, "features", "tile"], k, margin, max_copies)
+    scored = group_by_tile(members, by, index.n_points).applyInArrow(score_cell, schema)
+    return index.unfold(scored.withColumn("lof", ratio("neighbor_lrd", "lrd")).drop(*densities))
+
+
+def _with_guests(
+    index: CellIndex, columns: Sequence[str], k: int, margin: float, max_copies: int
+) -> DataFrame:
+    """Each point in its own ``cell`` and in close ones, with the ``radius`` that reaches those."""
+    points, cell_map = index.points.select(*columns, "cell"), index.cell_map
+    at_home = points.withColumn("radius", F.lit(AT_HOME))
+    if cell_map is None:
+        return at_home
+
+    def send_out(members: pa.Table) -> pa.Table:
+        (splits, extents, leaves), home = cell_map.value, members["cell"][0].as_py()
+        roots = np.full(len(members), Extents(*extents).root[leaves[home]])
+        members = members.sort_by("id")
+        margins = margin * rough_radii(vectors(members["features"]), k)
+        rows, nodes, gaps = descend_with_margin(
+            Splits(*splits), roots, *flat_lists(members["features"]), margins, max_copies
+        )
+        cells = np.searchsorted(leaves, nodes).astype(np.int32)
+        radius = np.where(cells == home, AT_HOME, gaps)
+        return with_columns(members.take(rows), columns, cell=cells, radius=radius)
+
+    divided = group_by_tile(points.where("cell >= 0"), index.by, index.n_points)
+    return divided.applyInArrow(send_out, at_home.schema).union(at_home.where("cell < 0"))
+
+
+def _innermost(batches: Iterator[pa.RecordBatch], most_rows: int) -> pa.Table:
+    """A cell's own points and as many of its nearest guests as fit, in a repeatable order."""
+
+    def cut(held: list[pa.RecordBatch]) -> pa.Table:
+        order = [("radius", "ascending"), ("id", "ascending")]
+        return pa.Table.from_batches(held).sort_by(order)[:most_rows]
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) > 2 * most_rows:
+            held = cut(held).to_batches()
+    return cut(held)
