@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -67,6 +68,41 @@ class Vocabulary(NamedTuple):
             special_ids,
         )
 
+    @classmethod
+    def load_ranks(cls, path: str, special_ids: Mapping[str, int] | None = None) -> Vocabulary:
+        """Read a rank file of the ``tiktoken`` library: a token in Base64 and its id per line.
+
+        Such a file names neither its special strings nor how texts are split. It must have been
+        trained on the split of :func:`pre_tokens`.
+
+        Raises:
+            ValueError: if a token is not the merge of two earlier ones.
+        """
+        with open(path, "rb") as file:
+            lines = [line.split() for line in file if line.strip()]
+        ids = {base64.b64decode(token): int(n) for token, n in lines}
+        specials = {text.encode(): n for text, n in (special_ids or {}).items()}
+        pieces = {n: piece for piece, n in (ids | specials).items()}
+        merged = sorted((token for token in ids if len(token) > 1), key=ids.get)
+        merges = [(*_parents(token, ids), ids[token]) for token in merged]
+        return cls(
+            [pieces.get(n, b"") for n in range(max(pieces) + 1)],
+            [ids[bytes([byte])] for byte in range(256)],
+            np.array(merges, np.int64).reshape(-1, 3),
+            specials,
+        )
+
+
+def _parents(token: bytes, ids: Mapping[bytes, int]) -> list[int]:
+    """The ids of the two parts that the earlier merges leave of a token."""
+    parts, own = [bytes([byte]) for byte in token], ids[token]
+    while len(parts) > 2:
+        rank, at = min((ids.get(a + b, own), at) for at, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank >= own:
+            raise ValueError(f"token {own} is not the merge of two earlier ones")
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ids[part] for part in parts]
+
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}

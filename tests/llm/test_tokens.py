@@ -1,9 +1,11 @@
+import base64
 import hashlib
 import os
 import random
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -14,6 +16,7 @@ from straypoint.llm.token_counts import count_tokens
 from straypoint.llm.vocabulary import DEFAULT_FILE, Vocabulary, pre_tokens
 from tests.llm.corpus import ODD_TEXTS, as_docs, prose, rows_of, sample_texts
 
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 FRAGMENTS = [*" \n\t\xa0'stmd1.é語", "re", "ve", "ll", "  ", "<|endoftext|>", "<|"]
 
 
@@ -71,6 +74,28 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, vocabu
     assert [row["decoded"] for row in rows_of(decode(ids, vocabulary))] == expected
 
 
+def test_a_rank_file_for_many_languages_gives_the_ids_of_its_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(n) for token, n in map(bytes.split, file)}
+    specials, texts = {"<|endoftext|>": 50256}, [*ODD_TEXTS, prose(5000, 1), "Привет, мир! 안녕"]
+    library = tiktoken.Encoding(
+        "many", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials
+    )
+    vocabulary = Vocabulary.load_ranks(path, specials)
+    rows = rows_of(count_tokens(encode(as_docs(spark, texts), vocabulary, decoded="d"), vocabulary))
+    for text, row in zip(texts, rows, strict=True):
+        ids = library.encode(text or "", allowed_special="all")
+        assert (row["token_ids"], row["n_tokens"], row["d"]) == (ids, len(ids), text or "")
+
+
+def test_both_file_formats_give_the_same_vocabulary(vocabulary):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranked = Vocabulary.load_ranks(path, {"<|endoftext|>": 50256})
+    assert (ranked.merges == vocabulary.merges).all()
+    assert ranked._replace(merges=None) == vocabulary._replace(merges=None)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
