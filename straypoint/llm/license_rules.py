@@ -42,6 +42,7 @@ NC, ND, SA = "non ?commercial", "no ?deriv(?:s|atives|ative works)", "share ?ali
 CC_ORG, OSI = "creativecommons org licenses", "opensource org licenses?"
 # Up to ten words, such as the name of an author.
 GAP = r"(?: \S+){0,10}?"
+HOLDERS = f"{GAP}(?: nor{GAP})?"
 
 # Sentences from the licences' own texts and from the notices that they ask authors to attach.
 WORDINGS = _tier(
@@ -53,7 +54,7 @@ WORDINGS = _tier(
     ("beerware", "beer return", "you can buy me a beer in return"),
     ("blessing", "blessing notice", "in place of a legal notice here is a blessing"),
     ("bsd", "redistribution binary", "redistribution and use in source and binary forms"),
-    ("bsd-3-clause", "neither endorse", f"neither the names? of{GAP} may be used to endorse"),
+    ("bsd-3-clause", "neither endorse", f"neither the names? of{HOLDERS} may be used to endorse"),
     ("bsd-4-clause", "advertising mentioning", "all advertising materials mentioning features"),
     ("bsl-1.0", "organization obtaining", "to any person or organization obtaining a copy"),
     ("fsfap", "royalty medium", "are permitted in any medium without royalty provided"),
@@ -161,8 +162,10 @@ EDITIONS = _tier(
 # Short forms with a version or variant, as in package metadata and image captions.
 TAGS = _tier(
     "tag", 30, 0.85,
+    ("afl-3.0", "afl", f"afl {V}3 0"),
     ("agpl-3.0", "agpl", f"agpl {V}3(?: 0)?(?: only)?"),
     ("agpl-3.0-or-later", "agpl later", f"agpl {V}3{LATER}"),
+    ("bsl-1.0", "bsl", "bsl 1 0"),
     ("busl-1.1", "busl", "busl 1 1"),
     ("cc-by-nc", "cc nc", f"cc by nc{ANY_V}"),
     ("cc-by-nc-nd", "cc nc nd", f"cc by nc nd{ANY_V}"),
@@ -186,6 +189,10 @@ TAGS = _tier(
     ("mit-0", "spdx mit", "spdx license identifier mit 0"),
     ("mpl-1.1", "mpl", f"mpl {V}1 1"),
     ("mpl-2.0", "mpl", f"mpl {V}2 0"),
+    ("ms-pl", "spdx ms", "spdx license identifier ms pl"),
+    ("ofl-1.1", "ofl", f"ofl {V}1 1"),
+    ("osl-3.0", "osl", f"osl {V}3 0"),
+    ("psf", "spdx identifier", "spdx license identifier (?:psf|python) 2 0"),
     ("upl-1.0", "upl", f"upl {V}1 0"),
     ("zlib", "spdx zlib", "spdx license identifier zlib"),
 )
@@ -243,6 +250,7 @@ TITLES = _tier(
     ("lpl", "lucent", f"lucent {PL}"),
     ("lppl", "latex project", f"latex project {PL}"),
     ("mit", "mit licence", "mit licence"),
+    ("mpl", "mozilla public", f"mozilla {PL}"),
     ("ms-pl", "microsoft public", f"microsoft {PL}"),
     ("ms-rl", "microsoft reciprocal", f"microsoft reciprocal {LIC}"),
     ("nasa", "nasa agreement", "nasa open source agreement"),
@@ -256,6 +264,7 @@ TITLES = _tier(
     ("oldap", "openldap", f"openldap {PL}"),
     ("open-game", "open game", f"open game {LIC}"),
     ("opl", "open publication", f"open publication {LIC}"),
+    ("osl", "open software", f"open software {LIC}"),
     ("pddl", "domain dedication", f"public domain dedication (?:and )?{LIC}"),
     ("postgresql", "postgresql", f"postgresql {LIC}"),
     ("psf", "python foundation", f"python software foundation {LIC}"),
@@ -282,7 +291,9 @@ ABBREVIATIONS = _tier(
     ("gfdl", "gfdl", f"gfdl{ANY_V}"),
     ("gpl", "gpl", f"gnu gpl|under (?:the )?gpl|gpl {LIC}d?"),
     ("gpl-2.0", "gplv2", "(?:gnu )?gplv2"),
+    ("gpl-2.0-or-later", "gplv2 later", f"(?:gnu )?gplv2{LATER}"),
     ("gpl-3.0", "gplv3", "(?:gnu )?gplv3"),
+    ("gpl-3.0-or-later", "gplv3 later", f"(?:gnu )?gplv3{LATER}"),
     ("lgpl", "lgpl", "(?:gnu )?lgpl"),
     ("lgpl-2.1", "lgplv2", "(?:gnu )?lgplv2 1"),
     ("lgpl-3.0", "lgplv3", "(?:gnu )?lgplv3"),

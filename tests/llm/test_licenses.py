@@ -22,6 +22,13 @@ NOTICES = {
     "the GNU Lesser General Public License v2.1": ["lgpl-2.1"],
     "https://opensource.org/licenses/mit-license": ["mit"],
     "mit license mit license cc cc by by": ["cc-by", "mit"],
+    "Subject to the Mozilla Public License.": ["mpl"],
+    "the terms of the Mozilla Public License, v. 2.0.": ["mpl-2.0"],
+    "License: GPLv2 or later": ["gpl-2.0-or-later"],
+    "SPDX-License-Identifier: BSL-1.0 OR OFL-1.1 OR AFL-3.0": ["afl-3.0", "bsl-1.0", "ofl-1.1"],
+    "SPDX-License-Identifier: Python-2.0; it runs on Python 2.0": ["psf"],
+    "Neither the name of the Grand Society of Turnip Growers nor the names of its\n"
+    " * contributors may be used to endorse or promote products": ["bsd-3-clause"],
     "TOUS DROITS RÉSERVÉS": ["all-rights-reserved"],
     "submit license, mit licenses, émit license, acc by": [],
     f"{prose(60_000, 1)} MIT License": ["mit"],
