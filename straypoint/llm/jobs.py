@@ -16,7 +16,10 @@ from straypoint.llm.language import LanguageModel
 from straypoint.llm.license_rules import COMMON_TITLES
 from straypoint.llm.licenses import scan_licenses
 from straypoint.llm.line_dedup import remove_repeated_lines
+from straypoint.llm.manifest import audit, build_manifest
 from straypoint.llm.near_dedup import find_near_duplicates
+from straypoint.llm.periodic_runs import collapse_runs
+from straypoint.llm.substring_dedup import remove_repeated_passages
 from straypoint.llm.token_counts import count_tokens
 from straypoint.llm.toxicity import ToxicityModel
 from straypoint.llm.url_filter import filter_urls
@@ -30,6 +33,8 @@ SITE_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
+# What a manifest vouches for, beside the id.
+DOCUMENT_FIELDS = ("source", "lang", "n_chars", "text")
 
 
 def is_held_out() -> Column:
@@ -138,3 +143,44 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return find_contamination(tables.read("documents"), tables.read("benchmark")).select(
         "doc_id", "contaminated", "score", "n_items", "item_id", "start_word", "end_word"
     )
+
+
+def dedup_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the words that repeat 13 of an earlier document, and digest those that are kept."""
+    cleaned = remove_repeated_passages(Tables(spark, tables_dir).read("documents"))
+    kept = _digest_of_words("kept_text").alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", kept)
+
+
+def audit_delivery(released: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Prove each delivered document against the manifest of a release, sharded by language."""
+    manifest = build_manifest(released, DOCUMENT_FIELDS, shard="lang")
+    return audit(delivered, manifest, DOCUMENT_FIELDS).selectExpr(
+        *("key AS doc_id", "leaf", "subroot", "root"),
+        "sha2(lower(array_join(transform(siblings, bytes -> hex(bytes)), '')), 256) proof_sha256",
+        *("folded_root", "verified"),
+    )
+
+
+def report_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Give each document's run with the most repeats, and digests of all runs and what is left."""
+    repeats_more = "run.length * top.period > top.length * run.period"
+    top = f"aggregate(runs, get(runs, 0), (top, run) -> if({repeats_more}, run, top))"
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .withColumn("top", F.expr(top))
+        .select(
+            "doc_id",
+            F.expr("bigint(size(runs)) AS n_runs"),
+            "top.*",
+            F.expr("1000 * top.length div top.period AS exponent_milli"),
+            F.expr(f"sha2(array_join({lines}, ''), 256) AS runs_sha256"),
+            _digest_of_words("collapsed_text").alias("collapsed_sha256"),
+        )
+    )
+
+
+def _digest_of_words(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"[\t-\r ]{2,}|[\t-\r]", " ")), 256)

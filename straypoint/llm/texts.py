@@ -44,7 +44,11 @@ def prefer_small_batches(spark: SparkSession) -> None:
 def slices_of(
     values: pa.Array, budget: int = SLICE_BYTES, max_rows: int | None = None
 ) -> Iterator[slice]:
-    """Cut texts or lists into slices of whole rows, so that working memory stays bounded."""
+    """Cut texts or lists into slices of whole rows, so that working memory stays bounded.
+
+    Structs are measured by their first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     size = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return bounded_slices(size(values).to_numpy(), budget, max_rows)
 

@@ -10,6 +10,8 @@ from straypoint.llm.language import LanguageModel
 from straypoint.llm.licenses import scan_licenses
 from straypoint.llm.line_dedup import remove_repeated_lines
 from straypoint.llm.near_dedup import find_near_duplicates
+from straypoint.llm.periodic_runs import collapse_runs
+from straypoint.llm.substring_dedup import remove_repeated_passages
 from straypoint.llm.token_counts import count_tokens
 from straypoint.llm.toxicity import ToxicityModel
 from straypoint.llm.url_filter import filter_urls
@@ -29,8 +31,12 @@ OPERATORS = {
     "contaminated n_items item_id score start_word end_word": (
         lambda rows: find_contamination(rows, rows, item_key="doc_id")
     ),
+    "n_words n_removed removed_spans kept_text": remove_repeated_passages,
+    "n_words runs collapsed_text": collapse_runs,
 }
-INNER_NAMES = "id key node cell line place id_hash text_hash content_a is_usable _salt top a.b"
+INNER_NAMES = (
+    "id key node cell line place id_hash text_hash content_a is_usable _salt top starts bucket a.b"
+)
 
 
 def wide_rows(spark):
