@@ -11,7 +11,7 @@ from straypoint.functions.numbers import ratio
 from straypoint.jobs import sql
 from straypoint.operators.decisions import flag_contamination
 from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor
-from straypoint.operators.neighbors import reverse_lists, with_self
+from straypoint.operators.neighbors import reverse_lists_in_pieces, with_self
 from straypoint.operators.search import check_k
 from straypoint.plans.concurrent import run_together
 from straypoint.plans.joins import join_within
@@ -49,10 +49,13 @@ def score_and_save(points: DataFrame, k: int, output_dir: str) -> DataFrame:
     spark, scores = points.sparkSession, local_outlier_factor(points, k, keep_lists=True)
     # As Parquet, so that each output reads only its own columns.
     scores = store(spark, scores.withColumn("lof_over_lrd", ratio("lof", "lrd")))
+
+    def write_reverse(folder: str, mode: str) -> None:
+        lists, pieces_of_hubs = reverse_lists_in_pieces(scores)
+        write_neighbor_lists(lists, folder, mode, pieces_of_hubs)
+
     writers = {
-        "reverse": partial(
-            write_neighbor_lists, reverse_lists(scores, include_self=True, nearest_first=True)
-        ),
+        "reverse": write_reverse,
         "kneighbors": partial(write_neighbor_lists, with_self(scores)),
         "lrd": partial(write_scores, scores, "lrd"),
         "averagelrd": partial(write_scores, scores, "lof"),

@@ -12,7 +12,13 @@ from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.search import Search, check_k, prepare
 from straypoint.plans.joins import lookup
-from straypoint.plans.ordering import top_rows
+from straypoint.plans.limits import Limits
+from straypoint.plans.ordering import in_ranges, top_rows
+from straypoint.plans.scratch import materialize_counted
+
+PIECE_ENTRIES = 4096
+
+_NEAREST_FIRST = "struct(dist, id != neighbor_id, id)"
 
 
 def neighbor_lists(
@@ -118,15 +124,44 @@ def reverse_lists(
         parts = edges.groupBy(keys).agg(F.expr(f"ceil(count(*) / {split_at}) AS n_parts"))
         edges = lookup(edges, parts.where("n_parts > 1"), keys, how="left")
         edges, keys = edges.selectExpr("*", "pmod(hash(id), n_parts) AS part"), [*keys, "part"]
-    entry = "struct(dist, id != neighbor_id, id)" if nearest_first else "struct(id, dist)"
+    entry = _NEAREST_FIRST if nearest_first else "struct(id, dist)"
     entry = entry if include_self else f"if(id != neighbor_id, {entry}, NULL)"
+    return _gathered(edges, keys, entry)
+
+
+def reverse_lists_in_pieces(lists: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Reverse lists, the point itself and then the nearest first, of which no row grows with a hub.
+
+    Returns the lists of up to ``Limits.list_entries`` entries, and all longer ones as pieces that
+    follow each other by ``piece_no``, or None if there are none. A hub's edges are sorted across
+    many tasks, and its list is never put together.
+    """
+    most = Limits.of(lists.sparkSession).list_entries
+    edges, keys = to_edges(with_self(lists)).drop("neighbor_rank"), ["neighbor_id"]
+    n_listing = lists.selectExpr("explode(neighbor_ids) AS neighbor_id").groupBy(keys).count()
+    hubs, n_hubs = materialize_counted(n_listing.where(F.col("count") >= most).select(keys))
+    if not n_hubs:
+        return _gathered(edges, keys, _NEAREST_FIRST), None
+
+    to_others, to_hubs = (
+        lookup(edges, hubs, keys, how=how, table_rows=n_hubs) for how in ("left_anti", "left_semi")
+    )
+    ordered = in_ranges(to_hubs, [*keys, "dist", F.expr("id != neighbor_id"), "id"])
+    numbered = ordered.selectExpr("*", f"_serial div {min(most, PIECE_ENTRIES)} AS piece_no")
+    pieces = _gathered(numbered, [*keys, "piece_no"], _NEAREST_FIRST, "piece_no")
+    return _gathered(to_others, keys, _NEAREST_FIRST), pieces
+
+
+def _gathered(edges: DataFrame, keys: Sequence[str], entry: str, *kept: str) -> DataFrame:
     # Lists do not shrink when they are gathered early, so the edges are shuffled as they are.
     return (
         edges.repartition(*keys)
         .groupBy(*keys)
         .agg(F.expr(f"collect_list({entry}) AS entries"))
         .withColumn("entries", F.sort_array("entries"))
-        .selectExpr("neighbor_id AS id", "entries.id AS neighbor_ids", "entries.dist AS distances")
+        .selectExpr(
+            "neighbor_id AS id", "entries.id AS neighbor_ids", "entries.dist AS distances", *kept
+        )
     )
 
 

@@ -29,6 +29,11 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    file_system, location = resolve(spark, f"{folder}/_SUCCESS")
+    file_system.create(location).close()
+
+
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A hash of the names, sizes and times of all files in or below a folder."""
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)

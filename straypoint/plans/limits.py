@@ -20,6 +20,7 @@ class Limits:
         tree_bytes: most memory for the broadcast map of cells.
         broadcast_bytes: largest table that a lookup broadcasts.
         hot_key_rows: rows with one join key from which that key is salted.
+        list_entries: longest reverse list that is built in one row on its way to a file.
     """
 
     cell_rows: int = 1 << 17
@@ -27,6 +28,7 @@ class Limits:
     tree_bytes: int = 256 << 20
     broadcast_bytes: int = 32 << 20
     hot_key_rows: int = 200_000
+    list_entries: int = 1 << 16
 
     @classmethod
     def of(cls, spark: SparkSession) -> Limits:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straypoint.functions.vectors import all_finite
+from straypoint.plans.folders import exists, mark_complete
+from straypoint.sources.long_lines import add_long_lines
 from straypoint.sources.text import IDENTIFIER, UNSIGNED_NUMBER, keep_parsed, write_lines
 
 
@@ -38,6 +40,26 @@ def read_neighbor_lists(spark: SparkSession, folder: str, strict: bool = True) -
     return keep_parsed(parsed, F.col("id").isNotNull())
 
 
-def write_neighbor_lists(lists: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_neighbor_lists(
+    lists: DataFrame, folder: str, mode: str = "errorifexists", pieces: DataFrame | None = None
+) -> None:
+    """Write one line per list, in one of Spark's save modes.
+
+    Args:
+        pieces: further lists, each in non-empty parts that follow each other by ``piece_no``. Such
+            a list becomes one line too, however long, without ever being in memory as a whole.
+    """
     entries = "zip_with(neighbor_ids, distances, (n, d) -> concat('(', n, ',', d, ')'))"
-    write_lines(lists, F.expr(f"concat(id, '[', array_join({entries}, ','), ']')"), folder, mode)
+    line = F.expr(f"concat(id, '[', array_join({entries}, ','), ']')")
+    if pieces is None or mode == "ignore" and exists(lists.sparkSession, folder):
+        write_lines(lists, line, folder, mode)
+        return
+
+    texts = pieces.selectExpr(
+        "id || '[' AS opening", "piece_no", f"array_join({entries}, ',') AS text"
+    )
+    # The folder counts as complete only once the long lines are in it too.
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    lists.select(line).write.options(**unmarked).mode(mode).text(folder)
+    add_long_lines(texts, folder, separator=",", closing="]")
+    mark_complete(lists.sparkSession, folder)
