@@ -12,11 +12,12 @@ from straypoint.functions.vectors import (
     manhattan_distance,
 )
 from straypoint.operators.angles import abod
+from straypoint.operators.coverage import estimate_lof
 from straypoint.operators.decisions import flag_contamination, is_outlier, rank_and_flag
+from straypoint.operators.history import lof_over_time
 from straypoint.operators.jaccard import jaccard_lof, jaccard_neighbors
 from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
 from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
-from straypoint.operators.margins import estimate_lof
 from straypoint.operators.neighbors import (
     distances_to,
     knn_join,
@@ -25,6 +26,7 @@ from straypoint.operators.neighbors import (
     to_edges,
 )
 from straypoint.operators.novelty import NoveltyModel
+from straypoint.operators.repair import repair_gaps
 from straypoint.operators.surroundings import inspect_surroundings
 from straypoint.session import get_session
 from straypoint.sources.point_files import read_points, write_points
@@ -49,12 +51,14 @@ __all__ = [
     "knn_join",
     "local_outlier_factor",
     "lof_by_location",
+    "lof_over_time",
     "lof_sweep",
     "lof_with_ties",
     "manhattan_distance",
     "neighbor_lists",
     "rank_and_flag",
     "read_points",
+    "repair_gaps",
     "reverse_lists",
     "to_edges",
     "weighted_lof",

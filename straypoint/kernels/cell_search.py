@@ -9,9 +9,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from straypoint.kernels.cell_tree import Extents, Splits, leaves_in_reach
+from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
+from straypoint.kernels.densities import Tolerance, settled_densities
 from straypoint.kernels.nearest import Found, Rule, nearest
+from straypoint.kernels.partial_match import nearest_on_known_axes
+from straypoint.kernels.reach import Home
+
+# A cell of so many dimensions is paired if a sample of its points reaches this share of all cells.
+PAIRED_DIMS, PAIRED_SAMPLE, PAIRED_SHARE = 12, 128, 0.6
 
 
 @dataclass(frozen=True)
@@ -32,44 +38,92 @@ class TileSearch:
     cell_map: Broadcast | None = None
 
     def among_themselves(
-        self, tile: pa.Table, sweep: Sequence[int], eps: float | None, keep_lists: bool
+        self,
+        tile: pa.Table,
+        sweep: Sequence[int],
+        eps: float | None,
+        keep_lists: bool,
+        tolerance: Tolerance,
     ) -> pa.Table:
         """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
 
-        With ``eps``, also every density that no other tile can change. A list is then dropped
-        once it has served its purpose, unless ``keep_lists`` is set.
+        With ``eps``, also every density that no other tile can change by more than ``tolerance``
+        allows. A list is then dropped once it has served its purpose, unless ``keep_lists`` is set.
         """
+        home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
         widest, own_k, results = self._nearest(tile, tile), tile["k"].to_numpy(), []
         for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
             found = widest.first(k) if sweep else widest
-            found, is_open, columns = self._plan_visits(tile, tile, found, k)
+            radius = _search_radius(found, k, self.rule)
+            found = found.first(0) if home.is_part else found
+            is_paired = not sweep and self._suits_pairs(home, tile, positions, radius)
+            reach = None if is_paired else home.reach(positions, k, radius, self.rule)
+            densities, is_open = {}, None
             if eps is not None:
-                densities = settled_densities(found, is_open, eps)
-                columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
+                exposure = np.ones(len(k)) if is_paired else reach.exposure
+                densities = settled_densities(found, exposure, len(positions), eps, tolerance)
+                is_open = np.isnan(densities["k_distance"])
                 if not keep_lists:
                     found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
+            if is_paired:
+                columns = home.visits_to_all(positions, radius)
+            else:
+                columns = reach.visits(positions, is_open)
+            columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
             results.append(self._report(tile, tile, found, k=k, **columns))
         return pa.concat_tables(results)
 
     def at_home(self, tile: pa.Table) -> pa.Table:
         """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""
         queries, points = split_sides(tile)
-        k = queries["k"].to_numpy()
-        found, _, columns = self._plan_visits(queries, points, self._nearest(queries, points), k)
-        return self._report(queries, points, found, k=k, **columns)
+        home, positions = Home.of(self.cell_map, queries, points), vectors(queries["features"])
+        found, k = self._nearest(queries, points), queries["k"].to_numpy()
+        reach = home.reach(positions, k, _search_radius(found, k, self.rule), self.rule)
+        found = found.first(0) if home.is_part else found
+        return self._report(queries, points, found, k=k, **reach.visits(positions))
 
     def on_visit(self, tile: pa.Table) -> pa.Table:
         """Neighbours within each visiting query's ``radius``; queries that find none get no row."""
         queries, points = split_sides(tile)
         found = self._nearest(queries, points, queries["radius"].to_numpy())
-        return self._report(queries, points, found, k=queries["k"]).filter(found.counts > 0)
+        return self._findings(queries, points, found)
+
+    def in_pair(self, tile: pa.Table) -> pa.Table:
+        """Like :meth:`on_visit`, for the points of two whole cells that visit each other."""
+        tile = tile.sort_by([("paired_cell", "ascending"), ("id", "ascending")])
+        cells = tile["paired_cell"].to_numpy()
+        first, second = tile[: (cells == cells[0]).sum()], tile[(cells == cells[0]).sum() :]
+        forth, back = nearest_both_ways(
+            (vectors(first["features"]), vectors(second["features"])),
+            (first["radius"].to_numpy(), second["radius"].to_numpy()),
+            tile["k"][0].as_py(),
+            self.rule.metric,
+        )
+        both = self._findings(first, second, forth), self._findings(second, first, back)
+        return pa.concat_tables(both)
+
+    def _suits_pairs(self, home: Home, tile: pa.Table, positions, radius: np.ndarray) -> bool:
+        """Whether boxes rule out so little that it pays to compare whole cells."""
+        rule = self.rule
+        if rule.ties != "first" or not rule.metric.is_squared or len(positions) < PAIRED_DIMS:
+            return False
+        if home.cell < 0 or home.is_part:
+            return False
+        sample = np.argsort(tile["id"].to_numpy())[:: max(len(tile) // PAIRED_SAMPLE, 1)]
+        reach = home.reach(positions[:, sample], tile["k"].to_numpy()[sample], radius[sample], rule)
+        return len(reach.rows) > PAIRED_SHARE * len(sample) * len(home.peers())
 
     def _nearest(self, queries: pa.Table, points: pa.Table, radius=np.inf) -> Found:
-        own_ids = queries["id"].to_numpy() if self.skip_self else None
         positions = vectors(queries["features"]), vectors(points["features"])
         ids, k = points["id"].to_numpy(), queries["k"].to_numpy()
+        if self.rule.metric.skips_gaps:
+            return nearest_on_known_axes(*positions, ids, k, self.rule.metric, radius)
+        own_ids = queries["id"].to_numpy() if self.skip_self else None
         return nearest(*positions, ids, k, self.rule, own_ids, radius)
 
+    def _findings(self, queries: pa.Table, points: pa.Table, found: Found) -> pa.Table:
+        return self._report(queries, points, found, k=queries["k"]).filter(found.counts > 0)
+
     def _report(self, queries: pa.Table, points: pa.Table, found: Found, **columns) -> pa.Table:
         def of_neighbors(name: str) -> pa.Array:
             return list_column(points[name].combine_chunks().take(found.positions), found.counts)
@@ -83,50 +137,6 @@ class TileSearch:
             **columns,
         )
 
-    def _plan_visits(self, queries: pa.Table, home: pa.Table, found: Found, k: np.ndarray):
-        """The findings that stand, which queries are still open, and columns that send them on.
-
-        If the points in ``home`` are only a part of their cell, they yield nothing but a radius,
-        and the queries visit the whole cell like any other.
-        """
-        cell = queries["cell"][0].as_py() if len(queries) else -1
-        n_tiles = home["n_tiles"][0].as_py() if len(home) else 1
-        positions, radius = vectors(queries["features"]), _search_radius(found, k, self.rule)
-        rows, cells = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if cell >= 0:
-            splits, extents, leaves = self.cell_map.value
-            rows, nodes, radius = leaves_in_reach(
-                Splits(*splits), Extents(*extents), leaves[cell], positions, k, radius, self.rule
-            )
-            cells = np.searchsorted(leaves, nodes)
-        if n_tiles > 1:
-            rows = np.append(rows, np.arange(len(k)))
-            cells = np.append(cells, np.full(len(k), cell))
-            found = found.first(0)
-            if self.rule.thoroughness < 1:
-                # An approximate search need not find the same points again, so it gets no radius.
-                radius = np.full_like(radius, np.inf)
-        n_visits = np.bincount(rows, minlength=len(k))
-        is_open = n_visits > 0
-        columns = {
-            "n_visits": n_visits,
-            "visits": _cell_ranges(rows, cells, len(k)),
-            "radius": radius,
-            "features": list_column(positions.T[is_open].ravel(), is_open * len(positions)),
-        }
-        return found, is_open, columns
-
-
-def _cell_ranges(rows: np.ndarray, cells: np.ndarray, n_rows: int) -> pa.Array:
-    """Each row's cells as runs from ``first`` to ``last``: few, even if it visits all cells."""
-    order = np.lexsort((cells, rows))
-    rows, cells = rows[order], cells[order].astype(np.int32)
-    is_break = np.ones(len(rows) + 1, bool)
-    is_break[1:-1] = (np.diff(rows) != 0) | (np.diff(cells) != 1)
-    ends = [cells[is_break[:-1]], cells[is_break[1:]]]
-    runs = pa.StructArray.from_arrays(ends, ["first", "last"])
-    return list_column(runs, np.bincount(rows[is_break[:-1]], minlength=n_rows))
-
 
 def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     """The key of each query's last neighbour, or infinity while it has too few."""
@@ -138,20 +148,3 @@ def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     radius = np.full(len(k), np.inf)
     radius[have >= k] = rule.metric.key(found.distances[ends[have >= k] - 1])
     return radius
-
-
-def settled_densities(found: Found, is_open: np.ndarray, eps: float) -> dict[str, np.ndarray]:
-    """The density stages, with NaN wherever they depend on a point that is still open.
-
-    Sums run from the nearest neighbour outward, as Spark's do, so that both round alike.
-    """
-    size = found.counts[0]
-    if size == 0:
-        return dict.fromkeys(("k_distance", "lrd", "neighbor_lrd"), np.full(len(is_open), np.nan))
-    neighbors, distances = found.positions.reshape(-1, size).T, found.distances.reshape(-1, size).T
-    k_distance = np.where(is_open, np.nan, distances.max(axis=0))
-    with np.errstate(divide="ignore", over="ignore"):
-        reach = sum(np.maximum(dist, k_distance[near]) for near, dist in zip(neighbors, distances))
-        lrd = np.where(is_open, np.nan, 1 / (eps + reach / size))
-        neighbor_lrd = np.where(np.isnan(lrd), np.nan, sum(lrd[near] for near in neighbors) / size)
-    return {"k_distance": k_distance, "lrd": lrd, "neighbor_lrd": neighbor_lrd}

@@ -83,29 +83,6 @@ def descend(tree: Splits, roots: np.ndarray, values: np.ndarray, lengths: np.nda
     return nodes
 
 
-def descend_with_margin(tree: Splits, roots, values, lengths, margins, most: int):
-    """Like :func:`descend`, and also across the cuts that lie within each vector's margin.
-
-    Returns ascending rows, a leaf for each, and the gap: how far the cuts that were crossed are
-    together. A row keeps its own leaf and the nearest others, ``most`` in all, at every level.
-    """
-    rows, nodes, gaps = np.arange(len(roots)), roots.copy(), np.zeros(len(roots))
-    starts = np.cumsum(lengths) - lengths
-    while len(inner := np.flatnonzero((nodes >= 0) & (tree.axis[nodes] != LEAF))):
-        at, own = nodes[inner], rows[inner]
-        with np.errstate(over="ignore"):
-            offsets = values[starts[own] + tree.axis[at]] - tree.cut[at]
-            across = np.hypot(gaps[inner], offsets)
-        nodes[inner], other = tree.left[at] + (offsets >= 0), tree.left[at] + (offsets < 0)
-        crosses = across < margins[own]
-        rows, nodes = np.append(rows, own[crosses]), np.append(nodes, other[crosses])
-        gaps = np.append(gaps, across[crosses])
-        order = np.lexsort((gaps, rows))
-        order = np.append(order[:most], order[most:][rows[order[most:]] != rows[order[:-most]]])
-        rows, nodes, gaps = rows[order], nodes[order], gaps[order]
-    return rows, nodes, gaps
-
-
 def sum_up(tree: Splits, n_roots: int, leaves, axes, counts, lows, highs) -> Extents:
     """The extents of all nodes, from one measurement per leaf and axis."""
     root = np.arange(len(tree.axis), dtype=np.int32)
@@ -133,8 +110,8 @@ def sum_up(tree: Splits, n_roots: int, leaves, axes, counts, lows, highs) -> Ext
 def leaves_in_reach(tree: Splits, extents: Extents, home: int, queries, k, radius, rule: Rule):
     """Other leaves that may hold neighbours of queries from leaf ``home``.
 
-    Returns ascending query rows, a leaf for each, and the radii. These shrink on the way, since
-    a box with more than k points bounds the distance to the k-th neighbour.
+    Returns ascending query rows, a leaf and the gap to its box for each, and the radii. These
+    shrink on the way, since a box with more than k points bounds the distance to the k-th nearest.
     """
     dims, n_queries = queries.shape
     radius = radius.copy()
@@ -162,4 +139,4 @@ def leaves_in_reach(tree: Splits, extents: Extents, home: int, queries, k, radiu
     rows, nodes, gap = map(np.concatenate, zip(*reached))
     keep = np.flatnonzero(gap <= radius[rows])
     keep = keep[np.argsort(rows[keep], kind="stable")]
-    return rows[keep], nodes[keep], radius
+    return rows[keep], nodes[keep], gap[keep], radius

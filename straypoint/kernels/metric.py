@@ -16,7 +16,8 @@ class Metric:
 
     ``cosine`` expects unit vectors, between which it is half the squared Euclidean distance.
     With ``decimals``, neighbours are chosen by rounded distance, so that noise in the last bits
-    cannot break a tie; the reported distances stay unrounded.
+    cannot break a tie; the reported distances stay unrounded. With ``skips_gaps``, an axis on
+    which a query is NaN adds nothing, to a point or to a box.
 
     Axes are always added up in order. Every step is then monotone in floating point, which makes
     the distance to a box an exact bound for the distances to the points inside it.
@@ -24,6 +25,7 @@ class Metric:
 
     name: str = "euclidean"
     decimals: int | None = None
+    skips_gaps: bool = False
 
     def __post_init__(self):
         if self.name not in METRIC_NAMES:
@@ -37,6 +39,8 @@ class Metric:
         """Add up offsets, given as one array per axis. Overwrites them."""
         term = np.square if self.is_squared else np.abs
         terms = (term(offset, out=offset) for offset in offsets)
+        if self.skips_gaps:
+            terms = (np.fmax(addend, 0.0, out=addend) for addend in terms)
         total = next(terms)
         for addend in terms:
             total += addend

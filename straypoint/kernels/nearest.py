@@ -82,7 +82,7 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     block_size = QUERY_BLOCK if len(queries) <= MAX_PRUNABLE_DIMS else 3 * QUERY_BLOCK
     with np.errstate(over="ignore", invalid="ignore"):
         sieve = _Sieve(points, enough, rule, largest=max(abs(points).max(), abs(queries).max()))
-        for rows in _compact_blocks(queries, block_size):
+        for rows in compact_blocks(queries, block_size):
             if not len(rows := rows[rows < n_queries]):
                 continue
             block = queries.take(rows, axis=1)
@@ -108,17 +108,6 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     return found
 
 
-def rough_radii(points: np.ndarray, k: int) -> np.ndarray:
-    """About each point's k-distance, without a search: its RMS distance to a block around it."""
-    radii = np.zeros(2 * points.shape[1])
-    with np.errstate(over="ignore", invalid="ignore"):
-        blocks = _compact_blocks(points, 2 * k + 2)
-        members = points.take(blocks, axis=1, mode="wrap")
-        squares = np.square(members - members.mean(axis=2, keepdims=True)).sum(axis=0)
-        radii[blocks] = np.sqrt(squares + squares.mean(axis=1, keepdims=True))
-    return np.nan_to_num(radii[: points.shape[1]], nan=np.finfo(float).max)
-
-
 def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     """Mask of the first ``limit`` points at each position; later copies can never be chosen."""
     order = np.lexsort(points)
@@ -128,7 +117,7 @@ def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     return keep
 
 
-def _compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
+def compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
     """Halve the points along their widest axis until blocks hold at most ``size``.
 
     Returns one row of positions per block. A few positions beyond the end, which stand for the
@@ -157,7 +146,7 @@ class _Sieve:
         self.enough, self.rule = enough, rule
         self.use_product = rule.metric.is_squared and largest < LARGEST_SAFE_VALUE
         self.relative_error = 1e-15 * (len(points) + 4)
-        boxes = _compact_blocks(points, POINT_BLOCK)
+        boxes = compact_blocks(points, POINT_BLOCK)
         self.positions = np.where(boxes < points.shape[1], boxes, -1)
         self.points = points.take(boxes, axis=1, mode="wrap")
         self.low, self.high = self.points.min(axis=2), self.points.max(axis=2)

@@ -33,6 +33,7 @@ WHOLE_GROUP = -1
 MIN_CELL_ROWS = 2048
 QUICK_CELL_ROWS = 32_768
 CELLS_PER_CORE = 4
+PORTABLE_CELLS = 1024
 SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
 MANY_CELLS = 64
@@ -60,6 +61,8 @@ class CellIndex:
         by: columns that tell separate point sets apart.
         fold_piles: leave out copies that can be nobody's neighbour. Needs lower ids to win ties.
         cell_map: the splits, extents and leaves of one point set that already has its ``cell``.
+        alike: columns in which points must agree too, if they are to count as copies.
+        portable: size the cells by the data alone, so that any cluster makes the same ones.
 
     Attributes:
         points: all but the folded copies, with ``cell``, ``tile`` and their cell's ``n_tiles``.
@@ -68,7 +71,6 @@ class CellIndex:
         tile_rows: the number of points above which a cell is cut into tiles.
         task_rows: the number of points that fit into one task's memory.
         most_tiles: a bound on the tiles that a visitor meets in one cell.
-        is_tiled: whether any cell is still cut into tiles after its piles were folded.
     """
 
     def __init__(
@@ -78,10 +80,14 @@ class CellIndex:
         by: Sequence[str] = (),
         fold_piles: bool = True,
         cell_map: tuple | None = None,
+        *,
+        alike: Sequence[str] = (),
+        portable: bool = False,
     ):
         self.by = list(by)
         self.cell_map: Broadcast | None = None
-        self.n_cells, self.is_tiled = 0, False
+        self.n_cells = 0
+        self._pile_key, self._portable = ["features", *alike], portable
         self._spark = points.sparkSession
         self._roots: DataFrame | None = None
         self._folded: _Folded | None = None
@@ -177,6 +183,8 @@ class CellIndex:
         self.task_rows = limits.task_rows(self.dims, self.max_k)
         per_core = max(self.n_points // core_count(self._spark), MIN_CELL_ROWS)
         balanced = min(per_core, max(per_core // CELLS_PER_CORE, QUICK_CELL_ROWS))
+        if self._portable:
+            balanced = max(self.n_points // PORTABLE_CELLS, QUICK_CELL_ROWS)
         map_of_single_points = CELL_BYTES * self.n_points + CELL_BYTES_PER_AXIS * n_values
         self.cell_rows = max(
             min(limits.cell_rows, self.task_rows // 2, balanced),
@@ -264,7 +272,6 @@ class CellIndex:
             .withColumn("n_tiles", F.expr(f"int(ceil(2 * n_points / {self.tile_rows}))"))
             .drop("n_points")
         )
-        self.is_tiled = n_crowded > 0
         if not n_crowded:
             return _untiled(placed)
         # Outside queries start in tile 0, which the cell's first point keeps from being empty.
@@ -281,7 +288,7 @@ class CellIndex:
 
         That last one is nobody's neighbour, just like all later copies, and stands in for them.
         """
-        n_kept, position = self.max_k + 2, [*self.by, "features"]
+        n_kept, position = self.max_k + 2, [*self.by, *self._pile_key]
         crowded = tiled.where("n_tiles > 1").drop("tile", "n_tiles")
         stand_ins, n_piles = materialize_counted(
             top_rows(crowded.select(*position, "id"), n_kept, ["id"], "copy_no", position)
@@ -291,9 +298,9 @@ class CellIndex:
         if not n_piles:
             return tiled
         size = {"table_rows": n_piles, "table_width": self.dims + len(position)}
-        marked = materialize(lookup(crowded, stand_ins, ["features"], self.by, "left", **size))
+        marked = materialize(lookup(crowded, stand_ins, self._pile_key, self.by, "left", **size))
         copies = marked.where("id > stand_in").drop("features", "cell", "k")
-        self._folded = _Folded(copies, stand_ins.drop("features"), n_piles)
+        self._folded = _Folded(copies, stand_ins.drop(*self._pile_key), n_piles)
         kept = marked.where("(id > stand_in) IS NOT TRUE").drop("stand_in")
         return tiled.where("n_tiles = 1").unionByName(self._cut_into_tiles(kept))
 
@@ -326,7 +333,7 @@ def cells_within(cell_map: Broadcast, radius: Column) -> Column:
             unlimited = np.full(len(radii), np.inf)
             tree, positions = (Splits(*splits), Extents(*extents)), vectors(features)
             radii = radii.to_numpy()
-            rows, nodes, _ = leaves_in_reach(*tree, -1, positions, unlimited, radii, Rule())
+            rows, nodes, *_ = leaves_in_reach(*tree, -1, positions, unlimited, radii, Rule())
         cells = np.searchsorted(leaves, nodes).astype(np.int32)
         return list_column(cells, np.bincount(rows, minlength=len(radii)))
 

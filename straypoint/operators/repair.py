@@ -9,40 +9,41 @@ from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import is_finite
 from straypoint.functions.vectors import all_finite, mean
+from straypoint.kernels.metric import Metric
+from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
-from straypoint.operators.search import Search
-from straypoint.plans.joins import lookup
-from straypoint.plans.scratch import materialize, materialize_measured
+from straypoint.operators.search import Search, prepare
 
-_KNOWN = "filter(vector, (value, n) -> NOT is_gap[n]) AS features"
 
+def partial_match_search(points: DataFrame, k: int, by: Sequence[str] = ()) -> Search:
+    """A search among complete points for queries that are NaN on any axes; lists carry features.
 
-def repair_gaps(vectors: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
+    Each point is indexed once. A query passes every cut on an axis that it lacks on both sides, and
+    the cells' boxes count only along the axes that it has. With s of d axes known, it thus visits
+    about c^(1 - s/d) of c cells, however many patterns of gaps there are.
+    """
+    index = CellIndex(prepare(points.select(*by, "id", "features"), k), k, by)
+    return Search(index, Rule(Metric(skips_gaps=True)), fetched=["features"])
+
+
+def repair_gaps(vectors: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """The vectors with null, NaN or infinite values, with each filled by the mean of its donors.
 
-    Donors are the ``k`` nearest complete vectors of the group, over the positions that are known.
-    Adds ``is_gap``, ``n_donors`` and ``nearest_id``; without donors, gaps become null. Vectors with
-    the same gaps share one search, so the work grows with the number of such patterns.
+    Donors are the ``k`` nearest complete vectors of the group, over the positions that are known;
+    lower ids win ties. Adds ``is_gap``, ``n_donors`` and ``nearest_id``. A vector of only gaps has
+    no donors, and without donors gaps become null.
     """
-    rows = vectors.select(*by, "id", F.col("features").alias("vector"))
+    rows = vectors.select(*by, "id", F.col("features").cast("array<double>").alias("vector"))
     is_gap = F.transform("vector", lambda value: ~is_finite(value).eqNullSafe(True))
-    damaged, measured = materialize_measured(
-        rows.where(~all_finite("vector"))
-        .withColumn("is_gap", is_gap)
-        .withColumn("pattern", F.col("is_gap").cast("array<int>").cast("string")),
-        dims=F.expr("nvl(max(size(vector)), 0)"),
-    )
+    damaged = rows.where(~all_finite("vector")).withColumn("is_gap", is_gap)
     searchable = F.array_contains("is_gap", False)
-    patterns = damaged.where(searchable).select(*by, "pattern", "is_gap").distinct()
-    complete = rows.where(all_finite("vector"))
-    donors = lookup(complete, patterns, by, table_width=measured["dims"] + 3)
-    donors = materialize(donors.selectExpr(*by, "pattern", "id", "vector AS values", _KNOWN))
-    search = Search(CellIndex(donors, k, [*by, "pattern"]), fetched=["values"])
-    lists = search.lists_for(damaged.where(searchable).selectExpr("*", _KNOWN).drop("is_gap"), k)
-    lists = lists.withColumn("is_gap", is_gap)
+    masked = F.expr("zip_with(vector, is_gap, (value, gap) -> if(gap, double('NaN'), value))")
+    search = partial_match_search(vectors.where(all_finite("features")), k, by)
+    queries = damaged.where(searchable).withColumn("features", masked).drop("is_gap")
+    lists = search.lists_for(queries, k).withColumn("is_gap", is_gap)
 
     def filled(value, position):
-        donated = mean(F.transform("neighbor_values", lambda values: values[position]))
+        donated = mean(F.transform("neighbor_features", lambda values: values[position]))
         return F.when(F.col("is_gap")[position], donated).otherwise(value)
 
     return lists.unionByName(damaged.where(~searchable), allowMissingColumns=True).select(

@@ -3,8 +3,11 @@
 A search has two steps. Every query first searches the cell it lies in, which bounds the distance
 to its k-th neighbour. Only a query whose bound reaches into other cells' boxes goes on to visit
 those, and its findings are merged into its list. In few dimensions most queries finish in the
-first step, so the work is linear. In many dimensions the boxes rule out little and the work
-approaches all pairs, but still runs in tiles that return no more than a query's best.
+first step, so the work is linear.
+
+In many dimensions the boxes rule out little and the work approaches all pairs. A cell that finds
+this to be so is *paired*: two such cells meet once, as a whole, and one pass over their distances
+serves both. Either way a task returns no more than a query's best.
 """
 
 from __future__ import annotations
@@ -12,32 +15,30 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from straypoint.functions.vectors import unit_vector
 from straypoint.kernels.cell_search import TileSearch
+from straypoint.kernels.densities import Tolerance
 from straypoint.kernels.nearest import Rule
+from straypoint.kernels.reach import VISIT_SCHEMA
 from straypoint.operators.cells import CellIndex
 from straypoint.plans.joins import join_within
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
 from straypoint.plans.tiles import both_sides, group_by_tile, meet_in_tiles
 
 RESERVED_COLUMNS = frozenset(
-    "cell distances entries found is_query k keys n_tiles n_visits neighbor_ids radius root"
-    " stand_in task tile visits".split()
+    "cell distances entries found is_query k keys n_tiles n_visits neighbor_ids paired_cell"
+    " radius root stand_in task tile visits".split()
 )
 
 LISTS_MERGED_AT_ONCE = 32
 
-_VISITS = (
-    "n_visits bigint, visits array<struct<first: int, last: int>>, radius double,"
-    " features array<double>"
-)
-_CELLS_OF_RUN = "sequence(visits.first, visits.last)"
+VISIT_COLUMNS = ("n_visits", "visits", "radius", "features", "paired_cell")
 _DENSITIES = "k_distance double, lrd double, neighbor_lrd double"
 
 
@@ -69,11 +70,13 @@ class Search:
     Attributes:
         fetched: columns of the points that come along with every list, as ``neighbor_<column>``.
             That is far cheaper than joining them to the edges afterwards.
+        tolerance: lets the index's own points keep the lists and densities from their cell.
     """
 
     index: CellIndex
     rule: Rule = Rule()
     fetched: Sequence[str] = ()
+    tolerance: Tolerance = Tolerance()
 
     def own_points(
         self, sweep: Sequence[int] = (), eps: float | None = None, keep_lists: bool = True
@@ -85,8 +88,9 @@ class Search:
         index = self.index
         task = self._task(index.points, skip_self=True)
         tiles = group_by_tile(index.points, index.by, index.n_points)
-        search = partial(task.among_themselves, sweep=sweep, eps=eps, keep_lists=keep_lists)
-        more = _VISITS if eps is None else f"{_VISITS}, {_DENSITIES}"
+        options = {"sweep": sweep, "eps": eps, "keep_lists": keep_lists}
+        search = partial(task.among_themselves, **options, tolerance=self.tolerance)
+        more = VISIT_SCHEMA if eps is None else f"{VISIT_SCHEMA}, {_DENSITIES}"
         at_home = _per_tile(tiles, search, f"{_schema(task, index.points, index.points)}, {more}")
         return self._finish_elsewhere(at_home, skip_self=True)
 
@@ -98,29 +102,46 @@ class Search:
         points = index.points_for(queries).where("tile = 0")
         points = points.select(*self._point_columns(), "n_tiles")
         tiles = self._meet(queries, n_queries, points, max_points=None)
-        at_home = _per_tile(tiles, task.at_home, f"{_schema(task, queries, points)}, {_VISITS}")
-        lists, _ = self._finish_elsewhere(at_home, skip_self)
+        schema = f"{_schema(task, queries, points)}, {VISIT_SCHEMA}"
+        lists, _ = self._finish_elsewhere(_per_tile(tiles, task.at_home, schema), skip_self)
         return lists.drop("k")
 
+    def visited_tiles(self, visitors: DataFrame, n_visits: int) -> GroupedData:
+        """Bring each row of ``visitors`` together with all the points of its ``cell``."""
+        points = self.index.points_for(visitors).where("cell >= 0 OR n_tiles > 1")
+        points = points.select(self._point_columns())
+        return self._meet(visitors, n_visits, points, self.index.tile_rows)
+
     def _finish_elsewhere(self, at_home: DataFrame, skip_self: bool) -> tuple[DataFrame, bool]:
         at_home, measured = materialize_measured(
-            at_home, n_visits=F.sum("n_visits"), most_visits=F.max("n_visits")
+            at_home,
+            n_visits=F.sum("n_visits"),
+            most_visits=F.max("n_visits"),
+            paired=F.collect_set("paired_cell"),
+            n_unpaired=F.expr("count_if(n_visits > 0 AND paired_cell IS NULL)"),
         )
-        spent = "n_visits", "visits", "radius", "features"
-        if not measured["n_visits"]:
-            return at_home.drop(*spent), False
-
-        by, still_open = self.index.by, at_home.where("n_visits > 0")
-        visitors = still_open.withColumn("visits", F.explode("visits")).select(
-            *by, "id", "k", "features", "radius", F.expr(f"explode({_CELLS_OF_RUN}) AS cell")
-        )
-        points = self.index.points_for(visitors).where("cell >= 0 OR n_tiles > 1")
-        points = points.select(self._point_columns())
-        tiles = self._meet(visitors, measured["n_visits"], points, self.index.tile_rows)
-        task = TileSearch(self.rule, [*by, "id"], self.fetched, skip_self)
-        most_tiles = measured["most_visits"] * self.index.most_tiles
-        merged = materialize(merge_visits(still_open.drop(*spent), tiles, points, task, most_tiles))
-        return at_home.where("n_visits = 0").drop(*spent).unionByName(merged), True
+        n_visits, paired = measured["n_visits"], list(measured["paired"] or ())
+        if not n_visits:
+            return at_home.drop(*VISIT_COLUMNS), False
+
+        index, still_open = self.index, at_home.where("n_visits > 0")
+        task = TileSearch(self.rule, [*index.by, "id"], self.fetched, skip_self)
+        schema, findings = _schema(task, at_home, index.points), []
+        visitors = one_row_per_visit(still_open)
+        if paired:
+            is_mutual = f"paired_cell IS NOT NULL AND cell IN ({', '.join(map(str, paired))})"
+            pairs = visitors.where(is_mutual).withColumns({"cell": pair_number(), "tile": F.lit(0)})
+            pairs = pairs.select(*self._point_columns(), "tile", "paired_cell", "k", "radius")
+            findings += [_per_tile(group_by_tile(pairs, index.by, n_visits), task.in_pair, schema)]
+            visitors = visitors.where(f"NOT ({is_mutual})")
+        if measured["n_unpaired"] or len(paired) < index.n_cells:
+            visitors = visitors.select(*index.by, "id", "k", "features", "radius", "cell")
+            findings += [_per_tile(self.visited_tiles(visitors, n_visits), task.on_visit, schema)]
+
+        lists, findings = still_open.drop(*VISIT_COLUMNS), reduce(DataFrame.union, findings)
+        merged = merge_findings(lists, findings, task, measured["most_visits"] * index.most_tiles)
+        finished = at_home.where("n_visits = 0").drop(*VISIT_COLUMNS)
+        return finished.unionByName(materialize(merged)), True
 
     def _meet(
         self, queries: DataFrame, n_queries: int, points: DataFrame, max_points: int | None
@@ -139,10 +160,30 @@ class Search:
         return list(dict.fromkeys([*self.index.by, "cell", "id", "features", *self.fetched]))
 
 
+def one_row_per_visit(queries: DataFrame) -> DataFrame:
+    """Each query once for every ``cell`` among its ``visits``."""
+    runs = queries.withColumn("visits", F.explode("visits"))
+    return runs.withColumn("cell", F.expr("explode(sequence(visits.first, visits.last))"))
+
+
+def pair_number() -> Column:
+    """The place of ``cell`` and ``paired_cell`` in the triangle of all pairs, in either order."""
+    row = F.greatest("cell", "paired_cell").cast("long")
+    return F.shiftright(row * (row - 1), 1) + F.least("cell", "paired_cell")
+
+
 def merge_visits(
     lists: DataFrame, tiles: GroupedData, points: DataFrame, task: TileSearch, most_tiles: int
 ) -> DataFrame:
-    """Search tiles of visitors and ``points``, and merge the findings into the visitors' lists.
+    """Search tiles of visitors and ``points``, and merge the findings into the visitors' lists."""
+    findings = _per_tile(tiles, task.on_visit, _schema(task, lists, points))
+    return merge_findings(lists, findings, task, most_tiles)
+
+
+def merge_findings(
+    lists: DataFrame, findings: DataFrame, task: TileSearch, most_tiles: int
+) -> DataFrame:
+    """Merge the lists that queries found in other tiles into their own.
 
     A visitor must meet no point twice, in no more than ``most_tiles`` tiles. Its findings are
     merged a bounded number at a time, and each merged list is cut to its column ``k``.
@@ -150,7 +191,6 @@ def merge_visits(
     *by, _ = task.carried
     arrays = ["neighbor_ids", "distances", *(f"neighbor_{name}" for name in task.fetched)]
     found = F.collect_list(F.struct(*arrays)).alias("found")
-    findings = _per_tile(tiles, task.on_visit, _schema(task, lists, points))
     while most_tiles > LISTS_MERGED_AT_ONCE:
         most_tiles = math.ceil(most_tiles / LISTS_MERGED_AT_ONCE)
         part = F.pmod(F.hash("neighbor_ids", F.lit(most_tiles)), most_tiles).alias("tile")
