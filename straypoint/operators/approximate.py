@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,19 @@ from straypoint.kernels.centres import closest_centres
 from straypoint.kernels.columns import list_column, vectors
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
+from straypoint.operators.descent import Descent
 from straypoint.operators.lof import score_edges
 from straypoint.operators.neighbors import to_edges
 from straypoint.operators.search import Search, merge_visits, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import top_rows
-from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
+from straypoint.plans.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    materialize_result,
+)
 from straypoint.plans.tiles import meet_in_tiles
 
 ROWS_PER_CENTRE = 2048
@@ -29,23 +37,66 @@ MIN_CENTRES = 16
 TRAINING_ROWS_PER_CENTRE = 128
 TRAINING_PASSES = 2
 CALIBRATION_QUERIES = 500
+# The sample must miss this share fewer neighbours than allowed, to make up for its own error.
+RECALL_MARGIN = 0.2
+# Descent has stalled if a round adds less than this share of what was found, or of what was left.
+LEAST_GAIN = 0.15
 
 
 def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
     """Lists that hold about a share ``recall`` of each point's ``k`` nearest, in many dimensions.
 
-    Points are filed under their nearest centre, and each searches only the few centres nearest to
-    it. How many is measured rather than guessed: a sample of points is searched exactly, and the
-    number is the least that finds the wanted share of their neighbours. Clustered data thus gets
-    a nearly linear search, and data without structure still gets the recall. A point searches its
-    own cell first, so other cells return only what improves on that. Every list is full, and every
-    distance is exact.
+    Rounds of NN-descent improve the lists until the recall is reached, which is measured rather
+    than guessed: a sample of points is searched exactly. Data with any structure thus gets a nearly
+    linear search. Should the rounds stall, :func:`probed_neighbor_lists` takes over, which reaches
+    the recall on any data. Every list is full, every distance is exact, and reruns agree.
+    """
+    search = _CellVisits(prepare(points.select("id", "features"), k), k)
+    if search.n_points < 2:
+        return search.no_lists(search.points).drop("k")
+
+    spark, descent = points.sparkSession, Descent.over(search.points, search.n_points, _width(k))
+    trial = _sample(search.points, CALIBRATION_QUERIES, search.n_points, "trial")
+    truth = search.exact_lists(trial).selectExpr("id", "array_max(distances) AS true_reach")
+    truth, n_trial = materialize_counted(truth)
+    edges, reached = materialize_result(spark, descent.first_edges), 0.0
+    for round_no in itertools.count():
+        nearest = edges.where(F.col("neighbor_rank") <= k)
+        tried = lookup(nearest, truth, ["id"], table_rows=n_trial)
+        before, (reached,) = reached, tried.selectExpr("avg(int(dist <= true_reach))").first()
+        if reached >= recall + (1 - recall) * RECALL_MARGIN:
+            return _as_lists(nearest)
+        if round_no and reached - before <= LEAST_GAIN * min(before, 1 - before):
+            return _probed_lists(search, recall)
+        edges = materialize_result(spark, partial(descent.improved, edges, round_no))
+
+
+def _width(k: int) -> int:
+    """Descent needs lists longer than asked for, or it finds too few ways onward."""
+    return max(k + k // 2, 16)
+
+
+def _as_lists(edges: DataFrame) -> DataFrame:
+    entries = F.expr("sort_array(collect_list(struct(dist, neighbor_id))) AS entries")
+    lists = edges.groupBy("id").agg(entries).select("id", "entries.neighbor_id", "entries.dist")
+    return lists.toDF("id", "neighbor_ids", "distances")
+
+
+def probed_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -> DataFrame:
+    """Like :func:`approximate_neighbor_lists`, for data that is known to have little structure.
+
+    Points are filed under their nearest centre, and each searches the centres nearest to it: the
+    fewest with which a sample finds the wanted share of its neighbours. A point searches its own
+    cell first, so other cells return only what improves on that.
     """
     search = _CellVisits(prepare(points.select("id", "features"), k), k)
     if not search.n_points:
         return search.no_lists(search.points).drop("k")
+    return _probed_lists(search, recall)
+
 
-    spark = points.sparkSession
+def _probed_lists(search: _CellVisits, recall: float) -> DataFrame:
+    spark, k = search.points.sparkSession, search.k
     affordable = Limits.of(spark).tree_bytes // (8 * search.dims)
     n_centres = max(MIN_CENTRES, min(search.n_points // ROWS_PER_CENTRE, affordable))
     centres = _train_centres(search.points, search.n_points, n_centres)
