@@ -24,7 +24,7 @@ def nearest_sets(tile: pa.Table, k: int) -> pa.Table:
     edges = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for block in queries.to_batches(QUERY_BLOCK) if len(points) else []:
         ids = block["id"].to_numpy()
-        shared = _overlaps(flat_lists(block["tokens"]), point_tokens)
+        shared = overlaps(flat_lists(block["tokens"]), point_tokens)
         distances = 1 - shared / (block["size"].to_numpy()[:, None] + point_sizes - shared)
         distances[(ids[:, None] == point_ids) | (shared == 0)] = np.inf
         limit = block["radius"].to_numpy()[:, None]
@@ -37,7 +37,7 @@ def nearest_sets(tile: pa.Table, k: int) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*edges))), ["id", "neighbor_id", "dist"])
 
 
-def _overlaps(left, right) -> np.ndarray:
+def overlaps(left, right) -> np.ndarray:
     """The number of tokens that each set of ``left`` shares with each set of ``right``."""
     common = np.intersect1d(left[0], right[0])
     shared = np.zeros((len(left[1]), len(right[1])))

@@ -10,10 +10,14 @@ From there on only the rest of each list matters, which gives two ways to spare
 
 Under a later shared tag, a pair's distance comes out too high. That does no harm, because the
 smallest distance found for a pair counts.
+
+Sets that have no rare tag at all are first tried with :mod:`straypoint.operators.signatures`.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +26,17 @@ from straypoint.kernels.overlap import nearest_sets
 from straypoint.operators.lof import score_edges
 from straypoint.operators.neighbors import merge_neighbors
 from straypoint.operators.search import check_k
+from straypoint.operators.signatures import settle_by_signatures
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import in_ranges, top_rows
-from straypoint.plans.scratch import materialize
+from straypoint.plans.scratch import materialize, materialize_counted
 from straypoint.plans.tiles import meet_in_tiles
 
 MAX_SETS_PER_TILE = 8192
 SETS_PER_SHARED_CELL = 256
+# A tag is crowded if it has the sets of so many shared cells.
+CROWDED_CELLS = 16
 
 
 def jaccard_lof(sets: DataFrame, k: int, eps: float = 0.0) -> DataFrame:
@@ -45,20 +52,23 @@ def jaccard_neighbors(sets: DataFrame, k: int, max_distance: float = 1.0) -> Dat
         sets: ``id`` and a non-null array ``tags``, in which nulls and repeats are ignored.
     """
     check_k(k)
-    encoded = materialize(_encode(sets, k))
-    holders = _rests(encoded.withColumn("radius", F.lit(max_distance)))
+    encoded = materialize(_encode(sets, k)).withColumn("radius", F.lit(float(max_distance)))
     interchangeable = ["size", "tokens"]
     points = materialize(
-        top_rows(holders, k + 1, ["id"], "copy_no", interchangeable).select(
+        top_rows(_rests(encoded), k + 1, ["id"], "copy_no", interchangeable).select(
             "cell", "id", *interchangeable
         )
     )
 
-    seeded = materialize(merge_neighbors(_search(holders.where("is_seed"), points, k), k))
+    settled, unsettled = _settle_crowded(encoded, points, k), encoded
+    for ids, _ in settled:
+        unsettled = materialize(join_within(unsettled, ids, ["id"], how="left_anti"))
+
+    seeds = _rests(unsettled).where("is_seed")
+    seeded = materialize(merge_neighbors(_search(seeds, points, k), k))
     radii = seeded.where(F.col("neighbor_rank") == k).selectExpr("id", "dist AS radius")
-    bounded = materialize(
-        join_within(encoded, radii, ["id"], how="left").fillna({"radius": max_distance})
-    )
+    bounded = join_within(unsettled.drop("radius"), radii, ["id"], how="left")
+    bounded = materialize(bounded.fillna({"radius": max_distance}))
     candidates = seeded.drop("neighbor_rank").unionByName(
         _search(_rests(bounded).where("NOT is_seed"), points, k)
     )
@@ -68,7 +78,21 @@ def jaccard_neighbors(sets: DataFrame, k: int, max_distance: float = 1.0) -> Dat
         filler = F.explode(F.lit(lowest).cast("array<bigint>")).alias("neighbor_id")
         unfilled = bounded.where("radius >= 1")
         candidates = candidates.unionByName(unfilled.select("id", filler, F.lit(1.0).alias("dist")))
-    return merge_neighbors(candidates, k)
+    return reduce(DataFrame.unionByName, (e for _, e in settled), merge_neighbors(candidates, k))
+
+
+def _settle_crowded(encoded: DataFrame, points: DataFrame, k: int) -> list[tuple]:
+    """Try signatures for the sets whose seeds lie under crowded tags."""
+    sizes = points.groupBy("cell").count()
+    is_crowded = F.col("count") > CROWDED_CELLS * SETS_PER_SHARED_CELL
+    crowded, n_crowded = materialize_counted(sizes.where(is_crowded))
+    if not n_crowded:
+        return []
+    seeds = lookup(_rests(encoded).where("is_seed"), crowded, ["cell"], table_rows=n_crowded)
+    # A set goes on to about a third of its tags, which are no less crowded.
+    costs = seeds.groupBy("id").agg(F.expr("sum(count * (1 + size(tokens) div 3)) AS cost"))
+    sets, search = encoded.select("id", "size", "tokens", "radius"), partial(_search, k=k)
+    return settle_by_signatures(sets, costs, k, SETS_PER_SHARED_CELL, search)
 
 
 def _encode(sets: DataFrame, k: int) -> DataFrame:
