@@ -94,14 +94,15 @@ class CellIndex:
 
         if cell_map is None:
             placed, most_rows = self._lay_out(points, k)
+            may_be_crowded = F.lit(True)
         else:
-            placed, most_rows = self._adopt(points, k, cell_map)
+            placed, (may_be_crowded, most_rows) = points, self._adopt(k, cell_map)
         self.most_tiles = math.ceil(most_rows / self.tile_rows)
         self.points = _untiled(placed)
         if most_rows > self.tile_rows:
-            self.points = self._cut_into_tiles(placed)
-            if fold_piles:
-                self.points = self._fold_piles(self.points)
+            tiled = self._cut_into_tiles(placed.where(may_be_crowded))
+            tiled = self._fold_piles(tiled) if fold_piles else tiled
+            self.points = tiled.unionByName(self.points.where(~may_be_crowded))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell`` into which each row's ``features`` fall."""
@@ -150,13 +151,16 @@ class CellIndex:
             return self._divide(points, groups, total.largest)
         return self.place(points), total.largest
 
-    def _adopt(self, placed: DataFrame, k: int, cell_map: tuple) -> tuple[DataFrame, int]:
-        extents, leaves = Extents(*cell_map[1]), cell_map[2]
+    def _adopt(self, k: int, cell_map: tuple) -> tuple[Column, int]:
+        """A filter that passes the crowded cells, so that no others are read; the largest size."""
+        splits, extents, nodes = Splits(*cell_map[0]), Extents(*cell_map[1]), cell_map[2]
+        cells = np.flatnonzero(splits.axis[nodes] == cell_tree.LEAF)
         self.n_points, self.max_k = int(extents.count[0]), k
         self.dims = max(len(extents.low) // len(extents.count), 1)
         self._choose_sizes(self.n_points * self.dims)
-        self.cell_map, self.n_cells = self._spark.sparkContext.broadcast(cell_map), len(leaves)
-        return placed, int(extents.count[leaves].max())
+        self.cell_map, self.n_cells = self._spark.sparkContext.broadcast(cell_map), len(cells)
+        sizes = extents.count[nodes[cells]]
+        return among("cell", cells[sizes > self.tile_rows].tolist()), int(sizes.max())
 
     def _measure_groups(self, points: DataFrame, k: int | str):
         groups = points.groupBy(*self.by).agg(
@@ -220,16 +224,11 @@ class CellIndex:
         return rooted.fillna({"root": WHOLE_GROUP})
 
     def _grow_trees(self, points: DataFrame, n_roots: int, largest: int) -> Splits:
-        """Split the leaves in passes over ever denser samples, each leaf in a task of its own."""
+        """Split the leaves in passes over ever denser samples."""
         per_leaf = min(SAMPLES_PER_CELL, self.cell_rows)
         fan_out = max(2, min(MAX_FAN_OUT, self.tile_rows // per_leaf))
         n_passes = math.ceil(math.log(largest / self.cell_rows, fan_out))
 
-        def split_leaf(sample: pa.Table) -> pa.Table:
-            subtree = split_sample(vectors(sample["features"]), per_leaf)
-            lists = {name: [values] for name, values in subtree._asdict().items()}
-            return pa.table({"cell": sample["cell"][:1], **lists})
-
         splits = cell_tree.bare_roots(n_roots)
         for passes_left in reversed(range(n_passes)):
             rate = per_leaf / self.cell_rows / fan_out**passes_left
@@ -240,17 +239,7 @@ class CellIndex:
             else:
                 cell = cell_of(self._spark.sparkContext.broadcast((tuple(splits), (), leaves)))
                 sample = sample.select(cell.alias("cell"), "features").distinct()
-            grown = (
-                sample.groupBy("cell")
-                .applyInArrow(
-                    split_leaf, "cell int, axis array<int>, cut array<double>, left array<int>"
-                )
-                .toArrow()
-                .sort_by("cell")
-            )
-            subtrees, sizes = zip(*(flat_lists(grown[name]) for name in Splits._fields))
-            replaced = leaves[grown["cell"].to_numpy()]
-            splits = cell_tree.graft(splits, replaced, Splits(*subtrees), sizes[0])
+            splits = split_leaves(splits, leaves, sample, per_leaf)
         return splits
 
     def _measure_cells(self, placed: DataFrame, splits: Splits, n_roots: int, leaves: np.ndarray):
@@ -305,6 +294,20 @@ class CellIndex:
         return tiled.where("n_tiles = 1").unionByName(self._cut_into_tiles(kept))
 
 
+def split_leaves(splits: Splits, leaves: np.ndarray, sample: DataFrame, per_leaf: int) -> Splits:
+    """Cut each ``cell`` of a sample, in a task of its own, into leaves of ``per_leaf`` rows."""
+
+    def split_leaf(sample: pa.Table) -> pa.Table:
+        subtree = split_sample(vectors(sample["features"]), per_leaf)
+        lists = {name: [values] for name, values in subtree._asdict().items()}
+        return pa.table({"cell": sample["cell"][:1], **lists})
+
+    schema = "cell int, axis array<int>, cut array<double>, left array<int>"
+    grown = sample.groupBy("cell").applyInArrow(split_leaf, schema).toArrow().sort_by("cell")
+    subtrees, sizes = zip(*(flat_lists(grown[name]) for name in Splits._fields))
+    return cell_tree.graft(splits, leaves[grown["cell"].to_numpy()], Splits(*subtrees), sizes[0])
+
+
 def _untiled(placed: DataFrame) -> DataFrame:
     return placed.selectExpr("*", "0 AS tile", "1 AS n_tiles")
 
@@ -342,6 +345,11 @@ def cells_within(cell_map: Broadcast, radius: Column) -> Column:
 
 def in_cells(rows: DataFrame, cells: Collection[int]) -> DataFrame:
     """At least the rows of these cells, by a filter that lets a scan skip the others."""
-    if len(cells) > MAX_CELLS_IN_FILTER:
-        return rows
-    return rows.where(f"cell IN ({', '.join(map(str, cells))})" if cells else "false")
+    return rows.where(among("cell", cells))
+
+
+def among(name: str, numbers: Collection[int]) -> Column:
+    """A test that scans can skip by. It passes these values, or all if they are many."""
+    if len(numbers) > MAX_CELLS_IN_FILTER:
+        return F.lit(True)
+    return F.expr(f"{name} IN ({', '.join(map(str, numbers))})" if numbers else "false")

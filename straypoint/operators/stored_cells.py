@@ -10,10 +10,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from straypoint.functions.numbers import uniform_draw
 from straypoint.kernels import cell_tree
 from straypoint.kernels.cell_tree import Splits
 from straypoint.kernels.columns import flat_lists
-from straypoint.operators.cells import CellIndex, cell_of, cells_within, in_cells
+from straypoint.operators.cells import (
+    CELL_BYTES,
+    CELL_BYTES_PER_AXIS,
+    MAX_CELLS_IN_FILTER,
+    PORTABLE_CELLS,
+    QUICK_CELL_ROWS,
+    SAMPLES_PER_CELL,
+    CellIndex,
+    cell_of,
+    cells_within,
+    in_cells,
+    split_leaves,
+)
+from straypoint.plans.limits import Limits
 
 # Per cell and axis: the box of the points, and the wider box that their neighbourhoods reach.
 _BOX_COLUMNS = ("cell", "box_axis", "n_points", "low", "high", "reach_low", "reach_high")
@@ -23,41 +37,50 @@ SLACK = 1.001
 SCHEMA = (
     "axis array<int>, cut array<double>, left array<int>, cell array<int>, box_axis array<int>,"
     " n_points array<bigint>, low array<double>, high array<double>, reach_low array<double>,"
-    " reach_high array<double>"
+    " reach_high array<double>, sizes array<bigint>"
 )
 
 
 @dataclass(frozen=True)
 class StoredCells:
-    """Cuts that are made once, and boxes that follow the points. ``Limits.tree_bytes`` bounds both.
+    """Cuts and boxes that follow the points. ``Limits.tree_bytes`` bounds both.
+
+    A cell has the number of its node in the tree, so splitting one leaves all others as they are.
 
-    A cell that outgrows a task is searched in tiles, so results stay exact however points move.
+    Attributes:
+        cell_rows, tree_bytes: the limits of the first run. They are kept, so that a batch that is
+            repeated under other settings splits the same cells.
     """
 
     splits: Splits
     boxes: pa.Table
+    cell_rows: int
+    tree_bytes: int
 
     @classmethod
     def cut(cls, points: DataFrame, k: int) -> StoredCells:
         """Cuts that suit the points; the cells count as empty until they are measured."""
-        cell_map = CellIndex(points, k, fold_piles=False).cell_map
-        splits = Splits(*cell_map.value[0]) if cell_map else cell_tree.bare_roots(1)
-        return cls(splits, pa.table({name: [] for name in _BOX_COLUMNS}))
+        index = CellIndex(points, k, fold_piles=False)
+        splits = Splits(*index.cell_map.value[0]) if index.cell_map else cell_tree.bare_roots(1)
+        boxes = pa.table({name: [] for name in _BOX_COLUMNS})
+        return cls(splits, boxes, index.cell_rows, Limits.of(points.sparkSession).tree_bytes)
 
     @classmethod
     def from_row(cls, row: pa.Table) -> StoredCells:
         columns = {name: flat_lists(row[name])[0] for name in row.column_names}
         splits = Splits(*(columns[name] for name in Splits._fields))
-        return cls(splits, pa.table({name: columns[name] for name in _BOX_COLUMNS}))
+        boxes = pa.table({name: columns[name] for name in _BOX_COLUMNS})
+        return cls(splits, boxes, *columns["sizes"].tolist())
 
     def to_row(self) -> pa.Table:
         """As one row of ``SCHEMA``."""
         columns = self.splits._asdict() | {n: self.boxes[n].to_numpy() for n in _BOX_COLUMNS}
+        columns["sizes"] = [self.cell_rows, self.tree_bytes]
         return pa.table({name: [values] for name, values in columns.items()})
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``cell`` into which each row's ``features`` fall."""
-        cuts = rows.sparkSession.sparkContext.broadcast((tuple(self.splits), (), self._leaves()))
+        cuts = rows.sparkSession.sparkContext.broadcast((tuple(self.splits), (), self._nodes()))
         return rows.withColumn("root", F.lit(0)).withColumn("cell", cell_of(cuts)).drop("root")
 
     def measured(
@@ -81,6 +104,22 @@ class StoredCells:
             boxes = pa.concat_tables([own, others.cast(own.schema)])
         return replace(self, boxes=boxes)
 
+    def overgrown(self, before: StoredCells) -> list[int]:
+        """The cells that have grown since ``before`` and hold over twice what they should."""
+        is_overgrown = self._sizes() > np.maximum(before._sizes(), 2 * self._wanted_rows())
+        return np.flatnonzero(is_overgrown)[:MAX_CELLS_IN_FILTER].tolist()
+
+    def split(self, members: DataFrame, cells: Collection[int]) -> tuple[StoredCells, list[int]]:
+        """With these cells cut up to suit their ``members``, and those that could be cut.
+
+        The parts count as empty until they are measured. A cell of copies stays whole.
+        """
+        per_leaf = min(SAMPLES_PER_CELL, self._wanted_rows())
+        sample = members.where(uniform_draw("id", F.lit("cuts")) < per_leaf / self._wanted_rows())
+        sample = sample.select("cell", "features").distinct()
+        splits = split_leaves(self.splits, self._nodes(), sample, per_leaf)
+        return replace(self, splits=splits), [n for n in cells if splits.axis[n] != cell_tree.LEAF]
+
     def index(self, points: DataFrame, k: int) -> CellIndex:
         """An index of placed points, which the boxes must describe, without a pass over them."""
         return CellIndex(points, k, cell_map=self._cell_map("low", "high"))
@@ -91,10 +130,22 @@ class StoredCells:
         cells = F.array_append(cells_within(reach, radius * SLACK), F.col("cell"))
         return rows.select(F.explode(cells)).distinct().toArrow()[0].to_pylist()
 
-    def _leaves(self) -> np.ndarray:
-        return np.flatnonzero(self.splits.axis == cell_tree.LEAF)
+    def _nodes(self) -> np.ndarray:
+        return np.arange(len(self.splits.axis))
+
+    def _wanted_rows(self) -> int:
+        """Cells that were cut for a small table are allowed to grow with it."""
+        n_points, n_values = self._sizes().sum(), self.boxes["n_points"].to_numpy().sum()
+        affordable = (CELL_BYTES * n_points + CELL_BYTES_PER_AXIS * n_values) // self.tree_bytes
+        worth_a_task = min(n_points // PORTABLE_CELLS, QUICK_CELL_ROWS)
+        return int(max(self.cell_rows, worth_a_task, affordable))
+
+    def _sizes(self) -> np.ndarray:
+        sizes = np.zeros(len(self.splits.axis), np.int64)
+        sizes[self.boxes["cell"].to_numpy().astype(int)] = self.boxes["n_points"]
+        return sizes
 
     def _cell_map(self, low: str, high: str) -> tuple:
         cells, *sizes = (self.boxes[name].to_numpy() for name in (*_BOX_COLUMNS[:3], low, high))
-        extents = cell_tree.sum_up(self.splits, 1, self._leaves()[cells], *sizes)
-        return tuple(self.splits), tuple(extents), self._leaves()
+        extents = cell_tree.sum_up(self.splits, 1, cells, *sizes)
+        return tuple(self.splits), tuple(extents), self._nodes()

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from straypoint.jobs import sql
 from straypoint.operators import stored_cells
+from straypoint.operators.cells import MAX_CELLS_IN_FILTER, among
 from straypoint.operators.changes import (
     as_changes,
     neighborhood_reach,
     rescore_changes,
     score_with_lists,
+    split_overgrown,
     winning_edits,
 )
 from straypoint.operators.lof import SMOOTHING
@@ -26,16 +28,20 @@ _SCORES = (
     "id bigint, cell int, features array<double>, neighbor_ids array<bigint>,"
     " distances array<double>, k_distance double, lrd double, lof double"
 )
-_STAMPS = "point_id bigint, edited_at timestamp, edit_id bigint"
+_DIRECTORY = "id bigint, block bigint, features array<double>, edited_at timestamp, edit_id bigint"
+# A batch asks the directory for blocks of ids, since a filter can name only so many values.
+_BLOCK = "shiftright(id, 12) AS block"
 
 
 class IncrementalScores(StreamJob):
     """Keeps ``scores`` equal to a fresh scoring of the edited points, writing only changed rows.
 
-    Scores are stored by cell, and a batch of any size reads only the cells around its edits.
+    Scores are stored by cell, and a batch of any size reads only the cells around its edits. A cell
+    that grows to twice its size is split. A directory, stored by id, tells where an edited point
+    was before. It holds positions rather than cells, so a split does not touch it.
 
-    The time of each point's winning edit is kept even after a delete, so that an older edit that
-    arrives late cannot undo it. The starting ``points`` are scored on the job's first run only.
+    The directory keeps the time of each point's winning edit even after a delete, so that an older
+    edit that arrives late cannot undo it. The starting ``points`` are scored on the first run only.
     """
 
     def __init__(self, spark: SparkSession, folder: str, points: DataFrame, k: int = 5):
@@ -43,7 +49,7 @@ class IncrementalScores(StreamJob):
         self.k = k
         self.scores = KeyedTable(spark, f"{folder}/scores", _SCORES, ["id"], sorted_by=["cell"])
         self._cells = KeyedTable(spark, f"{folder}/cells", stored_cells.SCHEMA, [])
-        self._stamps = KeyedTable(spark, f"{folder}/stamps", _STAMPS, ["point_id"])
+        self._directory = KeyedTable(spark, f"{folder}/directory", _DIRECTORY, ["id"], ["block"])
         if self._cells.last_version() < 1:
             with scratch_scope(spark):
                 self._score_first(points.select("id", "features"))
@@ -53,12 +59,16 @@ class IncrementalScores(StreamJob):
         edits, n_edits = materialize_counted(self._newer_edits(batch, version))
         if not n_edits:
             return
-        changes = as_changes(edits).select("id", "features")
-        scored, cells = self.scores.read(before=version), self._load_cells(before=version)
-        rescored, cells = rescore_changes(scored, changes, cells, self.k, SMOOTHING)
+        changes = edits.select("id", "features")
+        previous = edits.selectExpr("id", "previous AS features").dropna()
+        scored, before = self.scores.read(before=version), self._load_cells(before=version)
+        rescored, cells = rescore_changes(scored, changes, before, self.k, SMOOTHING, previous)
+        if overgrown := cells.overgrown(before):
+            ids = changes.select("id")
+            rescored, cells = split_overgrown(scored, rescored, ids, cells, overgrown, self.k)
         self._save_cells(cells, version)
         self.scores.upsert(rescored, deleted=changes.where("features IS NULL"), version=version)
-        self._stamps.upsert(edits, version=version)
+        self._directory.upsert(edits, version=version)
 
     def report(self) -> DataFrame:
         """Each current point's position and scores."""
@@ -71,6 +81,7 @@ class IncrementalScores(StreamJob):
         self._save_cells(StoredCells.cut(points, self.k), version=0)
         cells = self._load_cells(before=1)
         self.scores.replace(materialize(score_with_lists(points, cells, self.k, SMOOTHING)), 1)
+        self._directory.replace(points.selectExpr("*", _BLOCK, "NULL edited_at", "NULL edit_id"), 1)
         self._save_cells(cells.measured(self.scores.read(), neighborhood_reach(self.k), None), 1)
 
     def _load_cells(self, before: int) -> StoredCells:
@@ -81,12 +92,16 @@ class IncrementalScores(StreamJob):
         self._cells.replace(row, version)
 
     def _newer_edits(self, batch: DataFrame, version: int) -> DataFrame:
-        edited = batch.select("point_id").distinct()
-        stamps = self._stamps.read(before=version)
-        stamps = lookup(stamps, edited, ["point_id"], table_rows=batch.count())
-        stamps = stamps.selectExpr("point_id", "struct(edited_at, edit_id) AS applied")
-        edits = join_within(winning_edits(batch), stamps, ["point_id"], how="left")
-        return edits.where("applied IS NULL OR (edited_at, edit_id) > applied").drop("applied")
+        """The edits that take effect, as changes with the point's ``previous`` position."""
+        edits = as_changes(winning_edits(batch)).selectExpr("*", _BLOCK)
+        edits, n_edits = materialize_counted(edits)
+        blocks = edits.select("block").distinct().limit(MAX_CELLS_IN_FILTER + 1).toArrow()
+        known = self._directory.read(before=version).where(among("block", blocks[0].to_pylist()))
+        known = lookup(known, edits.select("id"), ["id"], table_rows=n_edits).selectExpr(
+            "id", "features AS previous", "struct(edited_at, edit_id) AS applied"
+        )
+        is_newer = "applied.edit_id IS NULL OR (edited_at, edit_id) > applied"
+        return join_within(edits, known, ["id"], how="left").where(is_newer).drop("applied")
 
 
 def stream_incremental_lof(
