@@ -15,6 +15,7 @@ from straypoint.operators.angles import abod
 from straypoint.operators.coverage import estimate_lof
 from straypoint.operators.decisions import flag_contamination, is_outlier, rank_and_flag
 from straypoint.operators.history import lof_over_time
+from straypoint.operators.isolation import IsolationForest
 from straypoint.operators.jaccard import jaccard_lof, jaccard_neighbors
 from straypoint.operators.locations import lof_by_location, lof_with_ties, weighted_lof
 from straypoint.operators.lof import SMOOTHING, attach_lof, local_outlier_factor, lof_sweep
@@ -26,18 +27,25 @@ from straypoint.operators.neighbors import (
     to_edges,
 )
 from straypoint.operators.novelty import NoveltyModel
+from straypoint.operators.profiles import all_distances, distance_profiles
+from straypoint.operators.regions import density_clusters
 from straypoint.operators.repair import repair_gaps
+from straypoint.operators.sparse import sparse_entries, sparse_lof
 from straypoint.operators.surroundings import inspect_surroundings
 from straypoint.session import get_session
 from straypoint.sources.point_files import read_points, write_points
 
 __all__ = [
     "SMOOTHING",
+    "IsolationForest",
     "NoveltyModel",
     "abod",
+    "all_distances",
     "assemble_features",
     "attach_lof",
     "cosine_distance",
+    "density_clusters",
+    "distance_profiles",
     "distances_to",
     "estimate_lof",
     "euclidean_distance",
@@ -60,6 +68,8 @@ __all__ = [
     "read_points",
     "repair_gaps",
     "reverse_lists",
+    "sparse_entries",
+    "sparse_lof",
     "to_edges",
     "weighted_lof",
     "write_points",

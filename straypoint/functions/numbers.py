@@ -36,6 +36,18 @@ def comparable(score: Column | str) -> Column:
     return F.round(nan_to_null(score), SCORE_DECIMALS)
 
 
+def rounded_distance(distance: Column | str) -> Column:
+    """A distance without the noise in its last bits, rounded as a search with ``decimals`` does."""
+    return F.rint(column(distance) * 10.0**SCORE_DECIMALS) / 10.0**SCORE_DECIMALS
+
+
+def in_single_precision(estimate: Column | str) -> Column:
+    """A positive estimate to about seven digits, which hides the order in which it was summed."""
+    estimate = column(estimate)
+    fits = estimate.between(1e-30, 1e30)
+    return F.when(fits, estimate.cast("float").cast("double")).otherwise(estimate)
+
+
 def round_significant(value: Column | str, digits: int) -> Column:
     return F.when(
         column(value).isNotNull(), F.format_string(f"%.{digits - 1}e", value).cast("double")

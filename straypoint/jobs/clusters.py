@@ -16,6 +16,7 @@ from straypoint.operators.graphs import (
 )
 from straypoint.operators.lof import SMOOTHING, local_outlier_factor
 from straypoint.operators.neighbors import neighbor_lists, to_edges
+from straypoint.operators.regions import density_clusters
 from straypoint.operators.summaries import extent
 from straypoint.plans.joins import lookup
 from straypoint.plans.scratch import materialize_counted
@@ -54,6 +55,14 @@ def density_peak_clusters(spark: SparkSession, tables_dir: str, k: int = GRAPH_K
     return paths.selectExpr("id AS point_id", "parent_id", "root_id AS peak_id", "n_hops")
 
 
+def density_clusters_and_noise(
+    spark: SparkSession, tables_dir: str, radius: float = 2.0, min_others: int = 3
+) -> DataFrame:
+    """Split the points into dense regions of any shape and the noise between them."""
+    labelled = density_clusters(Tables(spark, tables_dir).bare_points(), radius, min_others)
+    return labelled.withColumnsRenamed({"id": "point_id", "role": "point_role"})
+
+
 def peel_outliers(
     spark: SparkSession, tables_dir: str, k: int = GRAPH_K, max_passes: int = 5
 ) -> DataFrame:
@@ -62,6 +71,29 @@ def peel_outliers(
     return peeled.withColumnRenamed("id", "point_id")
 
 
+DENSITY_CLUSTERS_AND_NOISE_SQL = f"""
+WITH RECURSIVE close AS MATERIALIZED (
+    SELECT a.id, b.id AS other, round({sql.EUCLIDEAN}, 9) AS dist
+    FROM {sql.POINTS} a JOIN {sql.POINTS} b ON b.x BETWEEN a.x - 3 AND a.x + 3
+    WHERE a.id <> b.id AND dist <= 2),
+cores AS MATERIALIZED (SELECT id FROM close GROUP BY id HAVING count(*) >= 3),
+least_linked(id, cluster_id) USING KEY (id) AS (
+    SELECT id, id FROM cores
+    UNION ALL
+    SELECT other, min(changed.cluster_id)
+    FROM least_linked changed JOIN close USING (id)
+    JOIN recurring.least_linked known ON known.id = other
+    WHERE changed.cluster_id < known.cluster_id GROUP BY other),
+members AS (
+    SELECT id, 'core' AS point_role, cluster_id FROM least_linked
+    UNION ALL
+    SELECT close.id, 'border', first(cluster_id ORDER BY dist, other)
+    FROM close ANTI JOIN cores USING (id) JOIN least_linked ON least_linked.id = other
+    GROUP BY close.id)
+SELECT id AS point_id, coalesce(point_role, 'noise') AS point_role, cluster_id,
+    nullif(count(cluster_id) OVER (PARTITION BY cluster_id), 0) AS cluster_size
+FROM {sql.POINTS} LEFT JOIN members USING (id)"""
+
 DENSITY_PEAK_CLUSTERS_SQL = f"""
 WITH RECURSIVE graph AS MATERIALIZED {sql.edges(sql.POINTS, 20)},
 reach AS (SELECT id, max(dist) AS k_distance FROM graph GROUP BY id),

@@ -18,6 +18,7 @@ from straypoint.operators.neighbors import (
     to_edges,
     with_self,
 )
+from straypoint.operators.profiles import all_distances, distance_profiles
 from straypoint.plans.ordering import top_rows
 from straypoint.plans.scratch import materialize, new_folder
 from straypoint.sources.neighbor_files import read_neighbor_lists, write_neighbor_lists
@@ -35,6 +36,21 @@ def target_distances(
     return measured.selectExpr("target_no", "id AS point_id", "dist")
 
 
+def target_distance_profiles(
+    spark: SparkSession, tables_dir: str, distances_dir: str | None = None
+) -> DataFrame:
+    """How near, how far and how remote on average each probe lies from all the points.
+
+    Given a ``distances_dir``, every single distance is written there too.
+    """
+    tables = Tables(spark, tables_dir)
+    probes, points = tables.probes(), tables.bare_points()
+    if distances_dir:
+        distances = all_distances(probes, points).withColumnRenamed("id", "probe_id")
+        distances.write.parquet(distances_dir)
+    return distance_profiles(probes, points).withColumnRenamed("id", "probe_id")
+
+
 def knn_self_join(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = DEFAULT_K
 ) -> DataFrame:
@@ -189,3 +205,12 @@ DUPLICATE_PILES_SQL = f"""
 SELECT min(id) AS first_id, x, y, count(*) AS n_copies,
     n_copies > 3 AS infinite_at_3, n_copies > 50 AS infinite_at_50
 FROM {sql.POINTS} GROUP BY x, y HAVING n_copies > 1"""
+
+# With the exact mean, from which the job's may differ by a thousandth.
+EXACT_DISTANCE_PROFILES = f"""
+SELECT probe_id, count(dist) AS n_points, min(dist) AS min_dist, avg(dist) AS mean_dist,
+    max(dist) AS max_dist, first(point_id ORDER BY round(dist, 9) DESC, point_id) AS farthest_id
+FROM (
+    SELECT a.id AS probe_id, b.id AS point_id, {sql.EUCLIDEAN} AS dist
+    FROM {sql.PROBES} a LEFT JOIN {sql.POINTS} b ON true)
+GROUP BY probe_id"""

@@ -12,8 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from straypoint.functions.numbers import in_single_precision
 from straypoint.kernels.densities import Tolerance
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.lof import DEFAULT_K, score_own_points
@@ -41,5 +41,4 @@ def estimate_lof(
     """
     index = CellIndex(prepare(points, k), "k", by, portable=True)
     scores = score_own_points(Search(index, tolerance=Tolerance(uncovered, up_to_lof)), eps)
-    rounded = F.expr("if(lof BETWEEN 1e-30 AND 1e30, double(float(lof)), lof)")
-    return scores.drop("k", "k_distance", "lrd").withColumn("lof", rounded)
+    return scores.drop("k", "k_distance", "lrd").withColumn("lof", in_single_precision("lof"))

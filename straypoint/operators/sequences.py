@@ -10,10 +10,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from straypoint.functions.numbers import SCORE_DECIMALS, rounded_distance
 from straypoint.functions.vectors import euclidean_distance
 from straypoint.kernels.columns import vectors, with_columns
 from straypoint.kernels.metric import Metric
-from straypoint.plans.ordering import in_overlapping_blocks
+from straypoint.operators.neighbors import neighbor_lists
+from straypoint.plans.ordering import in_overlapping_blocks, top_rows
+from straypoint.plans.scratch import materialize
 
 
 def with_step_distance(points: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -73,3 +76,59 @@ def trailing_neighbors(
         .groupBy(*by, "block")
         .applyInArrow(compare, f"{schema}, n_history int, nearest_id bigint, k_distance double")
     )
+
+
+def stretch_matches(
+    points: DataFrame, order: Sequence[str], by: Sequence[str], length: int
+) -> DataFrame:
+    """The matrix profile: for any ``length`` consecutive points, the most similar other stretch.
+
+    Returns each stretch's ``position`` in its group, its ``first_id`` and ``last_id``, and the
+    ``dist`` and first id, ``match_id``, of the nearest stretch that does not overlap it. Distances
+    are compared rounded, and the earlier stretch wins a tie. A stretch without a match has no row.
+    """
+    if length < 1:
+        raise ValueError(f"length must be at least 1, not {length}")
+    in_block = Window.partitionBy(*by, "block").orderBy("position")
+    earlier = [F.lag("features", back).over(in_block) for back in reversed(range(length))]
+    stretches = (
+        in_overlapping_blocks(points, order, by, overlap=length - 1)
+        .withColumn("first_id", F.lag("id", length - 1).over(in_block))
+        .withColumn("features", F.concat(*earlier))
+        .where(f"NOT is_context AND position >= {length - 1}")
+        .selectExpr(*by, f"position - {length - 1} AS id", "features", "first_id", "id AS last_id")
+    )
+    # Only 2 * (length - 1) stretches overlap a given one, so one more neighbour must be a match.
+    options = {"decimals": SCORE_DECIMALS, "fetch": ["first_id"]}
+    lists = neighbor_lists(materialize(stretches), 2 * length - 1, by, **options)
+    is_apart = f"transform(neighbor_ids, other -> abs(other - id) >= {length})"
+    return (
+        lists.withColumn("place", F.expr(f"int(array_position({is_apart}, true)) - 1"))
+        .where("place >= 0")
+        .selectExpr(
+            *(*by, "id AS position", "first_id", "last_id"),
+            *("distances[place] AS dist", "neighbor_first_id[place] AS match_id"),
+        )
+    )
+
+
+def top_discords(matches: DataFrame, by: Sequence[str], length: int, n: int) -> DataFrame:
+    """Of :func:`stretch_matches`, each group's ``n`` worst matched stretches that do not overlap.
+
+    They are picked one by one, the earlier on a tie, and numbered from 1 as ``stretch_rank``.
+    """
+    order = [rounded_distance("dist").desc(), "position"]
+    # A pick rules out fewer than 2 * length stretches, so all picks are among the first few.
+    candidates = top_rows(matches, n * (2 * length - 1), order, "place", by)
+    own = ", ".join(f"`{name}`" for name in matches.columns if name not in by)
+    ranked = F.expr(f"sort_array(collect_list(struct(place, {own}))) AS ranked")
+    overlaps = f"exists(picks, pick -> abs(pick.position - next.position) < {length})"
+    picks = f"""aggregate(ranked, slice(ranked, 1, 0),
+        (picks, next) -> if(size(picks) = {n} OR {overlaps}, picks, picks || array(next)))"""
+    return (
+        candidates.groupBy(*by)
+        .agg(ranked)
+        .select(*by, F.posexplode(F.expr(picks)))
+        .select(*by, (F.col("pos") + 1).alias("stretch_rank"), "col.*")
+        .drop("place")
+    )

@@ -26,6 +26,8 @@ ALL_SCHEMAS = SCHEMAS | {
         " p_retailprice double"
     ),
     "events": "event_id bigint, user_id bigint, event_type string, value double",
+    "orders": "o_orderkey bigint, o_custkey bigint",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
 }
 
 ODD_POINT_LINES = [
@@ -112,9 +114,19 @@ def _build(rng: random.Random) -> dict[str, list[tuple]]:
             (site_id, *at, rng.choice([*[1] * 30, 2, 2, 3, 7, 49, 50, 51, 2**62, 0, -1, None]))
             for site_id, at in enumerate(_positions(rng, 150) + NOT_POSITIONS)
         ],
+        "orders": [(n, n % 100 if n != 7 else None) for n in range(160)],
+        "lineitem": _line_items(rng),
     }
 
 
+def _line_items(rng: random.Random) -> list[tuple]:
+    quantities = [*range(1, 9), *range(1, 9), 0.1, 0.0, -3.0, NAN, INF, None]
+    parts = [*range(60), *[0] * 30, 2**40, None]
+    rows = [(rng.randrange(70), rng.choice(parts), rng.choice(quantities)) for _ in range(400)]
+    rows += [(order, 5, 2.0) for order in range(70, 95)] + [(95, 5, 2.0), (95, 5, -2.0)]
+    return rows + rows[:40] + [(101, 3, 1.0), (999, 3, 1.0)]
+
+
 def _positions(rng: random.Random, count: int) -> list[tuple[float, float]]:
     positions = [(rng.choice((0.0, -0.0)), 0.0) for _ in range(count // 3)]
     positions += [(40.0 + n % 7, 40.0 + n // 7) for n in range(count // 7)]

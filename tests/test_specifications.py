@@ -38,10 +38,12 @@ def test_on_sample_tables(spark, sample_tables, name):
     [
         "abod_scores",
         "box_outlier_summary",
+        "density_clusters_and_noise",
         "lof_cosine_per_label",
         "lof_jaccard",
         "lof_per_feed",
         "score_table_rows",
+        "unusual_feed_stretches",
     ],
 )
 def test_with_the_plans_for_large_tables(spark, odd_tables, tiny_limits, name):
@@ -50,7 +52,17 @@ def test_with_the_plans_for_large_tables(spark, odd_tables, tiny_limits, name):
 
 @pytest.mark.parametrize("n_rows", [0, 1])
 @pytest.mark.parametrize(
-    "name", ["lof_ties_included", "predict_contamination", "rank_lof_and_abod", "score_probes"]
+    "name",
+    [
+        "density_clusters_and_noise",
+        "lof_ties_included",
+        "outlier_history",
+        "predict_contamination",
+        "rank_lof_and_abod",
+        "score_probes",
+        "score_sparse_purchases",
+        "unusual_feed_stretches",
+    ],
 )
 def test_on_nearly_empty_tables(spark, tmp_path, name, n_rows):
     check(spark, name, write_tables(tmp_path, n_rows))
