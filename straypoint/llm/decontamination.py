@@ -1,6 +1,6 @@
 """Find training documents that hold a benchmark item, even in an edited form.
 
-1. The *seeds* of an item are its rare word n-grams.
+1. The *seeds* of an item are its rare word n-grams, and where it has none, its rarest.
 2. One scan of the corpus tests all n-grams against a Bloom filter of the seeds, and cuts out the
    *passages* around repeated hits. The filter's size is bounded, however large the benchmark is.
 3. Seeds join passages to items, and Smith-Waterman alignment of their words scores each pair.
@@ -8,16 +8,27 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straypoint.llm.arrays import list_array, list_parts, offsets_of, ranges, run_offsets
+from straypoint.llm.arrays import (
+    binary_parts,
+    list_array,
+    list_parts,
+    mix,
+    offsets_of,
+    ranges,
+    run_offsets,
+)
 from straypoint.llm.frames import Table, attach, document_keys, keyed_texts
 from straypoint.llm.texts import (
+    Words,
     column,
     ngram_hashes,
     plain_words,
@@ -25,12 +36,11 @@ from straypoint.llm.texts import (
     with_computed,
     words_left,
 )
+from straypoint.plans.joins import join_within
 from straypoint.plans.limits import max_partitions
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 MIN_HITS = 2
-# Every item keeps so many seeds, even if none of its n-grams is rare.
-MIN_SEEDS = 4
 # A word is common if it occurs in so many items and in such a share of them.
 COMMON_ITEMS, COMMON_SHARE, MAX_COMMON_WORDS = 8, 0.05, 1000
 # The Bloom filter has at most 2^23 blocks of 64 bits, which is 64 MiB.
@@ -38,6 +48,10 @@ MAX_FILTER_BITS = 23
 BIT_SHIFTS = (0, 6, 12)
 
 PASSAGE = ("id_hash", "text_hash", "first_word")
+# Stands in an item for a word that must not count, and equals no word of a document.
+BLANK = 0
+# A character of the scripts that are written without spaces; in UTF-8 all start from byte 0xE0.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 
 
 def find_contamination(
@@ -51,14 +65,15 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items`` and the best match: ``item_id``, ``score`` and its words.
 
-    Whole texts are compared as words, without case and punctuation. ``score`` is the alignment's
-    score as a share of that of a verbatim copy, and the match runs from ``start_word`` up to
-    ``end_word``, counted from 0. Among equal scores the least item wins, then the first place. A
-    clean document has no items, the score 0 and nulls otherwise.
+    Whole texts are compared as words, without case and punctuation; in scripts without spaces every
+    character is a word. ``score`` is the alignment's score as a share of that of a verbatim copy,
+    and the match runs from ``start_word`` up to ``end_word``, counted from 0. Among equal scores
+    the least item wins, then the first place. A clean document has no items, the score 0 and nulls
+    otherwise.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Items that are null
-    or too short are ignored, and equal items count as the one with the least key. Repeated rows
-    get equal results.
+    or shorter than ``Matcher.min_item_words`` are skipped with a warning that counts them, and
+    equal items count as the one with the least key. Repeated rows get equal results.
     """
     matcher = matcher or Matcher()
     items = benchmark.select(column(item_key).alias("item_id"), text_of(item_text).alias("text"))
@@ -84,31 +99,44 @@ class Matcher:
     takes off a half. It needs ``share`` of the item's length, but never more than ``sure_words``
     and, unless the item is shorter, never less than ``chance_words``.
 
+    A stretch of at least ``chance_words`` that many items have is *shared*. It may be a reading
+    passage or a mere instruction, so it counts only in an alignment that reaches ``shared_share``
+    of the item or ``shared_words``. A verbatim item therefore always counts.
+
     Attributes:
         seed_words: length of a seed.
         rare_items: an n-gram is rare if at most so many items hold it and not all its words are
             common. So instructions that many items share do not seed anything.
         reach: most words between two hits of a passage, and its margin on either side.
-        min_item_words: shorter items are no evidence of a leak.
+        min_item_words: shorter items, such as "Paris", are no evidence of a leak. If this is
+            lowered, they are matched whole.
     """
 
     share: float = 0.5
     sure_words: int = 13
     chance_words: int = 7
+    shared_share: float = 0.75
+    shared_words: int = 50
     seed_words: int = 3
     rare_items: int = 8
     reach: int = 32
-    min_item_words: int = 5
+    min_item_words: int = 4
 
     def best_matches(self, texts: DataFrame, items: DataFrame) -> DataFrame:
-        items = self._distinct_items(items)
-        seeds = self._seeds(items)
-        passages = self._passages(texts, _bloom_filter(seeds))
-        aligned = self._aligned(passages, seeds, items)
+        items, n_words = self._distinct_items(items), F.size("words")
+        is_short = n_words < self.seed_words + MIN_HITS - 1
+        sizes = [row[0] for row in items.rows.where(is_short).select(n_words).distinct().collect()]
+        grams = self._counted_ngrams(items)
+        seeds = Table.of(self._seeds(grams).union(_whole_seeds(items.rows.where(is_short))))
+        passages = self._passages(texts, _bloom_filter(seeds), sizes)
+        aligned = self._aligned(passages, seeds, self._with_own_words(items, grams))
+
         usual = f"greatest({self.chance_words}, least({self.share} * n_words, {self.sure_words}))"
+        usual = f"{MATCH} * least(n_words, {usual})"
+        with_shared = f"{MATCH} * least({self.shared_share} * n_words, {self.shared_words})"
         best = F.expr("min(struct(-points / n_words AS lead, item_id, start_word, end_word)) best")
         return (
-            aligned.where(f"points >= {MATCH} * least(n_words, {usual})")
+            aligned.where(f"own_points >= {usual} OR points >= greatest({usual}, {with_shared})")
             .groupBy("id_hash", "text_hash")
             .agg(F.size(F.collect_set("item")).cast("long").alias("n_items"), best)
             .selectExpr(
@@ -126,20 +154,23 @@ class Matcher:
         """``item_id``, the hashes of its ``words`` and a serial number ``item``."""
 
         def hash_words(texts: pa.Array) -> tuple:
-            words = plain_words(texts)
+            words = _words(texts)
             return (list_array(words.hashes().view(np.int64), words.offsets),)
 
         distinct = (
             with_computed(items, F.col("text"), hash_words, "words array<bigint>")
             .groupBy("words")
-            .agg(F.min("item_id").alias("item_id"))
+            .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_copies"))
             .withColumn("item", F.monotonically_increasing_id())
-            .where(F.size("words") >= max(self.min_item_words, self.seed_words + MIN_HITS - 1))
         )
-        return Table.of(distinct, "8 * size(words) + nvl(octet_length(string(item_id)), 0)")
-
-    def _seeds(self, items: Table) -> Table:
-        """``seed, item``"""
+        table = Table.of(distinct, "8 * size(words) + nvl(octet_length(string(item_id)), 0)")
+        is_long_enough = F.size("words") >= max(self.min_item_words, 1)
+        if n_skipped := table.rows.where(~is_long_enough).agg(F.sum("n_copies")).first()[0]:
+            warnings.warn(f"{n_skipped} benchmark items are too short to look for", stacklevel=2)
+        return replace(table, rows=table.rows.where(is_long_enough).drop("n_copies"))
+
+    def _counted_ngrams(self, items: Table) -> DataFrame:
+        """``item``, the ``seed`` ``at`` each word, whether it ``is_plain``, and its ``n_items``."""
         common = (
             items.rows.selectExpr("explode(array_distinct(words)) AS word")
             .groupBy("word")
@@ -162,26 +193,63 @@ class Matcher:
 
         schema = "grams array<struct<seed: bigint, is_plain: boolean>>"
         listed = with_computed(items.rows, F.col("words"), list_ngrams, schema)
-        grams = Table.of(listed.select("item", F.inline("grams")).distinct())
-        counts = Table(grams.rows.groupBy("seed").count(), grams.n_rows, 2)
-        by_rarity = Window.partitionBy("item").orderBy("count", "is_plain", "seed")
-        return Table.of(
-            counts.joined_to(grams.rows, "seed")
+        grams = listed.select("item", F.posexplode("grams"))
+        grams = Table.of(grams.selectExpr("item", "pos AS at", "col.*"))
+        counts = grams.rows.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+        return Table.of(Table(counts, grams.n_rows, 2).joined_to(grams.rows, "seed")).rows
+
+    def _seeds(self, grams: DataFrame) -> DataFrame:
+        """``seed, item``. An item that could match without its rare n-grams is seeded all along."""
+        in_item, stretch = Window.partitionBy("item"), max(self.reach // 2, MIN_HITS)
+        by_rarity = Window.partitionBy("item", F.expr(f"at div {stretch}"))
+        by_rarity = by_rarity.orderBy(F.desc("is_rare"), "is_plain", "n_items", "seed")
+        enough = f"least({self.shared_share} * n_words, {min(self.shared_words, self.reach)})"
+        is_bare = f"n_rare < {2 * MIN_HITS} OR n_words - n_rare >= {enough}"
+        return (
+            grams.withColumn("is_rare", F.expr(f"n_items <= {self.rare_items} AND NOT is_plain"))
+            .withColumn("n_words", F.count("*").over(in_item) + self.seed_words - 1)
+            .withColumn("n_rare", F.count_if("is_rare").over(in_item))
             .withColumn("rank", F.row_number().over(by_rarity))
-            .where(f"rank <= {MIN_SEEDS} OR count <= {self.rare_items} AND NOT is_plain")
+            .where(f"is_rare OR ({is_bare}) AND rank <= {2 * MIN_HITS}")
             .select("seed", "item")
+            .distinct()
+        )
+
+    def _with_own_words(self, items: Table, grams: DataFrame) -> Table:
+        """Add ``own_words``: the words with all shared ones blank, or null if none is shared."""
+        run = F.col("at") - F.row_number().over(Window.partitionBy("item").orderBy("at"))
+        stretches = (
+            grams.where(F.col("n_items") > self.rare_items)
+            .withColumn("run", run)
+            .groupBy("item", "run")
+            .agg(F.expr("min(at) AS start"), F.expr(f"max(at) + {self.seed_words} AS end"))
+            .where(f"end - start >= {self.chance_words}")
+            .groupBy("item")
+            .agg(F.expr("collect_list(struct(start, end)) AS shared"))
         )
+        is_shared = "exists(shared, stretch -> stretch.start <= at AND at < stretch.end)"
+        own = f"nvl2(shared, transform(words, (word, at) -> if({is_shared}, {BLANK}, word)), NULL)"
+        marked = join_within(items.rows, stretches, ["item"], how="left")
+        marked = marked.withColumn("own_words", F.expr(own)).drop("shared")
+        return replace(Table.of(marked), width=2 * items.width)
+
+    def _passages(self, texts: DataFrame, blocks: np.ndarray, short_sizes: list[int]) -> Table:
+        """``first_word``, ``words`` and ``hits`` of each stretch of text that may hold seeds.
 
-    def _passages(self, texts: DataFrame, blocks: np.ndarray) -> Table:
-        """``first_word``, ``words`` and ``hits`` of each stretch of text that may hold seeds."""
+        Items of the ``short_sizes`` have only one seed, so a hit on it counts enough times.
+        """
         n, reach = self.seed_words, self.reach
         shared = texts.sparkSession.sparkContext.broadcast(blocks)
 
         def cut_passages(texts: pa.Array) -> tuple:
-            words = plain_words(texts)
-            hashes, left = words.hashes(), words_left(words.offsets)
-            grams = ngram_hashes(hashes, left, n)
-            hits = np.flatnonzero(_may_hold(shared.value, grams) & (left >= n))
+            words = _words(texts)
+            hashes, left, found = words.hashes(), words_left(words.offsets), []
+            for size, is_whole in [(n, False), *((size, True) for size in short_sizes)]:
+                grams = (_whole_hashes if is_whole else ngram_hashes)(hashes, left, size)
+                hits = np.flatnonzero(_may_hold(shared.value, grams) & (left >= size))
+                found += [(hits, grams[hits].view(np.int64))] * (MIN_HITS if is_whole else 1)
+            hits, seeds = map(np.concatenate, zip(*found))
+            hits, seeds = np.sort(hits), seeds[np.argsort(hits)]
             text_no = np.searchsorted(words.offsets, hits, "right") - 1
             runs = run_offsets(text_no, np.cumsum(np.diff(hits, prepend=0) > reach))
             enough = np.diff(runs) >= MIN_HITS
@@ -190,8 +258,8 @@ class Matcher:
             owner = text_no[first]
             start = np.maximum(hits[first] - reach, words.offsets[owner])
             end = np.minimum(hits[first + n_hits - 1] + n + reach, words.offsets[owner + 1])
-            hits = hits[ranges(first, n_hits)]
-            at, seed = hits - np.repeat(start, n_hits), grams[hits].view(np.int64)
+            kept = ranges(first, n_hits)
+            at, seed = hits[kept] - np.repeat(start, n_hits), seeds[kept]
             fields = {
                 "first_word": start - words.offsets[owner],
                 "words": list_array(
@@ -214,11 +282,15 @@ class Matcher:
     def _aligned(self, passages: Table, seeds: Table, items: Table) -> DataFrame:
         """The best local alignment of every item with each passage that holds its seeds."""
 
-        @F.arrow_udf("points bigint, start bigint, end bigint")
-        def align_all(passages: pa.Array, items: pa.Array) -> pa.Array:
-            pairs = zip(passages, items)
-            found = [align(one.values.to_numpy(), other.values.to_numpy()) for one, other in pairs]
-            return pa.StructArray.from_arrays(list(np.array(found).T), ["points", "start", "end"])
+        @F.arrow_udf("points bigint, start bigint, end bigint, own_points bigint")
+        def align_all(passages: pa.Array, items: pa.Array, own_words: pa.Array) -> pa.Array:
+            found = []
+            for passage, item, own in zip(passages, items, own_words):
+                best = align(passage := passage.values.to_numpy(), item.values.to_numpy())
+                own_best = align(passage, own.values.to_numpy()) if own.is_valid else best
+                found.append((*best, own_best[0]))
+            names = ["points", "start", "end", "own_points"]
+            return pa.StructArray.from_arrays(list(np.array(found).T), names)
 
         pairs = (
             seeds.joined_to(passages.rows.select(*PASSAGE, F.inline("hits")), "seed")
@@ -240,7 +312,7 @@ class Matcher:
             items.joined_to(excerpts, "item")
             # Aligning is heavy work on few bytes, which Spark would give to too few tasks.
             .repartition(max_partitions(pairs.sparkSession), *PASSAGE, "item")
-            .withColumn("found", align_all.asNondeterministic()("part", "words"))
+            .withColumn("found", align_all.asNondeterministic()("part", "words", "own_words"))
             .selectExpr(
                 "id_hash",
                 "text_hash",
@@ -248,12 +320,33 @@ class Matcher:
                 "item_id",
                 "size(words) AS n_words",
                 "found.points",
+                "found.own_points",
                 "first_word + skipped + found.start AS start_word",
                 "first_word + skipped + found.end AS end_word",
             )
         )
 
 
+def _words(texts: pa.Array) -> Words:
+    if binary_parts(texts)[0].max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return plain_words(texts)
+
+
+def _whole_hashes(hashes: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
+    """Mixed once more, so that a whole item is not taken for an n-gram of a longer one."""
+    return mix(ngram_hashes(hashes, left, size))
+
+
+def _whole_seeds(items: DataFrame) -> DataFrame:
+    def hash_items(lists: pa.Array) -> tuple:
+        words, offsets = list_parts(lists)
+        hashes = _whole_hashes(words.view(np.uint64), words_left(offsets), np.diff(offsets).max())
+        return (hashes[offsets[:-1]].view(np.int64),)
+
+    return with_computed(items, F.col("words"), hash_items, "seed bigint").select("seed", "item")
+
+
 def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     """Smith-Waterman: the best local alignment's score, and its start and end in the passage.
 

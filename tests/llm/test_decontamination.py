@@ -1,10 +1,14 @@
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from straypoint.llm.decontamination import GAP, MATCH, MISMATCH, align, find_contamination
-from tests.llm.corpus import ODD_TEXTS, as_docs, edited, prose, rows_of
+from straypoint.llm.decontamination import GAP, MATCH, MISMATCH, Matcher, align, find_contamination
+from tests.llm.corpus import ODD_TEXTS, as_docs, edited, invented_words, prose, rows_of
+
+pytestmark = pytest.mark.filterwarnings("ignore:.* too short to look for")
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14).map(np.array)
 
@@ -53,3 +57,51 @@ def test_finds_edited_copies_and_leaves_clean_documents(spark, broadcasts, reque
     assert rows[0]["n_items"] == 1
     assert rows[3]["score"] == 16 / 40
     assert (rows[4]["n_items"], rows[4]["start_word"]) == (2, 5140)
+
+
+def judged(spark, texts, items, matcher=None):
+    benchmark = as_docs(spark, items).withColumnRenamed("doc_id", "item_id")
+    return rows_of(find_contamination(as_docs(spark, texts), benchmark, matcher=matcher))
+
+
+def test_passages_are_found_however_many_items_share_them(spark):
+    passages = {n_sharing: prose(120 + 70 * (n_sharing % 5), n_sharing) for n_sharing in (8, 9, 50)}
+    items = [f"{text} {prose(6, 100 * n + m)}" for n, text in passages.items() for m in range(n)]
+    items += passages.values()
+    texts = [f"{prose(40, n)} {item} {prose(40, 2 * n)}" for n, item in enumerate(items, 10**5)]
+    rows = judged(spark, texts, items)
+    assert [(row["item_id"], row["score"]) for row in rows] == [(n, 1) for n in range(len(items))]
+    assert [row["n_items"] for row in rows[-3:]] == [9, 10, 51]
+
+
+def test_unspaced_scripts_and_short_items(spark):
+    draw = random.Random(0)
+    question, other = ("".join(map(chr, draw.sample(range(0x4E00, 0x5200), 80))) for _ in "ab")
+    items = [question, "who wrote this down", "two words", "lonely", None]
+    texts = [other + question + other, other, "So, who wrote this down?", "a Two words b", "lonely"]
+    with pytest.warns(UserWarning, match="3 benchmark items"):
+        assert [row["item_id"] for row in judged(spark, texts, items)] == [0, None, 1, None, None]
+    rows = judged(spark, texts, items, Matcher(min_item_words=1))
+    assert [row["item_id"] for row in rows] == [0, None, 1, 2, 3]
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    draw, vocabulary = random.Random(1), sorted(set(invented_words(400, 1)))
+
+    def sentence(size):
+        return draw.choices(range(len(vocabulary)), 1 / np.arange(1, len(vocabulary) + 1), k=size)
+
+    def reworded(item, rate):
+        """So many of the words are left out, replaced, or replaced by two."""
+        parts = (sentence(draw.randrange(3)) if draw.random() < rate else [word] for word in item)
+        return sentence(30) + [word for part in parts for word in part] + sentence(9)
+
+    items = [sentence(draw.randint(8, 60)) for _ in range(25)]
+    docs = [reworded(draw.choice(items), n % 6 / 10) for n in range(150)]
+    docs += [sentence(150) for _ in range(30)]
+    points = np.array([[align(np.array(doc), item)[0] for item in items] for doc in docs])
+    expected = (points >= [MATCH * max(7, min(len(item) / 2, 13)) for item in items]).sum(axis=1)
+    spelled = ([" ".join(vocabulary[n] for n in words) for words in side] for side in (docs, items))
+    found = np.array([row["n_items"] for row in judged(spark, *spelled)])
+    assert (found <= expected).all()
+    assert found.sum() >= 0.95 * expected.sum() > 80
