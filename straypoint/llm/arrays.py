@@ -96,3 +96,20 @@ def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def joined_sets(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Merge the sets of both ends of every link; ``root`` names each row's set by its least row."""
+    while (ends := root[ends][:, root[ends[0]] != root[ends[1]]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
+def tile_roles(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The query rows and point rows of a contested tile, and which of their pairs it compares."""
+    queries, points = (np.flatnonzero(tile[role]) for role in ("as_query", "as_point"))
+    node, side, is_major = (tile[name].to_numpy() for name in ("node", "side", "is_major"))
+    once = is_major[points] | (node[queries, None] < node[points])
+    return queries, points, once & (side[queries, None] != side[points])

@@ -1,4 +1,4 @@
-"""Name the groups that links between near duplicates form."""
+"""The groups that links between near duplicates form, and those that crowded cells form."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from straypoint.llm.frames import Table
 from straypoint.operators.graphs import connected_roots
 
+# A cell is crowded if it holds more than so many pairs for each of its members.
+CROWDED_PAIRS = 8
+
 
 def roots_of(links: DataFrame, n_nodes: int) -> Table:
     """``node`` and ``root`` for both ends, ``node`` and ``other``, of every link."""
@@ -26,3 +29,31 @@ def with_component_id(nodes: Table, roots: Table) -> DataFrame:
         .withColumn("component_id", F.nvl("least_id", "id"))
         .drop("root", "least_id")
     )
+
+
+def crowded_cells(members: DataFrame) -> Table:
+    """Each crowded ``cell``, its ``n_pairs`` across sides and its least ``side``."""
+    counted = _with_pairs_across_sides(members, "cell")
+    return Table.of(counted.where(f"n_pairs > {CROWDED_PAIRS} * n_members").drop("n_members"))
+
+
+def dense_regions(members: DataFrame, crowded: Table, n_nodes: int) -> Table:
+    """``side`` and ``region`` where crowded cells overlap so much that they repeat each other.
+
+    Sides that crowded cells connect form a region if comparing all its members once takes no more
+    pairs than those cells hold. ``members`` has ``cell, node, side``.
+    """
+    hubs = crowded.select("cell", "side AS other").joined_to(members, "cell")
+    roots = roots_of(hubs.selectExpr("side AS node", "other").distinct(), n_nodes)
+    roots = roots.select("node AS side", "root AS region")
+    inside = roots.joined_to(members.select("node", "side").distinct(), "side")
+    at_once = _with_pairs_across_sides(inside, "region").selectExpr("region", "-n_pairs")
+    saved = roots.joined_to(crowded.rows, "side").select("region", "n_pairs").union(at_once)
+    worthwhile = saved.groupBy("region").agg(F.sum("n_pairs").alias("saved")).where("saved >= 0")
+    return Table.of(Table.of(worthwhile.select("region")).joined_to(roots.rows, "region"))
+
+
+def _with_pairs_across_sides(members: DataFrame, group: str) -> DataFrame:
+    sides = members.groupBy(group, "side").agg(F.expr("double(count(*)) AS n"))
+    measures = "sum(n) AS n_members", "(pow(sum(n), 2) - sum(n * n)) / 2 AS n_pairs"
+    return sides.groupBy(group).agg(*map(F.expr, measures), F.min("side").alias("side"))

@@ -5,6 +5,8 @@
    inequality they are all linked, so their links are counted without comparing them.
 3. Other nodes that meet in a cell are compared by cosine, in tiles of bounded size. A pair counts
    only in the first cell in which it meets, so tasks return counts and a forest, not pairs.
+4. A loose cluster would meet itself in every table. It is compared once instead, as a *region*,
+   with one matrix product per tile.
 """
 
 from __future__ import annotations
@@ -19,21 +21,26 @@ from pyspark.sql import functions as F
 
 from straypoint.llm.arrays import (
     bounded_slices,
+    joined_sets,
     list_array,
     list_parts,
     ranges,
     row_numbers,
     run_offsets,
+    tile_roles,
 )
-from straypoint.llm.components import roots_of, with_component_id
+from straypoint.llm.components import crowded_cells, dense_regions, roots_of, with_component_id
 from straypoint.llm.frames import Table, attach, contested_tiles, digest
 from straypoint.llm.lattice import LatticeHash, directions, first_meeting
 from straypoint.llm.texts import column, with_computed
+from straypoint.plans.limits import max_partitions
 
 TILE_ROWS = 512
 # Coordinates that are hashed, or gathered for comparisons, at a time.
 VALUES_AT_ONCE = 1 << 17
 
+_LINKS = "node bigint, other bigint, n_links bigint"
+
 
 def find_near_embeddings(
     rows: DataFrame,
@@ -67,7 +74,9 @@ def find_near_embeddings(
         column(key).alias("id"), values.alias("vector"), group.alias("group"), *content.values()
     )
     results = Table.computed(
-        rows.sparkSession, lambda: _link(usable, threshold, recall, tile_rows)
+        rows.sparkSession,
+        lambda: _link(usable, threshold, recall, tile_rows),
+        "nvl(octet_length(string(component_id)), 0)",
     ).select("*", "true AS is_usable")
     component_id = F.coalesce("component_id", column(key))
     return attach(rows, results, {**content, "is_usable": is_usable}).withColumns(
@@ -93,9 +102,8 @@ def _link(usable: DataFrame, threshold: float, recall: float, tile_rows: int) ->
     cores = Table.of(_cores(members, nodes, threshold))
 
     sided = cores.numbers("node", "core").joined_to(members, "node", how="left")
-    tiles = contested_tiles(sided.selectExpr("cell", "node", "nvl(core, node) AS side"), tile_rows)
-    tiles = nodes.select("node", "n_rows", "vector", "cells").joined_to(tiles, "node")
-    compared = Table.of(_compare(tiles, hasher, threshold)).rows
+    sided = sided.selectExpr("cell", "node", "nvl(core, node) AS side")
+    compared = Table.of(_compare_members(sided, nodes, hasher, threshold, tile_rows)).rows
 
     core_sizes = cores.rows.groupBy("core").agg(F.sum("n_rows").alias("core_rows"))
     implied = (
@@ -181,6 +189,42 @@ def _cores(members: DataFrame, nodes: Table, threshold: float) -> DataFrame:
     )
 
 
+def _compare_members(
+    members: DataFrame, nodes: Table, hasher: LatticeHash, threshold: float, tile_rows: int
+) -> DataFrame:
+    """Compare each dense region by itself. In the cells, all its nodes then count as one side."""
+
+    def in_tiles(rows: DataFrame, *columns: str) -> DataFrame:
+        described = nodes.select("node", "n_rows", "vector", *columns)
+        return described.joined_to(contested_tiles(rows, tile_rows), "node")
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        return _links_in_region(tile, threshold)
+
+    crowded = crowded_cells(members)
+    if not crowded.n_rows:
+        return _compare(in_tiles(members, "cells"), hasher, threshold)
+    placed = dense_regions(members, crowded, nodes.n_rows).joined_to(members, "side", how="left")
+    in_cells = placed.selectExpr("cell", "node", "nvl(region, side) AS side")
+    in_regions = placed.where("region IS NOT NULL").selectExpr("region AS cell", "node", "side")
+    tiles = in_tiles(Table.of(in_regions.distinct()).rows)
+    tiles = tiles.repartition(max_partitions(tiles.sparkSession), "cell", "tile")
+    found = tiles.groupBy("cell", "tile").applyInArrow(compare_tile, _LINKS)
+    return found.union(_compare(in_tiles(in_cells, "cells"), hasher, threshold))
+
+
+def _links_in_region(tile: pa.Table, threshold: float) -> pa.Table:
+    (_, units), *_ = _units_by_length(tile["vector"].combine_chunks())
+    queries, points, is_compared = tile_roles(tile)
+    is_linked = is_compared & (units[queries] @ units[points].T >= threshold)
+    node, n_rows = tile["node"].to_numpy(), tile["n_rows"].to_numpy()
+    n_links, (left, right) = np.zeros(len(tile), np.int64), np.nonzero(is_linked)
+    n_links[queries] += is_linked @ n_rows[points]
+    n_links[points] += n_rows[queries] @ is_linked
+    root = joined_sets(np.arange(len(tile)), np.stack([queries[left], points[right]]))
+    return pa.table({"node": node, "other": node[root], "n_links": n_links}).filter(n_links > 0)
+
+
 def _compare(tiles: DataFrame, hasher: LatticeHash, threshold: float) -> DataFrame:
     """For each node and tile with links, their number and an ``other`` node that they lead to."""
 
@@ -192,7 +236,7 @@ def _compare(tiles: DataFrame, hasher: LatticeHash, threshold: float) -> DataFra
     return (
         tiles.repartition("cell", "tile")
         .sortWithinPartitions("cell", "tile")
-        .mapInArrow(compare_partition, "node bigint, other bigint, n_links bigint")
+        .mapInArrow(compare_partition, _LINKS)
     )
 
 
@@ -222,7 +266,7 @@ def _links_in_tiles(
         first = first_meeting(cells[left], cells[right]) == cell[left]
         ends = np.stack([left[first], right[first]])
         np.add.at(n_links, ends, n_rows[ends[::-1]])
-        root = _joined(root, ends)
+        root = joined_sets(root, ends)
     linked = np.flatnonzero(n_links)
     return pa.record_batch(
         {"node": node[linked], "other": node[root[linked]], "n_links": n_links[linked]}
@@ -237,12 +281,3 @@ def _tile_pairs(batch: pa.RecordBatch, at_once: int) -> Iterator[tuple[np.ndarra
     first, count = point_offsets[tile], np.diff(point_offsets)[tile]
     for part in bounded_slices(count, at_once):
         yield np.repeat(queries[part], count[part]), points[ranges(first[part], count[part])]
-
-
-def _joined(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Merge the sets of both ends of every link; ``root`` names each row's set by its least row."""
-    while (ends := root[ends][:, root[ends[0]] != root[ends[1]]]).size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return root

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from straypoint.llm import embedding_dedup
 from straypoint.llm.embedding_dedup import find_near_embeddings
 from straypoint.llm.lattice import STEPS, LatticeHash, directions, first_meeting, nearest_e8
 from tests.llm.corpus import least_connected, rows_of
@@ -72,3 +73,21 @@ def test_odd_vectors(spark):
     assert [row["n_links"] for row in found] == [0] * 15 + [4] * 5
     assert [row["component_id"] for row in found] == [*range(15), *[15] * 5]
     assert [row["kept"] for row in found] == [True] * 16 + [False] * 4
+
+
+def test_a_loose_cluster_is_compared_about_once_per_pair(spark, monkeypatch):
+    tilings, tile = [], embedding_dedup.contested_tiles
+
+    def counted(members, tile_rows):
+        rows = tile(members, tile_rows).toPandas()
+        pairs = rows[rows.as_query].merge(rows[rows.as_point], on=["cell", "tile"])
+        tilings.append(len(pairs.query("side_x != side_y and (is_major_y or node_x < node_y)")))
+        return tile(members, tile_rows)
+
+    monkeypatch.setattr(embedding_dedup, "contested_tiles", counted)
+    random = np.random.default_rng(3)
+    vectors = at_cosine(directions(random.normal(size=(1, 64)))[[0] * 400], 0.95**0.5, random)
+    rows = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], SCHEMA)
+    found = rows_of(find_near_embeddings(rows, tile_rows=128), "vec_id")
+    assert [row["n_links"] + 1 for row in found] == (vectors @ vectors.T >= 0.93).sum(1).tolist()
+    assert sum(tilings) <= 1.05 * 400 * 399 / 2
