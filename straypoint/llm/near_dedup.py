@@ -5,6 +5,8 @@
 3. A crowded region of the forest is not compared pair by pair. If its nodes still fall into several
    groups, an exact prefix-filter join (Xiao et al., WWW 2008) finds what links are left between
    those groups. So the size of a leaf limits the work, but loses no link.
+4. Groups that have too few shingles in common are ruled out as a whole. Where many nodes still
+   meet, they are compared in tiles that return only links, so stored pairs grow linearly.
 """
 
 from __future__ import annotations
@@ -17,14 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straypoint.llm.arrays import list_array, mix, row_sums
-from straypoint.llm.components import roots_of, with_component_id
+from straypoint.kernels.columns import flat_lists
+from straypoint.kernels.overlap import overlaps
+from straypoint.llm.arrays import joined_sets, list_array, mix, row_sums, tile_roles
+from straypoint.llm.components import crowded_cells, dense_regions, roots_of, with_component_id
 from straypoint.llm.frames import Table, attach, contested_tiles, document_keys, keyed_texts
 from straypoint.llm.minhash import prefix_neighbors, shingle_sets, signatures, trees_for
 from straypoint.llm.texts import column, with_computed
 from straypoint.plans.joins import hot_keys, join_within, salted_join
+from straypoint.plans.limits import max_partitions
 
 DOCUMENT, SET = ("id_hash", "text_hash"), ("set_a", "set_b")
+# A shingle on more sides than this is taken to be common to any two of them.
+FEW_SIDES = 8
+SHINGLES_PER_TILE = 1 << 20
 
 
 def find_near_duplicates(
@@ -55,7 +63,11 @@ def find_near_duplicates(
     if not (0 < percent <= 100 and shingle_words >= 1):
         raise ValueError("percent must lie between 1 and 100, and a shingle needs a word")
     search = _Search(shingle_words, percent, trees_for(percent, miss_rate), leaf_rows, tile_rows)
-    results = Table.computed(docs.sparkSession, lambda: search.run(keyed_texts(docs, key, text)))
+    results = Table.computed(
+        docs.sparkSession,
+        lambda: search.run(keyed_texts(docs, key, text)),
+        "nvl(octet_length(string(component_id)), 0)",
+    )
     component_id = F.coalesce("component_id", column(key))
     return attach(docs, results, document_keys(key, text)).withColumns(
         {"component_id": component_id, "kept": component_id.eqNullSafe(column(key))}
@@ -81,10 +93,9 @@ class _Search:
         roots = roots_of(links, sets.n_rows)
         undecided = _undecided(proposed.where("region IS NOT NULL").drop("other"), roots)
         if undecided.n_rows:
-            pairs = Table.of(self.pairs_across_sides(undecided.joined_to(sets.rows, "node")))
-            if pairs.n_rows:
-                involved = Table(_ends(pairs.rows), sets.n_rows, 1).joined_to(sets.rows, "node")
-                links = self.confirmed(pairs.rows, involved).union(roots.rows)
+            prefixes = Table.of(self.prefixes(undecided.joined_to(sets.rows, "node")))
+            if prefixes.n_rows:
+                links = self.links_across_sides(prefixes.rows, sets).union(roots.rows)
                 roots = roots_of(links, sets.n_rows)
 
         grouped = with_component_id(nodes.numbers("node", "id", "n_rows", *SET), roots)
@@ -161,11 +172,12 @@ class _Search:
         """SQL for whether sets of these sizes are linked if they have so much in common."""
         return f"{100 + self.percent}L * {common} >= {self.percent}L * ({size} + {other_size})"
 
-    def pairs_across_sides(self, sets: DataFrame) -> DataFrame:
-        """All pairs of nodes on different sides that counting alone cannot rule out.
+    def prefixes(self, sets: DataFrame) -> DataFrame:
+        """Each shingle, as ``cell``, that may be the first common one of a link between sides.
 
         Only shingles that occur on several sides can be common to such a pair. With those in order
-        of rarity, the first common one must have enough of them ``left`` from there on.
+        of rarity, the first common one must have enough of them ``left`` from there on. Nor can two
+        nodes have more in common than their whole sides have.
         """
         shingles = sets.selectExpr("node", "side", "size(shingles) n", "explode(shingles) cell")
         spread = shingles.groupBy("cell").agg(
@@ -173,17 +185,64 @@ class _Search:
             F.expr("min(n) AS least_n"),
             F.expr("min(side) != max(side) AS is_shared"),
         )
-        prefixes = (
-            Table.of(spread.where("is_shared").drop("is_shared"))
-            .joined_to(shingles, "cell")
-            .groupBy("node", "side", "n")
-            .agg(F.expr("sort_array(collect_list(struct(frequency, cell, least_n))) AS shared"))
-            .selectExpr("node", "side", "n", "size(shared) AS n_shared", "posexplode(shared)")
-            .selectExpr("col.cell", "node", "side", "n", "n_shared - pos AS left", "col.least_n")
+        shared = Table.of(spread.where("is_shared").drop("is_shared")).joined_to(shingles, "cell")
+        lists = shared.groupBy("node", "side", "n").agg(
+            F.expr("sort_array(collect_list(struct(frequency, cell, least_n))) AS shared")
+        )
+        may_link = self.is_enough("size(shared)", "n", "array_min(shared.least_n)")
+        lists = Table.of(lists.where(f"100L * size(shared) >= {self.percent}L * n AND {may_link}"))
+        return (
+            _most_in_common(lists.rows)
+            .joined_to(lists.rows, "side")
+            .selectExpr("node", "side", "n", "most", "size(shared) n_shared", "posexplode(shared)")
+            .withColumn("left", F.expr("least(n_shared - pos, most)"))
             .where(f"100L * left >= {self.percent}L * n")
-            .where(self.is_enough("left", "n", "least_n"))
+            .where(self.is_enough("left", "n", "col.least_n"))
+            .select("col.cell", "node", "side", "n", "left")
         )
-        tiles = contested_tiles(Table.of(prefixes.drop("least_n")).rows, self.tile_rows)
+
+    def links_across_sides(self, prefixes: DataFrame, sets: Table) -> DataFrame:
+        """Enough links to connect all sides that any pair of nodes with a common prefix links."""
+        crowded = crowded_cells(prefixes)
+        if not crowded.n_rows:
+            return self.links_in_pairs(prefixes, sets)
+        regions = dense_regions(prefixes, crowded, sets.n_rows)
+        placed = regions.joined_to(prefixes, "side", how="left")
+        placed = crowded.select("cell", "cell AS crowd").joined_to(placed, "cell", how="left")
+        dense = placed.selectExpr("nvl(region, crowd) AS cell", "node", "side").dropna().distinct()
+        sparse = placed.where("crowd IS NULL").withColumn("side", F.nvl("region", "side"))
+        few = self.links_in_pairs(sparse.select(prefixes.columns), sets)
+        return few.union(self.links_in_tiles(Table.of(dense).rows, sets))
+
+    def links_in_tiles(self, members: DataFrame, sets: Table) -> DataFrame:
+        """Compare all members of a cell by matrix products, and return a forest per tile."""
+        percent = self.percent
+
+        def compare(tile: pa.Table) -> pa.Table:
+            queries, points, is_compared = tile_roles(tile)
+            own, other = (flat_lists(tile["shingles"].take(rows)) for rows in (queries, points))
+            sizes = own[1][:, None] + other[1]
+            enough = (100 + percent) * overlaps(own, other) >= percent * sizes
+            left, right = np.nonzero(is_compared & enough)
+            node = tile["node"].to_numpy()
+            root = node[joined_sets(np.arange(len(tile)), np.stack([queries[left], points[right]]))]
+            return pa.table({"node": node, "other": root}).filter(node != root)
+
+        tiles = contested_tiles(members, min(self.tile_rows, SHINGLES_PER_TILE // sets.width + 1))
+        tiles = salted_join(tiles, sets.rows, ["node"], hot_keys(tiles, ["node"]))
+        tiles = tiles.repartition(max_partitions(tiles.sparkSession), "cell", "tile")
+        return tiles.groupBy("cell", "tile").applyInArrow(compare, "node bigint, other bigint")
+
+    def links_in_pairs(self, prefixes: DataFrame, sets: Table) -> DataFrame:
+        pairs = Table.of(self.pairs_across_sides(prefixes))
+        if not pairs.n_rows:
+            return pairs.rows
+        involved = Table(_ends(pairs.rows), sets.n_rows, 1).joined_to(sets.rows, "node")
+        return self.confirmed(pairs.rows, involved)
+
+    def pairs_across_sides(self, prefixes: DataFrame) -> DataFrame:
+        """The pairs of nodes on different sides of a cell that counting alone cannot rule out."""
+        tiles = contested_tiles(prefixes, self.tile_rows)
         queries, points = tiles.where("as_query").alias("q"), tiles.where("as_point").alias("p")
         return (
             queries.join(points.hint("merge"), ["cell", "tile"])
@@ -194,6 +253,24 @@ class _Search:
         )
 
 
+def _most_in_common(lists: DataFrame) -> Table:
+    """For each ``side``, the ``most`` of its ``shared`` shingles that one other side can have."""
+    held = Table.of(lists.selectExpr("side", "explode(shared.cell) AS cell").distinct())
+    is_wide = held.rows.groupBy("cell").agg(F.expr(f"count(*) > {FEW_SIDES} AS is_wide"))
+    held = Table(is_wide, held.n_rows, 2).joined_to(held.rows, "cell")
+    with_one = (
+        held.where("NOT is_wide")
+        .groupBy("cell")
+        .agg(F.collect_list("side").alias("sides"))
+        .selectExpr("sides", "explode(sides) AS side")
+        .selectExpr("side", "explode(array_remove(sides, side)) AS other")
+    )
+    with_all = held.where("is_wide").selectExpr("side", "side AS other")
+    counts = with_one.union(with_all).groupBy("side", "other").count()
+    most = "max(if(side = other, count, 0)) + max(if(side = other, 0, count)) AS most"
+    return Table.of(counts.groupBy("side").agg(F.expr(most)))
+
+
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("explode(array_compact(array(node, other))) AS node").distinct()
 

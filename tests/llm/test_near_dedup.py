@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from straypoint.llm import jobs
+from straypoint.llm import jobs, near_dedup
 from straypoint.llm.minhash import prefix_neighbors
 from straypoint.llm.near_dedup import find_near_duplicates
 from tests.llm.corpus import (
@@ -102,3 +102,21 @@ def test_candidates_grow_linearly_with_a_region(n_rows):
 def test_job_on_sample_documents(spark, sample_tables):
     texts = sample_texts(sample_tables)
     assert_equals_brute_force(rows_of(jobs.group_near_documents(spark, sample_tables)), texts, 4)
+
+
+@pytest.mark.parametrize("n_families", [3, 12])
+def test_similar_families_of_near_copies_are_not_paired_up(spark, monkeypatch, n_families):
+    n_pairs, pair_up = [], near_dedup._Search.pairs_across_sides
+
+    def counted(search, prefixes):
+        n_pairs.append(pair_up(search, prefixes).count())
+        return pair_up(search, prefixes)
+
+    # Each template has a stretch of its own.
+    monkeypatch.setattr(near_dedup._Search, "pairs_across_sides", counted)
+    base = prose(400, 1).split()
+    templates = [" ".join([*base[:n], prose(28, n), *base[n + 28 :]]) for n in range(8, 380, 32)]
+    texts = [edited(templates[n % n_families], 1, n) for n in range(360)]
+    rows = rows_of(find_near_duplicates(as_docs(spark, texts)))
+    assert_equals_brute_force(rows, texts, 5)
+    assert sum(row["kept"] for row in rows) == n_families and sum(n_pairs) <= len(texts)
