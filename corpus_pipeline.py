@@ -17,6 +17,7 @@ from straypoint.llm.decontamination import find_contamination
 from straypoint.llm.jobs import learn_toxicity
 from straypoint.llm.line_dedup import remove_repeated_lines
 from straypoint.llm.near_dedup import find_near_duplicates
+from straypoint.llm.texts import column
 from straypoint.llm.vocabulary import Vocabulary
 from straypoint.plans.scratch import materialize_result, store
 from straypoint.sources.tables import Tables
@@ -39,7 +40,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     ``n_chars`` follows the new text.
     """
     others = [name for name in docs.columns if name != "text"]
-    packed = docs.select("doc_id", "text", F.struct(*(docs[f"`{n}`"] for n in others)).alias("row"))
+    packed = docs.select("doc_id", "text", F.struct(*map(column, others)).alias("row"))
     is_changed = F.size("removed_lines") > 0
     cleaned = remove_repeated_lines(packed).where(~is_changed | F.col("text").rlike(r"\S"))
     columns = {name: F.col("row")[name] for name in others} | {"text": F.col("text")}
