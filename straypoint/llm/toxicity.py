@@ -160,8 +160,9 @@ class ToxicityModel:
         """Learn from a bounded sample of the documents that ``labels`` marks with 0 or 1.
 
         Other labels, null ones and those without a document are ignored. Of conflicting labels 1
-        wins. Features are made in parallel; the updates depend on each other and run in one task.
-        Without any toxic example the model calls nothing toxic.
+        wins. The sample is one of keys, so a repeated row is learned once per copy, within
+        ``max_slots``. Features are made in parallel; the updates depend on each other and run in
+        one task. Without any toxic example the model calls nothing toxic.
 
         Args:
             max_per_class: the sample holds so many documents of each label, drawn by hash.

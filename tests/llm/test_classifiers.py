@@ -117,3 +117,34 @@ def test_held_out_toxicity_of_sample_documents(spark):
     held_out = jobs.score_toxicity(spark, tables).where("held_out").join(labels, "doc_id")
     rates = dict(held_out.groupBy("toxic").agg(F.avg("predicted")).collect())
     assert rates[0] <= 0.01 and rates[1] >= 0.9
+
+
+def test_learning_equals_a_plain_loop_over_all_coordinates():
+    draw, learner = np.random.default_rng(0), Ftrl(alpha=0.5, beta=1, l1=0.4, l2=0.1, epochs=2)
+    x = draw.random((60, 9)) * (draw.random((60, 9)) < 0.4)
+    labels = (x[:, 0] + x[:, 1] > x[:, 2]).astype(int)
+    z, n, order = np.zeros(10), np.zeros(10), np.random.default_rng(0)
+
+    def weights():
+        shrunk = -(z - np.sign(z) * learner.l1) * (abs(z) > learner.l1)
+        return shrunk / ((learner.beta + np.sqrt(n)) / learner.alpha + learner.l2)
+
+    for row in [*order.permutation(60), *order.permutation(60)]:
+        values, w = np.append(x[row], 1), weights()
+        g = (1 / (1 + np.exp(-w @ values)) - labels[row]) * values
+        z += g - (np.sqrt(n + g * g) - np.sqrt(n)) / learner.alpha * w
+        n += g * g
+    examples = [Example(np.flatnonzero(row), row[row > 0], label) for row, label in zip(x, labels)]
+    slots, learned = learner.learn(examples, np.ones(9))
+    assert np.bincount(slots, learned) == pytest.approx(weights(), abs=1e-5)
+
+
+def test_predicted_languages_have_the_nearest_sum_of_text_vectors(spark):
+    texts, encoder = [prose(5 + n % 20, n) for n in range(60)], Encoder()
+    docs = as_docs(spark, texts).withColumn("lang", F.expr("string(doc_id % 3)")).repartition(4)
+    rows = rows_of(LanguageModel.fit(docs.where("doc_id < 30")).predict(docs))
+    vectors = np.vstack([encoder.bundle(*encoder.ngrams(pa.array([text])), 1) for text in texts])
+    sums = vectors[:30].reshape(10, 3, -1).sum(axis=0)
+    cosines = vectors @ sums.T / np.outer(*(np.linalg.norm(v, axis=1) for v in (vectors, sums)))
+    assert [int(row["lang_pred"]) for row in rows] == cosines.argmax(axis=1).tolist()
+    assert [row["score"] for row in rows] == pytest.approx(cosines.max(axis=1))

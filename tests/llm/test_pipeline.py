@@ -23,7 +23,8 @@ TEXTS = [
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     folder, docs = tmp_path_factory.mktemp("corpus"), as_docs(spark, TEXTS)
-    clashing = [F.lit("mine").alias(name) for name in ("score", "kept", "row", "removed_lines")]
+    names = "score kept row removed_lines a`b.c token_ids n_tokens round_trips".split()
+    clashing = [F.lit("mine").alias(name) for name in names]
     documents = docs.select("*", F.length("text").cast("long").alias("n_chars"), *clashing)
     documents.union(documents.where("doc_id = 3")).write.parquet(f"{folder}/documents.parquet")
     labels = docs.where("doc_id >= 9").selectExpr("doc_id", "int(doc_id % 2) AS toxic")
@@ -40,11 +41,13 @@ def test_every_stage_takes_effect(spark, tables):
         assert row["n_chars"] == (None if row["text"] is None else len(row["text"]))
         assert row["round_trips"] and row["n_tokens"] == len(row["token_ids"])
         assert row["score"] == row["kept"] == row["row"] == row["removed_lines"] == "mine"
+        assert row["a`b.c"] == "mine"
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_keeps_the_columns_of_an_empty_table(spark, tables, name):
     docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 0")
+    docs = docs.drop("token_ids", "round_trips", "n_tokens")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
     assert result.collect() == []
     assert result.drop("token_ids", "round_trips", "n_tokens").dtypes == docs.dtypes
