@@ -25,8 +25,8 @@ from straypoint.plans.ordering import with_position
 from straypoint.plans.scratch import materialize_result, store
 
 MAX_STRIDE = 12
-# A node's number is that of its first leaf times this, plus the number of links below it.
-TIERS = 128
+# A node's number is that of its first leaf times TIERS, plus its tier, which grows with each link.
+SUBROOT_TIER, ROOT_TIER, TIERS = 64, 127, 128
 # A generous size for one digest in a row, in 8-byte numbers.
 DIGEST_WIDTH = 9
 
@@ -76,7 +76,8 @@ def build_manifest(
     from empty. Other columns are ignored, whatever their names. An empty table has no nodes.
 
     Args:
-        stride: the levels that one link spans. It changes no digest and no proof.
+        stride: the levels that a leaf's link spans. The links above are far fewer, so they span
+            half as many again. This changes no digest and no proof.
     """
     if not 1 <= stride <= MAX_STRIDE:
         raise ValueError(f"stride must lie between 1 and {MAX_STRIDE}, not {stride}")
@@ -91,14 +92,17 @@ def build_manifest(
 def _nodes(leaves: DataFrame, stride: int) -> DataFrame:
     spark, tiers = leaves.sparkSession, []
 
-    def grow(level: DataFrame, kind: str, widest: int) -> DataFrame:
-        """Add tiers until every ``tree`` is down to one node, and return those."""
-        for _ in range(0, max((widest - 1).bit_length(), 1), stride):
-            parents = store(spark, _parents(level, stride))
-            children = parents.selectExpr("first_leaf AS above", "inline(children)")
-            tiers.append(_numbered(children, kind, len(tiers)))
-            level, kind = parents.drop("children"), "inner"
-        return level
+    def grow(level: DataFrame, kind: str, widest: int, tier: int, top_tier: int) -> DataFrame:
+        """Add tiers to every ``tree`` until it is down to one node, and return those nodes."""
+        tops, levels = [], stride
+        while not tops or widest > 1:
+            parents = store(spark, _parents(level, levels))
+            parent = f"first_leaf * {TIERS} + if(width = 1, {top_tier}, {tier + 1}) AS parent"
+            tiers.append(_numbered(parents.selectExpr(parent, "inline(children)"), kind, tier))
+            tops.append(parents.drop("children").where("width = 1"))
+            level, kind, tier = parents.drop("children").where("width > 1"), "inner", tier + 1
+            widest, levels = (widest - 1 >> levels) + 1, min(3 * stride // 2, MAX_STRIDE)
+        return reduce(DataFrame.union, tops)
 
     ranked = with_position(store(spark, leaves), ["shard", "key", "digest"])
     shards = Table.of(
@@ -110,11 +114,13 @@ def _nodes(leaves: DataFrame, stride: int) -> DataFrame:
         *("tree", "width", "position - tree AS position", "key", "digest"),
         *("position AS first_leaf", "position AS last_leaf"),
     )
-    subroots = grow(level, "leaf", shards.rows.agg(F.max("width")).first()[0] or 1)
+    widest = shards.rows.agg(F.max("width")).first()[0] or 1
+    subroots = grow(level, "leaf", widest, 0, SUBROOT_TIER)
     level = with_position(subroots.drop("position"), ["first_leaf"])
     level = level.withColumns({"tree": F.lit(0), "width": F.col("n_rows")})
-    root = grow(level, "subroot", shards.n_rows).withColumn("above", F.lit(None).cast("long"))
-    return reduce(DataFrame.union, tiers, _numbered(root, "root", len(tiers)))
+    root = grow(level, "subroot", shards.n_rows, SUBROOT_TIER, ROOT_TIER)
+    root = _numbered(root.withColumn("parent", F.lit(None).cast("long")), "root", ROOT_TIER)
+    return reduce(DataFrame.union, tiers, root)
 
 
 def _parents(level: DataFrame, stride: int) -> DataFrame:
@@ -155,7 +161,7 @@ def _parents(level: DataFrame, stride: int) -> DataFrame:
 def _numbered(nodes: DataFrame, kind: str, tier: int) -> DataFrame:
     return nodes.selectExpr(
         f"first_leaf * {TIERS} + {tier} AS node",
-        f"above * {TIERS} + {tier + 1} AS parent",
+        "parent",
         f"'{kind}' AS kind",
         *("digest", "key", "first_leaf", "last_leaf", "siblings", "sides"),
     )
