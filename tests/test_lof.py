@@ -3,6 +3,7 @@ from math import inf, nan
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from straypoint.jobs.clusters import peel_outliers
 from straypoint.jobs.embeddings import top_embedding_outliers
@@ -124,7 +125,7 @@ def test_a_few_changes_touch_few_rows_and_equal_a_fresh_scoring(spark):
     scored = materialize(score_with_lists(points, cells, 3, SMOOTHING))
     cells = cells.measured(scored, neighborhood_reach(3), None)
     changes = {5: None, 6: [30.0, 30.0, 30.0], 700: [9.0, 9.0, 9.0], 701: [900.0] * 3, 999: None}
-    emptied = scored.where("cell = 0").collect()
+    emptied = scored.where(F.col("cell") == values(scored, "cell")[0]).collect()
     changes |= {row.id: None for row in emptied}
     changes[702] = [value + 0.5 for value in emptied[0].features]
     as_rows = spark.createDataFrame(list(changes.items()), "id bigint, features array<double>")
