@@ -310,8 +310,9 @@ class Matcher:
         )
         return (
             items.joined_to(excerpts, "item")
-            # Aligning is heavy work on few bytes, which Spark would give to too few tasks.
-            .repartition(max_partitions(pairs.sparkSession), *PASSAGE, "item")
+            # Aligning is heavy work on few bytes, which Spark would give to too few tasks. Dealt
+            # by the columns that were just grouped on, it would see no need for this shuffle.
+            .repartition(max_partitions(pairs.sparkSession), F.xxhash64(*PASSAGE, "item"))
             .withColumn("found", align_all.asNondeterministic()("part", "words", "own_words"))
             .selectExpr(
                 "id_hash",
