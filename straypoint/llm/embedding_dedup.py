@@ -102,7 +102,7 @@ def _link(usable: DataFrame, threshold: float, recall: float, tile_rows: int) ->
     cores = Table.of(_cores(members, nodes, threshold))
 
     sided = cores.numbers("node", "core").joined_to(members, "node", how="left")
-    sided = sided.selectExpr("cell", "node", "nvl(core, node) AS side")
+    sided = Table.of(sided.selectExpr("cell", "node", "nvl(core, node) AS side")).rows
     compared = Table.of(_compare_members(sided, nodes, hasher, threshold, tile_rows)).rows
 
     core_sizes = cores.rows.groupBy("core").agg(F.sum("n_rows").alias("core_rows"))
