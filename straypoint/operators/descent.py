@@ -7,11 +7,14 @@ a bounded number of rows per point, however many points there are.
 Circles are handled in tiles of close points, which share many members, and a member's vector goes
 to a tile only once. Every round cuts its tiles along another random curve and also compares each
 tile's points with each other, which starts the lists and leads them out of dead ends.
+
+A curve cuts a small cluster into ever more pieces as the table grows. So a round also tries tiles
+that follow the graph, in which a point goes wherever its *anchor* goes, and a cluster has few
+anchors. Both tilings are costed on ids alone, and the one that ships fewer vectors is used.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,13 +28,16 @@ from straypoint.operators.neighbors import merge_neighbors
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import top_rows, with_position
-from straypoint.plans.scratch import materialize, materialize_counted
+from straypoint.plans.scratch import materialize, materialize_measured
 from straypoint.plans.tiles import both_sides, group_by_tile
 
 TILE_ROWS = 4096
 FIRST_CURVES = 2
 CURVE_AXES = 24
 GUIDE_ROWS = 512
+# Anchors are sought along a point's nearest edges only, since later ones often leave its cluster.
+ANCHOR_EDGES = 4
+ANCHOR_HOPS = 4
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,9 @@ class Descent:
         """Full lists from the tiles of a few curves."""
         nobody = F.array().cast("array<bigint>")
         blank = {"neighbor_ids": nobody, "circle": nobody, "radius": F.lit(np.inf)}
-        found = self._search(self.points.withColumns(blank), range(FIRST_CURVES))
+        curves = F.array(*(_place_on_curve(self.guide, seed) for seed in range(FIRST_CURVES)))
+        places = self.points.select("id", curves.alias("places"))
+        found = self._search(self.points.withColumns(blank), places, FIRST_CURVES, FIRST_CURVES)
         return merge_neighbors(found, self.width)
 
     def improved(self, edges: DataFrame, round_no: int) -> DataFrame:
@@ -75,33 +83,72 @@ class Descent:
         circle = F.expr("array_union(array(id) || neighbor_ids, nvl(listed_by, array()))")
         known = join_within(join_within(self.points, lists, ["id"]), listing, ["id"], how="left")
         known = materialize(known.withColumn("circle", circle).drop("listed_by"))
-        found = self._search(known, [FIRST_CURVES + round_no])
+        places = self._own_and_anchored_places(edges, FIRST_CURVES + round_no)
+        found = self._search(known, places, n_tilings=2, n_used=1)
         return merge_neighbors(found.union(edges.select(found.columns)), self.width)
 
-    def _search(self, known: DataFrame, curves: Sequence[int]) -> DataFrame:
+    def _own_and_anchored_places(self, edges: DataFrame, seed: int) -> DataFrame:
+        """``id, places``: where a point lies on a curve, and where if it follows its anchor.
+
+        Every point draws a lot, takes the least within a few hops, and then the one which that
+        lot's holder took. Points with many common neighbours thus agree on one anchor, as in the
+        shingle order of Chierichetti et al. (KDD 2009).
+        """
+
+        def lot(name: str) -> Column:
+            # One to one on 64-bit numbers, so a lot names its holder.
+            return F.xxhash64(F.lit(seed), name)
+
+        def ask(rows: DataFrame, holders: DataFrame, width: int = 2) -> DataFrame:
+            holders = holders.withColumnRenamed("lot", "asked")
+            return lookup(rows, holders, ["asked"], table_rows=self.n_points, table_width=width)
+
+        nearest = edges.where(F.col("neighbor_rank") <= ANCHOR_EDGES).select("id", "neighbor_id")
+        steps = nearest.union(self.points.selectExpr("id", "id AS neighbor_id"))
+        steps = steps.select(lot("id").alias("lot"), lot("neighbor_id").alias("asked"))
+        least = materialize(steps.groupBy("lot").agg(F.min("asked").alias("least")))
+        for _ in range(ANCHOR_HOPS - 1):
+            least = materialize(ask(steps, least).groupBy("lot").agg(F.min("least").alias("least")))
+
+        place, place_width = _place_on_curve(self.guide, seed), 2 + CURVE_AXES // 8
+        placed = materialize(self.points.select("id", lot("id").alias("lot"), place.alias("own")))
+        followers = placed.withColumnRenamed("lot", "asked")
+        for _ in range(2):
+            followers = ask(followers, least).selectExpr("id", "own", "least AS asked")
+        followers = ask(followers, placed.selectExpr("lot", "own AS anchored"), place_width)
+        return followers.selectExpr("id", "array(own, anchored || own) AS places")
+
+    def _search(
+        self, known: DataFrame, places: DataFrame, n_tilings: int, n_used: int
+    ) -> DataFrame:
+        """Of the tilings that ``places`` give, search those that need the fewest vectors."""
         width, dims = self.width, len(self.guide)
 
         def search_tile(tile: pa.Table) -> pa.Table:
             return better_edges(tile, width)
 
-        own = materialize(join_within(self._tiles(curves), known.select("id", "circle"), ["id"]))
-        members = own.selectExpr("cell", "explode(array_append(circle, id)) AS id").distinct()
-        members, n_members = materialize_counted(members)
+        own = materialize(join_within(self._tiles(places), known.select("id", "circle"), ["id"]))
+        members = own.selectExpr("tiling", "cell", "explode(array_append(circle, id)) AS id")
+        counts = {str(n): F.count_if(F.col("tiling") == n) for n in range(n_tilings)}
+        members, costs = materialize_measured(members.distinct(), **counts)
+        used = sorted(counts, key=costs.get)[:n_used]
+        is_used = f"tiling IN ({', '.join(used)})"
+        own, members = (rows.where(is_used).drop("tiling") for rows in (own, members))
+
         size = {"table_rows": self.n_points, "table_width": dims + width + 2}
         members = lookup(members, known.drop("circle"), ["id"], **size)
-        tiles = group_by_tile(both_sides(own, members), [], n_members)
+        tiles = group_by_tile(both_sides(own, members), [], sum(map(costs.get, used)))
         return tiles.applyInArrow(search_tile, "id bigint, neighbor_id bigint, dist double")
 
-    def _tiles(self, curves: Sequence[int]) -> DataFrame:
-        """``id, cell``: equally long stretches of each curve, which cut even a pile."""
+    def _tiles(self, places: DataFrame) -> DataFrame:
+        """``id, tiling, cell``: equally long stretches of each order, which cut even a pile."""
         limits = Limits.of(self.points.sparkSession)
         fitting = limits.task_rows(len(self.guide), self.width) // (2 * self.width + 1)
         size = max(min(TILE_ROWS, limits.cell_rows, fitting), self.width + 1)
         n_tiles = max(self.n_points // size, 1)
-        places = F.posexplode(F.array(*(_place_on_curve(self.guide, seed) for seed in curves)))
-        ordered = with_position(self.points.select("id", places), ["pos", "col", "id"])
+        ordered = with_position(places.select("id", F.posexplode("places")), ["pos", "col", "id"])
         tile = f"least((position % {self.n_points}) div {self.n_points // n_tiles}, {n_tiles - 1})"
-        return ordered.selectExpr("id", f"pos * {n_tiles}L + {tile} AS cell")
+        return ordered.selectExpr("id", "pos AS tiling", f"pos * {n_tiles}L + {tile} AS cell")
 
 
 def _place_on_curve(guide: np.ndarray, seed: int) -> Column:

@@ -5,6 +5,8 @@ import pytest
 
 from straypoint.kernels.nearest import Rule, nearest
 from straypoint.operators import approximate, descent
+from straypoint.plans.scratch import materialize
+from straypoint.plans.tiles import group_by_tile
 from tests.frames import as_points, values
 
 
@@ -43,3 +45,25 @@ def test_probing_takes_over_when_the_rounds_stall(spark, monkeypatch):
     positions = np.random.default_rng(0).normal(size=(900, 40))
     lists = approximate.approximate_neighbor_lists(as_points(spark, positions), 5)
     assert recall_of(lists, positions, 5) >= 0.85
+
+
+def one_round(spark, monkeypatch, positions: np.ndarray) -> tuple[float, float]:
+    """The vectors that the first round ships per point, and the recall after it."""
+    shipped = []
+    monkeypatch.setattr(
+        descent, "group_by_tile", lambda *a: shipped.append(a[2]) or group_by_tile(*a)
+    )
+    search = descent.Descent.over(materialize(as_points(spark, positions)), len(positions), 16)
+    edges = search.improved(materialize(search.first_edges()), 0)
+    lists = materialize(approximate._as_lists(edges.where("neighbor_rank <= 5")))
+    return shipped[-1] / len(positions), recall_of(lists, positions, 5)
+
+
+def test_tiles_that_follow_the_graph_ship_less_and_find_more(spark, monkeypatch):
+    monkeypatch.setattr(descent, "TILE_ROWS", 512)
+    positions = clustered(8000)
+    shipped, recall = one_round(spark, monkeypatch, positions)
+    # Without edges to follow, every point is its own anchor.
+    monkeypatch.setattr(descent, "ANCHOR_EDGES", 0)
+    shipped_by_curve, recall_by_curve = one_round(spark, monkeypatch, positions)
+    assert shipped < 0.6 * shipped_by_curve and recall > max(recall_by_curve, 0.95)
