@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from straypoint.llm.arrays import counted_in_rows, list_array, list_parts, mix, row_sums
 from straypoint.llm.texts import Words, column, plain_words, text_of, with_computed, words_left
 from straypoint.plans.joins import lookup
+from straypoint.plans.scratch import scratch_scope, store
 
 NO_SLOT = -1
 # Occurrences credited to both classes, so that a few chance ones do not make a feature telling.
@@ -160,9 +161,9 @@ class ToxicityModel:
         """Learn from a bounded sample of the documents that ``labels`` marks with 0 or 1.
 
         Other labels, null ones and those without a document are ignored. Of conflicting labels 1
-        wins. The sample is one of keys, so a repeated row is learned once per copy, within
-        ``max_slots``. Features are made in parallel; the updates depend on each other and run in
-        one task. Without any toxic example the model calls nothing toxic.
+        wins. A key is learned once however many rows have it, from the least of their texts.
+        Features are made in parallel; the updates depend on each other and run in one task, which
+        receives only the bounded sample. Without any toxic example the model calls nothing toxic.
 
         Args:
             max_per_class: the sample holds so many documents of each label, drawn by hash.
@@ -180,28 +181,34 @@ class ToxicityModel:
             for value in (0, 1)
         )
         texts = docs.select(column(key).alias("key"), text_of(text).alias("text"))
-        sample = lookup(texts, clean.union(toxic), ["key"], table_rows=2 * max_per_class)
+        sample = (
+            lookup(texts, clean.union(toxic), ["key"], table_rows=2 * max_per_class)
+            # A new draw, so that a sample that ends early still has both classes.
+            .groupBy(F.xxhash64("lot").alias("lot"), "label")
+            .agg(F.min("text").alias("text"))
+        )
 
         def as_lists(texts: pa.Array) -> tuple:
             slots, values, offsets = features.vectors(texts)
             return list_array(slots, offsets), list_array(values.astype(np.float32), offsets)
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            examples = _first_examples(batches, max_slots)
+            examples = list(_examples(batches))
             if any(example.label for example in examples):
                 scales = class_contrast(examples, 1 << features.bits)
                 yield pa.record_batch(list(learner.learn(examples, scales)), ["slot", "weight"])
 
         schema = "slots array<int>, values array<float>"
-        learned = (
-            with_computed(sample, F.col("text"), as_lists, schema)
-            # A new draw, so that a sample that ends early still has both classes.
-            .select(F.xxhash64("lot").alias("lot"), "label", "slots", "values")
-            .repartition(1)
-            .sortWithinPartitions("lot", "slots")
-            .mapInArrow(learn, "slot bigint, weight double")
-            .toArrow()
-        )
+        with scratch_scope(docs.sparkSession):
+            sample = _first_texts(sample, features, max_slots)
+            learned = (
+                with_computed(sample, F.col("text"), as_lists, schema)
+                .select("lot", "label", "slots", "values")
+                .repartition(1)
+                .sortWithinPartitions("lot", "label")
+                .mapInArrow(learn, "slot bigint, weight double")
+                .toArrow()
+            )
         slots, weights = learned["slot"].to_numpy(), learned["weight"].to_numpy()
         return cls(features, slots[:-1], weights[:-1], weights[-1] if len(weights) else -np.inf)
 
@@ -224,14 +231,25 @@ class ToxicityModel:
         return with_computed(docs, text_of(text), score_slice, "score double, predicted int")
 
 
-def _first_examples(batches: Iterator[pa.RecordBatch], room: int) -> list[Example]:
-    """The examples that begin within so many features, as compact copies."""
-    examples = []
+def _first_texts(sample: DataFrame, features: Features, room: int) -> DataFrame:
+    """The rows that begin within so many features, in the order of their ``lot``.
+
+    The sample is bounded, and only two numbers for each of its rows are collected.
+    """
+
+    def count(texts: pa.Array) -> tuple:
+        return (np.diff(features.vectors(texts)[2]).astype(np.int64),)
+
+    sized = store(sample.sparkSession, with_computed(sample, F.col("text"), count, "n_slots long"))
+    sizes = sized.select("lot", "n_slots").toArrow().sort_by("lot")
+    lots, n_slots = (values.to_numpy() for values in sizes.columns)
+    late = lots[np.cumsum(n_slots) - n_slots >= room]
+    return sized.where(F.col("lot") < int(late[0])) if len(late) else sized
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[Example]:
+    """Compact copies of the rows, which keep no batch alive."""
     for batch in batches:
         (slots, offsets), (values, _) = list_parts(batch["slots"]), list_parts(batch["values"])
         for start, end, label in zip(offsets, offsets[1:], batch["label"].to_pylist()):
-            if start < room:
-                own = slots[start:end].copy(), values[start:end].astype(np.float16)
-                examples.append(Example(*own, label))
-        room -= len(slots)
-    return examples
+            yield Example(slots[start:end].copy(), values[start:end].astype(np.float16), label)

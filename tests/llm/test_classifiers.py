@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from straypoint.llm import jobs
+from straypoint.llm import jobs, toxicity
 from straypoint.llm.language import Encoder, LanguageModel
 from straypoint.llm.toxicity import Example, Features, Ftrl, ToxicityModel, class_contrast
 from tests.llm.corpus import ODD_TEXTS, as_docs, invented_words, prose, rows_of
@@ -148,3 +148,26 @@ def test_predicted_languages_have_the_nearest_sum_of_text_vectors(spark):
     cosines = vectors @ sums.T / np.outer(*(np.linalg.norm(v, axis=1) for v in (vectors, sums)))
     assert [int(row["lang_pred"]) for row in rows] == cosines.argmax(axis=1).tolist()
     assert [row["score"] for row in rows] == pytest.approx(cosines.max(axis=1))
+
+
+def test_repeated_rows_are_learned_once_and_a_very_long_text_is_read_whole(spark):
+    # The insult is made up for the test.
+    texts = [prose(30, n) + " you grobnik" * (n % 2) for n in range(80)]
+    docs = as_docs(spark, texts)
+    labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
+    once = ToxicityModel.fit(docs, labels)
+    repeated = ToxicityModel.fit(docs.union(as_docs(spark, [texts[1]] * 500, [1] * 500)), labels)
+    assert np.array_equal(once.slots, repeated.slots) and len(once.slots)
+    assert np.array_equal(once.weights, repeated.weights) and once.bias == repeated.bias
+
+    long_text = prose(200_000, 1000)
+    scored = once.score(as_docs(spark, [long_text, long_text + " you grobnik" * 5000]))
+    assert [row["predicted"] for row in rows_of(scored)] == [0, 1]
+
+
+@pytest.mark.parametrize("room, n_kept", [(0, 0), (2, 1), (7, 4), (1000, 20)])
+def test_the_sample_is_cut_before_it_reaches_the_learner(spark, room, n_kept):
+    # A word of four letters has two features: itself and one stem.
+    sample = spark.range(20).selectExpr("10 - id AS lot", "'word' AS text")
+    kept = toxicity._first_texts(sample, Features(), room)
+    assert [row["lot"] for row in rows_of(kept, "lot")] == list(range(-9, -9 + n_kept))
