@@ -81,7 +81,10 @@ def _repeats(texts: DataFrame, min_fuzzy_chars: int | None) -> DataFrame:
             F.min("place").alias("place"), F.expr("count(*) AS n"), F.expr("first(halves) halves")
         )
     ).rows
-    repeated = Table.of(distinct.where("n > 1").selectExpr(*LINE, "place AS earliest"))
+    repeated = Table.of(
+        distinct.where("n > 1").selectExpr(*LINE, "place AS earliest"),
+        "8 + nvl(octet_length(string(earliest.id)), 0)",
+    )
     later = repeated.joined_to(occurrences.drop("halves"), *LINE).where("place > earliest")
     if min_fuzzy_chars is None:
         return later.select("place")

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from straypoint.llm.frames import Table
 from straypoint.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, as_docs, prose, rows_of
 
@@ -66,3 +67,17 @@ def test_only_equal_lines_on_request(spark):
     texts = [line, f"{line}!\n{line}"]
     rows = rows_of(remove_repeated_lines(as_docs(spark, texts), min_fuzzy_chars=None))
     assert [row["removed_lines"] for row in rows] == [[], [1]]
+
+
+def test_long_keys_count_toward_the_size_of_a_broadcast(spark, monkeypatch):
+    widths, join = [], Table.joined_to
+
+    def measured(table, *args, **options):
+        widths.extend([table.width] * ("earliest" in table.rows.columns))
+        return join(table, *args, **options)
+
+    monkeypatch.setattr(Table, "joined_to", measured)
+    docs = as_docs(spark, ["same", "same"]).selectExpr("repeat(doc_id, 4000) AS doc_id", "text")
+    cleaned = remove_repeated_lines(docs, min_fuzzy_chars=None)
+    assert [row["text"] for row in rows_of(cleaned)] == ["same", ""]
+    assert 8 * min(widths) > 4000
