@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ from straypoint.plans.limits import max_partitions
 TILE_ROWS = 512
 # Coordinates that are hashed, or gathered for comparisons, at a time.
 VALUES_AT_ONCE = 1 << 17
+# Cell keys per vector in one shuffle. A larger table needs more keys, and takes more waves.
+KEYS_PER_WAVE = 128
 
 _LINKS = "node bigint, other bigint, n_links bigint"
 
@@ -157,15 +160,26 @@ def _units_by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def _cell_members(nodes: Table, hasher: LatticeHash) -> DataFrame:
     """``cell, node, is_home, leader`` for the cells in which a node meets another."""
-    entries = nodes.rows.selectExpr("node", "content_a", "posexplode(cells) AS (slot, cell)")
-    entries = entries.withColumn("is_home", F.col("slot") % (1 + hasher.probes) == 0)
+    firsts = range(0, hasher.tables * (1 + hasher.probes), KEYS_PER_WAVE)
+    waves = (partial(_members_in_wave, nodes, hasher, first) for first in firsts)
+    spark = nodes.rows.sparkSession
+    return reduce(DataFrame.union, (Table.computed(spark, wave).rows for wave in waves))
+
+
+def _members_in_wave(nodes: Table, hasher: LatticeHash, first: int) -> DataFrame:
+    """The members in the tables that begin within one wave of keys. No cell spans two tables."""
+    per_table = 1 + hasher.probes
+    start, end = (math.ceil(at / per_table) * per_table for at in (first, first + KEYS_PER_WAVE))
+    keys = f"posexplode(slice(cells, {start + 1}, {end - start})) AS (slot, cell)"
+    entries = nodes.rows.selectExpr("node", "content_a", keys)
+    entries = entries.withColumn("is_home", F.col("slot") % per_table == 0)
     shared = (
         entries.groupBy("cell")
         .agg(F.expr("count(*) AS n"), F.expr("min_by(node, if(is_home, content_a, NULL)) leader"))
         .where("n > 1 AND leader IS NOT NULL")
     )
     members = Table.of(shared.drop("n")).joined_to(entries, "cell")
-    return Table.of(members.select("cell", "node", "is_home", "leader")).rows
+    return members.select("cell", "node", "is_home", "leader")
 
 
 def _cores(members: DataFrame, nodes: Table, threshold: float) -> DataFrame:

@@ -91,3 +91,20 @@ def test_a_loose_cluster_is_compared_about_once_per_pair(spark, monkeypatch):
     found = rows_of(find_near_embeddings(rows, tile_rows=128), "vec_id")
     assert [row["n_links"] + 1 for row in found] == (vectors @ vectors.T >= 0.93).sum(1).tolist()
     assert sum(tilings) <= 1.05 * 400 * 399 / 2
+
+
+def test_waves_of_tables_give_the_same_cells_as_one_shuffle(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    units = directions(random.normal(size=(40, 32)))
+    vectors = np.vstack([units, at_cosine(units, 0.93, random)]).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "id bigint, vector array<double>")
+    usable = rows.selectExpr("*", "id AS content_a", "id AS content_b", "0L AS group")
+    hasher = LatticeHash.tuned(0.93, 0.999, 1_000_000)
+    nodes = embedding_dedup._hashed_nodes(usable, hasher)
+
+    def members(keys_per_wave):
+        monkeypatch.setattr(embedding_dedup, "KEYS_PER_WAVE", keys_per_wave)
+        return sorted(embedding_dedup._cell_members(nodes, hasher).collect())
+
+    at_once = members(10_000)
+    assert len({row.node for row in at_once}) == 80 and members(125) == at_once
