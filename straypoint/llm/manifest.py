@@ -178,7 +178,7 @@ def audit(
 
     Of several leaves with its key, a row takes the first that equals it, or else the first. So
     repeated rows get equal results, and null is a key like any other. A row whose key the manifest
-    lacks is not verified and has no proof. Rows that are missing are not reported.
+    lacks is not verified and has no proof. For rows that are gone, see :func:`missing_rows`.
     """
     leaves = manifest.where("kind = 'leaf'")
     total = manifest.selectExpr(
@@ -212,6 +212,22 @@ def audit(
     ).withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
 
+def missing_rows(rows: DataFrame, manifest: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``key, n_leaves, n_rows`` for each key that has fewer rows than the manifest has leaves.
+
+    A proof shows that a row belongs to the table, but not that all rows are there; this does, from
+    the keys alone. Null is a key like any other, and a repeated row must be there as often as it
+    was. An empty table lacks every key, and nothing is missing from an empty manifest.
+    """
+    leaves = manifest.where("kind = 'leaf'").select("key", F.lit(True).alias("is_leaf"))
+    return (
+        leaves.union(rows.select(column(key), F.lit(False)))
+        .groupBy("key")
+        .agg(F.expr("count_if(is_leaf) AS n_leaves"), F.expr("count_if(NOT is_leaf) AS n_rows"))
+        .where("n_rows < n_leaves")
+    )
+
+
 def _climb(starts: DataFrame, manifest: DataFrame, root_node: int, link_width: int) -> DataFrame:
     """Take every start up to the root, appending the siblings and folding its digest on the way.
 

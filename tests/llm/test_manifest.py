@@ -1,9 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from straypoint.llm.manifest import audit, build_manifest, fold_proof
+from straypoint.llm.manifest import audit, build_manifest, fold_proof, missing_rows
 from tests.conftest import session_settings
-from tests.llm.corpus import ODD_TEXTS, prose, rows_of
+from tests.llm.corpus import ODD_TEXTS, as_docs, prose, rows_of
 from tests.llm.definitions import folded, leaf_of, sha256, sharded_proofs
 
 FIELDS = ["lang", "text"]
@@ -77,3 +77,16 @@ def test_empty_tables(spark):
     manifest = build_manifest(nothing, FIELDS, shard="lang")
     assert manifest.collect() == audit(nothing, manifest, FIELDS).collect() == []
     assert not audit(as_rows(spark, [(1, "en", "a")]), manifest, FIELDS).first().verified
+
+
+def test_rows_that_are_gone_are_reported_by_key(spark):
+    docs = as_docs(spark, ["a", "b", "b", None, "d"], [1, 2, 2, None, 4])
+    nodes = build_manifest(docs, ["text"])
+
+    def missing(rows, manifest=nodes):
+        return [tuple(row.values()) for row in rows_of(missing_rows(rows, manifest), "key")]
+
+    copy = as_docs(spark, ["changed", "b", "new"], [1, 2, 5]).selectExpr("*", "4 AS key")
+    assert missing(copy) == [(2, 2, 1), (4, 1, 0), (None, 1, 0)]
+    assert missing(docs.limit(0)) == [(1, 1, 0), (2, 2, 0), (4, 1, 0), (None, 1, 0)]
+    assert missing(docs) == missing(docs.union(docs)) == missing(docs, nodes.limit(0)) == []
