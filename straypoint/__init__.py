@@ -12,6 +12,7 @@ from straypoint.functions.vectors import (
     manhattan_distance,
 )
 from straypoint.operators.angles import abod
+from straypoint.operators.approximate import estimate_lof_by_descent
 from straypoint.operators.coverage import estimate_lof
 from straypoint.operators.decisions import flag_contamination, is_outlier, rank_and_flag
 from straypoint.operators.history import lof_over_time
@@ -48,6 +49,7 @@ __all__ = [
     "distance_profiles",
     "distances_to",
     "estimate_lof",
+    "estimate_lof_by_descent",
     "euclidean_distance",
     "flag_contamination",
     "get_session",

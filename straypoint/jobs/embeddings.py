@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import comparable
 from straypoint.jobs import sql
-from straypoint.operators.approximate import approximate_neighbor_lists
+from straypoint.operators.approximate import approximate_neighbor_lists, estimate_lof_by_descent
 from straypoint.operators.features import Projection
 from straypoint.operators.lof import DEFAULT_K, SMOOTHING, local_outlier_factor
 from straypoint.operators.neighbors import to_edges
@@ -40,6 +40,12 @@ def approx_knn_embeddings(spark: SparkSession, tables_dir: str, k: int = 5) -> D
     return to_edges(lists).selectExpr("id AS vec_id", "neighbor_rank", "neighbor_id", "dist")
 
 
+def approx_lof_embeddings(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Estimate every embedding's outlier factor without comparing all pairs."""
+    scores = estimate_lof_by_descent(Tables(spark, tables_dir).embeddings(), k, eps=SMOOTHING)
+    return scores.selectExpr("id AS vec_id", "lof AS lof_estimate")
+
+
 def projected_lof(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = 20
 ) -> DataFrame:

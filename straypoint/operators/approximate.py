@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straypoint.functions.numbers import uniform_draw
+from straypoint.functions.numbers import exceeds, in_single_precision, uniform_draw
 from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.centres import closest_centres
 from straypoint.kernels.columns import list_column, vectors
@@ -51,11 +51,37 @@ def approximate_neighbor_lists(points: DataFrame, k: int, recall: float = 0.9) -
     linear search. Should the rounds stall, :func:`probed_neighbor_lists` takes over, which reaches
     the recall on any data. Every list is full, every distance is exact, and reruns agree.
     """
+    return _descended_lists(_CellVisits(prepare(points.select("id", "features"), k), k), recall)
+
+
+def estimate_lof_by_descent(
+    points: DataFrame, k: int, *, eps: float = 0.0, recall: float = 0.95, up_to_lof: float = 1.25
+) -> DataFrame:
+    """``id`` and an estimate of its Euclidean ``lof``, for points in many dimensions.
+
+    Scores come from approximate lists. Those are worst for outliers, which few others list, so a
+    point that scores above ``up_to_lof`` gets its exact list before all are scored again. Each such
+    point is compared with all others, in tiles; the rest of the work is that of
+    :func:`approximate_neighbor_lists`. A lone point scores null, and reruns agree.
+    """
     search = _CellVisits(prepare(points.select("id", "features"), k), k)
+    lists = materialize(_descended_lists(search, recall))
+    scores = materialize(score_edges(to_edges(lists), eps=eps))
+    suspects, n_suspects = materialize_counted(scores.where(exceeds("lof", up_to_lof)).select("id"))
+    if n_suspects:
+        exact = search.exact_lists(lookup(search.points, suspects, ["id"], table_rows=n_suspects))
+        others = lookup(lists, suspects, ["id"], how="left_anti", table_rows=n_suspects)
+        scores = score_edges(to_edges(materialize(others.unionByName(exact))), eps=eps)
+    scores = scores.select("id", in_single_precision("lof").alias("lof"))
+    return join_within(search.points.select("id"), scores, ["id"], how="left")
+
+
+def _descended_lists(search: _CellVisits, recall: float) -> DataFrame:
     if search.n_points < 2:
         return search.no_lists(search.points).drop("k")
 
-    spark, descent = points.sparkSession, Descent.over(search.points, search.n_points, _width(k))
+    spark, k = search.points.sparkSession, search.k
+    descent = Descent.over(search.points, search.n_points, _width(k))
     trial = _sample(search.points, CALIBRATION_QUERIES, search.n_points, "trial")
     truth = search.exact_lists(trial).selectExpr("id", "array_max(distances) AS true_reach")
     truth, n_trial = materialize_counted(truth)

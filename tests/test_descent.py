@@ -3,10 +3,14 @@
 import numpy as np
 import pytest
 
+from straypoint import SMOOTHING, estimate_lof_by_descent
+from straypoint.jobs import embeddings, sql
 from straypoint.kernels.nearest import Rule, nearest
 from straypoint.operators import approximate, descent
 from straypoint.plans.scratch import materialize
 from straypoint.plans.tiles import group_by_tile
+from tests import brute_force
+from tests.comparing import run_sql
 from tests.frames import as_points, values
 
 
@@ -67,3 +71,27 @@ def test_tiles_that_follow_the_graph_ship_less_and_find_more(spark, monkeypatch)
     monkeypatch.setattr(descent, "ANCHOR_EDGES", 0)
     shipped_by_curve, recall_by_curve = one_round(spark, monkeypatch, positions)
     assert shipped < 0.6 * shipped_by_curve and recall > max(recall_by_curve, 0.95)
+
+
+def test_scores_from_descent_are_close_and_flag_the_same_outliers(spark, monkeypatch):
+    monkeypatch.setattr(descent, "TILE_ROWS", 200)
+    positions, random = clustered(1600), np.random.default_rng(1)
+    positions[1::20] += random.uniform(0.5, 3, (80, 1)) * random.normal(size=(80, 24))
+    exact = brute_force.lof(positions, 10, eps=SMOOTHING)
+    scores = estimate_lof_by_descent(as_points(spark, positions), 10, eps=SMOOTHING)
+    estimate = np.array(values(scores, "lof"))
+    assert (abs(estimate / exact - 1) <= 0.05).mean() >= 0.99 and (exact > 1.5).sum() > 30
+    assert (estimate[exact > 1.5] > 1.5).mean() >= 0.95 <= (exact[estimate > 1.5] > 1.5).mean()
+
+
+@pytest.mark.parametrize("n_points", [0, 1])
+def test_points_without_neighbours_score_null(spark, n_points):
+    points = spark.range(n_points).selectExpr("id", "array(1d, 2d) AS features")
+    assert values(estimate_lof_by_descent(points, 3), "lof") == [None] * n_points
+
+
+def test_odd_embeddings_get_their_scores(spark, odd_tables):
+    known = run_sql(odd_tables, f"FROM {sql.EMBEDDINGS} ORDER BY id")
+    exact = brute_force.lof(known["features"].to_pylist(), 20, eps=SMOOTHING)
+    scores = embeddings.approx_lof_embeddings(spark, odd_tables)
+    np.testing.assert_allclose(values(scores, "lof_estimate", "vec_id"), exact, rtol=1e-6)
