@@ -4,6 +4,9 @@ In a dense region nearly all points are close to each other, so close pairs are
 point's role follows from its few nearest neighbours. Core points are then filed in grid *squares*
 so small that each is linked within itself (Gan and Tao, SIGMOD 2015), and only squares are
 connected.
+
+In more dimensions a grid is of no use. There the neighbour lists join the core points into
+*patches*, and points visit the cells within their reach only to find out which patches touch.
 """
 
 from __future__ import annotations
@@ -11,24 +14,30 @@ from __future__ import annotations
 import itertools
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straypoint.functions.numbers import SCORE_DECIMALS, rounded_distance
 from straypoint.functions.vectors import euclidean_distance
+from straypoint.kernels.columns import split_sides, vectors
+from straypoint.kernels.linking import joining_links
+from straypoint.kernels.metric import Metric
+from straypoint.operators.cells import WHOLE_GROUP, CellIndex, cells_within
 from straypoint.operators.graphs import connected_roots, with_component
 from straypoint.operators.neighbors import knn_join, neighbor_lists, to_edges
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
+from straypoint.plans.tiles import meet_in_tiles
 
 # A square has exponentially many others within reach.
-MAX_DIMS = 4
+MAX_GRID_DIMS = 4
 
 _MEASURES = {"example": "min_by({}, id)", "low": "min({})", "high": "max({})"}
 
 
 def density_clusters(points: DataFrame, radius: float, min_others: int) -> DataFrame:
-    """``id, role, cluster_id, cluster_size`` for points of up to ``MAX_DIMS`` dimensions.
+    """``id, role, cluster_id, cluster_size`` for points of any dimension.
 
     Two points are close if their rounded distance is at most ``radius``. A ``core`` point is close
     to at least ``min_others`` others, and close core points form a cluster, named by its least core
@@ -45,19 +54,17 @@ def density_clusters(points: DataFrame, radius: float, min_others: int) -> DataF
         dims=F.expr("nvl(max(size(position)), 1)"),
         n_cores=F.count_if("is_core"),
     )
-    if measured["dims"] > MAX_DIMS:
-        raise ValueError(f"points must have at most {MAX_DIMS} features; project them first")
-
-    grid = _Grid(lists.where("is_core").select("id", "position"), radius, measured["dims"])
-    homes, size = grid.cores.select("id", "node"), {"table_rows": measured["n_cores"]}
+    filing = _Grid if measured["dims"] <= MAX_GRID_DIMS else _Patches
+    nodes = filing(lists.where("is_core").select("id", "position"), radius, measured["dims"])
+    homes, size = nodes.cores.select("id", "node"), {"table_rows": measured["n_cores"]}
     edges = to_edges(lists, ["is_core"]).where(_is_close(F.col("dist"), radius))
     edges = materialize(lookup(edges, homes.toDF("neighbor_id", "other"), ["neighbor_id"], **size))
     known_links = lookup(edges, homes, ["id"], **size).where("node != other")
-    clusters = grid.clusters(known_links.select("node", "other").distinct())
+    clusters = nodes.clusters(known_links.select("node", "other").distinct())
 
     borders = edges.where("NOT is_core").groupBy("id").agg(F.min_by("other", "neighbor_rank"))
     members = homes.withColumn("role", F.lit("core")).union(borders.select("*", F.lit("border")))
-    members = materialize(lookup(members, clusters, ["node"], table_rows=grid.n_squares))
+    members = materialize(lookup(members, clusters, ["node"], table_rows=nodes.n_nodes))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     labelled = join_within(lists, lookup(members, sizes, ["cluster_id"]), ["id"], how="left")
     return labelled.selectExpr("id", "nvl(role, 'noise') AS role", "cluster_id", "cluster_size")
@@ -67,6 +74,63 @@ def _is_close(distance: Column, radius: float) -> Column:
     return rounded_distance(distance) <= radius
 
 
+class _Patches:
+    """Core points by position. A position is a ``node`` named by its least id."""
+
+    def __init__(self, cores: DataFrame, radius: float, dims: int):
+        self.radius = radius
+        positions = cores.groupBy("position").agg(F.min("id").alias("node"))
+        self.positions, self.n_nodes = materialize_counted(positions)
+        size = {"table_rows": self.n_nodes, "table_width": dims + 3}
+        cores = lookup(cores, self.positions, ["position"], **size)
+        self.cores = materialize(cores.drop("position"))
+
+    def clusters(self, known_links: DataFrame) -> DataFrame:
+        """``node, cluster_id``. Two points of one patch are never measured against each other."""
+        roots = connected_roots(known_links.toDF("id", "neighbor_id"))
+        nodes = self.positions.selectExpr("node AS id", "position AS features")
+        points = join_within(nodes, roots, ["id"], how="left")
+        points = materialize(points.selectExpr("id", "features", "nvl(root, id) AS patch"))
+        links = self._touching(CellIndex(points, 1, fold_piles=False)).union(roots)
+        clusters = with_component(nodes.select("id"), links)
+        return clusters.selectExpr("id AS node", "component AS cluster_id")
+
+    def _touching(self, index: CellIndex) -> DataFrame:
+        """``id, neighbor_id``: from each tile, just enough links to join the patches that touch."""
+        radius, metric = self.radius, Metric(decimals=SCORE_DECIMALS)
+
+        def link_tile(tile: pa.Table) -> pa.Table:
+            queries, points = (
+                (vectors(side["features"]), side["patch"].to_numpy()) for side in split_sides(tile)
+            )
+            links = joining_links(*queries, *points, radius, metric)
+            return pa.table(list(links), ["id", "neighbor_id"])
+
+        points, side = index.points.drop("tile", "n_tiles"), index.tile_rows
+        tiles = meet_in_tiles(patch_visits(index, radius), points, [], side, side)
+        return tiles.applyInArrow(link_tile, "id bigint, neighbor_id bigint")
+
+
+def patch_visits(index: CellIndex, radius: float) -> DataFrame:
+    """The points with each ``cell`` to visit, so that all close ones of different patches meet.
+
+    Between cells that have the same main patch, only the points outside that patch travel. Of any
+    other two cells, one visits the other. So the inside of a dense region makes hardly any visits.
+    """
+    reach = F.lit(1.001 * radius + 10.0**-SCORE_DECIMALS)
+    cells = cells_within(index.cell_map, reach) if index.cell_map else F.lit([WHOLE_GROUP])
+    sizes = index.points.groupBy("cell", "patch").count()
+    main = F.expr("max(struct(count, patch)).patch AS main_patch")
+    mains, n_cells = materialize_counted(sizes.groupBy("cell").agg(main))
+    visits = lookup(index.points, mains.toDF("cell", "home_patch"), ["cell"], table_rows=n_cells)
+    visits = visits.withColumnRenamed("cell", "home").withColumn("cell", F.explode(cells))
+    return materialize(
+        lookup(visits, mains, ["cell"], table_rows=n_cells)
+        .where("if(main_patch = home_patch, patch != main_patch, home < cell)")
+        .select("id", "features", "patch", "cell")
+    )
+
+
 class _Grid:
     """Core points by square. A square is a ``node`` named by its least id, and has a tight box."""
 
@@ -81,8 +145,8 @@ class _Grid:
             for name, measure in _MEASURES.items()
         )
         squares = cores.groupBy("square").agg(F.min("id").alias("node"), *measures)
-        self.squares, self.n_squares = materialize_counted(squares)
-        self._size = {"table_rows": self.n_squares, "table_width": 4 * (dims + 3)}
+        self.squares, self.n_nodes = materialize_counted(squares)
+        self._size = {"table_rows": self.n_nodes, "table_width": 4 * (dims + 3)}
         nodes = self.squares.select("square", "node")
         self.cores = materialize(lookup(cores, nodes, ["square"], **self._size).drop("square"))
 

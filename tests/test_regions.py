@@ -4,6 +4,10 @@ import numpy as np
 import pytest
 
 from straypoint import density_clusters
+from straypoint.kernels.linking import joining_links
+from straypoint.kernels.metric import Metric
+from straypoint.operators.cells import CellIndex
+from straypoint.operators.regions import patch_visits
 from tests import brute_force
 from tests.frames import as_points
 
@@ -29,16 +33,52 @@ def test_lattice_points_near_the_threshold_of_percolation(spark, dims, side, rad
     assert found == expected_rows(positions, radius, 3)
 
 
-def test_piles_that_only_their_outermost_points_link(spark):
+@pytest.mark.parametrize("dims", [2, 6])
+def test_piles_that_only_their_outermost_points_link(spark, dims):
     # Each point's neighbours are its own copies, and the first point of a square lies farthest in.
     places = [(-0.4, 0), (2.45, 0), (0.4, 0), (2.4 + 4e-10, 0)]
     places += [(10.4, 10), (10, 10.4), (11.8, 11.8)]
     positions = np.vstack([np.repeat(places, 5, axis=0), [[1e300, 0]] * 4, [[1e17 + 16, 0]]])
+    positions = np.pad(positions, [(0, 0), (0, dims - 2)])
     found = sorted(density_clusters(as_points(spark, positions), 2, 3).collect())
     assert found == expected_rows(positions, 2, 3)
     assert {row.cluster_id for row in found} == {0, 20, 30, 35, None}
 
 
-def test_many_dimensions_are_refused(spark):
-    with pytest.raises(ValueError, match="at most 4 features"):
-        density_clusters(as_points(spark, np.zeros((2, 5))), 1.0, 1)
+def test_clumps_in_many_dimensions_and_cells(spark, tiny_limits):
+    # A clump fills its own points' lists, so only visits can link it to another.
+    random = np.random.default_rng(0)
+    centres = random.uniform(0, 22, (70, 2)) @ np.linalg.qr(random.normal(size=(24, 2)))[0].T
+    clumps = centres.repeat(5, axis=0) + random.normal(0, 0.05, (350, 24))
+    strays = centres + random.normal(0, 0.5, (70, 24))
+    positions = random.permutation(np.vstack([clumps, strays, clumps[:1].repeat(200, axis=0)]))
+    found = sorted(density_clusters(as_points(spark, positions), 2.5, 3).collect())
+    assert found == expected_rows(positions, 2.5, 3)
+    assert {row.role for row in found} == {"core", "border", "noise"}
+    assert 5 < len({row.cluster_id for row in found}) < 40
+
+
+def test_many_dimensions_without_a_core_point(spark):
+    found = sorted(density_clusters(as_points(spark, 3 * np.eye(5)), 1.0, 1).collect())
+    assert found == [(n, "noise", None, None) for n in range(5)]
+
+
+def test_only_strays_travel_inside_one_patch(spark, tiny_limits):
+    points = as_points(spark, np.random.default_rng(0).normal(size=(400, 8)))
+    index = CellIndex(points.selectExpr("*", "least(id, 3) AS patch"), 1, fold_piles=False)
+    visits = patch_visits(index, 100.0).groupBy("id").count()
+    assert index.n_cells > 5
+    assert sorted(visits.collect()) == [(n, index.n_cells) for n in range(3)]
+
+
+@pytest.mark.parametrize(("dims", "radius"), [(1, 0.004), (5, 0.6), (32, 5.0), (32, 50.0)])
+def test_few_links_connect_what_all_close_pairs_do(dims, radius):
+    random = np.random.default_rng(dims)
+    queries, points = random.normal(size=(2, 1300, dims))
+    asking, asked = random.integers(0, 4000, (2, 1300))
+    rows, members = np.nonzero(brute_force.distance_matrix(queries, points) <= radius)
+    groups = sorted({*asking.tolist(), *asked.tolist()})
+    expected = brute_force.components(groups, np.c_[asking[rows], asked[members]].tolist())
+    links = np.column_stack(joining_links(queries.T, asking, points.T, asked, radius, Metric()))
+    assert brute_force.components(groups, links.tolist()) == expected
+    assert 0 < len(links) == len(groups) - len(set(expected.values()))

@@ -55,6 +55,7 @@ def test_with_the_plans_for_large_tables(spark, odd_tables, tiny_limits, name):
     "name",
     [
         "density_clusters_and_noise",
+        "lof_history",
         "lof_ties_included",
         "outlier_history",
         "predict_contamination",
