@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
+from straypoint.kernels.ball_shares import Allowance
 from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.densities import Tolerance, settled_densities
@@ -18,6 +19,8 @@ from straypoint.kernels.reach import Home
 
 # A cell of so many dimensions is paired if a sample of its points reaches this share of all cells.
 PAIRED_DIMS, PAIRED_SAMPLE, PAIRED_SHARE = 12, 128, 0.6
+# The visits that an allowance leaves are the costly ones, so fewer of them outweigh pairing.
+PAIRED_SHARE_IF_SPARING = 0.25
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,10 @@ class TileSearch:
             found = widest.first(k) if sweep else widest
             radius = _search_radius(found, k, self.rule)
             found = found.first(0) if home.is_part else found
-            is_paired = not sweep and self._suits_pairs(home, tile, positions, radius)
-            reach = None if is_paired else home.reach(positions, k, radius, self.rule)
+            allowance = tolerance.allowance(found, len(positions), eps or 0.0)
+            is_paired = not sweep and self._suits_pairs(home, tile, positions, radius, allowance)
+            if not is_paired:
+                reach = home.likely_reach(positions, k, radius, self.rule, allowance)
             densities, is_open = {}, None
             if eps is not None:
                 exposure = np.ones(len(k)) if is_paired else reach.exposure
@@ -102,7 +107,9 @@ class TileSearch:
         both = self._findings(first, second, forth), self._findings(second, first, back)
         return pa.concat_tables(both)
 
-    def _suits_pairs(self, home: Home, tile: pa.Table, positions, radius: np.ndarray) -> bool:
+    def _suits_pairs(
+        self, home: Home, tile: pa.Table, positions, radius: np.ndarray, allowance: Allowance
+    ) -> bool:
         """Whether boxes rule out so little that it pays to compare whole cells."""
         rule = self.rule
         if rule.ties != "first" or not rule.metric.is_squared or len(positions) < PAIRED_DIMS:
@@ -110,8 +117,10 @@ class TileSearch:
         if home.cell < 0 or home.is_part:
             return False
         sample = np.argsort(tile["id"].to_numpy())[:: max(len(tile) // PAIRED_SAMPLE, 1)]
-        reach = home.reach(positions[:, sample], tile["k"].to_numpy()[sample], radius[sample], rule)
-        return len(reach.rows) > PAIRED_SHARE * len(sample) * len(home.peers())
+        balls = positions[:, sample], tile["k"].to_numpy()[sample], radius[sample]
+        reach = home.likely_reach(*balls, rule, allowance.of(sample))
+        share = PAIRED_SHARE_IF_SPARING if allowance.shares.any() else PAIRED_SHARE
+        return len(reach.rows) > share * len(sample) * len(home.peers())
 
     def _nearest(self, queries: pa.Table, points: pa.Table, radius=np.inf) -> Found:
         positions = vectors(queries["features"]), vectors(points["features"])

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from straypoint.kernels.ball_shares import Allowance
 from straypoint.kernels.nearest import Found
 
 STAGES = ("k_distance", "lrd", "neighbor_lrd")
@@ -18,7 +19,7 @@ class Tolerance:
     """When a value from one cell may stand although other cells could change it; by default never.
 
     Attributes:
-        uncovered: the share of a search ball's volume that may lie beyond the nearest other cell.
+        uncovered: the share of a search ball's volume that may be left unsearched.
         up_to_lof: a point that scores higher in its own cell is granted no such share.
     """
 
@@ -29,19 +30,21 @@ class Tolerance:
         if not 0 <= self.uncovered < 0.5:
             raise ValueError(f"uncovered must be at least 0 and below 0.5, not {self.uncovered}")
 
-    def exposure(self, distances: np.ndarray, dims: int) -> float:
-        """The share of the radius at which a cut leaves so much uncovered, for these lists.
+    def allowance(self, found: Found, dims: int, eps: float) -> Allowance:
+        """What each of a tile's points may leave unsearched, going by its list from that tile.
 
-        In d dimensions the outer share e of the radius holds about e^((d + 1) / 2) / 2 of the ball.
-        What counts is how many dimensions the points really fill, which shows in how fast the
-        distances of a list grow (Levina and Bickel, NIPS 2004).
+        How many dimensions the points really fill shows in how fast the distances of a list grow
+        (Levina and Bickel, NIPS 2004).
         """
-        if not self.uncovered:
-            return 0.0
-        with np.errstate(divide="ignore", invalid="ignore"):
+        if not self.uncovered or not found.counts[0]:
+            return Allowance(np.zeros(len(found.counts)), 1.0)
+        _, lrd, neighbor_lrd = _stages(found, eps)
+        distances = found.distances.reshape(len(found.counts), -1).T
+        with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
+            is_ordinary = neighbor_lrd / lrd <= self.up_to_lof
             growth = np.nan_to_num(np.log(distances[-1] / distances).sum(axis=0), nan=np.inf)
             filled = np.nan_to_num((len(distances) - 2) / np.median(growth))
-        return (2 * self.uncovered) ** (2 / (np.clip(filled, 1, min(dims, MOST_DIMS)) + 1))
+        return Allowance(self.uncovered * is_ordinary, np.clip(filled, 1, dims))
 
 
 def settled_densities(
@@ -50,12 +53,24 @@ def settled_densities(
     """The ``STAGES``, with NaN wherever the balls on which a value rests are too exposed.
 
     A k-distance rests on the point's own ball. Each later stage rests on the stage before it, at
-    the point itself and, on average, at its neighbours. Sums run from the nearest neighbour
-    outward, as Spark's do, so that both round alike.
+    the point itself and, on average, at its neighbours.
     """
     size = found.counts[0]
     if size == 0:
         return dict.fromkeys(STAGES, np.full(len(exposure), np.nan))
+    shares, filled = tolerance.allowance(found, dims, eps)
+    # In d dimensions the outer share e of the radius holds about e^((d + 1) / 2) / 2 of the ball.
+    allowed, doubts = (2 * shares) ** (2 / (min(filled, MOST_DIMS) + 1)), [exposure]
+    for _ in STAGES[1:]:
+        around = doubts[-1].take(found.positions.reshape(-1, size)).mean(axis=1)
+        doubts.append(np.maximum(doubts[-1], around))
+    values = zip(STAGES, _stages(found, eps), doubts)
+    return {name: np.where(doubt > allowed, np.nan, value) for name, value, doubt in values}
+
+
+def _stages(found: Found, eps: float) -> tuple[np.ndarray, ...]:
+    """Sums run from the nearest neighbour outward, as Spark's do, so that both round alike."""
+    size = found.counts[0]
     neighbors, distances = found.positions.reshape(-1, size).T, found.distances.reshape(-1, size).T
 
     def around(values: np.ndarray) -> np.ndarray:
@@ -65,10 +80,4 @@ def settled_densities(
     with np.errstate(divide="ignore", over="ignore", invalid="ignore"):
         reach = sum(np.maximum(dist, k_distance[near]) for near, dist in zip(neighbors, distances))
         lrd = 1 / (eps + reach / size)
-        neighbor_lrd = around(lrd)
-        is_ordinary = neighbor_lrd / lrd <= tolerance.up_to_lof
-    allowed, doubts = is_ordinary * tolerance.exposure(distances, dims), [exposure]
-    for _ in STAGES[1:]:
-        doubts.append(np.maximum(doubts[-1], doubts[-1].take(neighbors.T).mean(axis=1)))
-    values = zip(STAGES, (k_distance, lrd, neighbor_lrd), doubts)
-    return {name: np.where(doubt > allowed, np.nan, value) for name, value, doubt in values}
+        return k_distance, lrd, around(lrd)

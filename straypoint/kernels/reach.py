@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
+from straypoint.kernels.ball_shares import Allowance, likely_leaves
 from straypoint.kernels.cell_tree import Extents, Splits, leaves_in_reach
 from straypoint.kernels.columns import list_column
 from straypoint.kernels.nearest import Rule
@@ -71,9 +72,7 @@ class Home(NamedTuple):
             rows, nodes, gaps, tighter = leaves_in_reach(
                 Splits(*splits), Extents(*extents), leaves[self.cell], positions, k, radius, rule
             )
-            with np.errstate(invalid="ignore"):
-                beyond = np.nan_to_num(1 - gaps / radius[rows], nan=1.0)
-            np.maximum.at(exposure, rows, np.maximum(beyond, LEAST_EXPOSURE))
+            np.maximum.at(exposure, rows, _exposure(gaps, radius[rows]))
             cells, radius = np.searchsorted(leaves, nodes), tighter
         if self.is_part:
             rows, exposure = np.append(rows, np.arange(len(k))), np.ones(len(k))
@@ -83,6 +82,24 @@ class Home(NamedTuple):
                 radius = np.full_like(radius, np.inf)
         return Reach(rows, cells, radius, exposure)
 
+    def likely_reach(self, positions, k, radius, rule: Rule, allowance: Allowance) -> Reach:
+        """Like :meth:`reach`, without the cells that each query's ``allowance`` pays for."""
+        is_lax = (allowance.shares > 0) & (radius < np.inf)
+        if self.cell < 0 or self.is_part or not is_lax.any():
+            return self.reach(positions, k, radius, rule)
+        strict, lax = np.flatnonzero(~is_lax), np.flatnonzero(is_lax)
+        full = self.reach(positions[:, strict], k[strict], radius[strict], rule)
+        splits, extents, leaves = self.cell_map.value
+        tree = Splits(*splits), Extents(*extents), leaves[self.cell]
+        rows, nodes, gaps = likely_leaves(*tree, positions[:, lax], radius[lax], allowance.of(lax))
+        back = np.argsort(np.append(strict, lax))
+        return Reach(
+            np.append(strict[full.rows], lax[rows]),
+            np.append(full.cells, np.searchsorted(leaves, nodes)),
+            np.append(full.radius, radius[lax])[back],
+            np.append(full.exposure, _exposure(gaps, radius[lax]) * (gaps < np.inf))[back],
+        )
+
     def peers(self) -> np.ndarray:
         """The other cells of the same point set."""
         _, extents, leaves = self.cell_map.value
@@ -102,6 +119,11 @@ class Home(NamedTuple):
         }
 
 
+def _exposure(gaps: np.ndarray, radius: np.ndarray) -> np.ndarray:
+    with np.errstate(invalid="ignore"):
+        return np.maximum(np.nan_to_num(1 - gaps / radius, nan=1.0), LEAST_EXPOSURE)
+
+
 def _cell_ranges(rows: np.ndarray, cells: np.ndarray, n_rows: int) -> pa.Array:
     """Each row's cells as runs from ``first`` to ``last``: few, even if it visits all cells."""
     order = np.lexsort((cells, rows))

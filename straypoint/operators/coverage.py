@@ -3,8 +3,10 @@
 An exact score must wait for other cells as soon as any ball in three rings of neighbours touches
 one. Here each point tests how much of its own search ball its cell has covered. If it is unlikely
 to have missed a neighbour, its list stands, and if the same holds for the points around it, so does
-its score. Every other point goes the exact way, through visits and joins. Nothing is capped, so
-where cells cover little, as in many dimensions, the estimate turns into the exact score.
+its score. Every other point visits the cells that hold the rest of its ball, but for the share that
+it may leave unsearched; one that looks like an outlier visits all. In many dimensions most cells in
+reach hold next to nothing of a ball, so the more cells there are, the more visits are spared.
+Nothing is capped: where few can be spared, the estimate turns into the exact score.
 """
 
 from __future__ import annotations

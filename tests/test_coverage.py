@@ -51,7 +51,7 @@ def test_visits_mend_the_scores_at_the_cuts_even_beside_a_pile(spark):
     assert_within_bounds(mended, exact, close=0.97)
 
 
-@pytest.mark.parametrize("dims", [5, 16, 64])
+@pytest.mark.parametrize("dims", [5, 10, 16, 64])
 def test_bounds_hold_for_heavy_tails_in_small_cells(spark, dims):
     positions = np.random.default_rng(dims).standard_t(2, size=(1200, dims))
     with session_settings(spark, {f"{CONF_PREFIX}cell_rows": "128"}):
