@@ -28,6 +28,7 @@ from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits, core_count
 from straypoint.plans.ordering import top_rows
 from straypoint.plans.scratch import materialize, materialize_counted, store
+from straypoint.plans.skipping import among
 
 WHOLE_GROUP = -1
 MIN_CELL_ROWS = 2048
@@ -37,7 +38,6 @@ PORTABLE_CELLS = 1024
 SAMPLES_PER_CELL = 128
 MAX_FAN_OUT = 512
 MANY_CELLS = 64
-MAX_CELLS_IN_FILTER = 10_000
 
 # What a cell adds to the map: two tree nodes with a box each.
 CELL_BYTES = 80
@@ -120,8 +120,8 @@ class CellIndex:
         """``points``, without the cells that no query names if the named ones are few."""
         if self.n_cells < MANY_CELLS:
             return self.points
-        few = min(self.n_cells // 2, MAX_CELLS_IN_FILTER)
-        named = [row.cell for row in queries.select("cell").distinct().take(few + 1)]
+        few = self.n_cells // 2
+        named = queries.select("cell").distinct().limit(few + 1).toArrow()[0].to_pylist()
         return self.points if len(named) > few else in_cells(self.points, named)
 
     def unfold(self, results: DataFrame) -> DataFrame:
@@ -346,10 +346,3 @@ def cells_within(cell_map: Broadcast, radius: Column) -> Column:
 def in_cells(rows: DataFrame, cells: Collection[int]) -> DataFrame:
     """At least the rows of these cells, by a filter that lets a scan skip the others."""
     return rows.where(among("cell", cells))
-
-
-def among(name: str, numbers: Collection[int]) -> Column:
-    """A test that scans can skip by. It passes these values, or all if they are many."""
-    if len(numbers) > MAX_CELLS_IN_FILTER:
-        return F.lit(True)
-    return F.expr(f"{name} IN ({', '.join(map(str, numbers))})" if numbers else "false")

@@ -17,7 +17,6 @@ from straypoint.kernels.columns import flat_lists
 from straypoint.operators.cells import (
     CELL_BYTES,
     CELL_BYTES_PER_AXIS,
-    MAX_CELLS_IN_FILTER,
     PORTABLE_CELLS,
     QUICK_CELL_ROWS,
     SAMPLES_PER_CELL,
@@ -28,6 +27,7 @@ from straypoint.operators.cells import (
     split_leaves,
 )
 from straypoint.plans.limits import Limits
+from straypoint.plans.skipping import MAX_LISTED
 
 # Per cell and axis: the box of the points, and the wider box that their neighbourhoods reach.
 _BOX_COLUMNS = ("cell", "box_axis", "n_points", "low", "high", "reach_low", "reach_high")
@@ -107,7 +107,7 @@ class StoredCells:
     def overgrown(self, before: StoredCells) -> list[int]:
         """The cells that have grown since ``before`` and hold over twice what they should."""
         is_overgrown = self._sizes() > np.maximum(before._sizes(), 2 * self._wanted_rows())
-        return np.flatnonzero(is_overgrown)[:MAX_CELLS_IN_FILTER].tolist()
+        return np.flatnonzero(is_overgrown)[:MAX_LISTED].tolist()
 
     def split(self, members: DataFrame, cells: Collection[int]) -> tuple[StoredCells, list[int]]:
         """With these cells cut up to suit their ``members``, and those that could be cut.

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from straypoint.jobs import sql
 from straypoint.operators import stored_cells
-from straypoint.operators.cells import MAX_CELLS_IN_FILTER, among
 from straypoint.operators.changes import (
     as_changes,
     neighborhood_reach,
@@ -20,6 +19,7 @@ from straypoint.operators.lof import SMOOTHING
 from straypoint.operators.stored_cells import StoredCells
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.scratch import materialize, materialize_counted, new_folder, scratch_scope
+from straypoint.plans.skipping import among_those_of
 from straypoint.sources.keyed_table import KeyedTable
 from straypoint.sources.tables import Tables
 from straypoint.streaming.job import StreamJob
@@ -95,8 +95,7 @@ class IncrementalScores(StreamJob):
         """The edits that take effect, as changes with the point's ``previous`` position."""
         edits = as_changes(winning_edits(batch)).selectExpr("*", _BLOCK)
         edits, n_edits = materialize_counted(edits)
-        blocks = edits.select("block").distinct().limit(MAX_CELLS_IN_FILTER + 1).toArrow()
-        known = self._directory.read(before=version).where(among("block", blocks[0].to_pylist()))
+        known = self._directory.read(before=version).where(among_those_of(edits, "block"))
         known = lookup(known, edits.select("id"), ["id"], table_rows=n_edits).selectExpr(
             "id", "features AS previous", "struct(edited_at, edit_id) AS applied"
         )

@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from straypoint.operators.lof import SMOOTHING
 from straypoint.operators.stored_cells import StoredCells
 from straypoint.plans.limits import CONF_PREFIX
 from straypoint.plans.scratch import store
+from straypoint.plans.skipping import MAX_LISTED
 from straypoint.sources.tables import SCHEMAS
 from straypoint.streaming.edits import IncrementalScores
 from tests import brute_force
@@ -20,7 +22,9 @@ from tests.frames import as_points, values
 SMALL_CELLS = {f"{CONF_PREFIX}cell_rows": "32"}
 
 
-def test_a_local_change_reads_no_point_of_a_far_cell(spark):
+@pytest.mark.parametrize("most_listed", [MAX_LISTED, 1])
+def test_a_local_change_reads_no_point_of_a_far_cell(spark, monkeypatch, most_listed):
+    monkeypatch.setattr("straypoint.plans.skipping.MAX_LISTED", most_listed)
     positions = np.random.default_rng(0).random((2400, 2)) * 100
     positions[0] = 10, 10
     with session_settings(spark, SMALL_CELLS):
