@@ -167,8 +167,17 @@ def _numbered(nodes: DataFrame, kind: str, tier: int) -> DataFrame:
     )
 
 
+def root_of(manifest: DataFrame) -> str | None:
+    """The one digest to publish with a release; None for an empty table."""
+    return manifest.where("kind = 'root'").agg(F.max("digest")).first()[0]
+
+
 def audit(
-    rows: DataFrame, manifest: DataFrame, fields: Sequence[str], key: str = "doc_id"
+    rows: DataFrame,
+    manifest: DataFrame,
+    fields: Sequence[str],
+    key: str = "doc_id",
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Prove each row against a manifest that was built over the same ``key`` and ``fields``.
 
@@ -179,6 +188,10 @@ def audit(
     Of several leaves with its key, a row takes the first that equals it, or else the first. So
     repeated rows get equal results, and null is a key like any other. A row whose key the manifest
     lacks is not verified and has no proof. For rows that are gone, see :func:`missing_rows`.
+
+    Args:
+        trusted_root: the root as it was published, which then stands in for the manifest's own.
+            Give it if the manifest came with the rows: whoever changed those could rebuild it too.
     """
     leaves = manifest.where("kind = 'leaf'")
     total = manifest.selectExpr(
@@ -201,11 +214,12 @@ def audit(
     claims = store(spark, claims.selectExpr("key", "claimed", "nvl(equal, first) AS node"))
     starts = join_leaves(claims, leaves.drop("key"), "node", total.link_width)
 
+    root = total.root if trusted_root is None else trusted_root.lower()
     arrived = _climb(starts, manifest, total.root_node, total.link_width)
     return arrived.select(
         "key",
         *(F.lower(F.hex(name)).alias(name) for name in ("leaf", "subroot")),
-        F.lit(total.root).cast("string").alias("root"),
+        F.lit(root).cast("string").alias("root"),
         "siblings",
         "sides",
         F.lower(F.hex("folded")).alias("folded_root"),

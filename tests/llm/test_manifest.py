@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from straypoint.llm.manifest import audit, build_manifest, fold_proof, missing_rows
+from straypoint.llm.manifest import audit, build_manifest, fold_proof, missing_rows, root_of
 from tests.conftest import session_settings
 from tests.llm.corpus import ODD_TEXTS, as_docs, prose, rows_of
 from tests.llm.definitions import folded, leaf_of, sha256, sharded_proofs
@@ -72,10 +72,26 @@ def test_a_lone_leaf_is_its_own_root(spark):
     assert (found.siblings, found.verified) == ([], True)
 
 
+def test_a_published_root_exposes_a_manifest_that_was_rebuilt_with_the_rows(spark):
+    released, forged = (as_rows(spark, [(1, "en", "a"), (2, "en", text)]) for text in "bc")
+    manifest, rebuilt = build_manifest(released, FIELDS), build_manifest(forged, FIELDS)
+    published = root_of(manifest)
+    assert published == sha256(leaf_of((1, "en", "a")) + leaf_of((2, "en", "b")))
+
+    def verdicts(nodes, root):
+        audited = audit(forged, nodes, FIELDS, trusted_root=root)
+        return [row["verified"] for row in rows_of(audited, "key")]
+
+    assert verdicts(rebuilt, None) == [True, True]
+    assert verdicts(rebuilt, published) == [False, False]
+    assert verdicts(manifest, published.upper()) == [True, False]
+
+
 def test_empty_tables(spark):
     nothing = as_rows(spark, [])
     manifest = build_manifest(nothing, FIELDS, shard="lang")
     assert manifest.collect() == audit(nothing, manifest, FIELDS).collect() == []
+    assert root_of(manifest) is None
     assert not audit(as_rows(spark, [(1, "en", "a")]), manifest, FIELDS).first().verified
 
 
