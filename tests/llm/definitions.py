@@ -47,6 +47,27 @@ def collapsed(words, runs) -> list[str]:
     return [word for n, word in enumerate(words) if n not in dropped]
 
 
+def detections_of(text: str | None, rules) -> set[tuple[str, int, int, bool]]:
+    """``rule, start, end, suppressed`` of every match, by trying all rules without keywords."""
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    line = b" " + b" ".join(words) + b" "
+    matches = [
+        (-rule.priority, line.count(b" ", 0, m.start()), -line.count(b" ", 0, m.end()), n)
+        for n, rule in enumerate(rules)
+        for m in re.finditer(f" (?:{rule.pattern})(?= )".encode(), line)
+    ]
+    survivors, detections = [], set()
+    for rank, start, minus_end, n in sorted(matches):
+        end = -minus_end
+        is_suppressed = any(
+            a < end and start < b if their_rank < rank else a <= start and end <= b
+            for their_rank, a, b in survivors
+        )
+        survivors += [] if is_suppressed else [(rank, start, end)]
+        detections.add((rules[n].name, start, end, is_suppressed))
+    return detections
+
+
 def leaf_of(values) -> str:
     return sha256("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
 

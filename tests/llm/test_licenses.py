@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ from straypoint.llm.license_rules import RULES, Rule
 from straypoint.llm.licenses import scan_licenses
 from tests.comparing import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, as_docs, prose, rows_of
+from tests.llm.definitions import detections_of
 
 # Made-up notices; they say nothing about this file.
 NOTICES = {
@@ -66,6 +68,27 @@ def test_no_keyword_hides_a_match():
         holds_keywords()
 
 
+def test_detections_equal_trying_every_rule_on_every_text(spark):
+    phrases = []
+    for rule in RULES:
+
+        @settings(max_examples=2, deadline=None, database=None, derandomize=True)
+        @given(st.from_regex(re.compile(rule.pattern), fullmatch=True))
+        def keep(phrase):
+            phrases.append(phrase)
+
+        keep()
+    draw = random.Random(0)
+    mixed = [draw.choice([" ", ",\n"]).join(draw.sample(phrases, 5)).title() for _ in range(200)]
+    texts = [*phrases, *mixed, *ODD_TEXTS, *list(NOTICES)[:-1]]
+    expected = [detections_of(text, RULES) for text in texts]
+    assert {name for own in expected for name, *_ in own} == {rule.name for rule in RULES}
+    assert expected == [
+        {(d["rule"], d["start_word"], d["end_word"], d["suppressed"]) for d in row["detections"]}
+        for row in rows_of(scan_licenses(as_docs(spark, texts)))
+    ]
+
+
 @pytest.mark.parametrize("is_odd", [True, False])
 def test_job_counts_the_common_titles(spark, tmp_path, request, is_odd):
     texts = [*NOTICES, *ODD_TEXTS]
