@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from straypoint.functions.numbers import SCORE_DECIMALS, rounded_distance
-from straypoint.functions.vectors import euclidean_distance
+from straypoint.functions.numbers import SCORE_DECIMALS, rounded_distance, uniform_draw
+from straypoint.functions.vectors import all_finite, euclidean_distance
 from straypoint.kernels.columns import vectors, with_columns
 from straypoint.kernels.metric import Metric
-from straypoint.operators.neighbors import neighbor_lists
+from straypoint.kernels.stretches import MATCH_SCHEMA, PIECE_SCHEMA, best_matches, cut_pieces
+from straypoint.operators.cells import WHOLE_GROUP
+from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.ordering import in_overlapping_blocks, top_rows
-from straypoint.plans.scratch import materialize
+from straypoint.plans.scratch import materialize, materialize_counted
+from straypoint.plans.tiles import group_by_tile, meet_in_tiles
+
+# A stretch first meets those of its own block, then shares of its group that grow by this factor.
+BLOCK_ROWS, SHARE_GROWTH = 4096, 16
+# In one tile, so many asking stretches meet so many pieces.
+TILE_STRETCHES, TILE_PIECES = 8192, 256
+
+_ROUNDED = Metric(decimals=SCORE_DECIMALS)
 
 
 def with_step_distance(points: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -79,47 +89,132 @@ def trailing_neighbors(
 
 
 def stretch_matches(
-    points: DataFrame, order: Sequence[str], by: Sequence[str], length: int
+    points: DataFrame,
+    order: Sequence[str],
+    by: Sequence[str],
+    length: int,
+    n_picks: int | None = None,
 ) -> DataFrame:
     """The matrix profile: for any ``length`` consecutive points, the most similar other stretch.
 
     Returns each stretch's ``position`` in its group, its ``first_id`` and ``last_id``, and the
     ``dist`` and first id, ``match_id``, of the nearest stretch that does not overlap it. Distances
     are compared rounded, and the earlier stretch wins a tie. A stretch without a match has no row.
+
+    Args:
+        n_picks: leave out a stretch as soon as it has met one so close that :func:`top_discords`
+            cannot pick it among so many (Yankov, Keogh and Rebbapragada, ICDM 2007). The picks
+            stay exact, and the work, which is otherwise quadratic, mostly becomes linear.
     """
     if length < 1:
         raise ValueError(f"length must be at least 1, not {length}")
-    in_block = Window.partitionBy(*by, "block").orderBy("position")
-    earlier = [F.lag("features", back).over(in_block) for back in reversed(range(length))]
-    stretches = (
-        in_overlapping_blocks(points, order, by, overlap=length - 1)
-        .withColumn("first_id", F.lag("id", length - 1).over(in_block))
-        .withColumn("features", F.concat(*earlier))
-        .where(f"NOT is_context AND position >= {length - 1}")
-        .selectExpr(*by, f"position - {length - 1} AS id", "features", "first_id", "id AS last_id")
-    )
-    # Only 2 * (length - 1) stretches overlap a given one, so one more neighbour must be a match.
-    options = {"decimals": SCORE_DECIMALS, "fetch": ["first_id"]}
-    lists = neighbor_lists(materialize(stretches), 2 * length - 1, by, **options)
-    is_apart = f"transform(neighbor_ids, other -> abs(other - id) >= {length})"
+    sequences = _Sequences(points, order, by, length)
+    asking = sequences.stretches()
+    settled = asking.limit(0)
+    for share in sequences.growing_shares():
+        if n_picks:
+            settled, asking = sequences.contenders(settled, asking, _n_candidates(n_picks, length))
+        asking = sequences.matched(asking, share)
     return (
-        lists.withColumn("place", F.expr(f"int(array_position({is_apart}, true)) - 1"))
-        .where("place >= 0")
-        .selectExpr(
-            *(*by, "id AS position", "first_id", "last_id"),
-            *("distances[place] AS dist", "neighbor_first_id[place] AS match_id"),
-        )
+        settled.unionByName(asking)
+        .where("match IS NOT NULL")
+        .selectExpr(*by, "id AS position", "first_id", "last_id", "match.dist", "match.match_id")
     )
 
 
+class _Sequences:
+    """Ordered groups as ``pieces``, in which stretches look for their ``match``.
+
+    A stretch's ``id`` is its position, and its match is known to lie within its ``radius``.
+    """
+
+    def __init__(self, points: DataFrame, order: Sequence[str], by: Sequence[str], length: int):
+        self.by, self.length = list(by), length
+        self._group = [points.select(name).schema.toDDL() for name in by]
+        groups = points.groupBy(*by).agg(
+            F.expr("count(*) AS n_points"),
+            F.expr("min(size(features)) = greatest(max(size(features)), 1) AS is_even"),
+            F.bool_and(all_finite("features")).alias("is_finite"),
+        )
+        n_points, self.longest, n_invalid = groups.selectExpr(
+            "nvl(sum(n_points), 0)", "nvl(max(n_points), 0)", "count_if(!is_even OR !is_finite)"
+        ).first()
+        if n_invalid:
+            raise ValueError("features must be finite, not empty, and equally long in each group")
+        blocks = in_overlapping_blocks(points, order, by, length - 1, BLOCK_ROWS).selectExpr(
+            *(*by, f"{WHOLE_GROUP} AS cell", "block AS tile", "position", "bigint(id) AS id"),
+            "CAST(features AS array<double>) AS features",
+        )
+        self.pieces = materialize(
+            self._apply(group_by_tile(blocks, by, n_points), cut_pieces, PIECE_SCHEMA)
+        )
+
+    def stretches(self) -> DataFrame:
+        dims = "int(size(features) div size(point_ids))"
+        return self.pieces.selectExpr("*", "posexplode(radii) AS (step, radius)").selectExpr(
+            *(*self.by, "id + step AS id", "point_ids[step] AS first_id"),
+            f"point_ids[step + {self.length - 1}] AS last_id",
+            f"slice(features, 1 + step * {dims}, {self.length} * {dims}) AS features",
+            *("radius", f"CAST(NULL AS struct<{MATCH_SCHEMA}>) AS match"),
+        )
+
+    def growing_shares(self) -> list[DataFrame]:
+        """All pieces, dealt at random into ever larger parts."""
+        ends, draw = [1.0], uniform_draw("id", F.lit("shares"))
+        while ends[-1] * self.longest > 2 * SHARE_GROWTH * BLOCK_ROWS:
+            ends.append(ends[-1] / SHARE_GROWTH)
+        turns_left = sum(((draw < end).cast("int") for end in ends[1:]), F.lit(0))
+        return [self.pieces.where(turns_left == n) for n in reversed(range(len(ends)))]
+
+    def matched(self, asking: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The stretches after they have met all those of these pieces."""
+        sides = asking.select(*self.by, "id", "features", "radius"), pieces.drop("radii")
+        sides = (rows.withColumn("cell", F.lit(WHOLE_GROUP)) for rows in sides)
+        tiles = meet_in_tiles(*sides, self.by, TILE_STRETCHES, TILE_PIECES)
+        found = self._apply(tiles, best_matches, f"id bigint, {MATCH_SCHEMA}")
+        match = F.struct(found.drop(*self.by, "id").columns)
+        best = found.groupBy(*self.by, "id").agg(F.min(match).alias("found"))
+        closer = {"match": F.least("match", "found"), "radius": F.least("radius", "found.radius")}
+        joined = join_within(asking, best, ["id"], self.by, "left")
+        return materialize(joined.withColumns(closer).drop("found"))
+
+    def contenders(
+        self, settled: DataFrame, asking: DataFrame, n: int
+    ) -> tuple[DataFrame, DataFrame]:
+        """Settle the widest radii; of the others, keep those that can be among the ``n`` worst."""
+        keys, worst_first = [*self.by, "id"], [F.desc("radius"), "id"]
+        widest = top_rows(asking.select(*keys, "radius"), 2 * n, worst_first, "place", self.by)
+        widest, n_widest = materialize_counted(widest.select(keys))
+        scouts, others = (
+            lookup(asking, widest, ["id"], self.by, how, table_rows=n_widest)
+            for how in ("left_semi", "left_anti")
+        )
+        settled = settled.unionByName(self.matched(materialize(scouts), self.pieces))
+        ranked = top_rows(settled.where("match IS NOT NULL"), n, worst_first, "place", self.by)
+        standing = F.struct((-F.col("radius")).alias("closeness"), "id")
+        bars = ranked.where(F.col("place") == n).select(*self.by, "place", standing.alias("bar"))
+        others = lookup(others.withColumn("place", F.lit(n)), bars, ["place"], self.by, "left")
+        kept = others.where(F.isnull("bar") | (standing < F.col("bar")))
+        return settled, materialize(kept.drop("place", "bar"))
+
+    def _apply(self, tiles: GroupedData, work: Callable, schema: str) -> DataFrame:
+        settings = self.by, self.length, _ROUNDED
+        schema = ", ".join([*self._group, schema])
+        return tiles.applyInArrow(lambda tile: work(tile, *settings), schema)
+
+
+def _n_candidates(n_picks: int, length: int) -> int:
+    """A pick rules out fewer than 2 * length stretches, so all picks are among the first few."""
+    return n_picks * (2 * length - 1)
+
+
 def top_discords(matches: DataFrame, by: Sequence[str], length: int, n: int) -> DataFrame:
     """Of :func:`stretch_matches`, each group's ``n`` worst matched stretches that do not overlap.
 
     They are picked one by one, the earlier on a tie, and numbered from 1 as ``stretch_rank``.
     """
     order = [rounded_distance("dist").desc(), "position"]
-    # A pick rules out fewer than 2 * length stretches, so all picks are among the first few.
-    candidates = top_rows(matches, n * (2 * length - 1), order, "place", by)
+    candidates = top_rows(matches, _n_candidates(n, length), order, "place", by)
     own = ", ".join(f"`{name}`" for name in matches.columns if name not in by)
     ranked = F.expr(f"sort_array(collect_list(struct(place, {own}))) AS ranked")
     overlaps = f"exists(picks, pick -> abs(pick.position - next.position) < {length})"
