@@ -40,25 +40,33 @@ ANCHOR_EDGES = 4
 ANCHOR_HOPS = 4
 
 
-@dataclass(frozen=True)
+class OverBudget(Exception):
+    """A round was not run, since it would ship more vectors than are left in the budget."""
+
+
+@dataclass
 class Descent:
     """Improves lists of ``width`` neighbours, given as edges with a ``neighbor_rank``.
 
     Attributes:
         points: stored rows of ``id, features``.
         guide: the positions of a few of them, by which the curves are fitted to the data.
+        budget: how many more vectors may be shipped to tiles.
     """
 
     points: DataFrame
     n_points: int
     width: int
     guide: np.ndarray
+    budget: float = np.inf
 
     @classmethod
-    def over(cls, points: DataFrame, n_points: int, width: int) -> Descent:
+    def over(cls, points: DataFrame, n_points: int, width: int, budget: float = np.inf) -> Descent:
+        """The ``budget`` is for the rounds; the first edges come on top of it."""
         points = points.select("id", "features")
         drawn = points.orderBy(F.xxhash64("id"), "id").limit(GUIDE_ROWS).toArrow()
-        return cls(points, n_points, width, vectors(drawn["features"]))
+        budget += FIRST_CURVES * n_points
+        return cls(points, n_points, width, vectors(drawn["features"]), budget)
 
     def first_edges(self) -> DataFrame:
         """Full lists from the tiles of a few curves."""
@@ -132,12 +140,16 @@ class Descent:
         counts = {str(n): F.count_if(F.col("tiling") == n) for n in range(n_tilings)}
         members, costs = materialize_measured(members.distinct(), **counts)
         used = sorted(counts, key=costs.get)[:n_used]
+        n_shipped = sum(map(costs.get, used))
+        if n_shipped > self.budget:
+            raise OverBudget
+        self.budget -= n_shipped
         is_used = f"tiling IN ({', '.join(used)})"
         own, members = (rows.where(is_used).drop("tiling") for rows in (own, members))
 
         size = {"table_rows": self.n_points, "table_width": dims + width + 2}
         members = lookup(members, known.drop("circle"), ["id"], **size)
-        tiles = group_by_tile(both_sides(own, members), [], sum(map(costs.get, used)))
+        tiles = group_by_tile(both_sides(own, members), [], n_shipped)
         return tiles.applyInArrow(search_tile, "id bigint, neighbor_id bigint, dist double")
 
     def _tiles(self, places: DataFrame) -> DataFrame:

@@ -172,14 +172,6 @@ def pair_number() -> Column:
     return F.shiftright(row * (row - 1), 1) + F.least("cell", "paired_cell")
 
 
-def merge_visits(
-    lists: DataFrame, tiles: GroupedData, points: DataFrame, task: TileSearch, most_tiles: int
-) -> DataFrame:
-    """Search tiles of visitors and ``points``, and merge the findings into the visitors' lists."""
-    findings = _per_tile(tiles, task.on_visit, _schema(task, lists, points))
-    return merge_findings(lists, findings, task, most_tiles)
-
-
 def merge_findings(
     lists: DataFrame, findings: DataFrame, task: TileSearch, most_tiles: int
 ) -> DataFrame:

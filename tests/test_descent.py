@@ -7,10 +7,12 @@ from straypoint import SMOOTHING, estimate_lof_by_descent
 from straypoint.jobs import embeddings, sql
 from straypoint.kernels.nearest import Rule, nearest
 from straypoint.operators import approximate, descent
+from straypoint.plans.limits import CONF_PREFIX
 from straypoint.plans.scratch import materialize
 from straypoint.plans.tiles import group_by_tile
 from tests import brute_force
 from tests.comparing import run_sql
+from tests.conftest import session_settings
 from tests.frames import as_points, values
 
 
@@ -95,3 +97,16 @@ def test_odd_embeddings_get_their_scores(spark, odd_tables):
     exact = brute_force.lof(known["features"].to_pylist(), 20, eps=SMOOTHING)
     scores = embeddings.approx_lof_embeddings(spark, odd_tables)
     np.testing.assert_allclose(values(scores, "lof_estimate", "vec_id"), exact, rtol=1e-6)
+
+
+def test_no_round_is_run_that_ships_more_than_probing_would(spark, monkeypatch):
+    monkeypatch.setattr(descent, "TILE_ROWS", 64)
+    positions, shipped = np.random.default_rng(0).normal(size=(900, 40)), []
+    monkeypatch.setattr(
+        descent, "group_by_tile", lambda *a: shipped.append(a[2]) or group_by_tile(*a)
+    )
+    with session_settings(spark, {f"{CONF_PREFIX}task_values": "100000"}):
+        monkeypatch.setattr(approximate, "ROWS_PER_CENTRE", 50)
+        lists = approximate.approximate_neighbor_lists(as_points(spark, positions), 5)
+        assert recall_of(lists, positions, 5) >= 0.88
+    assert shipped == [descent.FIRST_CURVES * 900]
