@@ -15,6 +15,8 @@ TIE_POLICIES = ("first", "include", "distinct")
 QUERY_BLOCK = 160
 POINT_BLOCK = 32
 PAIRS_PER_STEP = 1 << 17
+# Coordinates or list entries of which working copies are made at a time.
+VALUES_PER_STEP = 1 << 18
 MAX_PRUNABLE_DIMS = 24
 LARGEST_SAFE_VALUE = 1e140
 
@@ -81,7 +83,8 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     metric, chosen = rule.metric, []
     block_size = QUERY_BLOCK if len(queries) <= MAX_PRUNABLE_DIMS else 3 * QUERY_BLOCK
     with np.errstate(over="ignore", invalid="ignore"):
-        sieve = _Sieve(points, enough, rule, largest=max(abs(points).max(), abs(queries).max()))
+        largest = max(points.max(), -points.min(), queries.max(), -queries.min())
+        sieve = _Sieve(points, enough, rule, largest)
         for rows in compact_blocks(queries, block_size):
             if not len(rows := rows[rows < n_queries]):
                 continue
@@ -111,12 +114,18 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
 def _first_copies(points: np.ndarray, limit: int) -> np.ndarray:
     """Mask of the first ``limit`` points at each position; later copies can never be chosen."""
     order = np.lexsort(points)
-    ordered = points.take(order, axis=1)
-    keep = np.ones(len(order), bool)
-    keep[order[limit:]] = (ordered[:, limit:] != ordered[:, :-limit]).any(axis=0)
+    keep = np.zeros(len(order), bool)
+    keep[order[:limit]] = True
+    for axes in _few_axes(points):
+        ordered = axes.take(order, axis=1)
+        keep[order[limit:]] |= (ordered[:, limit:] != ordered[:, :-limit]).any(axis=0)
     return keep
 
 
+def _few_axes(points: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(points, min(1 + points.size // VALUES_PER_STEP, len(points)))
+
+
 def compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
     """Halve the points along their widest axis until blocks hold at most ``size``.
 
@@ -127,10 +136,10 @@ def compact_blocks(points: np.ndarray, size: int) -> np.ndarray:
     levels = (-(-count // size) - 1).bit_length()
     blocks = np.arange(count + -count % (1 << levels))[None, :]
     for _ in range(levels):
-        members = points.take(blocks, axis=1, mode="wrap")
-        widest = members.var(axis=2).argmax(axis=0)
+        parts = (axes.take(blocks, axis=1, mode="wrap") for axes in _few_axes(points))
+        widest = np.vstack([members.var(axis=2) for members in parts]).argmax(axis=0)
         half = blocks.shape[1] // 2
-        order = np.argpartition(members[widest, np.arange(len(blocks))], half, axis=1)
+        order = np.argpartition(points[widest[:, None], blocks % count], half, axis=1)
         blocks = np.take_along_axis(blocks, order, axis=1).reshape(-1, half)
     return blocks
 
