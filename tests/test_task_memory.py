@@ -6,7 +6,9 @@ from collections import deque
 import numpy as np
 import pyarrow as pa
 
-from straypoint.kernels.columns import list_column
+from straypoint.kernels.cell_search import TileSearch
+from straypoint.kernels.columns import flat_lists, list_column, vectors
+from straypoint.kernels.densities import Tolerance
 from straypoint.kernels.nearest import Rule, nearest
 from straypoint.kernels.probes import probe_tile
 
@@ -36,3 +38,17 @@ def test_probing_copies_few_points_at_a_time():
     tile = random_tile(40_000, 64, is_query=np.arange(1000) == 0, k=5, radius=np.inf, centre=0)
     tile = tile.append_column("centres", pa.array([[0]] * len(tile)))
     assert peak_bytes(lambda: deque(probe_tile(tile.to_batches()), 0)) < tile.nbytes
+
+
+def test_lists_are_held_once_and_leave_in_parts():
+    tile, task = random_tile(30_000, 2, cell=-1, n_tiles=1, k=100), TileSearch(Rule(), ["id"])
+
+    def search():
+        return task.among_themselves(tile, (), 0.0, True, Tolerance())
+
+    positions, ids = vectors(tile["features"]), tile["id"].to_numpy()
+    found = nearest(positions, positions, ids, 100, Rule(), ids)
+    assert peak_bytes(lambda: deque(search(), 0)) < 1.5 * sum(values.nbytes for values in found)
+    lists = pa.concat_tables(search())
+    assert np.array_equal(lists["id"], ids)
+    assert np.array_equal(flat_lists(lists["neighbor_ids"])[0], found.positions)
