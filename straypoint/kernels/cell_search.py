@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from straypoint.kernels.ball_shares import Allowance
 from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
+from straypoint.kernels.copies import settled_with_copies
 from straypoint.kernels.densities import Tolerance, settled_densities
 from straypoint.kernels.nearest import Found, Rule, nearest
 from straypoint.kernels.partial_match import nearest_on_known_axes
@@ -47,11 +48,13 @@ class TileSearch:
         eps: float | None,
         keep_lists: bool,
         tolerance: Tolerance,
+        copies: str | None = None,
     ) -> Iterator[pa.Table]:
         """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
 
         With ``eps``, also every density that no other tile can change by more than ``tolerance``
         allows. A list is then dropped once it has served its purpose, unless ``keep_lists`` is set.
+        In the densities, a point counts as often as the column ``copies`` says.
         """
         widest, own_k = self._nearest(tile, tile), tile["k"].to_numpy()
         home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
@@ -66,10 +69,14 @@ class TileSearch:
             densities, is_open = {}, None
             if eps is not None:
                 exposure = np.ones(len(k)) if is_paired else reach.exposure
-                densities = settled_densities(found, exposure, len(positions), eps, tolerance)
+                if copies:
+                    counted = found, tile[copies].to_numpy(), exposure
+                    densities = settled_with_copies(*counted, int(k[0]), self.rule.ties, eps)
+                else:
+                    densities = settled_densities(found, exposure, len(positions), eps, tolerance)
                 is_open = np.isnan(densities["k_distance"])
                 if not keep_lists:
-                    found = found.first(np.where(np.isnan(densities["neighbor_lrd"]), k, 0))
+                    found = found.first(found.counts * np.isnan(densities["neighbor_lrd"]))
             if is_paired:
                 columns = home.visits_to_all(positions, radius)
             else:

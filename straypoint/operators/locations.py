@@ -10,11 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straypoint.operators.lof import DEFAULT_K, local_outlier_factor, score_edges
-from straypoint.operators.neighbors import neighbor_lists, to_edges, with_self
+from straypoint.functions.numbers import ratio
+from straypoint.kernels.nearest import Rule
+from straypoint.operators.cells import CellIndex
+from straypoint.operators.lof import (
+    DEFAULT_K,
+    densities,
+    k_distances,
+    local_outlier_factor,
+    mean_neighbor_lrd,
+    with_neighbor_lrd,
+    with_reach_dist,
+)
+from straypoint.operators.neighbors import neighbor_lists, with_self
+from straypoint.operators.search import Search, prepare
 from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import max_partitions
-from straypoint.plans.scratch import materialize, materialize_measured
+from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
 
 COPIES_PER_CHUNK = 256
 
@@ -51,24 +63,65 @@ class Locations:
 
         A location with copies has an edge to itself.
         """
-        if ties not in ("include", "distinct"):
-            raise ValueError(f"ties must be 'include' or 'distinct', not {ties!r}")
-        lists = neighbor_lists(self.table.drop("n_copies"), k, ties=ties)
-        copies = self.table.selectExpr("id AS neighbor_id", "n_copies")
-        nearest_first = Window.partitionBy("id").orderBy("dist")
-        if ties == "distinct":
-            rank = F.dense_rank().over(nearest_first)
-        else:
-            tied = nearest_first.rangeBetween(Window.currentRow, Window.currentRow)
-            rank = F.sum("weight").over(nearest_first) - F.sum("weight").over(tied) + 1
-        return (
-            lookup(to_edges(with_self(lists)), copies, ["neighbor_id"], table_rows=self.count)
-            .withColumn("weight", F.expr("n_copies - int(id = neighbor_id)"))
-            .where("weight > 0")
-            .withColumn("neighbor_rank", rank)
-            .where(F.col("neighbor_rank") <= k)
-            .selectExpr("id", "neighbor_id", "dist", "int(neighbor_rank)", "weight")
-        )
+        _check_ties(ties)
+        lists = neighbor_lists(self.table, k, ties=ties, fetch=["n_copies"])
+        return _weighted_edges(lists, k, ties)
+
+
+def _check_ties(ties: str) -> None:
+    if ties not in ("include", "distinct"):
+        raise ValueError(f"ties must be 'include' or 'distinct', not {ties!r}")
+
+
+def _weighted_edges(lists: DataFrame, k: int, ties: str) -> DataFrame:
+    """Edges to the ``k`` nearest copies, from lists that have fetched ``n_copies``."""
+    edges = (
+        with_self(lists)
+        .withColumn("weights", F.expr("array(n_copies - 1) || neighbor_n_copies"))
+        .selectExpr("*", "posexplode(neighbor_ids) AS (place, neighbor_id)")
+        .selectExpr("id", "neighbor_id", "place", "distances[place] dist", "weights[place] weight")
+        .where("weight > 0")
+    )
+    if ties == "first":
+        nearer = F.sum("weight").over(Window.partitionBy("id").orderBy("place")) - F.col("weight")
+        taken = F.least("weight", k - nearer).alias("weight")
+        return edges.select("id", "neighbor_id", "dist", taken).where("weight > 0")
+    nearest_first = Window.partitionBy("id").orderBy("dist")
+    if ties == "distinct":
+        rank = F.dense_rank().over(nearest_first)
+    else:
+        tied = nearest_first.rangeBetween(Window.currentRow, Window.currentRow)
+        rank = F.sum("weight").over(nearest_first) - F.sum("weight").over(tied) + 1
+    return (
+        edges.withColumn("neighbor_rank", rank)
+        .where(F.col("neighbor_rank") <= k)
+        .selectExpr("id", "neighbor_id", "dist", "int(neighbor_rank)", "weight")
+    )
+
+
+def _score_with_copies(points: DataFrame, k: int, ties: str, eps: float) -> DataFrame:
+    """``id, n_neighbors, k_distance, lrd, lof`` of points that stand for ``n_copies`` each.
+
+    Points deep inside a cell are scored in the task that finds their neighbours, so only those near
+    a border get edges. A point without neighbours has no row.
+    """
+    rule = Rule(ties=ties)
+    index = CellIndex(prepare(points, k, rule), "k", fold_piles=ties == "first")
+    search = Search(index, rule, fetched=["n_copies"])
+    stages, _ = search.own_points(eps=eps, keep_lists=False, copies="n_copies")
+    scores = stages.where("neighbor_lrd IS NOT NULL").selectExpr(
+        "id", "bigint(n_neighbors) AS n_neighbors", "k_distance", "lrd", "neighbor_lrd"
+    )
+    pending = stages.where("neighbor_lrd IS NULL")
+    edges, n_edges = materialize_counted(_weighted_edges(pending, k, ties))
+    if n_edges:
+        reached, size = materialize(k_distances(edges)), {"n_known": index.n_points}
+        reach = with_reach_dist(edges, reached.union(scores.select(reached.columns)), **size)
+        lrd = materialize(densities(reach, eps=eps))
+        around = with_neighbor_lrd(edges, lrd.union(scores.select(lrd.columns)), **size)
+        late = join_within(join_within(reached, lrd, ["id"]), mean_neighbor_lrd(around), ["id"])
+        scores = scores.unionByName(late)
+    return index.unfold(scores.withColumn("lof", ratio("neighbor_lrd", "lrd")).drop("neighbor_lrd"))
 
 
 def distinct_locations(points: DataFrame) -> DataFrame:
@@ -87,8 +140,9 @@ def lof_with_ties(points: DataFrame, k: int, ties: str = "include", eps: float =
     ``include`` keeps all points as near as the k-th, as in the original paper. ``distinct`` keeps
     all within the k smallest distinct distances, so that piles of copies keep finite scores.
     """
+    _check_ties(ties)
     locations = Locations(points)
-    scores = score_edges(materialize(locations.weighted_edges(k, ties)), eps=eps)
+    scores = _score_with_copies(locations.table, k, ties, eps)
     return locations.hand_to_copies(scores).fillna({"n_neighbors": 0})
 
 
@@ -101,17 +155,9 @@ def weighted_lof(
     1 are left out. The work does not depend on the weights.
     """
     points = points.where(F.col(weight) >= 1)
-    copies = F.least(F.col(weight), F.lit(k + 1)).cast("long").alias("copies")
-    lists = neighbor_lists(points.select("id", "features", copies), k, fetch=["copies"])
-    lists = with_self(lists).withColumn("copies", F.expr("array(copies - 1) || neighbor_copies"))
-    nearer = F.sum("copies").over(Window.partitionBy("id").orderBy("rank")) - F.col("copies")
-    edges = (
-        lists.selectExpr("*", "posexplode(neighbor_ids) AS (rank, neighbor_id)")
-        .selectExpr("id", "neighbor_id", "rank", "distances[rank] dist", "copies[rank] copies")
-        .select("id", "neighbor_id", "dist", F.least("copies", k - nearer).alias("weight"))
-    )
-    scores = score_edges(materialize(edges.where("weight > 0")), eps=eps).drop("n_neighbors")
-    return join_within(points.drop("features"), scores, ["id"], how="left")
+    copies = F.least(F.col(weight), F.lit(k + 1)).cast("long").alias("n_copies")
+    scores = _score_with_copies(points.select("id", "features", copies), k, "first", eps)
+    return join_within(points.drop("features"), scores.drop("n_neighbors"), ["id"], how="left")
 
 
 def edges_with_ties(points: DataFrame, k: int, ties: str = "include") -> DataFrame:

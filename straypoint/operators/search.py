@@ -79,7 +79,11 @@ class Search:
     tolerance: Tolerance = Tolerance()
 
     def own_points(
-        self, sweep: Sequence[int] = (), eps: float | None = None, keep_lists: bool = True
+        self,
+        sweep: Sequence[int] = (),
+        eps: float | None = None,
+        keep_lists: bool = True,
+        copies: str | None = None,
     ) -> tuple[DataFrame, bool]:
         """Lists for ``index.points``, and whether any of them had to look beyond its own tile.
 
@@ -88,9 +92,10 @@ class Search:
         index = self.index
         task = self._task(index.points, skip_self=True)
         tiles = group_by_tile(index.points, index.by, index.n_points)
-        options = {"sweep": sweep, "eps": eps, "keep_lists": keep_lists}
+        options = {"sweep": sweep, "eps": eps, "keep_lists": keep_lists, "copies": copies}
         search = partial(task.among_themselves, **options, tolerance=self.tolerance)
         more = VISIT_SCHEMA if eps is None else f"{VISIT_SCHEMA}, {_DENSITIES}"
+        more += ", n_neighbors double" if copies else ""
         at_home = _per_tile(tiles, search, f"{_schema(task, index.points, index.points)}, {more}")
         return self._finish_elsewhere(at_home, skip_self=True)
 

@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from straypoint.operators import approximate
+from straypoint.operators import approximate, locations
 from straypoint.plans.limits import CONF_PREFIX
 from tests import brute_force
 from tests.conftest import session_settings
-from tests.frames import as_points
+from tests.frames import as_points, values
 
 
 @pytest.fixture
@@ -27,3 +27,21 @@ def test_most_of_a_sample_is_scored_in_its_cell(spark, few_cells, monkeypatch):
     ids, lof = zip(*scores.collect())
     assert_allclose(lof, brute_force.lof(positions, 3)[list(ids)])
     assert len(set(ids)) == len(ids) > 600 and 0 < asked[0].count() < 0.4 * len(ids)
+
+
+@pytest.fixture
+def stored_edges(monkeypatch):
+    stored, store = [], locations.materialize_counted
+    monkeypatch.setattr(
+        locations, "materialize_counted", lambda rows: stored.append(store(rows)) or stored[-1]
+    )
+    return stored
+
+
+@pytest.mark.parametrize("ties", ["include", "distinct"])
+def test_only_tied_lists_near_a_border_become_edges(spark, few_cells, stored_edges, ties):
+    positions = np.random.default_rng(1).integers(0, 60, (1700, 2))
+    scores = locations.lof_with_ties(as_points(spark, positions), 3, ties)
+    assert_allclose(values(scores, "lof"), brute_force.lof(positions, 3, ties=ties))
+    ((edges, _),) = stored_edges
+    assert 0 < edges.select("id").distinct().count() < 0.5 * len(positions)
