@@ -45,3 +45,12 @@ def test_only_tied_lists_near_a_border_become_edges(spark, few_cells, stored_edg
     assert_allclose(values(scores, "lof"), brute_force.lof(positions, 3, ties=ties))
     ((edges, _),) = stored_edges
     assert 0 < edges.select("id").distinct().count() < 0.5 * len(positions)
+
+
+def test_only_weighted_lists_near_a_border_become_edges(spark, few_cells, stored_edges):
+    positions, weights = np.random.default_rng(2).random((1200, 2)), 1 + np.arange(1200) % 3
+    points = as_points(spark, positions).selectExpr("*", "1 + id % 3 AS weight")
+    expected = brute_force.lof(positions.repeat(weights, axis=0), 4)[np.cumsum(weights) - 1]
+    assert_allclose(values(locations.weighted_lof(points, k=4), "lof"), expected)
+    ((edges, _),) = stored_edges
+    assert 0 < edges.select("id").distinct().count() < 0.5 * len(positions)
