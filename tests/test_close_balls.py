@@ -6,9 +6,11 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from straypoint.kernels import close_balls
 from straypoint.kernels.metric import Metric
+from straypoint.kernels.selection import least, least_in_order
 from straypoint.kernels.summaries import Summaries, condense, score_in_turn
+from straypoint.operators import condensed
 from tests import brute_force
-from tests.frames import uneven_positions
+from tests.frames import as_points, uneven_positions, values
 
 
 def singles(points: np.ndarray) -> Summaries:
@@ -42,3 +44,30 @@ def test_condensing_measures_few_of_all_pairs(monkeypatch):
     monkeypatch.setattr(Metric, "total", lambda *a: measured.append(total(*a)) or measured[-1])
     condense(singles(points), 1000, 20, 1e-10)
     assert sum(totals.size for totals in measured) < 0.1 * len(points) ** 2
+
+
+@pytest.mark.parametrize("width", [3, 21, 65, 131, 1000])
+@pytest.mark.parametrize("scale", [1e-170, 1.0, 1e130])
+def test_rounded_keys_choose_as_doubles_do(width, scale):
+    drawn = np.random.default_rng(width).random((40, width))
+    rows, n = scale * np.vstack([drawn, drawn.round(1), 1 + 1e-12 * drawn]), min(20, width)
+    expected = np.sort(np.argpartition(rows, n - 1)[:, :n])
+    assert_array_equal(least(rows, 20), expected)
+    order = np.take_along_axis(rows, expected, 1).argsort(kind="stable")
+    assert_array_equal(least_in_order(rows, 20), np.take_along_axis(expected, order, 1))
+
+
+def test_summaries_are_stored_once_per_chunk_of_blocks(spark, monkeypatch):
+    points = as_points(spark, np.random.default_rng(2).random(2650)).selectExpr("*", "0L AS feed")
+    idle = spark.createDataFrame([(1, [1.0, 5.0, 0.0])], "feed bigint, summaries array<double>")
+    materialize, stored = condensed.materialize, []
+    monkeypatch.setattr(
+        condensed, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1]
+    )
+    scores, past = condensed.Condenser(["feed"], 20, 3).advance(idle, points, ["id"])
+    assert values(scores, "n_seen") == list(range(1, 2651))
+    assert [sum(packed[::3]) for packed in values(past, "summaries", "feed")] == [2650, 1]
+    assert stored[0].where("after IS NOT NULL").count() == 17
+
+    scores, _ = condensed.Condenser(["feed"], 20, 3).advance(past, points.limit(2), ["id"])
+    assert values(scores, "n_seen") == [2651, 2652]
