@@ -104,6 +104,10 @@ class StoredCells:
             boxes = pa.concat_tables([own, others.cast(own.schema)])
         return replace(self, boxes=boxes)
 
+    def n_points(self, cells: Collection[int] | None = None) -> int:
+        """How many points these cells, or all, held when they were measured."""
+        return int(self._sizes()[slice(None) if cells is None else list(cells)].sum())
+
     def overgrown(self, before: StoredCells) -> list[int]:
         """The cells that have grown since ``before`` and hold over twice what they should."""
         is_overgrown = self._sizes() > np.maximum(before._sizes(), 2 * self._wanted_rows())

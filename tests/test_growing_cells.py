@@ -7,6 +7,7 @@ import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
+from straypoint.operators import changes
 from straypoint.operators.changes import neighborhood_reach, rescore_changes, score_with_lists
 from straypoint.operators.lof import SMOOTHING
 from straypoint.operators.stored_cells import StoredCells
@@ -17,7 +18,7 @@ from straypoint.sources.tables import SCHEMAS
 from straypoint.streaming.edits import IncrementalScores
 from tests import brute_force
 from tests.conftest import session_settings
-from tests.frames import as_points, values
+from tests.frames import as_points, uneven_positions, values
 
 SMALL_CELLS = {f"{CONF_PREFIX}cell_rows": "32"}
 
@@ -57,3 +58,22 @@ def test_a_cell_splits_as_it_grows_and_moved_points_are_found_again(spark, tmp_p
     assert_allclose(
         values(job.report(), "lof", "point_id"), brute_force.lof(positions[:499], 3, SMOOTHING)
     )
+
+
+def test_widespread_edits_join_no_rings_and_write_only_changed_rows(spark, tmp_path, monkeypatch):
+    random, now = np.random.default_rng(2), datetime.datetime(2020, 1, 1, tzinfo=datetime.UTC)
+    positions = np.vstack([random.random((2200, 2)) - 1e4, uneven_positions()])
+    job = IncrementalScores(spark, str(tmp_path), as_points(spark, positions), k=5)
+    positions[:1000] = random.random((1000, 2)) - 1e4
+    edits = [(n, n, n == 0, *at, now) for n, at in enumerate(positions[:1000].tolist())]
+    joined, lookup = [], changes.lookup
+    monkeypatch.setattr(changes, "lookup", lambda *a, **b: joined.append(a) or lookup(*a, **b))
+    job.process(spark.createDataFrame(edits, SCHEMAS["point_edits"]), 0)
+    assert len(joined) == 1
+    written = spark.read.parquet(f"{tmp_path}/scores/0000000002-changes")
+    assert written.agg(F.max("id")).first()[0] < 2200
+
+    job.process(spark.createDataFrame([(1000, 7, False, 4.5, 4.0, now)], SCHEMAS["point_edits"]), 1)
+    positions[7] = 4.5, 4
+    expected = brute_force.lof(positions[1:], 5, SMOOTHING)
+    assert_allclose(values(job.report(), "lof", "point_id"), expected)
