@@ -71,12 +71,15 @@ class Moments(NamedTuple):
             tree.high[:, nodes] = tree.high[:, pair].max(axis=1)
         return tree
 
-    def walk(self, queries: np.ndarray, bounds: Bounds, error: float) -> tuple[np.ndarray, ...]:
+    def walk(
+        self, queries: np.ndarray, bounds: Bounds, error: float, shut: list | None = None
+    ) -> tuple[np.ndarray, ...]:
         """Each query's summed distance to the nodes that stay shut; the rows and leaves opened.
 
         A node's mean distance lies between the distance D to its centre and sqrt(D^2 + spread). It
         stays shut if that is within the slack, which is ``error`` times a lower bound of the mean
         over the whole tree, and if its box holds neither the nearest nor the farthest point.
+        The rows, nodes and amounts that make up the sums are appended to ``shut``.
         """
         n_queries = queries.shape[1]
         rows, nodes = np.arange(n_queries), np.zeros(n_queries, np.int64)
@@ -96,7 +99,10 @@ class Moments(NamedTuple):
 
             is_shut = (upper - lower) / 2 + blur <= bounds.slack[rows]
             is_shut &= (gap > bounds.near[rows]) & (span < bounds.far[rows] - TIE_MARGIN)
-            total += np.bincount(rows[is_shut], (count * (lower + upper) / 2)[is_shut], n_queries)
+            amounts = (count * (lower + upper) / 2)[is_shut]
+            total += np.bincount(rows[is_shut], amounts, n_queries)
+            if shut is not None:
+                shut.append((rows[is_shut], nodes[is_shut], amounts))
             least_total += np.bincount(rows[is_shut], least[is_shut], n_queries)
             rows, nodes = rows[~is_shut], nodes[~is_shut]
             is_leaf = self.left[nodes] == LEAF
@@ -106,19 +112,46 @@ class Moments(NamedTuple):
             rows, nodes = rows[is_filled], nodes[is_filled]
         return total, *map(np.concatenate, zip(*opened))
 
+    def cells_to_visit(
+        self, queries: np.ndarray, bounds: Bounds, error: float, cell: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Like :meth:`walk`, but a leaf opens the whole ``cell`` that its node lies in.
 
-def profile_in_tile(
-    queries: np.ndarray, points: np.ndarray, weights, bounds: Bounds, error: float, metric: Metric
-) -> dict[str, np.ndarray]:
-    """Per query: the weighted ``total``, the exact extremes and the first farthest point."""
-    boxes = compact_blocks(points, LEAF_POINTS)
+        Nodes above the cells have -1. The rows come in ascending order.
+        """
+        shut, width = [], int(cell.max()) + 2
+        _, rows, nodes = self.walk(queries, bounds, error, shut)
+        visits = np.unique(rows * width + cell[nodes])
+        rows, nodes, amounts = map(np.concatenate, zip(*shut))
+        is_spared = ~np.isin(rows * width + cell[nodes], visits)
+        total = np.bincount(rows[is_spared], amounts[is_spared], queries.shape[1])
+        return total.astype(float), *np.divmod(visits, width)
+
+
+def measure_boxes(points: np.ndarray, weights: np.ndarray, size: int) -> tuple:
+    """Boxes of up to ``size`` close points: their positions, weights, coordinates and moments."""
+    boxes = compact_blocks(points, size)
     weights = np.where(boxes < points.shape[1], weights.take(boxes, mode="wrap"), 0.0)
-    boxes, n_queries, n_leaves = boxes % points.shape[1], queries.shape[1], len(boxes)
+    boxes = boxes % points.shape[1]
     members, shares = points[:, boxes], weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     centre = (shares * members).sum(axis=2)
     spread = (shares * np.square(members - centre[:, :, None])).sum(axis=(0, 2))
-    left = np.append(2 * np.arange(n_leaves - 1) + 1, np.full(n_leaves, LEAF))
     measured = weights.sum(axis=1), spread, centre, members.min(axis=2), members.max(axis=2)
+    return boxes, weights, members, measured
+
+
+def halving_tree(n_leaves: int) -> np.ndarray:
+    """The ``left`` children of the tree above the boxes of :func:`measure_boxes`."""
+    return np.append(2 * np.arange(n_leaves - 1) + 1, np.full(n_leaves, LEAF))
+
+
+def profile_in_tile(
+    queries: np.ndarray, points: np.ndarray, weights, bounds: Bounds, error: float, metric: Metric
+) -> dict[str, np.ndarray]:
+    """Per query: the weighted ``total``, the exact extremes and the first farthest point."""
+    boxes, weights, members, measured = measure_boxes(points, weights, LEAF_POINTS)
+    n_queries, n_leaves = queries.shape[1], len(boxes)
+    left = halving_tree(n_leaves)
     tree = Moments.from_leaves(left, n_leaves - 1 + np.arange(n_leaves), *measured)
 
     total, farthest = np.zeros(n_queries), np.full(n_queries, points.shape[1])

@@ -13,16 +13,26 @@ from straypoint.functions.numbers import SCORE_DECIMALS, in_single_precision, ro
 from straypoint.kernels.cell_tree import LEAF, Splits
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.metric import Metric
-from straypoint.kernels.moments import Bounds, Moments, profile_in_tile, query_blocks
+from straypoint.kernels.moments import (
+    Bounds,
+    Moments,
+    halving_tree,
+    measure_boxes,
+    profile_in_tile,
+    query_blocks,
+)
 from straypoint.operators.cells import WHOLE_GROUP, CellIndex
 from straypoint.plans.joins import lookup
 from straypoint.plans.limits import Limits, partitions_for
 from straypoint.plans.scratch import materialize, materialize_counted
-from straypoint.plans.tiles import ROWS_PER_TASK, meet_in_tiles
+from straypoint.plans.tiles import ROWS_PER_TASK, group_by_tile, meet_in_tiles
 
 PAIRS_PER_BATCH = 1 << 20
 # Rows of either table that meet in one tile when every pair is asked for.
 BLOCK_ROWS = 4096
+# The boxes inside all cells, times their axes, that targets know of before they visit any cell.
+BOX_AXES = 1 << 15
+MIN_BOX_POINTS = 8
 
 _PARTS = "id bigint, total double, min_dist double, max_dist double, farthest_id bigint"
 
@@ -34,8 +44,9 @@ def distance_profiles(targets: DataFrame, points: DataFrame, error: float = 1e-3
     The mean is within the relative ``error`` for certain; all else is exact. Of points that are
     equally far after rounding, the lowest id is named. Without points, all but the count are null.
 
-    A far cell counts by its moments alone, so a target visits only the cells close to it and those
-    that may hold its farthest point. Within a cell it does the same with ever smaller boxes.
+    A far cell counts by its moments alone, and a nearer one by those of its parts, so a target
+    visits only the cells right around it and those that may hold its farthest point. Within a cell
+    it does the same with ever smaller boxes.
     """
     if not 1e-6 <= error < 1:
         raise ValueError(f"error must lie between 1e-6 and 1, not {error}")
@@ -63,7 +74,7 @@ def distance_profiles(targets: DataFrame, points: DataFrame, error: float = 1e-3
     planned = _with_cells_to_visit(targets, index, share)
     visitors = planned.withColumn("cell", F.explode("cells")).drop("cells", "total")
     stored = index.points.drop("tile", "n_tiles")
-    tiles = meet_in_tiles(visitors, stored, [], index.tile_rows // 8 + 1, index.tile_rows)
+    tiles = meet_in_tiles(visitors, stored, [], index.tile_rows // 2 + 1, index.tile_rows)
     parts = tiles.applyInArrow(profile_tile, _PARTS)
     farthest = F.struct(-rounded_distance(F.nvl("max_dist", F.lit(-1.0))), "farthest_id")
     return (
@@ -116,18 +127,17 @@ def _with_cells_to_visit(targets: DataFrame, index: CellIndex, error: float) ->
         start = {"cells": [WHOLE_GROUP], "total": 0.0, "near": np.inf, "far": 0.0, "slack": 0.0}
         return targets.withColumns({name: F.lit(value) for name, value in start.items()})
     spark = targets.sparkSession
-    shared = spark.sparkContext.broadcast(tuple(_cell_moments(index)))
+    tree, cell_of_node = _with_boxes(_cell_moments(index), index)
+    shared = spark.sparkContext.broadcast((tuple(tree), cell_of_node))
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = Moments(*shared.value)
-        leaves = np.flatnonzero(tree.left == LEAF)
+        tree, cell_of_node = Moments(*shared.value[0]), shared.value[1]
         blocks = (b[part] for b in batches for part in query_blocks(len(b), 8 * tree.centre.size))
         for block in blocks:
-            bounds = Bounds.unknown(len(block))
+            bounds, positions = Bounds.unknown(len(block)), _checked(block, len(tree.centre))
             with np.errstate(over="ignore", invalid="ignore"):
-                total, rows, nodes = tree.walk(_checked(block, len(tree.centre)), bounds, error)
-            cells = np.searchsorted(leaves, nodes[np.argsort(rows)]).astype(np.int32)
-            cells = list_column(cells, np.bincount(rows, minlength=len(block)))
+                total, rows, cells = tree.cells_to_visit(positions, bounds, error, cell_of_node)
+            cells = list_column(cells.astype(np.int32), np.bincount(rows, minlength=len(block)))
             added = {"cells": cells, "total": total, **bounds._asdict()}
             yield pa.record_batch({"id": block["id"], "features": block["features"], **added})
 
@@ -158,3 +168,46 @@ def _cell_moments(index: CellIndex) -> Moments:
     with np.errstate(over="ignore", invalid="ignore"):
         of_leaves = count[0], spread.sum(axis=0), centre, low, high
         return Moments.from_leaves(left, leaves[cell[0]], *of_leaves)
+
+
+def _with_boxes(tree: Moments, index: CellIndex) -> tuple[Moments, np.ndarray]:
+    """The tree of cells, continued inside all that fit one task, and the cell of each node."""
+    cells = np.flatnonzero(tree.left == LEAF)
+    cell_of_node = np.where(tree.left == LEAF, np.cumsum(tree.left == LEAF) - 1, -1)
+    n_boxes = 1 << (BOX_AXES // (index.n_cells * index.dims) // 2).bit_length()
+    if n_boxes == 1:
+        return tree, cell_of_node
+
+    def measure(cell: pa.Table) -> pa.Table:
+        cell, size = cell.sort_by("id"), max(-(-len(cell) // n_boxes), MIN_BOX_POINTS)
+        with np.errstate(over="ignore", invalid="ignore"):
+            *_, measured = measure_boxes(vectors(cell["features"]), cell["weight"].to_numpy(), size)
+        count, spread, *by_axis = measured
+        by_axis = [list_column(v.T.ravel(), np.full(len(count), len(v))) for v in by_axis]
+        numbers = np.full(len(count), cell["cell"][0].as_py()), np.arange(len(count))
+        return pa.table([*numbers, count, spread, *by_axis], ["cell", "box", *Moments._fields[1:]])
+
+    schema = (
+        "cell bigint, box bigint, count double, spread double, centre array<double>,"
+        " low array<double>, high array<double>"
+    )
+    whole = group_by_tile(index.points.where("n_tiles = 1"), [], index.n_points)
+    boxes = whole.applyInArrow(measure, schema).toArrow()
+    if not len(boxes := boxes.sort_by([("cell", "ascending"), ("box", "ascending")])):
+        return tree, cell_of_node
+
+    left, owners, leaves, n_nodes = [tree.left.copy()], [cell_of_node], [], len(tree.left)
+    for cell, count in zip(*np.unique(boxes["cell"], return_counts=True)):
+        below = halving_tree(count)
+        nodes = np.append(cells[cell], n_nodes + np.arange(len(below) - 1))
+        below = np.where(below == LEAF, LEAF, nodes[below])
+        left[0][cells[cell]], n_nodes = below[0], n_nodes + len(below) - 1
+        left.append(below[1:])
+        owners.append(np.full(len(below) - 1, cell))
+        leaves.append(nodes[-count:])
+    undivided = np.delete(cells, boxes["cell"].to_numpy())
+    measured = [*map(np.asarray, boxes.columns[2:4]), *map(vectors, boxes.columns[4:])]
+    measured = (np.append(new, old[..., undivided], -1) for new, old in zip(measured, tree[1:]))
+    left, leaves = np.concatenate(left), np.concatenate([*leaves, undivided])
+    with np.errstate(over="ignore", invalid="ignore"):
+        return Moments.from_leaves(left, leaves, *measured), np.concatenate(owners)

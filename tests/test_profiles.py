@@ -6,8 +6,11 @@ from numpy.testing import assert_allclose
 
 from straypoint import all_distances, distance_profiles
 from straypoint.jobs import neighbors
+from straypoint.operators import profiles
+from straypoint.plans.limits import CONF_PREFIX
 from tests import brute_force
 from tests.comparing import assert_same_rows, run_sql
+from tests.conftest import session_settings
 from tests.frames import as_points, uneven_positions
 
 
@@ -50,3 +53,21 @@ def test_every_single_distance_in_blocks(spark, tiny_limits):
     rows = all_distances(as_points(spark, targets), as_points(spark, points)).toArrow()
     rows = rows.sort_by([("id", "ascending"), ("point_id", "ascending")])
     assert rows["dist"].to_pylist() == brute_force.distance_matrix(targets, points).ravel().tolist()
+
+
+def test_a_target_visits_few_of_many_cells(spark, monkeypatch):
+    targets, points = np.split(np.random.default_rng(4).random((40_200, 2)), [200])
+    n_visits, meet = [], profiles.meet_in_tiles
+
+    def counted(visitors, *others):
+        n_visits.append(visitors.count())
+        return meet(visitors, *others)
+
+    monkeypatch.setattr(profiles, "meet_in_tiles", counted)
+    with session_settings(spark, {f"{CONF_PREFIX}cell_rows": "1000"}):
+        found = distance_profiles(as_points(spark, targets), as_points(spark, points))
+    found, distances = found.toArrow().sort_by("id"), brute_force.distance_matrix(targets, points)
+    assert n_visits[0] < 6 * len(targets)
+    assert found["min_dist"].to_pylist() == distances.min(axis=1).tolist()
+    assert found["farthest_id"].to_pylist() == distances.argmax(axis=1).tolist()
+    assert_allclose(found["mean_dist"], distances.mean(axis=1), rtol=1e-3)
