@@ -12,6 +12,7 @@ from straypoint.operators.graphs import (
     follow_to_roots,
     mutual_links,
     nearest_denser_neighbor,
+    parent_candidates,
     with_component,
 )
 from straypoint.operators.lof import SMOOTHING, local_outlier_factor
@@ -50,7 +51,7 @@ def outlier_groups(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> Da
 
 def density_peak_clusters(spark: SparkSession, tables_dir: str, k: int = GRAPH_K) -> DataFrame:
     """Lead every point through ever denser neighbours to a peak: the cluster it strayed from."""
-    lists = neighbor_lists(Tables(spark, tables_dir).bare_points(), k)
+    lists = parent_candidates(Tables(spark, tables_dir).bare_points(), k)
     paths = follow_to_roots(nearest_denser_neighbor(lists))
     return paths.selectExpr("id AS point_id", "parent_id", "root_id AS peak_id", "n_hops")
 

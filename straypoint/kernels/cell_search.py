@@ -17,6 +17,7 @@ from straypoint.kernels.densities import Tolerance, settled_densities
 from straypoint.kernels.nearest import Found, Rule, nearest
 from straypoint.kernels.partial_match import nearest_on_known_axes
 from straypoint.kernels.reach import Home
+from straypoint.kernels.spent_lists import Trim
 
 # A cell of so many dimensions is paired if a sample of its points reaches this share of all cells.
 PAIRED_DIMS, PAIRED_SAMPLE, PAIRED_SHARE = 12, 128, 0.6
@@ -46,15 +47,15 @@ class TileSearch:
         tile: pa.Table,
         sweep: Sequence[int],
         eps: float | None,
-        keep_lists: bool,
+        keep_lists: bool | Trim,
         tolerance: Tolerance,
         copies: str | None = None,
     ) -> Iterator[pa.Table]:
         """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
 
         With ``eps``, also every density that no other tile can change by more than ``tolerance``
-        allows. A list is then dropped once it has served its purpose, unless ``keep_lists`` is set.
-        In the densities, a point counts as often as the column ``copies`` says.
+        allows. A list is then dropped once it has served its purpose, unless ``keep_lists`` is set
+        or picks entries. In the densities, a point counts as often as the column ``copies`` says.
         """
         widest, own_k = self._nearest(tile, tile), tile["k"].to_numpy()
         home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
@@ -75,7 +76,9 @@ class TileSearch:
                 else:
                     densities = settled_densities(found, exposure, len(positions), eps, tolerance)
                 is_open = np.isnan(densities["k_distance"])
-                if not keep_lists:
+                if callable(keep_lists):
+                    found = keep_lists(found, tile["id"].to_numpy(), densities)
+                elif not keep_lists:
                     found = found.first(found.counts * np.isnan(densities["neighbor_lrd"]))
             if is_paired:
                 columns = home.visits_to_all(positions, radius)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from straypoint.kernels.spent_lists import possible_parents
+from straypoint.operators.cells import CellIndex
 from straypoint.operators.lof import with_reach_dist
 from straypoint.operators.neighbors import to_edges, with_self
+from straypoint.operators.search import Search, prepare
 from straypoint.plans.joins import hot_keys, join_within, lookup, with_salt
 from straypoint.plans.limits import Limits, max_partitions
 from straypoint.plans.scratch import (
@@ -97,22 +102,40 @@ def _chunk_roots(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("chunk").applyInArrow(roots, "id bigint, root bigint")
 
 
+def parent_candidates(points: DataFrame, k: int) -> DataFrame:
+    """Lists of the ``k`` nearest, less the entries that cannot be the nearest denser neighbour.
+
+    They are thinned in the task that finds them, and ``k_distance`` is that of the whole list. Deep
+    inside a cell a list ``is_decided``: it holds that neighbour alone, or nothing.
+    """
+    index = CellIndex(prepare(points, k), "k")
+    lists, _ = Search(index).own_points(eps=0.0, keep_lists=possible_parents)
+    added = "nvl(k_distance, array_max(distances)) AS k_distance", "lrd IS NOT NULL AS is_decided"
+    return index.unfold(lists.selectExpr("id", "neighbor_ids", "distances", *added))
+
+
 def nearest_denser_neighbor(lists: DataFrame) -> DataFrame:
     """``id`` and ``parent_id``: the nearest neighbour with a smaller k-distance, if there is one.
 
-    Between equal k-distances the lower id counts as denser, so parents never form a cycle.
+    Between equal k-distances the lower id counts as denser, so parents never form a cycle. Takes
+    whole lists or, to join far fewer edges, those of :func:`parent_candidates`.
     """
-    lists = lists.withColumn("k_distance", F.array_max("distances"))
-    edges = with_reach_dist(to_edges(with_self(lists), ["k_distance"]), lists, [], lists.count())
+    if "is_decided" not in lists.columns:
+        whole = {"k_distance": F.array_max("distances"), "is_decided": F.lit(False)}
+        lists = lists.withColumns(whole)
+    edges = to_edges(with_self(lists.where("NOT is_decided")), ["k_distance"])
+    edges = with_reach_dist(edges, lists, [], lists.count())
     is_denser = "(neighbor_k_distance, neighbor_id) < (k_distance, id)"
     parent = f"min_by(neighbor_id, neighbor_rank) FILTER (WHERE {is_denser})"
-    return edges.groupBy("id").agg(F.expr(parent).alias("parent_id"))
+    decided = lists.where("is_decided").selectExpr("id", "get(neighbor_ids, 0)")
+    return edges.groupBy("id").agg(F.expr(parent).alias("parent_id")).union(decided)
 
 
 def follow_to_roots(parents: DataFrame) -> DataFrame:
     """Add ``root_id`` and ``n_hops`` to a forest given as ``id, parent_id``, null for roots.
 
-    Each pass jumps to the ancestor's ancestor, so a chain of length n takes log2(n) passes.
+    Each pass jumps to the ancestor's ancestor, so a chain of length n takes log2(n) passes. A node
+    that has reached its root is not written again.
     """
     return materialize_result(parents.sparkSession, lambda: _jump(parents))
 
@@ -125,21 +148,22 @@ def _jump(parents: DataFrame) -> DataFrame:
         "bigint(parent_id IS NOT NULL) AS n_hops",
         "parent_id IS NULL AS arrived",
     )
+    finished, n_nodes = [], None
     for _ in range(MAX_JUMPS):
         state, measured = materialize_measured(
             state, n_nodes=F.count("*"), n_arrived=F.count_if("arrived")
         )
+        everyone, n_nodes = reduce(DataFrame.union, finished, state), n_nodes or measured["n_nodes"]
         if measured["n_arrived"] == measured["n_nodes"]:
-            return state.drop("arrived")
-        ancestors = state.selectExpr(
+            return everyone.drop("arrived")
+        finished.append(state.where("arrived"))
+        ancestors = everyone.selectExpr(
             "id AS root_id", "root_id AS next_id", "n_hops AS more_hops", "arrived"
         )
         under_way = state.where("NOT arrived").drop("arrived")
-        jumped = lookup(under_way, ancestors, ["root_id"], table_rows=measured["n_nodes"])
-        state = state.where("arrived").union(
-            jumped.selectExpr("id", "parent_id", "next_id", "n_hops + more_hops", "arrived")
+        state = lookup(under_way, ancestors, ["root_id"], table_rows=n_nodes).selectExpr(
+            "id", "parent_id", "next_id AS root_id", "n_hops + more_hops AS n_hops", "arrived"
         )
-        state = state.hint("rebalance", "id")
     raise ValueError("the parents form a cycle")
 
 

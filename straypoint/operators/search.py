@@ -26,6 +26,7 @@ from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.densities import Tolerance
 from straypoint.kernels.nearest import Rule
 from straypoint.kernels.reach import VISIT_SCHEMA
+from straypoint.kernels.spent_lists import Trim
 from straypoint.operators.cells import CellIndex
 from straypoint.plans.joins import join_within
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
@@ -82,7 +83,7 @@ class Search:
         self,
         sweep: Sequence[int] = (),
         eps: float | None = None,
-        keep_lists: bool = True,
+        keep_lists: bool | Trim = True,
         copies: str | None = None,
     ) -> tuple[DataFrame, bool]:
         """Lists for ``index.points``, and whether any of them had to look beyond its own tile.

@@ -4,11 +4,18 @@ import numpy as np
 import pytest
 
 from straypoint.jobs.clusters import mutual_neighbor_clusters, outlier_groups
-from straypoint.operators.graphs import follow_to_roots, with_component
+from straypoint.operators.graphs import (
+    follow_to_roots,
+    nearest_denser_neighbor,
+    parent_candidates,
+    with_component,
+)
 from straypoint.operators.lof import SMOOTHING
+from straypoint.plans.limits import CONF_PREFIX
 from straypoint.sources.tables import Tables
 from tests import brute_force
-from tests.frames import values
+from tests.conftest import session_settings
+from tests.frames import as_points, uneven_positions, values
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +58,24 @@ def test_outlier_groups_equal_brute_force(spark, odd_tables, plane):
     )
     assert 1 < len(groups) < len(outliers)
     np.testing.assert_allclose(sorted(outlier_groups(spark, odd_tables, k=6).collect()), groups)
+
+
+def parents_by_brute_force(positions: np.ndarray, k: int) -> list[int | None]:
+    distances = brute_force.distance_matrix(positions, positions)
+    lists = list(brute_force.neighbors(distances, k))
+    rank = [(distances[row, near].max(), row) for row, near in enumerate(lists)]
+    return [next((n for n in near if rank[n] < own), None) for own, near in zip(rank, lists)]
+
+
+def test_most_parents_are_decided_in_their_cell(spark):
+    positions = np.random.default_rng(0).integers(0, 150, (4000, 2))
+    with session_settings(spark, {f"{CONF_PREFIX}cell_rows": "1500"}):
+        lists = parent_candidates(as_points(spark, positions), 10)
+    assert sum(map(len, values(lists, "neighbor_ids"))) < 2.5 * len(positions)
+    parents = values(nearest_denser_neighbor(lists), "parent_id")
+    assert parents == parents_by_brute_force(positions, 10)
+
+
+def test_parents_in_piles_and_across_many_cells(spark, tiny_limits):
+    parents = nearest_denser_neighbor(parent_candidates(as_points(spark, uneven_positions()), 4))
+    assert values(parents, "parent_id") == parents_by_brute_force(uneven_positions(), 4)
