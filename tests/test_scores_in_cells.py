@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from straypoint.operators import approximate, locations
+from straypoint.operators.lof import local_outlier_factor
 from straypoint.plans.limits import CONF_PREFIX
 from tests import brute_force
 from tests.conftest import session_settings
@@ -54,3 +55,14 @@ def test_only_weighted_lists_near_a_border_become_edges(spark, few_cells, stored
     assert_allclose(values(locations.weighted_lof(points, k=4), "lof"), expected)
     ((edges, _),) = stored_edges
     assert 0 < edges.select("id").distinct().count() < 0.5 * len(positions)
+
+
+def test_only_possible_outliers_take_their_lists_out_of_the_cell(spark, few_cells):
+    positions = np.random.default_rng(3).random((1200, 2))
+    scores = local_outlier_factor(as_points(spark, positions), 3, keep_lists=True, lists_above=1.5)
+    lof, lists = brute_force.lof(positions, 3), values(scores, "neighbor_ids")
+    assert_allclose(values(scores, "lof"), lof)
+    expected = list(brute_force.neighbors(brute_force.distance_matrix(positions, positions), 3))
+    outliers = np.flatnonzero(lof > 1.5)
+    assert [lists[row] for row in outliers] == [list(expected[row]) for row in outliers]
+    assert 0 < len(outliers) < sum(map(bool, lists)) < 0.4 * len(positions)
