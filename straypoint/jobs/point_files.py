@@ -46,24 +46,25 @@ def score_and_save(points: DataFrame, k: int, output_dir: str) -> DataFrame:
     per point, with the point itself first and then the nearest. ``lrd`` holds the densities,
     ``averagelrd`` the outlier factors, and ``lof`` the factors divided by the density once more.
     """
-    spark, scores = points.sparkSession, local_outlier_factor(points, k, keep_lists=True)
-    # As Parquet, so that each output reads only its own columns.
-    scores = store(spark, scores.withColumn("lof_over_lrd", ratio("lof", "lrd")))
+    spark = points.sparkSession
+    lists = local_outlier_factor(points, k, keep_lists=True, listers=True)
+    scores = lists.withColumn("lof_over_lrd", ratio("lof", "lrd"))
+    scores = store(spark, scores.drop("neighbor_ids", "distances", "listers"))
 
     def write_reverse(folder: str, mode: str) -> None:
-        lists, pieces_of_hubs = reverse_lists_in_pieces(scores)
-        write_neighbor_lists(lists, folder, mode, pieces_of_hubs)
+        reverse, pieces_of_hubs = reverse_lists_in_pieces(lists)
+        write_neighbor_lists(reverse, folder, mode, pieces_of_hubs)
 
     writers = {
         "reverse": write_reverse,
-        "kneighbors": partial(write_neighbor_lists, with_self(scores)),
+        "kneighbors": partial(write_neighbor_lists, with_self(lists)),
         "lrd": partial(write_scores, scores, "lrd"),
         "averagelrd": partial(write_scores, scores, "lof"),
         "lof": partial(write_scores, scores, "lof_over_lrd"),
     }
     writes = [partial(w, f"{output_dir}/{name}", "overwrite") for name, w in writers.items()]
     run_together(spark, *writes)
-    return scores.drop("neighbor_ids", "distances")
+    return scores
 
 
 def score_point_files(

@@ -14,6 +14,7 @@ from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.copies import settled_with_copies
 from straypoint.kernels.densities import Tolerance, settled_densities
+from straypoint.kernels.listers import listers_in_tile
 from straypoint.kernels.nearest import Found, Rule, nearest
 from straypoint.kernels.partial_match import nearest_on_known_axes
 from straypoint.kernels.reach import Home
@@ -50,12 +51,14 @@ class TileSearch:
         keep_lists: bool | Trim,
         tolerance: Tolerance,
         copies: str | None = None,
+        listers: bool = False,
     ) -> Iterator[pa.Table]:
         """Neighbours of a tile's points within the tile, once for each k of ``sweep`` if given.
 
         With ``eps``, also every density that no other tile can change by more than ``tolerance``
         allows. A list is then dropped once it has served its purpose, unless ``keep_lists`` is set
         or picks entries. In the densities, a point counts as often as the column ``copies`` says.
+        With ``listers``, the densities come with the column of :func:`listers_in_tile`.
         """
         widest, own_k = self._nearest(tile, tile), tile["k"].to_numpy()
         home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
@@ -67,7 +70,7 @@ class TileSearch:
             is_paired = not sweep and self._suits_pairs(home, tile, positions, radius, allowance)
             if not is_paired:
                 reach = home.likely_reach(positions, k, radius, self.rule, allowance)
-            densities, is_open = {}, None
+            densities, reverse, is_open = {}, {}, None
             if eps is not None:
                 exposure = np.ones(len(k)) if is_paired else reach.exposure
                 if copies:
@@ -75,9 +78,11 @@ class TileSearch:
                     densities = settled_with_copies(*counted, int(k[0]), self.rule.ties, eps)
                 else:
                     densities = settled_densities(found, exposure, len(positions), eps, tolerance)
-                is_open = np.isnan(densities["k_distance"])
+                ids, is_open = tile["id"].to_numpy(), np.isnan(densities["k_distance"])
+                if listers:
+                    reverse = {"listers": listers_in_tile(found, ids, densities, self.rule.metric)}
                 if callable(keep_lists):
-                    found = keep_lists(found, tile["id"].to_numpy(), densities)
+                    found = keep_lists(found, ids, densities)
                 elif not keep_lists:
                     found = found.first(found.counts * np.isnan(densities["neighbor_lrd"]))
             if is_paired:
@@ -85,7 +90,7 @@ class TileSearch:
             else:
                 columns = reach.visits(positions, is_open)
             columns |= {name: pa.array(v, from_pandas=True) for name, v in densities.items()}
-            yield from self._report(tile, tile, found, k=k, **columns)
+            yield from self._report(tile, tile, found, k=k, **columns, **reverse)
 
     def at_home(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""

@@ -50,6 +50,7 @@ def local_outlier_factor(
     keep_lists: bool = False,
     fetch: Sequence[str] = (),
     lists_above: float | None = None,
+    listers: bool = False,
 ) -> DataFrame:
     """Replace each point's ``features`` by ``k_distance``, ``lrd`` and ``lof``.
 
@@ -67,12 +68,14 @@ def local_outlier_factor(
         keep_lists: also return ``neighbor_ids`` and ``distances``.
         fetch: with ``keep_lists``, columns to list for the neighbours, as ``neighbor_<column>``.
         lists_above: with ``keep_lists``, points that score no higher may get empty lists.
+        listers: add that column, which spares :func:`reverse_lists_in_pieces` most of its shuffle.
     """
     rule = Rule(Metric(metric, decimals), thoroughness=thoroughness)
     index = CellIndex(prepare(points, k, rule), "k", by)
     if keep_lists and lists_above is not None:
         keep_lists = partial(possible_outliers, above=lists_above)
-    return score_own_points(Search(index, rule, fetch), eps, keep_lists=keep_lists).drop("k")
+    search = Search(index, rule, fetch, listers=listers)
+    return score_own_points(search, eps, keep_lists=keep_lists).drop("k")
 
 
 def attach_lof(
@@ -140,6 +143,9 @@ def score_own_points(
     late = join_within(pending, late_lrd.withColumnRenamed("lrd", "late_lrd"), ["id"], by, "left")
     late = join_within(late, around, ["id"], by, "left")
     late = late.withColumn("lrd", F.coalesce("lrd", "late_lrd")).drop("late_lrd")
+    if keep_lists is True:
+        # Whole lists are then all stored, so callers can read them repeatedly without a copy.
+        late = materialize(late)
     early = stages.where("neighbor_lrd IS NOT NULL").withColumn("lof", lof).drop(*spent)
     return index.unfold(early.unionByName(late.withColumn("lof", lof).drop(*spent)))
 

@@ -11,10 +11,10 @@ from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule
 from straypoint.operators.cells import CellIndex
 from straypoint.operators.search import Search, check_k, prepare
-from straypoint.plans.joins import lookup
+from straypoint.plans.joins import join_within, lookup
 from straypoint.plans.limits import Limits
 from straypoint.plans.ordering import in_ranges, top_rows
-from straypoint.plans.scratch import materialize_counted
+from straypoint.plans.scratch import materialize, materialize_counted
 
 PIECE_ENTRIES = 4096
 
@@ -135,11 +135,45 @@ def reverse_lists_in_pieces(lists: DataFrame) -> tuple[DataFrame, DataFrame | No
     Returns the lists of up to ``Limits.list_entries`` entries, and all longer ones as pieces that
     follow each other by ``piece_no``, or None if there are none. A hub's edges are sorted across
     many tasks, and its list is never put together.
+
+    If the lists come with the ``listers`` of :func:`local_outlier_factor`, only the edges to points
+    that are listed from near a border are shuffled.
     """
     most = Limits.of(lists.sparkSession).list_entries
-    edges, keys = to_edges(with_self(lists)).drop("neighbor_rank"), ["neighbor_id"]
-    n_listing = lists.selectExpr("explode(neighbor_ids) AS neighbor_id").groupBy(keys).count()
-    hubs, n_hubs = materialize_counted(n_listing.where(F.col("count") >= most).select(keys))
+    if "listers" not in lists.columns:
+        return _gathered_in_pieces(to_edges(with_self(lists)).drop("neighbor_rank"), most)
+
+    lists = lists.select("id", "neighbor_ids", "distances", "listers")
+    is_inner = F.expr(f"listers.is_inner AND size(listers.ids) + size(neighbor_ids) < {most}")
+    rim = materialize(lists.where(~is_inner))
+    uncounted = to_edges(rim.where("NOT listers.is_counted")).drop("neighbor_rank")
+    named = uncounted.selectExpr("neighbor_id AS id").distinct()
+    named = join_within(named, rim.select("id"), ["id"], how="left_anti")
+    named, n_named = materialize_counted(named)
+    complete, incomplete = (
+        lookup(lists.where(is_inner), named, ["id"], how=how, table_rows=n_named)
+        for how in ("left_anti", "left_semi")
+    )
+    counted = to_edges(_counted_listers(rim.unionByName(materialize(incomplete))))
+    counted = counted.selectExpr("neighbor_id AS id", "id AS neighbor_id", "dist")
+    gathered, pieces = _gathered_in_pieces(counted.union(uncounted), most)
+    return _counted_listers(complete).union(gathered), pieces
+
+
+def _counted_listers(lists: DataFrame) -> DataFrame:
+    """The reverse lists as far as ``listers`` knows them."""
+    entries = "array<struct<dist: double, id: bigint>>"
+    mutual = "filter(arrays_zip(distances, neighbor_ids), (entry, n) -> get(listers.is_mutual, n))"
+    one_sided = "arrays_zip(listers.distances, listers.ids)"
+    both = f"sort_array(CAST({mutual} AS {entries}) || CAST({one_sided} AS {entries})) AS entries"
+    unzipped = "entries.id AS neighbor_ids", "entries.dist AS distances"
+    return with_self(lists.selectExpr("id", both).selectExpr("id", *unzipped))
+
+
+def _gathered_in_pieces(edges: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    keys = ["neighbor_id"]
+    n_listing = edges.groupBy(keys).count()
+    hubs, n_hubs = materialize_counted(n_listing.where(F.col("count") > most).select(keys))
     if not n_hubs:
         return _gathered(edges, keys, _NEAREST_FIRST), None
 

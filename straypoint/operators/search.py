@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from straypoint.functions.vectors import unit_vector
 from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.densities import Tolerance
+from straypoint.kernels.listers import LISTERS_SCHEMA
 from straypoint.kernels.nearest import Rule
 from straypoint.kernels.reach import VISIT_SCHEMA
 from straypoint.kernels.spent_lists import Trim
@@ -72,12 +73,14 @@ class Search:
         fetched: columns of the points that come along with every list, as ``neighbor_<column>``.
             That is far cheaper than joining them to the edges afterwards.
         tolerance: lets the index's own points keep the lists and densities from their cell.
+        listers: with their densities, those points also learn who in their cell lists them.
     """
 
     index: CellIndex
     rule: Rule = Rule()
     fetched: Sequence[str] = ()
     tolerance: Tolerance = Tolerance()
+    listers: bool = False
 
     def own_points(
         self,
@@ -94,9 +97,11 @@ class Search:
         task = self._task(index.points, skip_self=True)
         tiles = group_by_tile(index.points, index.by, index.n_points)
         options = {"sweep": sweep, "eps": eps, "keep_lists": keep_lists, "copies": copies}
-        search = partial(task.among_themselves, **options, tolerance=self.tolerance)
+        options |= {"tolerance": self.tolerance, "listers": self.listers}
+        search = partial(task.among_themselves, **options)
         more = VISIT_SCHEMA if eps is None else f"{VISIT_SCHEMA}, {_DENSITIES}"
         more += ", n_neighbors double" if copies else ""
+        more += f", {LISTERS_SCHEMA}" if self.listers and eps is not None else ""
         at_home = _per_tile(tiles, search, f"{_schema(task, index.points, index.points)}, {more}")
         return self._finish_elsewhere(at_home, skip_self=True)
 

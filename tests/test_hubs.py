@@ -5,11 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from straypoint.jobs.scoring import score_vectors
+from straypoint.operators import neighbors
+from straypoint.operators.lof import local_outlier_factor
 from straypoint.operators.neighbors import PIECE_ENTRIES, reverse_lists_in_pieces
 from straypoint.plans.limits import CONF_PREFIX
 from straypoint.sources.neighbor_files import write_neighbor_lists
+from tests import brute_force
 from tests.conftest import session_settings
-from tests.frames import as_points, uneven_positions
+from tests.frames import as_points, uneven_positions, values
 
 
 def lines_in(folder) -> list[str]:
@@ -41,3 +44,36 @@ def test_rows_stay_as_small_while_a_pile_grows(spark, tmp_path, n_copies):
     lines, order = lines_in(tmp_path / "reverse"), [5, *np.delete(np.arange(n_copies), 5)]
     assert len(lines) == n_copies
     assert max(lines, key=len) == "5[" + ",".join(f"({n},0.0)" for n in order) + "]\n"
+
+
+@pytest.fixture
+def shuffled_edges(monkeypatch):
+    counts, gather = [], neighbors._gathered
+    monkeypatch.setattr(
+        neighbors, "_gathered", lambda edges, *a: counts.append(edges.count()) or gather(edges, *a)
+    )
+    return counts
+
+
+def assert_reversed_as_by_brute_force(spark, positions: np.ndarray, k: int) -> None:
+    lists = local_outlier_factor(as_points(spark, positions), k, keep_lists=True, listers=True)
+    reverse, _ = reverse_lists_in_pieces(lists)
+    distances = brute_force.distance_matrix(positions, positions)
+    listing = [[] for _ in positions]
+    for row, near in enumerate(brute_force.neighbors(distances, k)):
+        for other in near:
+            listing[other].append((distances[row, other], row))
+    found = map(zip, values(reverse, "distances"), values(reverse, "neighbor_ids"))
+    assert list(map(list, found)) == [[(0, row), *sorted(by)] for row, by in enumerate(listing)]
+
+
+def test_most_lists_are_reversed_inside_their_cell(spark, shuffled_edges):
+    lattice = np.random.default_rng(0).integers(0, 90, (3000, 2))
+    positions = np.vstack([lattice, uneven_positions()])
+    with session_settings(spark, {f"{CONF_PREFIX}cell_rows": "1200"}):
+        assert_reversed_as_by_brute_force(spark, positions, 5)
+    assert 0 < sum(shuffled_edges) < 0.4 * 6 * len(positions)
+
+
+def test_lists_are_reversed_across_many_cells_and_a_folded_pile(spark, tiny_limits):
+    assert_reversed_as_by_brute_force(spark, uneven_positions(), 2)
