@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from straypoint.jobs.point_files import generate_and_score
 from straypoint.jobs.scoring import score_vectors
 from straypoint.operators import neighbors
 from straypoint.operators.lof import local_outlier_factor
 from straypoint.operators.neighbors import PIECE_ENTRIES, reverse_lists_in_pieces
 from straypoint.plans.limits import CONF_PREFIX
-from straypoint.sources.neighbor_files import write_neighbor_lists
+from straypoint.sources.neighbor_files import read_neighbor_lists, write_neighbor_lists
 from tests import brute_force
 from tests.conftest import session_settings
 from tests.frames import as_points, uneven_positions, values
@@ -77,3 +78,17 @@ def test_most_lists_are_reversed_inside_their_cell(spark, shuffled_edges):
 
 def test_lists_are_reversed_across_many_cells_and_a_folded_pile(spark, tiny_limits):
     assert_reversed_as_by_brute_force(spark, uneven_positions(), 2)
+
+
+def test_generated_points_are_reversed_without_shuffling_all_edges(spark, tmp_path, shuffled_edges):
+    disc = "id spec_id", "'disc' shape", "0d center_x", "0d center_y", "5d spread", "3000L n_points"
+    spark.range(1).selectExpr(*disc).write.parquet(f"{tmp_path}/cluster_specs.parquet")
+    with session_settings(spark, {f"{CONF_PREFIX}cell_rows": "1200"}):
+        generate_and_score(spark, str(tmp_path), f"{tmp_path}/run", k=5)
+    forth, back = (
+        neighbors.to_edges(read_neighbor_lists(spark, f"{tmp_path}/run/{name}"))
+        for name in ("kneighbors", "reverse")
+    )
+    edges = sorted(forth.select("id", "neighbor_id", "dist").collect())
+    assert edges == sorted(back.select("neighbor_id", "id", "dist").collect())
+    assert len(edges) == 6 * 3000 and 0 < sum(shuffled_edges) < 0.4 * len(edges)
