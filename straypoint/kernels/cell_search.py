@@ -14,6 +14,7 @@ from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import list_column, split_sides, vectors, with_columns
 from straypoint.kernels.copies import settled_with_copies
 from straypoint.kernels.densities import Tolerance, settled_densities
+from straypoint.kernels.lean_lists import LeanLists
 from straypoint.kernels.listers import listers_in_tile
 from straypoint.kernels.nearest import Found, Rule, nearest
 from straypoint.kernels.partial_match import nearest_on_known_axes
@@ -60,8 +61,13 @@ class TileSearch:
         or picks entries. In the densities, a point counts as often as the column ``copies`` says.
         With ``listers``, the densities come with the column of :func:`listers_in_tile`.
         """
-        widest, own_k = self._nearest(tile, tile), tile["k"].to_numpy()
         home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
+        ids, own_k = tile["id"].to_numpy(), tile["k"].to_numpy()
+        is_read_in_parts = copies and not (listers or tolerance.uncovered)
+        if is_read_in_parts and self.rule.ties == "first":
+            widest = LeanLists.among(positions, ids, own_k, self.rule)
+        else:
+            widest = self._nearest(tile, tile, positions)
         for k in [np.full_like(own_k, size) for size in sweep] or [own_k]:
             found = widest.first(k) if sweep else widest
             radius = _search_radius(found, k, self.rule)
@@ -78,7 +84,7 @@ class TileSearch:
                     densities = settled_with_copies(*counted, int(k[0]), self.rule.ties, eps)
                 else:
                     densities = settled_densities(found, exposure, len(positions), eps, tolerance)
-                ids, is_open = tile["id"].to_numpy(), np.isnan(densities["k_distance"])
+                is_open = np.isnan(densities["k_distance"])
                 if listers:
                     reverse = {"listers": listers_in_tile(found, ids, densities, self.rule.metric)}
                 if callable(keep_lists):
@@ -95,7 +101,8 @@ class TileSearch:
     def at_home(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Neighbours of outside queries in the cell they fall into, and the cells left to visit."""
         queries, points = split_sides(tile)
-        found, k = self._nearest(queries, points), queries["k"].to_numpy()
+        found = self._nearest(queries, points, vectors(points["features"]))
+        k = queries["k"].to_numpy()
         home, positions = Home.of(self.cell_map, queries, points), vectors(queries["features"])
         reach = home.reach(positions, k, _search_radius(found, k, self.rule), self.rule)
         found = found.first(0) if home.is_part else found
@@ -104,7 +111,8 @@ class TileSearch:
     def on_visit(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Neighbours within each visiting query's ``radius``; queries that find none get no row."""
         queries, points = split_sides(tile)
-        found = self._nearest(queries, points, queries["radius"].to_numpy())
+        positions = vectors(points["features"])
+        found = self._nearest(queries, points, positions, queries["radius"].to_numpy())
         return self._findings(queries, points, found)
 
     def in_pair(self, tile: pa.Table) -> Iterator[pa.Table]:
@@ -136,14 +144,13 @@ class TileSearch:
         share = PAIRED_SHARE_IF_SPARING if allowance.shares.any() else PAIRED_SHARE
         return len(reach.rows) > share * len(sample) * len(home.peers())
 
-    def _nearest(self, queries: pa.Table, points: pa.Table, radius=np.inf) -> Found:
-        asking = vectors(queries["features"])
-        positions = asking, asking if points is queries else vectors(points["features"])
+    def _nearest(self, queries: pa.Table, points: pa.Table, positions, radius=np.inf) -> Found:
+        asking = positions if points is queries else vectors(queries["features"])
         ids, k = points["id"].to_numpy(), queries["k"].to_numpy()
         if self.rule.metric.skips_gaps:
-            return nearest_on_known_axes(*positions, ids, k, self.rule.metric, radius)
+            return nearest_on_known_axes(asking, positions, ids, k, self.rule.metric, radius)
         own_ids = queries["id"].to_numpy() if self.skip_self else None
-        return nearest(*positions, ids, k, self.rule, own_ids, radius)
+        return nearest(asking, positions, ids, k, self.rule, own_ids, radius)
 
     def _findings(self, queries: pa.Table, points: pa.Table, found: Found) -> Iterator[pa.Table]:
         finders = queries.select([*self.carried, "k"]).filter(found.counts > 0)
@@ -171,8 +178,15 @@ class TileSearch:
             )
 
 
-def _search_radius(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
+def _search_radius(found: Found | LeanLists, k: np.ndarray, rule: Rule) -> np.ndarray:
     """The key of each query's last neighbour, or infinity while it has too few."""
+    radius = np.empty(len(k))
+    for rows, part in found.parts():
+        radius[rows] = _last_keys(part, k[rows], rule)
+    return radius
+
+
+def _last_keys(found: Found, k: np.ndarray, rule: Rule) -> np.ndarray:
     have, ends = found.counts, np.cumsum(found.counts)
     if rule.ties == "distinct":
         keys, rows = rule.metric.key(found.distances), np.repeat(np.arange(len(k)), found.counts)

@@ -30,6 +30,13 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def runs(lengths: np.ndarray, size: int) -> list[slice]:
+    """Runs of consecutive lists with about ``size`` elements in all."""
+    starts = np.cumsum(lengths) - lengths
+    firsts = np.flatnonzero(np.diff(starts // size, prepend=-1)).tolist()
+    return list(map(slice, firsts, [*firsts[1:], len(lengths)]))
+
+
 def with_columns(table: pa.Table, keep, **added) -> pa.Table:
     """The columns ``keep`` of a task's input, followed by new ones, as the task's output."""
     return pa.table({**{name: _in_utc(table[name]) for name in keep}, **added})

@@ -6,11 +6,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+from straypoint.kernels.lean_lists import LeanLists
 from straypoint.kernels.nearest import Found
 
 
 def settled_with_copies(
-    found: Found, copies: np.ndarray, exposure: np.ndarray, k: int, ties: str, eps: float
+    found: Found | LeanLists, copies: np.ndarray, exposure, k: int, ties: str, eps: float
 ) -> dict[str, np.ndarray]:
     """Like :func:`settled_densities` without a tolerance, and with ``n_neighbors``."""
     k_distance, n_neighbors = np.zeros((2, len(copies)))
@@ -32,7 +33,7 @@ def settled_with_copies(
     return dict(k_distance=k_distance, lrd=lrd, neighbor_lrd=around, n_neighbors=n_neighbors)
 
 
-def _weighted_edges(found: Found, copies: np.ndarray, k: int, ties: str) -> Iterator[tuple]:
+def _weighted_edges(found, copies: np.ndarray, k: int, ties: str) -> Iterator[tuple]:
     """Runs of points with their edges, to their own copies too: row, far end, distance, weight."""
     for rows, part in found.parts():
         own, heads = np.arange(len(part.counts)), np.cumsum(part.counts) - part.counts

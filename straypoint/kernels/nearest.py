@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from straypoint.kernels.columns import spans
+from straypoint.kernels.columns import runs, spans
 from straypoint.kernels.margins import Boxes, Margins
 from straypoint.kernels.metric import Metric
 
@@ -61,11 +61,10 @@ class Found(NamedTuple):
         entries = spans(np.cumsum(self.counts) - self.counts, counts)
         return Found(self.positions[entries], self.distances[entries], counts)
 
-    def parts(self) -> Iterator[tuple[slice, Found]]:
-        """Runs of queries with about ``VALUES_PER_STEP`` neighbours in all, without copying."""
+    def parts(self, size: int = VALUES_PER_STEP) -> Iterator[tuple[slice, Found]]:
+        """Runs of queries with about ``size`` neighbours in all, without copying."""
         starts = np.append(0, np.cumsum(self.counts))
-        firsts = np.flatnonzero(np.diff(starts[:-1] // VALUES_PER_STEP, prepend=-1)).tolist()
-        for rows in map(slice, firsts, [*firsts[1:], len(self.counts)]):
+        for rows in runs(self.counts, size):
             entries = slice(starts[rows.start], starts[rows.stop])
             yield rows, Found(self.positions[entries], self.distances[entries], self.counts[rows])
 
@@ -79,38 +78,55 @@ def nearest(queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.i
     counts = np.zeros(n_queries, np.int64)
     if not n_queries or not len(point_ids):
         return Found(np.zeros(0, np.int32), np.zeros(0), counts)
+    k = np.broadcast_to(np.minimum(k, len(point_ids)), n_queries)
+
+    # Where the lengths of the lists are known ahead, entries go straight to their places.
+    is_even = rule.ties == "first" and len(point_ids) > k.max() + 1 and np.min(radius) == np.inf
+    chosen = _Lists(k if is_even else None)
+    for rows, found in nearest_in_blocks(queries, points, point_ids, k, rule, own_ids, radius):
+        counts[rows] = found.counts
+        chosen.add(rows, found.counts, found.positions, found.distances)
+    return chosen.found(counts)
+
+
+def nearest_in_blocks(
+    queries, points, point_ids, k, rule: Rule, own_ids=None, radius=np.inf
+) -> Iterator[tuple[np.ndarray, Found]]:
+    """The lists of :func:`nearest` with their rows, a few at a time. No side may be empty."""
     if len(queries) != len(points) or not np.isfinite(queries).all():
         raise ValueError("queries must be finite and have as many features as the points")
-    k = np.broadcast_to(np.minimum(k, len(point_ids)), n_queries)
-    radius = np.broadcast_to(radius, n_queries)
-    enough = int(k.max()) + 1
+    k = np.broadcast_to(np.minimum(k, len(point_ids)), queries.shape[1])
+    radius = np.broadcast_to(radius, queries.shape[1])
+    metric, enough = rule.metric, int(k.max()) + 1
 
     by_id = np.argsort(point_ids).astype(np.int32)
     if rule.ties == "first":
         by_id = by_id[_first_copies(points[:, by_id], enough)]
     points, point_ids = points.take(by_id, axis=1), point_ids[by_id]
-
-    # Where the lengths of the lists are known ahead, entries go straight to their places.
-    is_even = rule.ties == "first" and len(point_ids) > enough and radius.min() == np.inf
-    metric, chosen = rule.metric, _Lists(k if is_even else None)
+    largest = max(points.max(), -points.min(), queries.max(), -queries.min())
     with np.errstate(over="ignore", invalid="ignore"):
-        largest = max(points.max(), -points.min(), queries.max(), -queries.min())
-        sieve = _Sieve(points, enough, rule, largest)
-        for rows, listed in sieve.shortlists(queries, radius):
-            block = queries.take(rows, axis=1)
-            offsets = (axis.take(listed) - own[:, None] for axis, own in zip(points, block))
-            distances = metric.distance(metric.total(offsets))
-            keys = metric.key(distances)
-            barred = (listed < 0) | (keys > radius[rows, None])
-            if own_ids is not None:
-                barred |= point_ids[listed] == own_ids[rows, None]
-            keys = np.where(barred, np.nan, keys)
-            order = np.argsort(keys, axis=1, kind="stable")
-            order += np.arange(len(rows))[:, None] * order.shape[1]
-            counts[rows] = _count_kept(keys.take(order), k[rows], rule.ties)
-            order = order[np.arange(order.shape[1]) < counts[rows, None]]
-            chosen.add(rows, counts[rows], by_id[listed.take(order)], distances.take(order))
-    return chosen.found(counts)
+        shortlists = _Sieve(points, enough, rule, largest).shortlists(queries, radius)
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def next_block() -> tuple[np.ndarray, Found] | None:
+        rows, listed = next(shortlists, (None, None))
+        if rows is None:
+            return None
+        block = queries.take(rows, axis=1)
+        offsets = (axis.take(listed) - own[:, None] for axis, own in zip(points, block))
+        distances = metric.distance(metric.total(offsets))
+        keys = metric.key(distances)
+        barred = (listed < 0) | (keys > radius[rows, None])
+        if own_ids is not None:
+            barred |= point_ids[listed] == own_ids[rows, None]
+        keys = np.where(barred, np.nan, keys)
+        order = np.argsort(keys, axis=1, kind="stable")
+        order += np.arange(len(rows))[:, None] * order.shape[1]
+        counts = _count_kept(keys.take(order), k[rows], rule.ties)
+        order = order[np.arange(order.shape[1]) < counts[:, None]]
+        return rows, Found(by_id[listed.take(order)], distances.take(order), counts)
+
+    return iter(next_block, None)
 
 
 class _Lists:

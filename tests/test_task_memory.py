@@ -52,3 +52,12 @@ def test_lists_are_held_once_and_leave_in_parts():
     lists = pa.concat_tables(search())
     assert np.array_equal(lists["id"], ids)
     assert np.array_equal(flat_lists(lists["neighbor_ids"])[0], found.positions)
+
+
+def test_weighted_points_are_scored_without_holding_all_distances():
+    tile = random_tile(30_000, 2, cell=-1, n_tiles=1, k=100, n_copies=1)
+    task, scored = TileSearch(Rule(), ["id"]), []
+    weighted = task.among_themselves(tile, (), 0.0, False, Tolerance(), "n_copies")
+    assert peak_bytes(lambda: scored.extend(weighted)) < 9 * 100 * len(tile)
+    plain = pa.concat_tables(task.among_themselves(tile, (), 0.0, False, Tolerance()))
+    assert pa.concat_tables(scored).select(plain.column_names) == plain
