@@ -63,7 +63,7 @@ class TileSearch:
         """
         home, positions = Home.of(self.cell_map, tile, tile), vectors(tile["features"])
         ids, own_k = tile["id"].to_numpy(), tile["k"].to_numpy()
-        is_read_in_parts = copies and not (listers or tolerance.uncovered)
+        is_read_in_parts = (copies or eps is None) and not (listers or tolerance.uncovered)
         if is_read_in_parts and self.rule.ties == "first":
             widest = LeanLists.among(positions, ids, own_k, self.rule)
         else:

@@ -61,3 +61,14 @@ def test_weighted_points_are_scored_without_holding_all_distances():
     assert peak_bytes(lambda: scored.extend(weighted)) < 9 * 100 * len(tile)
     plain = pa.concat_tables(task.among_themselves(tile, (), 0.0, False, Tolerance()))
     assert pa.concat_tables(scored).select(plain.column_names) == plain
+
+
+def test_plain_lists_leave_without_all_distances_being_held():
+    tile, task = random_tile(30_000, 2, cell=-1, n_tiles=1, k=100), TileSearch(Rule(), ["id"])
+
+    def search(eps):
+        return task.among_themselves(tile, (), eps, True, Tolerance())
+
+    assert peak_bytes(lambda: deque(search(None), 0)) < 7 * 100 * len(tile)
+    lists = pa.concat_tables(search(None))
+    assert lists == pa.concat_tables(search(0.0)).select(lists.column_names)
