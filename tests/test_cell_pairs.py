@@ -33,6 +33,16 @@ def test_one_product_gives_the_lists_of_both_blocks(points, k, metric):
         assert_found(found, [near[keys[n, near] <= radius[n]] for n, near in lists], distances)
 
 
+def test_lists_are_the_same_in_several_stripes(monkeypatch):
+    monkeypatch.setattr("straypoint.kernels.both_ways.STRIPE", 512)
+    blocks = np.split(np.random.default_rng(0).integers(0, 9, (1800, 4)).astype(float), [1100])
+    radii = [np.full(len(block), np.inf) for block in blocks]
+    forth = brute_force.distance_matrix(*blocks)
+    both = nearest_both_ways(tuple(block.T for block in blocks), radii, 5, Metric())
+    for found, distances in zip(both, (forth, forth.T)):
+        assert_found(found, brute_force.neighbors(distances, 5, skip_self=False), distances)
+
+
 def test_each_pair_of_cells_meets_once(spark, tiny_limits, monkeypatch):
     positions, grouped = np.random.default_rng(0).normal(size=(300, 64)), []
     index = CellIndex(search.prepare(as_points(spark, positions), 40), "k")

@@ -72,3 +72,9 @@ def test_plain_lists_leave_without_all_distances_being_held():
     assert peak_bytes(lambda: deque(search(None), 0)) < 7 * 100 * len(tile)
     lists = pa.concat_tables(search(None))
     assert lists == pa.concat_tables(search(0.0)).select(lists.column_names)
+
+
+def test_two_wide_cells_meet_without_being_copied():
+    tile = random_tile(24_000, 64, paired_cell=[0, 1], k=20, radius=2.4)
+    task = TileSearch(Rule(), ["id"])
+    assert peak_bytes(lambda: deque(task.in_pair(tile), 0)) < 1.6 * tile.nbytes
