@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ from straypoint.kernels.ball_shares import Allowance
 from straypoint.kernels.both_ways import nearest_both_ways
 from straypoint.kernels.columns import (
     list_column,
+    sides_in_turn,
     split_sides,
     vectors,
     vectors_in_place,
@@ -31,6 +32,8 @@ from straypoint.kernels.spent_lists import Trim
 PAIRED_DIMS, PAIRED_SAMPLE, PAIRED_SHARE = 12, 128, 0.6
 # The visits that an allowance leaves are the costly ones, so fewer of them outweigh pairing.
 PAIRED_SHARE_IF_SPARING = 0.25
+# Coordinates and list entries of the visitors that search a cell together.
+VISITOR_VALUES = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -114,12 +117,15 @@ class TileSearch:
         found = found.first(0) if home.is_part else found
         return self._report(queries, points, found, k=k, **reach.visits(positions))
 
-    def on_visit(self, tile: pa.Table) -> Iterator[pa.Table]:
+    def on_visit(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Neighbours within each visiting query's ``radius``; queries that find none get no row."""
-        queries, points = split_sides(tile)
+        visitors, points = sides_in_turn(batches)
+        points = pa.concat_tables(points)
         positions = vectors(points["features"])
-        found = self._nearest(queries, points, positions, queries["radius"].to_numpy())
-        return self._findings(queries, points, found)
+        points = points.select(list({"id", *self.fetched}))
+        for queries in _bundles(visitors, len(positions)):
+            found = self._nearest(queries, points, positions, queries["radius"].to_numpy())
+            yield from self._findings(queries, points, found)
 
     def in_pair(self, tile: pa.Table) -> Iterator[pa.Table]:
         """Like :meth:`on_visit`, for the points of two whole cells that visit each other."""
@@ -184,6 +190,18 @@ class TileSearch:
             )
 
 
+def _bundles(visitors: Iterable[pa.Table], dims: int) -> Iterator[pa.Table]:
+    held, n_values = [], 0
+    for queries in visitors:
+        held.append(queries)
+        n_values += dims * len(queries) + 2 * int(queries["k"].to_numpy().sum())
+        if n_values >= VISITOR_VALUES:
+            yield pa.concat_tables(held)
+            held, n_values = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
 def _search_radius(found: Found | LeanLists, k: np.ndarray, rule: Rule) -> np.ndarray:
     """The key of each query's last neighbour, or infinity while it has too few."""
     radius = np.empty(len(k))

@@ -13,7 +13,7 @@ serves both. Either way a task returns no more than a query's best.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,7 +31,7 @@ from straypoint.kernels.spent_lists import Trim
 from straypoint.operators.cells import CellIndex
 from straypoint.plans.joins import join_within
 from straypoint.plans.scratch import materialize, materialize_counted, materialize_measured
-from straypoint.plans.tiles import both_sides, group_by_tile, meet_in_tiles
+from straypoint.plans.tiles import both_sides, group_by_tile, in_parts, meet_in_tiles
 
 RESERVED_COLUMNS = frozenset(
     "cell distances entries found is_query k keys n_tiles n_visits neighbor_ids paired_cell"
@@ -152,7 +152,7 @@ class Search:
             visitors = visitors.where(f"NOT ({is_mutual})")
         if measured["n_unpaired"] or len(paired) < index.n_cells:
             visitors = visitors.select(*index.by, "id", "k", "features", "radius", "cell")
-            findings += [_per_tile(self.visited_tiles(visitors, n_visits), task.on_visit, schema)]
+            findings += [in_parts(self.visited_tiles(visitors, n_visits), task.on_visit, schema)]
 
         lists, findings = still_open.drop(*VISIT_COLUMNS), reduce(DataFrame.union, findings)
         merged = merge_findings(lists, findings, task, measured["most_visits"] * index.most_tiles)
@@ -239,11 +239,7 @@ def _kept_entries(rule: Rule) -> str:
 
 
 def _per_tile(tiles: GroupedData, search: Callable, schema: str) -> DataFrame:
-    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in search(pa.Table.from_batches(batches)):
-            yield from part.to_batches()
-
-    return tiles.applyInArrow(search_tile, schema)
+    return in_parts(tiles, lambda batches: search(pa.Table.from_batches(batches)), schema)
 
 
 def _schema(task: TileSearch, queries: DataFrame, points: DataFrame) -> str:

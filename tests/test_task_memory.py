@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections import deque
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pyarrow as pa
 from straypoint.kernels.cell_search import TileSearch
 from straypoint.kernels.columns import flat_lists, list_column, vectors
 from straypoint.kernels.densities import Tolerance
+from straypoint.kernels.metric import Metric
 from straypoint.kernels.nearest import Rule, nearest
 from straypoint.kernels.probes import probe_tile
 
@@ -78,3 +80,14 @@ def test_two_wide_cells_meet_without_being_copied():
     tile = random_tile(24_000, 64, paired_cell=[0, 1], k=20, radius=2.4)
     task = TileSearch(Rule(), ["id"])
     assert peak_bytes(lambda: deque(task.in_pair(tile), 0)) < 1.6 * tile.nbytes
+
+
+def test_visitors_are_answered_before_all_have_arrived():
+    tile = random_tile(60_000, 16, is_query=np.arange(60_000) >= 30, k=20, radius=np.inf)
+    rule, batches = Rule(Metric("manhattan")), iter(tile.to_batches(10_000))
+    answers = TileSearch(rule, ["id"]).on_visit(batches)
+    first = next(answers)
+    assert length_hint(batches) > 0
+    lists, positions = pa.concat_tables([first, *answers]), vectors(tile["features"])
+    found = nearest(positions[:, 30:], positions[:, :30], np.arange(30), 20, rule)
+    assert np.array_equal(flat_lists(lists["neighbor_ids"])[0], found.positions)
