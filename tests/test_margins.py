@@ -39,3 +39,33 @@ def test_few_queries_open_boxes_one_by_one(monkeypatch):
     points, ids = np.random.default_rng(1).normal(size=(3, 20_000)), np.arange(20_000)
     kernel.nearest(points, points, ids, 20, kernel.Rule(), ids)
     assert sum(asked) < 0.1 * len(ids)
+
+
+@pytest.mark.parametrize("cloud", CLOUDS)
+def test_visitors_get_the_neighbors_within_their_radius(cloud):
+    points, queries = np.split(CLOUDS[cloud], [1000])
+    distances = brute_force.distance_matrix(queries, points)
+    radius = np.sort(distances)[np.arange(500), np.arange(500) % 12]
+    radius[::7], radius[::11] = np.inf, 0
+    found = kernel.nearest(queries.T, points.T, np.arange(1000), 7, kernel.Rule(), radius=radius)
+    lists = enumerate(brute_force.neighbors(distances, 7, skip_self=False))
+    expected = [near[distances[row, near] <= radius[row]] for row, near in lists]
+    assert found.counts.tolist() == [len(near) for near in expected]
+    assert np.array_equal(found.positions, np.concatenate(expected))
+
+
+@pytest.mark.parametrize("radius", [np.inf, 3.0])
+def test_margins_grow_to_serve_wide_points(monkeypatch, radius):
+    monkeypatch.setattr(kernel._Sieve, "shortlist", lambda *_: pytest.fail("no margin served"))
+    points, queries = np.split(np.random.default_rng(2).normal(size=(12_100, 16)), [12_000])
+    found = kernel.nearest(queries.T, points.T, np.arange(12_000), 20, kernel.Rule(), radius=radius)
+    expected = np.sort(brute_force.distance_matrix(queries, points))[:, :20]
+    assert np.array_equal(found.distances, expected[expected <= radius])
+
+
+def test_a_line_is_searched_without_boxes(monkeypatch):
+    monkeypatch.setattr(kernel, "compact_blocks", lambda *_: pytest.fail("boxes were built"))
+    points, ids = np.random.default_rng(3).normal(0, 30, (1, 1500)).round(), np.arange(1500)
+    found = kernel.nearest(points, points, ids, 20, kernel.Rule(), ids)
+    expected = brute_force.neighbors(brute_force.distance_matrix(points.T, points.T), 20)
+    assert np.array_equal(found.positions, np.concatenate(expected))
